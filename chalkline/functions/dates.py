@@ -46,11 +46,9 @@ def parse_typed_date(
 
 def parse_iso_time(text: Column) -> Column:
     """The moment in ISO 8601 text, which is in UTC unless it has an offset; otherwise null."""
-    # Spark's cast takes an offset only after seconds.
-    up_to_minutes, rest = F.substr(text, F.lit(1), F.lit(16)), F.substr(text, F.lit(17))
-    lacks_seconds = (rest != "") & ~rest.startswith(":")
-    complete = F.when(lacks_seconds, F.concat(up_to_minutes, F.lit(":00"), rest)).otherwise(text)
-    return F.when(text.rlike(_ISO_8601), complete.try_cast("timestamp"))
+    # Spark's cast accepts far more than ISO 8601, yet takes an offset only after seconds.
+    checked = F.regexp_extract(text, _ISO_8601, 0)
+    return F.regexp_replace(checked, "^(.{16})(?=[Z+-])", "$1:00").try_cast("timestamp")
 
 
 def from_epoch_seconds(seconds: Column) -> Column:

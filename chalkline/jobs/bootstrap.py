@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chalkline.functions.dates import ISO_MICROSECONDS
+from chalkline.jobs.social_ingest import remember_ids
 from chalkline.jobs.warehouse import Warehouse
 from chalkline.operators.constraints import accepted_rows, rejected_rows
 from chalkline.operators.sets import union_all
@@ -18,13 +19,16 @@ def bootstrap(warehouse: Warehouse, sources: Mapping[str, DataFrame], database:
     """Create the tables and the view, and move `sources` in under the declared constraints.
 
     Parents are loaded first, so a row whose parent was rejected is rejected too. Rejected rows go
-    to `rejected_rows` with their reasons. Keys that are already stored are skipped, so running
-    the job again changes nothing. Returns `table_name, loaded_rows, rejected_rows`.
+    to `rejected_rows` with their reasons, and the loaded videos count as seen. Keys that are
+    already stored are skipped, so running the job again changes nothing.
+
+    Returns `table_name, loaded_rows, rejected_rows`.
     """
     warehouse.create_missing()
     rejected = union_all([_load(warehouse, name, sources[name]) for name in CONSTRAINTS])
     quarantine = warehouse.rejected_rows
     quarantine.append(rejected.join(quarantine.read(), ["table_name", "row_key"], "left_anti"))
+    remember_ids(warehouse.seen_videos, warehouse.videos.read())
     warehouse.register(database)
     return _row_counts(warehouse)
 

@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 from chalkline.functions.dates import DATE_FORMS, as_utc, utc_literal
 from chalkline.jobs.step_log import StepLog
 from chalkline.jobs.warehouse import Warehouse
-from chalkline.operators.constraints import accepted_rows
+from chalkline.operators.constraints import accepted_rows, is_rejected
 from chalkline.operators.numbering import next_id, number_rows
+from chalkline.operators.sets import union_all
 from chalkline.operators.upsert import new_lookup_entries
 from chalkline.plans.orders import audits, lookups, reports, staging
 from chalkline.session import cut_lineage, run_together
 from chalkline.sources.jdbc import JdbcTable
-from chalkline.sources.order_exports import data_rows, read_exports, read_headerless
+from chalkline.sources.order_exports import data_rows, is_data_row, read_exports, read_headerless
 from chalkline.sources.tables import ParquetTable
 
 logger = logging.getLogger(__name__)
@@ -48,9 +49,7 @@ def load_orders(
         with log.step("read") as step:
             lines = read_exports(warehouse.spark, csv_folder)
             staged = staging.stage_orders(lines, as_utc(run_ts).date(), forms)
-            checked = cut_lineage(staging.check_orders(staged))
-            summary = cut_lineage(audits.load_summary(checked))
-            loaded, rejected = _totals(summary, "loaded_rows", "rejected_rows")
+            checked, loaded, rejected = _check_once(staged)
             step.row_count = loaded + rejected
         rows = data_rows(checked)
         with log.step("lookups", loaded + rejected):
@@ -61,20 +60,21 @@ def load_orders(
             run_together(
                 warehouse.spark,
                 lambda: warehouse.rejected_orders.append(staging.rejected_cells(rows, "file_name")),
-                lambda: log_load(warehouse, summary, run_ts),
+                lambda: log_load(warehouse, checked, run_ts),
             )
     report = LoadReport(loaded, rejected, log.duration_s, loaded / log.duration_s)
     logger.info("%s", report)
     return report
 
 
-def log_load(warehouse: Warehouse, summary: DataFrame, run_ts: datetime) -> None:
-    """Append the per-export summary of a load to `load_log`."""
+def log_load(warehouse: Warehouse, checked_lines: DataFrame, run_ts: datetime) -> None:
+    """Append to `load_log` what became of the lines of each export."""
+    summary = audits.load_summary(checked_lines)
     warehouse.load_log.append(summary.withColumn("run_ts", utc_literal(run_ts)))
 
 
 def merge_lookups(warehouse: Warehouse, staged: DataFrame) -> None:
-    """Add the unknown subjects, courses and packages of the staged orders, in one pass over them."""
+    """Add the staged orders' unknown subjects, courses and packages, in one pass over them."""
     names = cut_lineage(staging.storable_names(staged).distinct())
     run_together(
         warehouse.spark,
@@ -123,12 +123,23 @@ def refresh_monthly_sales(summary: ParquetTable, accepted: DataFrame) -> None:
     summary.replace_partitions(reports.add_sales_summaries(stored, new))
 
 
+def _check_once(staged_lines: DataFrame) -> tuple[DataFrame, int, int]:
+    """The checked lines, stored for all later steps, and how many are accepted and rejected."""
+    tally = Observation()
+    checked = staging.without_accepted_cells(staging.check_orders(staged_lines)).observe(
+        tally,
+        F.count_if(is_data_row() & ~is_rejected()).alias("accepted"),
+        F.count_if(is_data_row() & is_rejected()).alias("rejected"),
+    )
+    return cut_lineage(checked), tally.get["accepted"], tally.get["rejected"]
+
+
 def _extend(lookup: ParquetTable, names: DataFrame, id_column: str) -> None:
     lookup.append(new_lookup_entries(lookup.read(), names, id_column))
 
 
 def _append_orders(warehouse: Warehouse, accepted: DataFrame) -> None:
-    table, stored = warehouse.course_orders, warehouse.course_orders.read()
+    stored = warehouse.course_orders.read()
     keyed = lookups.with_package_id(
         lookups.with_first_course_id(accepted, warehouse.courses.read(), warehouse.subjects.read()),
         warehouse.packages.read(),
@@ -142,14 +153,15 @@ def _append_orders(warehouse: Warehouse, accepted: DataFrame) -> None:
         [F.trunc("order_date", "month"), *values, "spread"],
         next_id(stored, "order_id"),
     )
-    table.append(orders, clustered=True)
-
-    bridge = warehouse.package_courses.read()
-    pairs = lookups.package_courses(orders)
-    if bridge.isEmpty():
-        pairs = pairs.unionByName(lookups.package_courses(stored)).distinct()
-    warehouse.package_courses.append(pairs.join(bridge, bridge.columns, "left_anti"))
+    run_together(
+        warehouse.spark,
+        lambda: warehouse.course_orders.append(orders, clustered=True),
+        lambda: _extend_bridge(warehouse.package_courses, orders, stored),
+    )
 
 
-def _totals(summary: DataFrame, *columns: str) -> list[int]:
-    return [total or 0 for total in summary.groupBy().sum(*columns).first()]
+def _extend_bridge(bridge: ParquetTable, new_orders: DataFrame, stored_orders: DataFrame) -> None:
+    """Add the new orders' pairs. The stored orders are read only if the bridge is still empty."""
+    known = bridge.read()
+    orders = union_all([new_orders, stored_orders]) if known.isEmpty() else new_orders
+    bridge.append(lookups.package_courses(orders).join(known, known.columns, "left_anti"))

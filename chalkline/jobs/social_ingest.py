@@ -14,10 +14,9 @@ from pyspark.sql import functions as F
 
 from chalkline.functions.dates import month_label, slot_start, utc_literal
 from chalkline.jobs.warehouse import Warehouse
-from chalkline.operators.joins import broadcast_if_small
-from chalkline.operators.ranking import last_per_key
+from chalkline.operators.joins import broadcast_if_small, join_skewed
 from chalkline.operators.upsert import merge_history
-from chalkline.plans.social import accounts, growth, ingest, messages, payloads
+from chalkline.plans.social import accounts, growth, ingest, messages
 from chalkline.session import cut_lineage, run_together
 from chalkline.sources.tables import ParquetTable
 from chalkline.sources.topics import Topic
@@ -42,12 +41,9 @@ class SocialIngest:
 
     def store(self, calls: DataFrame, run_ts: datetime) -> DataFrame:
         """The first half of `run`: write users and videos. Returns the refreshed handles."""
-        this_run = utc_literal(run_ts)
-        refreshed = self._refreshed_handles(calls, accounts.is_due(run_ts), this_run)
-        counted = ingest.calls_of(calls, refreshed, this_run)
-        users = ingest.merge_users(self.warehouse.social_users.read(), counted, run_ts)
-        self._write(users, counted, refreshed, this_run)
-        return refreshed
+        latest = self._latest_profiles(calls, utc_literal(run_ts), accounts.is_due(run_ts))
+        users = ingest.merge_users(self.warehouse.social_users.read(), latest, run_ts)
+        return self._write(calls, utc_literal(run_ts), latest, users)
 
     def catch_up(
         self,
@@ -69,30 +65,30 @@ class SocialIngest:
             calls = calls.where(own_run <= utc_literal(until))
 
         all_due = F.lit(True)
-        refreshed = self._refreshed_handles(calls, all_due, own_run)
-        counted = ingest.calls_of(calls, refreshed, own_run)
-        fetched = payloads.profiles(counted).withColumn("run_ts", own_run)
-        history = cut_lineage(ingest.conform_users(fetched, per=["run_ts"]))
+        latest = self._latest_profiles(calls, own_run, all_due)
+        history = cut_lineage(ingest.conform_users(latest))
         users = merge_history(self.warehouse.social_users.read(), history, "id", ["run_ts"])
-        self._write(users, counted, refreshed, own_run)
+        refreshed = self._write(calls, own_run, latest, users)
         self._finish(calls.select(own_run.alias("run_ts")).distinct(), refreshed, all_due)
 
-    def _refreshed_handles(self, calls: DataFrame, is_due: Column, run_ts: Column) -> DataFrame:
+    def _latest_profiles(self, calls: DataFrame, run_ts: Column, is_due: Column) -> DataFrame:
         due = accounts.resolve_usernames(self.warehouse.accounts.read().where(is_due))
         wanted = due.select(F.col("resolved_username").alias("username")).distinct()
-        answered = ingest.refreshed_handles(calls, run_ts)
-        return broadcast_if_small(answered.join(wanted, "username", "left_semi"))
+        return cut_lineage(join_skewed(ingest.latest_profiles(calls, run_ts), wanted, "username"))
 
     def _write(
-        self, users: DataFrame, calls: DataFrame, refreshed: DataFrame, run_ts: Column
-    ) -> None:
+        self, calls: DataFrame, run_ts: Column, latest: DataFrame, users: DataFrame
+    ) -> DataFrame:
         videos, seen = self.warehouse.videos, self.warehouse.seen_videos
         known_ids = videos.read().select("id").unionByName(seen.read().select("id"))
+        refreshed = broadcast_if_small(ingest.refreshed_handles(latest))
+        counted = ingest.calls_of(calls, refreshed, run_ts)
         run_together(
             self.spark,
             lambda: self.warehouse.social_users.overwrite(users),
-            lambda: videos.append(ingest.unseen_videos(calls, known_ids, refreshed, run_ts)),
+            lambda: videos.append(ingest.unseen_videos(counted, known_ids, refreshed, run_ts)),
         )
+        return refreshed
 
     def _finish(self, runs: DataFrame, refreshed: DataFrame, is_due: Column) -> None:
         videos, seen = self.warehouse.videos.read(), self.warehouse.seen_videos
@@ -112,6 +108,13 @@ class SocialIngest:
         log.append(ingest.run_log(unlogged, refreshed, seen.read()))
 
 
+def set_accounts(warehouse: Warehouse, wanted: DataFrame) -> None:
+    """Make `wanted` (`username, url`) the accounts to poll, keeping their saved refresh times."""
+    one_each = wanted.dropna(subset=["username"]).groupBy("username").agg(F.max("url").alias("url"))
+    times = warehouse.accounts.read().drop("url")
+    warehouse.accounts.overwrite(one_each.join(times, "username", "left"))
+
+
 def remember_ids(seen: ParquetTable, rows: DataFrame, seen_at: datetime | None = None) -> None:
     """Add the ids of `rows` that the saved set lacks. Ids from before the first run get no time."""
     moment = F.lit(None).cast("timestamp") if seen_at is None else utc_literal(seen_at)
@@ -121,10 +124,6 @@ def remember_ids(seen: ParquetTable, rows: DataFrame, seen_at: datetime | None =
 
 def update_hourly_metrics(table: ParquetTable, calls: DataFrame) -> None:
     """Merge the counters in `calls` into the hourly history, rewriting only their months."""
-    fetched = cut_lineage(growth.hourly_video_metrics(calls).withColumn("month", month_label("hour")))
-    months = [row.month for row in fetched.select("month").distinct().collect()]
-    stored = table.read().where(F.col("month").isin(months))
-    both = stored.withColumn("is_new", F.lit(False)).unionByName(
-        fetched.withColumn("is_new", F.lit(True))
-    )
-    table.replace_partitions(last_per_key(both, ["video_id", "hour"], ["collected_at", "is_new"]))
+    months = [row[0] for row in calls.select(month_label("fetched_at")).distinct().collect()]
+    stored = table.read().where(F.col("month").isin(months)).drop("month")
+    table.replace_partitions(growth.hourly_video_metrics(calls, stored))

@@ -34,7 +34,9 @@ class Warehouse:
         self.subjects = self._declare(ParquetTable, "subjects", schemas.SUBJECTS)
         self.courses = self._declare(ParquetTable, "courses", schemas.COURSES)
         self.packages = self._declare(ParquetTable, "packages", schemas.PACKAGES)
-        self.package_courses = self._declare(ParquetTable, "package_courses", schemas.PACKAGE_COURSES)
+        self.package_courses = self._declare(
+            ParquetTable, "package_courses", schemas.PACKAGE_COURSES
+        )
         self.course_orders = self._declare(
             MonthlyTable,
             "course_orders",
@@ -58,7 +60,9 @@ class Warehouse:
             sort_by=["video_id", "hour"],
         )
 
-        self.rejected_orders = self._declare(ParquetTable, "rejected_orders", schemas.REJECTED_ORDERS)
+        self.rejected_orders = self._declare(
+            ParquetTable, "rejected_orders", schemas.REJECTED_ORDERS
+        )
         self.rejected_rows = self._declare(ParquetTable, "rejected_rows", schemas.REJECTED_ROWS)
         self.load_log = self._declare(ParquetTable, "load_log", schemas.LOAD_LOG)
         self.step_log = self._declare(ParquetTable, "step_log", schemas.STEP_LOG)
@@ -91,8 +95,8 @@ class Warehouse:
         path = table.data_path()
         layout = f"PARTITIONED BY ({', '.join(table.partition_by)})" if table.partition_by else ""
         if not self.spark.catalog.tableExists(name):
-            columns = table.schema.toDDL()
-            self.spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet {layout} LOCATION ?", [path])
+            definition = f"({table.schema.toDDL()}) USING parquet {layout}"
+            self.spark.sql(f"CREATE TABLE {name} {definition} LOCATION ?", [path])
         elif isinstance(table, SnapshotTable):
             self.spark.sql(f"ALTER TABLE {name} SET LOCATION ?", [path])
         if table.partition_by:

@@ -72,7 +72,8 @@ def _features() -> dict[str, Column]:
 def _fit(training: DataFrame, features: list[str]) -> Column:
     """The fitted linear model as a plain expression over the feature columns."""
     vectors = VectorAssembler(inputCols=features, outputCol="features").transform(training)
-    model = LinearRegression(labelCol="actual_log_views", solver="normal", regParam=0.01).fit(vectors)
+    regression = LinearRegression(labelCol="actual_log_views", solver="normal", regParam=0.01)
+    model = regression.fit(vectors)
     terms = (F.col(name) * float(weight) for name, weight in zip(features, model.coefficients))
     return sum(terms, F.lit(model.intercept))
 

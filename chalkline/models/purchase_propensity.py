@@ -33,8 +33,9 @@ def score_users(
     Predictions are `user_id, prior_events, purchased, score`, where `purchased` is what really
     happened within `horizon`. The metric is the area under the ROC curve.
     """
-    events = unique_events(deliveries, "ts", "user_id", "event_type").dropna(subset=["ts", "user_id"])
-    users = cut_lineage(_users_as_of(events, [cutoff - horizon, cutoff], horizon))
+    events = unique_events(deliveries, "ts", "user_id", "event_type")
+    attributed = events.dropna(subset=["ts", "user_id"])
+    users = cut_lineage(_users_as_of(attributed, [cutoff - horizon, cutoff], horizon))
     is_current = F.col("moment") == utc_literal(cutoff)
     score = _fit(users.where(~is_current))
     predictions = users.where(is_current).select(
@@ -65,7 +66,7 @@ def _users_as_of(events: DataFrame, moments: list[datetime], horizon: timedelta)
 
 
 def _fit(training: DataFrame) -> Column:
-    """The fitted probability as a plain expression; a smoothed base rate if nothing can be learnt."""
+    """The fitted probability as an expression; a smoothed base rate if nothing can be learnt."""
     buyers, others = _outcome_counts(training)
     if not buyers or not others:
         return F.lit((buyers + 1) / (buyers + others + 2))

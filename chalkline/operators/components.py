@@ -35,7 +35,7 @@ def group_by_shared_values(pairs: DataFrame, member: str, value: str) -> DataFra
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Re-attach each node's higher neighbours to its lowest neighbour."""
-    lowest = links.groupBy("high").agg(F.min("low").alias("lowest")).withColumnRenamed("high", "low")
+    lowest = _lowest_neighbours(links).withColumnRenamed("high", "low")
     return join_skewed(links, lowest, "low", "left").select(
         "high", F.coalesce("lowest", "low").alias("low")
     )
@@ -43,13 +43,16 @@ def _large_star(links: DataFrame) -> DataFrame:
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Re-attach each node and its lower neighbours to the lowest of them."""
-    lowest = links.groupBy("high").agg(F.min("low").alias("lowest"))
     moved = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
-    return join_skewed(links, lowest, "high").select(
+    return join_skewed(links, _lowest_neighbours(links), "high").select(
         moved.alias("high"), F.col("lowest").alias("low")
     )
 
 
+def _lowest_neighbours(links: DataFrame) -> DataFrame:
+    return links.groupBy("high").agg(F.min("low").alias("lowest"))
+
+
 def _settle(links: DataFrame) -> DataFrame:
     return cut_lineage(links.where(F.col("high") != F.col("low")).distinct())
 

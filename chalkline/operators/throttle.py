@@ -92,7 +92,6 @@ def _follow_successors(attempts: DataFrame, key: str, cool_down: timedelta) -> D
         further = pointers.join(reached, [key, "at"]).select(key, F.col("target").alias("at"))
         reached = cut_lineage(reached.unionByName(further).hint("rebalance"))
         onward = pointers.select(key, F.col("at").alias("target"), F.col("target").alias("beyond"))
-        pointers = cut_lineage(
-            pointers.join(onward, [key, "target"]).select(key, "at", F.col("beyond").alias("target"))
-        )
+        doubled = pointers.join(onward, [key, "target"])
+        pointers = cut_lineage(doubled.select(key, "at", F.col("beyond").alias("target")))
     return instants.join(reached, [key, "at"]).select(key, F.struct("at", "id").alias("attempt"))

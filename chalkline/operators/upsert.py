@@ -14,10 +14,10 @@ from chalkline.operators.numbering import next_id, number_rows
 def new_lookup_entries(lookup: DataFrame, names: DataFrame, id_column: str) -> DataFrame:
     """The rows to append to `lookup` so that it holds every row of `names`.
 
-    The columns of `names` are the lookup's natural key. Unknown keys are numbered in key order
-    above every stored id, so stored ids never change.
+    `names` holds distinct values of the lookup's natural key. Unknown ones are numbered in key
+    order above every stored id, so stored ids never change.
     """
-    unknown = names.distinct().join(lookup, names.columns, "left_anti")
+    unknown = names.join(lookup, names.columns, "left_anti")
     numbered = number_rows(unknown, id_column, names.columns, next_id(lookup, id_column))
     return numbered.select(*lookup.columns)
 

@@ -25,7 +25,9 @@ class Constraints:
 # Parents come before their children.
 CONSTRAINTS = {
     "subjects": Constraints("subject_id", {"subject_name": MAX_SUBJECT_LENGTH}),
-    "courses": Constraints("course_id", {"course_name": MAX_NAME_LENGTH}, {"subject_id": "subjects"}),
+    "courses": Constraints(
+        "course_id", {"course_name": MAX_NAME_LENGTH}, {"subject_id": "subjects"}
+    ),
     "packages": Constraints("package_id", {"package_name": MAX_NAME_LENGTH}),
     "course_orders": Constraints(
         "order_id",

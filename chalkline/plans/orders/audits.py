@@ -10,6 +10,7 @@ from chalkline.functions.dates import parse_typed_date
 from chalkline.operators.constraints import duplicate_keys, is_rejected
 from chalkline.operators.ranking import top_per_group
 from chalkline.schemas import COURSE_ORDERS, MONEY_TOTAL, SHEET_COLUMNS
+from chalkline.sources.order_exports import is_data_row
 
 
 def infer_column_types(rows: DataFrame, sample_rows: int = 100) -> DataFrame:
@@ -50,7 +51,7 @@ def load_summary(checked_lines: DataFrame, batch_size: int = 1000) -> DataFrame:
 
     `total_batches` is the number of inserts of `batch_size` rows that the export amounts to.
     """
-    is_row = F.col("line_kind") == "row"
+    is_row = is_data_row()
     is_loaded = is_row & ~is_rejected()
     return checked_lines.groupBy("file_name").agg(
         F.count_if(F.col("line_kind") != "header").alias("data_lines"),

@@ -116,18 +116,19 @@ def subject_revenue_rollup(orders: DataFrame, courses: DataFrame, subjects: Data
     """Orders, distinct buyers and revenue by month and subject, with subtotals and a total."""
     per_buyer = (
         with_course_names(orders, courses, subjects)
-        .groupBy(F.trunc("order_date", "month").alias("first_day"), "subject_name", "user_id")
+        .groupBy(F.trunc("order_date", "month").alias("first_day"), "subject_id", "user_id")
         .agg(*_sales_measures())
     )
     grains = F.lit(["month_subject", "month", "subject", "total"])
     return (
-        per_buyer.cube("first_day", "subject_name")
+        per_buyer.cube("first_day", "subject_id")
         .agg(
             grains[F.grouping_id().cast("int")].alias("grain"),
             F.sum("sales_count").alias("sales_count"),
             F.count_distinct("user_id").alias("buyer_count"),
             money_total("total_revenue").alias("total_revenue"),
         )
+        .join(subjects, "subject_id", "left")
         .select(
             "grain",
             month_label("first_day").alias("month"),

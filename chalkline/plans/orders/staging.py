@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from chalkline.functions.amounts import decimal_amount, integer_amount, is_number, strict_amount
 from chalkline.functions.cells import null_if_token, split_list
 from chalkline.functions.dates import DATE_FORMS, parse_typed_date
-from chalkline.operators.constraints import rejected_rows, with_reasons
+from chalkline.operators.constraints import is_rejected, rejected_rows, with_reasons
 from chalkline.schemas import LONG, MAX_NAME_LENGTH, MAX_SUBJECT_LENGTH, SHEET_COLUMNS
 
 # The sheet identifies no buyer and lists only paid orders, so every order gets these values.
@@ -62,6 +62,11 @@ def check_orders(staged: DataFrame) -> DataFrame:
     return with_reasons(staged, {**_name_rules(), "amount_overflow": F.col("amount").isNull()})
 
 
+def without_accepted_cells(checked: DataFrame) -> DataFrame:
+    """Keep the cells as typed only for rejected rows, which halves what a load has to store."""
+    return checked.withColumn("cells", F.when(is_rejected(), F.col("cells")))
+
+
 def rejected_cells(checked: DataFrame, origin: str) -> DataFrame:
     """The rejected rows as they were typed, with the column `origin` and the reasons."""
     return rejected_rows(checked).select(origin, "cells.*", "reasons")

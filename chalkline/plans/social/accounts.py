@@ -18,7 +18,9 @@ REFRESH_INTERVAL = timedelta(hours=1)
 
 def resolve_usernames(accounts: DataFrame) -> DataFrame:
     """Add `resolved_username`: the handle in the account's link, or else its configured name."""
-    return accounts.withColumn("resolved_username", handle_from_url(F.col("url"), F.col("username")))
+    return accounts.withColumn(
+        "resolved_username", handle_from_url(F.col("url"), F.col("username"))
+    )
 
 
 def is_due(run_ts: datetime, interval: timedelta = REFRESH_INTERVAL) -> Column:

@@ -18,7 +18,8 @@ def key_conflicts(calls: DataFrame, users: DataFrame, videos: DataFrame) -> Data
     """The primary and unique keys that a plain insert of the fetched rows would violate."""
     fetched_users = distinct_calls(profiles(calls).select("call_id", "id", "username"))
     all_users = _stored_and_fetched(users, fetched_users, "id", "username")
-    all_videos = _stored_and_fetched(videos, listed_ids(distinct_calls(video_id_lists(calls))), "id")
+    fetched_videos = listed_ids(distinct_calls(video_id_lists(calls)))
+    all_videos = _stored_and_fetched(videos, fetched_videos, "id")
     name_holders = all_users.groupBy("username", "id").agg(F.max("is_stored").alias("is_stored"))
     checks = (
         ("social_users", "id", all_users),
@@ -37,7 +38,7 @@ def key_conflicts(calls: DataFrame, users: DataFrame, videos: DataFrame) -> Data
 
 
 def reconcile_topic(messages: DataFrame, videos: DataFrame) -> DataFrame:
-    """For every video id: whether it is on the topic, in the table or both, and the gap in views."""
+    """Whether each video is on the topic, in the table or both, and the gap in its views."""
     published = (
         video_messages(messages)
         .dropna(subset=["id"])

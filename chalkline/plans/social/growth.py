@@ -10,23 +10,27 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chalkline.operators.ranking import last_per_key
+from chalkline.operators.sets import union_all
 from chalkline.plans.social.payloads import CALL_ORDER, profiles, video_items
-from chalkline.schemas import COUNTER_COLUMNS
+from chalkline.schemas import COUNTER_COLUMNS, VIDEO_METRICS_HOURLY
 
 
-def hourly_video_metrics(calls: DataFrame) -> DataFrame:
-    """Each fetched video's last counters in every hour, as the counters are running totals."""
-    snapshots = video_items(calls).select(
+def hourly_video_metrics(calls: DataFrame, *earlier: DataFrame) -> DataFrame:
+    """Each fetched video's last counters in every hour, as the counters are running totals.
+
+    Rows of `earlier` results are kept unless a call fetched the video at the same time or later.
+    """
+    fetched = video_items(calls).select(
         F.col("id").alias("video_id"),
         F.date_trunc("hour", "fetched_at").alias("hour"),
         *COUNTER_COLUMNS,
-        *CALL_ORDER,
+        F.col("fetched_at").alias("collected_at"),
+        "call_id",
         "pos",
     )
-    latest = last_per_key(snapshots, ["video_id", "hour"], [*CALL_ORDER, -F.col("pos")])
-    return latest.select(
-        "video_id", "hour", *COUNTER_COLUMNS, F.col("fetched_at").alias("collected_at")
-    )
+    recency = ["collected_at", "call_id", -F.col("pos")]
+    latest = last_per_key(union_all([fetched, *earlier]), ["video_id", "hour"], recency)
+    return latest.select(*VIDEO_METRICS_HOURLY.names)
 
 
 def hourly_growth(metrics: DataFrame) -> DataFrame:
@@ -50,7 +54,7 @@ def hourly_growth(metrics: DataFrame) -> DataFrame:
 
 
 def daily_follower_growth(calls: DataFrame) -> DataFrame:
-    """Each user's last follower count of every observed day, and its change since the one before."""
+    """Each user's last follower count per observed day, and its change since the one before."""
     counts = (
         profiles(calls)
         .dropna(subset=["follower_count"])

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
@@ -16,31 +15,30 @@ from chalkline.plans.social.payloads import CALL_ORDER, profiles, video_items
 from chalkline.schemas import USER_PROFILE, VIDEOS
 
 
-def conform_users(fetched: DataFrame, per: Sequence[str] = ()) -> DataFrame:
-    """Each user's latest fetched profile, in the columns of the users table.
+def latest_profiles(calls: DataFrame, run_ts: Column) -> DataFrame:
+    """The last profile that each handle returned for each user id in each run.
 
-    With `per`, there is one row per user and value of those columns.
+    `run_ts` gives the run that a call belongs to: a constant, or a function of `fetched_at`.
     """
-    renamed = fetched.withColumnsRenamed({"nickname": "display_name", "signature": "bio"})
-    versions = renamed.select(*USER_PROFILE.names, *per, *CALL_ORDER)
-    return last_per_key(versions, ["id", *per], CALL_ORDER).drop(*CALL_ORDER)
+    fetched = profiles(calls).withColumnsRenamed({"nickname": "display_name", "signature": "bio"})
+    versions = fetched.select(*USER_PROFILE.names, *CALL_ORDER, run_ts.alias("run_ts"))
+    return last_per_key(versions, ["username", "id", "run_ts"], CALL_ORDER)
 
 
-def merge_users(stored: DataFrame, calls: DataFrame, run_ts: datetime) -> DataFrame:
-    """The users table after merging the profiles in `calls` by id; the last fetch wins."""
-    return merge_versions(stored, conform_users(profiles(calls)), "id", utc_literal(run_ts))
+def conform_users(latest: DataFrame) -> DataFrame:
+    """From `latest_profiles`, what each run writes to the users table; the last fetch wins."""
+    return last_per_key(latest, ["id", "run_ts"], CALL_ORDER).drop(*CALL_ORDER)
 
 
-def refreshed_handles(calls: DataFrame, run_ts: Column) -> DataFrame:
-    """`username, run_ts, user_id`: the handles that returned a user, and the last one each did.
+def merge_users(stored: DataFrame, latest: DataFrame, run_ts: datetime) -> DataFrame:
+    """The users table after merging the `latest_profiles` of one run into it, by id."""
+    return merge_versions(stored, conform_users(latest).drop("run_ts"), "id", utc_literal(run_ts))
 
-    `run_ts` gives the run that a call belongs to: a constant, or a function of `fetched_at`.
-    """
-    return (
-        profiles(calls)
-        .groupBy("username", run_ts.alias("run_ts"))
-        .agg(F.max_by("id", F.struct(*CALL_ORDER)).alias("user_id"))
-    )
+
+def refreshed_handles(latest: DataFrame) -> DataFrame:
+    """From `latest_profiles`, the `user_id` that each handle returned last in each run."""
+    last_id = F.max_by("id", F.struct(*CALL_ORDER))
+    return latest.groupBy("username", "run_ts").agg(last_id.alias("user_id"))
 
 
 def calls_of(calls: DataFrame, refreshed: DataFrame, run_ts: Column) -> DataFrame:

@@ -19,7 +19,11 @@ USER_TYPE = "user_data"
 
 _PAYLOADS = {VIDEO_TYPE: VIDEOS, USER_TYPE: USER_PROFILE}
 _WRITE_OPTIONS = {"ignoreNullFields": "false", "timestampFormat": ISO_MICROSECONDS}
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "faulty",
+}
 
 
 def encode_videos(videos: DataFrame) -> DataFrame:
@@ -40,7 +44,9 @@ def decode(messages: DataFrame, *payloads: StructType) -> DataFrame:
     8601 text or whole epoch seconds.
     """
     fields = {field.name: field.dataType for payload in payloads for field in payload}
-    on_the_wire = {name: VariantType() if kind == TIMESTAMP else kind for name, kind in fields.items()}
+    on_the_wire = {
+        name: VariantType() if kind == TIMESTAMP else kind for name, kind in fields.items()
+    }
     parsed = _parse_objects(messages, record(type=TEXT, data=record(**on_the_wire)))
 
     def read(name: str) -> Column:
@@ -93,18 +99,21 @@ def _encode(rows: DataFrame, message_type: str, key: str) -> DataFrame:
 def _parse_objects(messages: DataFrame, schema: StructType) -> DataFrame:
     """Add `envelope`, which is null unless the whole message is one valid JSON object.
 
-    from_json keeps what it has read of cut-off text and ignores whatever follows the first value.
-    Inside a frame, either fault spoils the frame's own end, which shows.
+    from_json ignores whatever follows the first value, so the text is put in a frame whose end
+    must be reached. It also reads on past errors, be they bad syntax or just a field of the wrong
+    kind. The few messages with an error are therefore read again, for their syntax alone.
     """
     framed = F.concat(F.lit('{"values":['), F.col("msg_value"), F.lit('],"closed":true}'))
-    frame_schema = record(values=ArrayType(schema), closed=BooleanType())
-    parsed = with_column_once(messages, "frame", F.from_json(framed, frame_schema, _STRICT_JSON))
-    is_whole = F.col("frame.closed") & (F.size("frame.values") == 1)
-    return parsed.withColumn("envelope", F.when(is_whole, F.get("frame.values", 0)))
+    bare_frame = record(closed=BooleanType())
+    full_frame = record(bare_frame, values=ArrayType(schema), faulty=TEXT)
+    parsed = with_column_once(messages, "frame", F.from_json(framed, full_frame, _STRICT_JSON))
+    is_valid = F.when(F.col("frame.faulty").isNull(), F.col("frame.closed")).otherwise(
+        F.from_json(framed, bare_frame, _STRICT_JSON)["closed"]
+    )
+    is_one_value = is_valid & (F.size("frame.values") == 1)
+    return with_column_once(parsed, "envelope", F.when(is_one_value, F.get("frame.values", 0)))
 
 
 def _read_time(value: Column) -> Column:
-    kind = F.schema_of_variant(value)
-    return F.when(kind == "STRING", parse_iso_time(value.cast("string"))).when(
-        kind == "BIGINT", from_epoch_seconds(value.try_cast("bigint"))
-    )
+    seconds = F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("bigint"))
+    return F.coalesce(parse_iso_time(value.cast("string")), from_epoch_seconds(seconds))

@@ -7,7 +7,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from chalkline.jobs.warehouse import Warehouse
-from chalkline.plans.orders.staging import stage_orders, tidy_rows
+from chalkline.plans.orders.staging import stage_orders, storable_names, tidy_rows
 from chalkline.session import scratch_folder
 from chalkline.sources.inputs import read_table, read_tables
 from chalkline.sources.order_exports import write_exports
@@ -47,6 +47,11 @@ def staged_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
     return stage_orders(tidy_rows(read_table(spark, data_dir, "raw_orders")), RUN_DATE)
 
 
+def sheet_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The course, subject and package names in `raw_orders` that the lookups can hold."""
+    return storable_names(staged_sheet(spark, data_dir))
+
+
 def replayed(
     history: DataFrame,
     arrival_column: str,

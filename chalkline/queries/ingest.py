@@ -33,6 +33,13 @@ def social_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return inserted.select(*VIDEOS.names, "username", "follower_count")
 
 
+def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One ingest run; the numbers of users and videos that it logged."""
+    warehouse = _warehouse_with_state(spark, data_dir, *_SOCIAL_TABLES)
+    _job(warehouse).run(read_table(spark, data_dir, "api_calls"), RUN_TS)
+    return warehouse.ingest_log.read()
+
+
 def social_ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The videos added by a run that stops halfway, its repeat, and a run half an hour later."""
     warehouse, calls = _warehouse_and_responses(spark, data_dir)
@@ -82,20 +89,29 @@ def accounts_due(spark: SparkSession, data_dir: str) -> DataFrame:
     return resolved.select("username", "resolved_username", accounts.is_due(RUN_TS).alias("is_due"))
 
 
+def conform_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each fetched user's latest profile, in the columns of the users table."""
+    latest = ingest.latest_profiles(read_table(spark, data_dir, "api_calls"), utc_literal(RUN_TS))
+    return ingest.conform_users(latest).drop("run_ts")
+
+
+def new_videos(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fetched videos that are not stored yet, as a preview of the rows to insert."""
+    return _unseen_videos(spark, data_dir, read_table(spark, data_dir, "videos"))
+
+
 def upsert_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """The users table after merging all fetched profiles into it."""
     users = new_warehouse(spark, data_dir, "social_users").social_users
-    calls = read_table(spark, data_dir, "api_calls")
-    users.overwrite(ingest.merge_users(users.read(), calls, RUN_TS))
+    latest = ingest.latest_profiles(read_table(spark, data_dir, "api_calls"), utc_literal(RUN_TS))
+    users.overwrite(ingest.merge_users(users.read(), latest, RUN_TS))
     return users.read()
 
 
 def insert_new_videos(spark: SparkSession, data_dir: str) -> DataFrame:
     """The videos table after appending the fetched videos that it lacked."""
     videos = new_warehouse(spark, data_dir, "videos").videos
-    calls, this_run = read_table(spark, data_dir, "api_calls"), utc_literal(RUN_TS)
-    owners = ingest.refreshed_handles(calls, this_run)
-    videos.append(ingest.unseen_videos(calls, videos.read(), owners, this_run))
+    videos.append(_unseen_videos(spark, data_dir, videos.read()))
     return videos.read()
 
 
@@ -127,7 +143,8 @@ def video_metrics_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_seen_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fetched video id, screened against a stored Bloom filter of the seen ids."""
-    summary = ParquetTable(spark, scratch_folder(spark, "seen-filter"), BLOOM_FILTER, sort_by=["word"])
+    folder = scratch_folder(spark, "seen-filter")
+    summary = ParquetTable(spark, folder, BLOOM_FILTER, sort_by=["word"])
     summary.append(build_bloom_filter(read_table(spark, data_dir, "videos"), "id"))
     fetched = payloads.fetched_video_ids(read_table(spark, data_dir, "api_calls"))
     return probe_bloom_filter(fetched, "id", summary.read(), "maybe_seen")
@@ -152,6 +169,12 @@ def _warehouse_and_responses(spark: SparkSession, data_dir: str) -> list:
     )
 
 
+def _unseen_videos(spark: SparkSession, data_dir: str, stored: DataFrame) -> DataFrame:
+    calls, this_run = read_table(spark, data_dir, "api_calls"), utc_literal(RUN_TS)
+    owners = ingest.refreshed_handles(ingest.latest_profiles(calls, this_run))
+    return ingest.unseen_videos(calls, stored, owners, this_run)
+
+
 def _inserted_videos(warehouse: Warehouse, data_dir: str) -> DataFrame:
     given = read_table(warehouse.spark, data_dir, "videos")
     return warehouse.videos.read().join(given, "id", "left_anti")

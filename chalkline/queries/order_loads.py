@@ -14,8 +14,15 @@ from chalkline.operators.constraints import accepted_rows
 from chalkline.operators.numbering import next_id
 from chalkline.operators.sets import union_all
 from chalkline.plans.integrity import CONSTRAINTS, broken_foreign_keys
-from chalkline.plans.orders import audits, lookups, reports, staging
-from chalkline.queries.context import RUN_DATE, RUN_TS, landed_exports, new_warehouse, staged_sheet
+from chalkline.plans.orders import lookups, reports, staging
+from chalkline.queries.context import (
+    RUN_DATE,
+    RUN_TS,
+    landed_exports,
+    new_warehouse,
+    sheet_names,
+    staged_sheet,
+)
 from chalkline.schemas import FLAT_ORDERS
 from chalkline.session import run_together, scratch_folder
 from chalkline.sources import order_exports
@@ -52,20 +59,11 @@ def orders_etl(spark: SparkSession, data_dir: str) -> DataFrame:
 def orders_etl_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the same exports twice; each table's size before, between and after the two loads."""
     warehouse, exports = _warehouse_and_exports(spark, data_dir, *_ORDER_TABLES)
-    moments = ("stored_rows", "rows_after_first", "rows_after_second")
-    snapshots = [_ids_now(warehouse, moments[0])]
-    for moment in moments[1:]:
+    states = [_ids_now(warehouse)]
+    for _ in range(2):
         order_load.load_orders(Warehouse(spark, warehouse.location), exports, RUN_TS)
-        snapshots.append(_ids_now(warehouse, moment))
-    final_id = F.when(F.col("moment") == moments[-1], F.col("id"))
-    return (
-        union_all(snapshots)
-        .groupBy("table_name")
-        .agg(
-            *(F.count_if(F.col("moment") == moment).alias(moment) for moment in moments),
-            F.count_distinct(final_id).alias("distinct_ids"),
-        )
-    )
+        states.append(_ids_now(warehouse))
+    return union_all(_sizes(name, [state[name] for state in states]) for name in _ORDER_TABLES)
 
 
 def orders_csv_to_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,7 +90,7 @@ def orders_load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = new_warehouse(spark, data_dir)
     lines = order_exports.parse_lines(read_table(spark, data_dir, "order_csv_lines"))
     checked = staging.check_orders(staging.stage_orders(lines, RUN_DATE))
-    order_load.log_load(warehouse, audits.load_summary(checked), RUN_TS)
+    order_load.log_load(warehouse, checked, RUN_TS)
     return warehouse.load_log.read().drop("run_ts")
 
 
@@ -134,7 +132,7 @@ def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_subjects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The subject lookup after adding the sheet's unknown subjects."""
     warehouse = new_warehouse(spark, data_dir, "subjects")
-    order_load.merge_subjects(warehouse, staging.storable_names(staged_sheet(spark, data_dir)))
+    order_load.merge_subjects(warehouse, sheet_names(spark, data_dir))
     is_new = _is_new(spark, data_dir, "subjects")
     return warehouse.subjects.read().select("subject_name", "subject_id", is_new)
 
@@ -142,7 +140,7 @@ def upsert_subjects(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_courses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The course lookup, with subject names, after adding the sheet's unknown courses."""
     warehouse = new_warehouse(spark, data_dir, "subjects", "courses")
-    order_load.merge_courses(warehouse, staging.storable_names(staged_sheet(spark, data_dir)))
+    order_load.merge_courses(warehouse, sheet_names(spark, data_dir))
     is_new = _is_new(spark, data_dir, "courses")
     named = warehouse.courses.read().join(warehouse.subjects.read(), "subject_id")
     return named.select("course_name", "subject_name", "course_id", is_new)
@@ -151,7 +149,7 @@ def upsert_courses(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_packages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The package lookup after adding the sheet's unknown durations."""
     warehouse = new_warehouse(spark, data_dir, "packages")
-    order_load.merge_packages(warehouse, staging.storable_names(staged_sheet(spark, data_dir)))
+    order_load.merge_packages(warehouse, sheet_names(spark, data_dir))
     is_new = _is_new(spark, data_dir, "packages")
     return warehouse.packages.read().select("package_name", "package_id", is_new)
 
@@ -193,10 +191,19 @@ def _is_new(spark: SparkSession, data_dir: str, table: str) -> Column:
     return (F.col(key) >= next_id(read_table(spark, data_dir, table), key)).alias("is_new")
 
 
-def _ids_now(warehouse: Warehouse, moment: str) -> DataFrame:
-    return union_all(
-        warehouse.tables[name]
-        .read()
-        .select(F.lit(name).alias("table_name"), F.col(CONSTRAINTS[name].key).alias("id"))
+def _ids_now(warehouse: Warehouse) -> dict[str, DataFrame]:
+    """Each table's ids, from the files that it has at this moment."""
+    return {
+        name: warehouse.tables[name].read().select(F.col(CONSTRAINTS[name].key).alias("id"))
         for name in _ORDER_TABLES
-    ).withColumn("moment", F.lit(moment))
+    }
+
+
+def _sizes(table: str, states: list[DataFrame]) -> DataFrame:
+    moments = ("stored_rows", "rows_after_first", "rows_after_second")
+    ids = union_all(state.toDF(moment) for state, moment in zip(states, moments))
+    return ids.agg(
+        F.lit(table).alias("table_name"),
+        *(F.count(moment).alias(moment) for moment in moments),
+        F.count_distinct(moments[-1]).alias("distinct_ids"),
+    )

@@ -17,6 +17,6 @@ def has_sql(name: str) -> bool:
 
 
 def load_sql(name: str) -> str:
-    """The statement of this name, with each `{{other}}` replaced by that statement as a subquery."""
+    """The named statement, with each `{{other}}` replaced by that statement as a subquery."""
     text = (_FOLDER / f"{name}.sql").read_text(encoding="utf-8")
     return re.sub(r"\{\{(\w+)\}\}", lambda other: f"(\n{load_sql(other[1])})", text)

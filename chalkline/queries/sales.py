@@ -8,8 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chalkline.operators.constraints import accepted_rows
 from chalkline.plans.orders import audits, lookups, reports, staging
-from chalkline.queries.context import staged_sheet
+from chalkline.queries.context import new_warehouse, staged_sheet
+from chalkline.schemas import COURSE_ORDERS
 from chalkline.sources.inputs import read_table, read_tables
+from chalkline.sources.tables import within_period
+
+PERIOD_START, PERIOD_END = date(2023, 1, 1), date(2023, 2, 1)
 
 
 def top_courses_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,12 +22,27 @@ def top_courses_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_courses_in_period(
-    spark: SparkSession, data_dir: str, start: date = date(2023, 1, 1), end: date = date(2023, 2, 1)
+    spark: SparkSession, data_dir: str, start: date = PERIOD_START, end: date = PERIOD_END
 ) -> DataFrame:
     """The five best-selling courses from `start`, inclusive, to `end`, exclusive."""
     return reports.top_courses_in_period(*_orders_and_lookups(spark, data_dir), start, end)
 
 
+def filter_orders_period(
+    spark: SparkSession, data_dir: str, start: date = PERIOD_START, end: date = PERIOD_END
+) -> DataFrame:
+    """One period's course orders, read from just its months of a month-partitioned table."""
+    table = new_warehouse(spark, data_dir, "course_orders").course_orders
+    in_period = within_period(table.read(), "order_date", start, end)
+    return in_period.dropna(subset=["course_id"]).drop("month")
+
+
+def join_course_subject(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every order of a known course, with the names of the course and its subject."""
+    named = lookups.with_course_names(*_orders_and_lookups(spark, data_dir))
+    return named.select(*COURSE_ORDERS.names, "course_name", "subject_name")
+
+
 def top_packages_by_subject(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three most popular packages of every subject."""
     counts = package_subject_counts(spark, data_dir)

@@ -11,7 +11,7 @@ from chalkline.functions.dates import parse_typed_date
 from chalkline.operators.constraints import accepted_rows
 from chalkline.operators.numbering import next_id, number_rows
 from chalkline.plans.orders import audits, lookups, staging
-from chalkline.queries.context import RUN_DATE, landed_exports, staged_sheet
+from chalkline.queries.context import RUN_DATE, landed_exports, sheet_names, staged_sheet
 from chalkline.schemas import LONG, SHEET_CELLS, STAGED_ORDERS, TEXT_LIST, record
 from chalkline.session import run_together, scratch_folder
 from chalkline.sources.inputs import read_table
@@ -85,6 +85,21 @@ def quarantine_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return rejected.read().select("row_id", "reasons")
 
 
+def distinct_subjects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The subjects that the sheet uses, whether or not they are stored."""
+    return lookups.distinct_subjects(sheet_names(spark, data_dir))
+
+
+def distinct_courses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pairs of course name and subject that the sheet uses."""
+    return lookups.distinct_courses(sheet_names(spark, data_dir))
+
+
+def distinct_packages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The packages that the sheet uses."""
+    return lookups.distinct_packages(sheet_names(spark, data_dir))
+
+
 def resolve_order_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The course and package that each sheet row has in the stored lookups, if any."""
     courses = read_table(spark, data_dir, "courses")

@@ -40,6 +40,12 @@ def publish_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every message's route and typed fields, to inspect what producers send."""
+    decoded = messages.route_messages(read_table(spark, data_dir, "topic_messages"))
+    return decoded.select("message_id", "route", "data.*")
+
+
 def stream_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every video message, decoded and scored."""
     return _consume(spark, data_dir, topic_tables.ScoredVideos)

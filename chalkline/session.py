@@ -47,6 +47,8 @@ def configure(spark: SparkSession) -> SparkSession:
     defaults = dict(DEFAULT_SETTINGS)
     if _is_local(spark):
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+        # On small data, opening files costs more than filling them, so all cores should share it.
+        defaults["spark.sql.adaptive.coalescePartitions.minPartitionSize"] = "8k"
     for key, value in defaults.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)

@@ -17,12 +17,13 @@ from chalkline.operators.ranking import first_per_key
 from chalkline.schemas import SHEET_CELLS, SHEET_COLUMNS, TEXT, record
 from chalkline.session import cut_lineage
 
-LINES_PER_PART = 250_000
-
+_MIN_PART_LINES = 2_000
+_MAX_PART_LINES = 1_000_000
 _TEXT_SCHEMA = record(value=TEXT)
 _PARTS_FOLDER = r"/export=([^/]*)\.parts/part=[^/]*/[^/]*\z"
 _SHEET_DIALECT = {
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -60,17 +61,25 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     return _parse(lines.withColumnRenamed("file_name", "file"), F.col("file"))
 
 
+def is_data_row() -> Column:
+    """Whether a parsed line is neither a header nor blank."""
+    return F.col("line_kind") == "row"
+
+
 def data_rows(parsed_lines: DataFrame) -> DataFrame:
-    """The parsed lines that are neither a header nor blank."""
-    return parsed_lines.where(F.col("line_kind") == "row").drop("line_kind")
+    """The parsed lines that hold an order."""
+    return parsed_lines.where(is_data_row()).drop("line_kind")
 
 
-def write_exports(lines: DataFrame, folder: str, lines_per_part: int = LINES_PER_PART) -> None:
+def write_exports(lines: DataFrame, folder: str, lines_per_part: int | None = None) -> None:
     """Add the exports in a table of `file_name, line_no, line_text` to `folder`, as UTF-8 CSV.
 
     An export becomes a folder `export=<name>.parts` of files that each start with its header, so
     that many tasks share a huge export. The readers above report the parts under its name.
     """
+    if lines_per_part is None:
+        fair_share = lines.count() // lines.sparkSession.sparkContext.defaultParallelism
+        lines_per_part = min(max(fair_share // 2, _MIN_PART_LINES), _MAX_PART_LINES)
     parts = lines.select(
         "file_name",
         F.floor(F.col("line_no") / lines_per_part).alias("part"),

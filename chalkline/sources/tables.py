@@ -29,7 +29,8 @@ def within_period(rows: DataFrame, time_column: str, start: date, end: date) ->
     if "month" in rows.columns:
         last_day = end - timedelta(days=1)
         rows = rows.where(F.col("month").between(start.isoformat()[:7], last_day.isoformat()[:7]))
-    return rows.where((F.col(time_column) >= F.lit(start)) & (F.col(time_column) < F.lit(end)))
+    time = F.col(time_column)
+    return rows.where((time >= start.isoformat()) & (time < end.isoformat()))
 
 
 class ParquetTable:

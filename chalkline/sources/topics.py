@@ -11,6 +11,8 @@ from chalkline.operators.numbering import next_id
 from chalkline.schemas import LONG, TOPIC_MESSAGES, record
 from chalkline.sources.tables import ParquetTable, SnapshotTable
 
+KAFKA_SCHEME = "kafka://"
+
 _POSITION = record(sent_micros=LONG, message_id=LONG)
 _KAFKA_OFFSET_BITS = 48
 
@@ -95,8 +97,8 @@ Topic = FolderTopic | KafkaTopic
 
 def open_topic(spark: SparkSession, address: str) -> Topic:
     """The topic at `kafka://<servers>/<name>`, or else in the folder `address`."""
-    if address.startswith("kafka://"):
-        servers, name = address.removeprefix("kafka://").split("/", 1)
+    if address.startswith(KAFKA_SCHEME):
+        servers, name = address.removeprefix(KAFKA_SCHEME).split("/", 1)
         return KafkaTopic(spark, servers, name)
     return FolderTopic(spark, address)
 

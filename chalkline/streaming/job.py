@@ -56,16 +56,17 @@ class StreamJob(ABC):
 
 
 class AppendJob(StreamJob):
-    """A job whose rows go straight to one of Spark's own sinks, by default Parquet files."""
+    """A job whose rows go straight to a Parquet folder, or to the screen if that is 'console'."""
 
     schema: StructType
 
-    def __init__(self, spark: SparkSession, output: str, sink_format: str = "parquet"):
+    def __init__(self, spark: SparkSession, output: str):
         self.table = ParquetTable(spark, output, self.schema)
-        self.sink_format = sink_format
 
     def attach_sink(self, writer: DataStreamWriter) -> DataStreamWriter:
-        return writer.format(self.sink_format).option("path", self.table.path)
+        if self.table.path == "console":
+            return writer.format("console")
+        return writer.format("parquet").option("path", self.table.path)
 
     def read(self) -> DataFrame:
         return self.table.read()

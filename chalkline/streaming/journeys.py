@@ -1,4 +1,4 @@
-"""Jobs that follow a user from event to event. A late event corrects what is stored for its date."""
+"""Jobs that follow a user from event to event. A late event corrects its own date."""
 
 from __future__ import annotations
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from chalkline.functions.amounts import money_total
 from chalkline.functions.dates import month_label
 from chalkline.operators.constraints import accepted_rows
-from chalkline.plans.orders.staging import check_orders, rejected_cells, stage_orders
+from chalkline.plans.orders import staging
 from chalkline.schemas import REJECTED_ORDERS, STAGED_ORDERS, TEXT, record
 from chalkline.session import cut_lineage, run_together
 from chalkline.sources.order_exports import data_rows, parse_file_lines
@@ -35,13 +35,13 @@ class OrderFiles(BatchedJob):
         )
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        rows = data_rows(parse_file_lines(batch))
-        checked = cut_lineage(check_orders(stage_orders(rows, self.run_date)))
+        staged = staging.stage_orders(data_rows(parse_file_lines(batch)), self.run_date)
+        checked = cut_lineage(staging.without_accepted_cells(staging.check_orders(staged)))
         accepted = accepted_rows(checked).withColumn("month", month_label("order_date"))
         run_together(
             batch.sparkSession,
             lambda: self.orders.write(accepted, batch_id),
-            lambda: self.rejected.write(rejected_cells(checked, "file_name"), batch_id),
+            lambda: self.rejected.write(staging.rejected_cells(checked, "file_name"), batch_id),
             lambda: self.totals.write(accepted, batch_id),
         )
 

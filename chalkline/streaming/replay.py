@@ -25,7 +25,9 @@ def arrival_slices(history: DataFrame, time_column: str, count: int) -> list[Dat
     return slices
 
 
-def replay(job: StreamJob, slices: Iterable[DataFrame], inbox: ParquetTable, checkpoint: str) -> None:
+def replay(
+    job: StreamJob, slices: Iterable[DataFrame], inbox: ParquetTable, checkpoint: str
+) -> None:
     """Let the slices arrive in `inbox` one by one, starting and stopping the job for each."""
     for arrivals in slices:
         inbox.append(arrivals)

@@ -29,9 +29,10 @@ class BatchLog:
             spark, path, record(schema, batch_id=LONG), [*partition_by, "batch_id"]
         )
 
-    def write(self, rows: DataFrame, batch_id: int) -> None:
-        """Store the rows of one batch."""
-        self.table.replace_partitions(_tagged(rows, batch_id), clustered=not self.is_partitioned)
+    def write(self, rows: DataFrame, batch_id: int, *, clustered: bool = False) -> None:
+        """Store the rows of one batch. Set `clustered` if they are already grouped by partition."""
+        no_shuffle = clustered or not self.is_partitioned
+        self.table.replace_partitions(_tagged(rows, batch_id), clustered=no_shuffle)
 
     def read(self) -> DataFrame:
         """The rows of all batches."""
@@ -122,8 +123,10 @@ class Rollup:
         """Take one batch into the result."""
         touched = Observation()
         periods = F.collect_set(F.col(self.period).cast("string")).alias("periods")
-        self.partials.write(self.summarize(rows).observe(touched, periods), batch_id)
-        if touched.get.get("periods"):
+        # Observed after the last shuffle, since Spark discards what lies below an empty one.
+        summary = self.summarize(rows).hint("rebalance", self.period).observe(touched, periods)
+        self.partials.write(summary, batch_id, clustered=True)
+        if touched.get["periods"]:
             partials = self.partials.table.read_partitions(touched.get["periods"])
             self.result.replace_partitions(self.finish(partials.drop("batch_id")))
 

@@ -66,7 +66,9 @@ class MessageRouter(BatchedJob):
     """Split the topic into decoded videos, decoded users, and dead letters with their raw text."""
 
     def __init__(self, spark: SparkSession, output: str):
-        self.videos = BatchLog(spark, f"{output}/videos", record(schemas.VIDEO_MESSAGES, msg_key=TEXT))
+        self.videos = BatchLog(
+            spark, f"{output}/videos", record(schemas.VIDEO_MESSAGES, msg_key=TEXT)
+        )
         self.users = BatchLog(spark, f"{output}/users", record(schemas.USER_MESSAGES, msg_key=TEXT))
         self.dead_letters = BatchLog(
             spark, f"{output}/dead_letters", record(schemas.TOPIC_MESSAGES, route=TEXT)
