@@ -91,6 +91,7 @@ _OPTIONS = {
     "run-time": {"default": None, "type": datetime.fromisoformat, "help": "UTC; now by default"},
     "date-forms": {"default": DATE_FORMS, "nargs": "+", "help": "in the order to try them"},
     "strict": {"default": False, "action": "store_true", "help": "fail on bad dates or amounts"},
+    "split-files": {"default": False, "action": "store_true", "help": "if no cell spans lines"},
     "minutes": {"default": 60, "type": int, "help": "length of the schedule's interval"},
     "once": {"default": False, "action": "store_true", "help": "catch up, then exit"},
     "start": {"default": date.min, "type": date.fromisoformat, "help": "first day of the period"},
@@ -126,13 +127,15 @@ def build_parser() -> argparse.ArgumentParser:
     stream_options = "output checkpoint every"
     add("bootstrap", _bootstrap, "data-dir warehouse database")
     add("load-orders", _load_orders, "csv warehouse run-time date-forms")
-    add("load-flat", _load_flat, "csv output table strict")
+    add("load-flat", _load_flat, "csv output table strict split-files")
+    add("summarize-sales", _summarize_sales, "warehouse")
     add("watch-orders", _watch_orders, f"csv {stream_options} run-time")
     add("set-accounts", _set_accounts, "csv warehouse")
     add("ingest", _ingest, "responses warehouse topic verbatim run-time")
     add(
         "ingest-on-schedule", _ingest_on_schedule, "responses warehouse topic verbatim minutes once"
     )
+    add("update-metrics", _update_metrics, "responses warehouse verbatim")
     add("consume", _consume, f"topic {stream_options} starting stored", list(TOPIC_JOBS))
     add("events", _events, f"source {stream_options}", list(EVENT_JOBS))
     add("report", _report, "warehouse start end save", REPORTS)
@@ -158,7 +161,13 @@ def _load_flat(spark: SparkSession, options: argparse.Namespace) -> None:
         target = JdbcTable(spark, options.output, options.table)
     else:
         target = ParquetTable(spark, options.output, FLAT_ORDERS)
-    order_load.load_flat_orders(target, options.csv, strict=options.strict)
+    multiline = not options.split_files
+    order_load.load_flat_orders(target, options.csv, multiline=multiline, strict=options.strict)
+
+
+def _summarize_sales(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Build the monthly sales summary, which later loads then keep current."""
+    order_load.build_monthly_sales(Warehouse(spark, options.warehouse))
 
 
 def _watch_orders(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -175,7 +184,9 @@ def _set_accounts(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
     """Ingest the landed responses of the accounts that are due."""
-    _ingest_job(spark, options).run(_responses(spark, options), _run_time(options))
+    job = _ingest_job(spark, options)
+    job.run(_responses(spark, options), _run_time(options))
+    job.warehouse.ingest_log.read().orderBy("run_ts", ascending=False).show(1, truncate=False)
 
 
 def _ingest_on_schedule(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -190,6 +201,12 @@ def _ingest_on_schedule(spark: SparkSession, options: argparse.Namespace) -> Non
         time.sleep(-time.time() % interval.total_seconds())
 
 
+def _update_metrics(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Merge the counters of all fetched videos into their hourly history."""
+    table = Warehouse(spark, options.warehouse).video_metrics_hourly
+    social_ingest.update_hourly_metrics(table, _responses(spark, options))
+
+
 def _consume(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a consumer of the message topic."""
     job_type, *tables = TOPIC_JOBS[options.name]

@@ -14,9 +14,10 @@ from chalkline.functions.dates import DATE_FORMS, as_utc, utc_literal
 from chalkline.jobs.step_log import StepLog
 from chalkline.jobs.warehouse import Warehouse
 from chalkline.operators.constraints import accepted_rows, is_rejected
-from chalkline.operators.numbering import next_id, number_rows
+from chalkline.operators.numbering import number_rows
 from chalkline.operators.sets import union_all
 from chalkline.operators.upsert import new_lookup_entries
+from chalkline.plans.integrity import CONSTRAINTS
 from chalkline.plans.orders import audits, lookups, reports, staging
 from chalkline.session import cut_lineage, run_together
 from chalkline.sources.jdbc import JdbcTable
@@ -85,29 +86,31 @@ def merge_lookups(warehouse: Warehouse, staged: DataFrame) -> None:
 
 def merge_subjects(warehouse: Warehouse, names: DataFrame) -> None:
     """Add the unknown subjects among the orders' `storable_names`."""
-    _extend(warehouse.subjects, lookups.distinct_subjects(names), "subject_id")
+    _extend(warehouse, "subjects", lookups.distinct_subjects(names))
 
 
 def merge_courses(warehouse: Warehouse, names: DataFrame) -> None:
     """Add the unknown courses among the orders' `storable_names`, after their subjects."""
     merge_subjects(warehouse, names)
     pairs = lookups.distinct_courses(names).join(warehouse.subjects.read(), "subject_name")
-    _extend(warehouse.courses, pairs.select("course_name", "subject_id"), "course_id")
+    _extend(warehouse, "courses", pairs.select("course_name", "subject_id"))
 
 
 def merge_packages(warehouse: Warehouse, names: DataFrame) -> None:
     """Add the unknown packages among the orders' `storable_names`."""
-    _extend(warehouse.packages, lookups.distinct_packages(names), "package_id")
+    _extend(warehouse, "packages", lookups.distinct_packages(names))
 
 
 def load_flat_orders(
     target: ParquetTable | JdbcTable,
     csv_folder: str,
+    *,
     line_end: str | None = None,
+    multiline: bool = True,
     strict: bool = False,
 ) -> int:
     """Append headerless exports to one flat table, creating it if needed. Returns the row count."""
-    sheet = read_headerless(target.spark, csv_folder, line_end)
+    sheet = read_headerless(target.spark, csv_folder, line_end, multiline)
     written = Observation()
     flat = staging.flat_orders(staging.tidy_rows(sheet), strict=strict)
     target.append(flat.observe(written, F.count("*").alias("rows")))
@@ -115,12 +118,20 @@ def load_flat_orders(
     return written.get["rows"]
 
 
+def build_monthly_sales(warehouse: Warehouse) -> None:
+    """Build `monthly_sales` from all stored orders. From then on, every load keeps it current."""
+    summary = reports.stored_sales_summary(
+        warehouse.course_orders.read(), warehouse.courses.read(), warehouse.subjects.read()
+    )
+    warehouse.monthly_sales.overwrite_partitions(summary)
+
+
 def refresh_monthly_sales(summary: ParquetTable, accepted: DataFrame) -> None:
     """Add newly accepted orders to the summary, reading and rewriting only their months."""
     new = cut_lineage(reports.new_sales_summary(accepted))
     months = [row.month for row in new.select("month").distinct().collect()]
     stored = summary.read().where(F.col("month").isin(months))
-    summary.replace_partitions(reports.add_sales_summaries(stored, new))
+    summary.overwrite_partitions(reports.add_sales_summaries(stored, new))
 
 
 def _check_once(staged_lines: DataFrame) -> tuple[DataFrame, int, int]:
@@ -134,8 +145,9 @@ def _check_once(staged_lines: DataFrame) -> tuple[DataFrame, int, int]:
     return cut_lineage(checked), tally.get["accepted"], tally.get["rejected"]
 
 
-def _extend(lookup: ParquetTable, names: DataFrame, id_column: str) -> None:
-    lookup.append(new_lookup_entries(lookup.read(), names, id_column))
+def _extend(warehouse: Warehouse, table: str, names: DataFrame) -> None:
+    lookup, id_column = warehouse.tables[table], CONSTRAINTS[table].key
+    lookup.append(new_lookup_entries(lookup.read(), names, id_column, warehouse.next_id(table)))
 
 
 def _append_orders(warehouse: Warehouse, accepted: DataFrame) -> None:
@@ -151,13 +163,15 @@ def _append_orders(warehouse: Warehouse, accepted: DataFrame) -> None:
         keyed.select(*values, F.xxhash64("file_name", "line_no").alias("spread")),
         "order_id",
         [F.trunc("order_date", "month"), *values, "spread"],
-        next_id(stored, "order_id"),
+        warehouse.next_id("course_orders"),
     )
     run_together(
         warehouse.spark,
         lambda: warehouse.course_orders.append(orders, clustered=True),
         lambda: _extend_bridge(warehouse.package_courses, orders, stored),
     )
+    if not warehouse.monthly_sales.read().isEmpty():
+        refresh_monthly_sales(warehouse.monthly_sales, accepted)
 
 
 def _extend_bridge(bridge: ParquetTable, new_orders: DataFrame, stored_orders: DataFrame) -> None:

@@ -12,7 +12,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chalkline.functions.dates import month_label, slot_start, utc_literal
+from chalkline.functions.dates import as_utc, month_label, slot_start, utc_literal
 from chalkline.jobs.warehouse import Warehouse
 from chalkline.operators.joins import broadcast_if_small, join_skewed
 from chalkline.operators.upsert import merge_history
@@ -41,6 +41,8 @@ class SocialIngest:
 
     def store(self, calls: DataFrame, run_ts: datetime) -> DataFrame:
         """The first half of `run`: write users and videos. Returns the refreshed handles."""
+        if (last_run := self.last_run()) and as_utc(run_ts) < last_run:
+            raise ValueError(f"The run time {run_ts} lies before the last run, at {last_run}.")
         latest = self._latest_profiles(calls, utc_literal(run_ts), accounts.is_due(run_ts))
         users = ingest.merge_users(self.warehouse.social_users.read(), latest, run_ts)
         return self._write(calls, utc_literal(run_ts), latest, users)
@@ -58,9 +60,8 @@ class SocialIngest:
         together, so a long backlog costs no more Spark jobs than a single run.
         """
         own_run = slot_start("fetched_at", interval) + F.lit(interval)
-        last_run = self.warehouse.ingest_log.read().agg(F.unix_micros(F.max("run_ts"))).first()[0]
-        if last_run is not None:
-            calls = calls.where(F.col("fetched_at") >= F.timestamp_micros(F.lit(last_run)))
+        if last_run := self.last_run():
+            calls = calls.where(F.col("fetched_at") >= utc_literal(last_run))
         if until is not None:
             calls = calls.where(own_run <= utc_literal(until))
 
@@ -71,6 +72,11 @@ class SocialIngest:
         refreshed = self._write(calls, own_run, latest, users)
         self._finish(calls.select(own_run.alias("run_ts")).distinct(), refreshed, all_due)
 
+    def last_run(self) -> datetime | None:
+        """The time of the latest run that finished, if any did."""
+        log = self.warehouse.ingest_log.read()
+        return log.agg(F.max("run_ts")).toArrow()[0][0].as_py()
+
     def _latest_profiles(self, calls: DataFrame, run_ts: Column, is_due: Column) -> DataFrame:
         due = accounts.resolve_usernames(self.warehouse.accounts.read().where(is_due))
         wanted = due.select(F.col("resolved_username").alias("username")).distinct()
@@ -85,23 +91,31 @@ class SocialIngest:
         counted = ingest.calls_of(calls, refreshed, run_ts)
         run_together(
             self.spark,
-            lambda: self.warehouse.social_users.overwrite(users),
+            lambda: self.warehouse.social_users.write_version(users),
             lambda: videos.append(ingest.unseen_videos(counted, known_ids, refreshed, run_ts)),
         )
         return refreshed
 
-    def _finish(self, runs: DataFrame, refreshed: DataFrame, is_due: Column) -> None:
-        videos, seen = self.warehouse.videos.read(), self.warehouse.seen_videos
-        stored_ids = videos.select("id", F.col("collected_at").alias("seen_at"))
-        unpublished = broadcast_if_small(stored_ids.join(seen.read(), "id", "left_anti"))
-        self.topic.publish(messages.encode_videos(videos.join(unpublished, "id", "left_semi")))
+    def _publish_pending(self) -> DataFrame:
+        """Publish the stored videos that are not marked as seen, and return their marks."""
+        videos, seen = self.warehouse.videos.read(), self.warehouse.seen_videos.read()
+        # A finished run leaves nothing pending, so files from before it need not be read.
+        if last_run := self.last_run():
+            videos = videos.where(F.col("collected_at") >= utc_literal(last_run))
+            seen = seen.where(F.col("seen_at") >= utc_literal(last_run))
+        marks = videos.select("id", F.col("collected_at").alias("seen_at"))
+        pending = broadcast_if_small(marks.join(seen, "id", "left_anti"))
+        self.topic.publish(messages.encode_videos(videos.join(pending, "id", "left_semi")))
+        return pending
 
+    def _finish(self, runs: DataFrame, refreshed: DataFrame, is_due: Column) -> None:
+        published, seen = self._publish_pending(), self.warehouse.seen_videos
         polled = self.warehouse.accounts
         next_accounts = accounts.record_refreshes(polled.read(), refreshed, "run_ts", is_due)
         run_together(
             self.spark,
-            lambda: seen.append(unpublished),
-            lambda: polled.overwrite(next_accounts),
+            lambda: seen.append(published),
+            lambda: polled.write_version(next_accounts),
         )
         log = self.warehouse.ingest_log
         unlogged = runs.join(log.read(), "run_ts", "left_anti")
@@ -112,7 +126,7 @@ def set_accounts(warehouse: Warehouse, wanted: DataFrame) -> None:
     """Make `wanted` (`username, url`) the accounts to poll, keeping their saved refresh times."""
     one_each = wanted.dropna(subset=["username"]).groupBy("username").agg(F.max("url").alias("url"))
     times = warehouse.accounts.read().drop("url")
-    warehouse.accounts.overwrite(one_each.join(times, "username", "left"))
+    warehouse.accounts.write_version(one_each.join(times, "username", "left"))
 
 
 def remember_ids(seen: ParquetTable, rows: DataFrame, seen_at: datetime | None = None) -> None:
@@ -126,4 +140,4 @@ def update_hourly_metrics(table: ParquetTable, calls: DataFrame) -> None:
     """Merge the counters in `calls` into the hourly history, rewriting only their months."""
     months = [row[0] for row in calls.select(month_label("fetched_at")).distinct().collect()]
     stored = table.read().where(F.col("month").isin(months)).drop("month")
-    table.replace_partitions(growth.hourly_video_metrics(calls, stored))
+    table.overwrite_partitions(growth.hourly_video_metrics(calls, stored))

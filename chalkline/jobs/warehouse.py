@@ -9,6 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chalkline import schemas
 from chalkline.functions.social import COMMENT_WEIGHT, LIKE_WEIGHT, SHARE_WEIGHT
+from chalkline.operators.numbering import next_id
+from chalkline.operators.sets import union_all
+from chalkline.plans.integrity import CONSTRAINTS
 from chalkline.session import run_together
 from chalkline.sources.tables import MonthlyTable, ParquetTable, SnapshotTable
 
@@ -78,6 +81,16 @@ class Warehouse:
         steps = (partial(self.tables[name].append, rows) for name, rows in rows_by_table.items())
         run_together(self.spark, *steps)
 
+    def next_id(self, name: str) -> int:
+        """The first unused id of a table.
+
+        Ids held by its children count as used, or a new row could adopt orphans by accident.
+        """
+        key = CONSTRAINTS[name].key
+        children = [child for child, rules in CONSTRAINTS.items() if rules.parents.get(key) == name]
+        holders = (self.tables[table].read().select(key) for table in (name, *children))
+        return next_id(union_all(holders), key)
+
     def register(self, database: str) -> None:
         """Declare the tables and the `video_engagement` view in the catalog, for use from SQL.
 

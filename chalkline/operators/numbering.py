@@ -1,4 +1,4 @@
-"""Serial ids without a single-task window."""
+"""Serial ids and running totals without a single-task window."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ import json
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chalkline.session import cut_lineage
@@ -21,6 +21,14 @@ def next_id(table: DataFrame, id_column: str) -> int:
     return 1 if highest is None else highest + 1
 
 
+def running_total(rows: DataFrame, value: str, order_by: str, total_column: str) -> DataFrame:
+    """Add the sum of the integer column `value` over all rows up to each, by `order_by`."""
+    placed = cut_lineage(rows.orderBy(order_by).withColumn("partition", F.spark_partition_id()))
+    before = _sum_of_earlier_partitions(placed, F.col("partition"), F.col(value))
+    within = F.sum(value).over(Window.partitionBy("partition").orderBy(order_by))
+    return placed.withColumn(total_column, before + within).drop("partition")
+
+
 def number_rows(
     rows: DataFrame, id_column: str, order_by: Sequence[Column | str], start: int = 1
 ) -> DataFrame:
@@ -35,10 +43,12 @@ def number_rows(
     )
     partition = F.shiftright(id_column, _ROW_BITS).cast("int")
     place = F.col(id_column).bitwiseAND((1 << _ROW_BITS) - 1)
+    rows_before = _sum_of_earlier_partitions(placed, partition, F.lit(1))
+    return placed.withColumn(id_column, rows_before + place + start)
+
 
-    sizes = dict(placed.groupBy(partition).count().collect())
-    earlier_sizes = (sizes.get(index, 0) for index in range(max(sizes, default=0)))
-    first_ids = list(accumulate(earlier_sizes, initial=start))
+def _sum_of_earlier_partitions(placed: DataFrame, partition: Column, value: Column) -> Column:
+    sums = dict(placed.groupBy(partition).agg(F.sum(value)).collect())
+    earlier = accumulate((sums.get(index) or 0 for index in range(max(sums, default=0))), initial=0)
     # One JSON literal folds into an array constant, whatever the number of partitions.
-    first_id = F.from_json(F.lit(json.dumps(first_ids)), "array<bigint>")[partition]
-    return placed.withColumn(id_column, first_id + place)
+    return F.from_json(F.lit(json.dumps(list(earlier))), "array<bigint>")[partition]

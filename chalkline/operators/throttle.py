@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from chalkline.functions.dates import slot_start
 from chalkline.operators.asof import join_asof
-from chalkline.operators.joins import join_skewed
+from chalkline.operators.joins import broadcast_if_small, join_skewed
 from chalkline.session import cut_lineage
 
 # Longest history that is folded as one array; longer ones are spread over the cluster.
@@ -32,7 +32,7 @@ def throttle(
     attempts = rows.select(
         key, F.struct(F.col(time_column).alias("at"), F.col(id_column).alias("id")).alias("attempt")
     )
-    long_keys = cut_lineage(
+    long_keys = broadcast_if_small(
         attempts.groupBy(key).count().where(F.col("count") > fold_limit).select(key)
     )
     winners = _fold(attempts.join(long_keys, key, "left_anti"), key, cool_down)

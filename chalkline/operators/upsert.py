@@ -8,17 +8,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chalkline.operators.joins import join_skewed
-from chalkline.operators.numbering import next_id, number_rows
+from chalkline.operators.numbering import number_rows
 
 
-def new_lookup_entries(lookup: DataFrame, names: DataFrame, id_column: str) -> DataFrame:
+def new_lookup_entries(
+    lookup: DataFrame, names: DataFrame, id_column: str, start: int
+) -> DataFrame:
     """The rows to append to `lookup` so that it holds every row of `names`.
 
     `names` holds distinct values of the lookup's natural key. Unknown ones are numbered in key
-    order above every stored id, so stored ids never change.
+    order from `start`.
     """
     unknown = names.join(lookup, names.columns, "left_anti")
-    numbered = number_rows(unknown, id_column, names.columns, next_id(lookup, id_column))
+    numbered = number_rows(unknown, id_column, names.columns, start)
     return numbered.select(*lookup.columns)
 
 

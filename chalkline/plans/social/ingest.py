@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chalkline.functions.dates import utc_literal
 from chalkline.operators.joins import join_skewed
+from chalkline.operators.numbering import running_total
 from chalkline.operators.ranking import first_per_key, last_per_key
+from chalkline.operators.sets import union_all
 from chalkline.operators.upsert import merge_versions
 from chalkline.plans.social.payloads import CALL_ORDER, profiles, video_items
 from chalkline.schemas import USER_PROFILE, VIDEOS
@@ -63,16 +65,16 @@ def unseen_videos(
 
 def run_log(runs: DataFrame, refreshed: DataFrame, seen: DataFrame) -> DataFrame:
     """For each `run_ts` in `runs`: handles refreshed, videos added, and ids seen up to then."""
-    users = refreshed.groupBy("run_ts").agg(F.count("*").alias("users_count"))
-    videos = seen.groupBy(F.col("seen_at").alias("run_ts")).agg(F.count("*").alias("videos_count"))
-    # Ids seen before the first run have no time and sort first. The window sees one row per run.
-    seen_total = F.sum("videos_count").over(Window.orderBy("run_ts"))
-    return (
-        runs.select("run_ts", F.lit(True).alias("is_asked_for"))
-        .join(users, "run_ts", "left")
-        .join(videos, "run_ts", "full")
-        .fillna(0, ["users_count", "videos_count"])
-        .withColumn("seen_total", seen_total)
-        .where("is_asked_for")
-        .drop("is_asked_for")
+    entries = [
+        runs.select("run_ts", F.lit("run").alias("kind")),
+        refreshed.select("run_ts", F.lit("user").alias("kind")),
+        seen.select(F.col("seen_at").alias("run_ts"), F.lit("video").alias("kind")),
+    ]
+    tallies = (
+        F.count_if(F.col("kind") == kind).alias(f"{kind}s_count")
+        for kind in ("run", "user", "video")
     )
+    counts = union_all(entries).groupBy("run_ts").agg(*tallies)
+    # Ids from before the first run have no time, so they sort first and open the total.
+    totals = running_total(counts, "videos_count", "run_ts", "seen_total")
+    return totals.where(F.col("runs_count") > 0).drop("runs_count")

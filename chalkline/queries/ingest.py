@@ -104,7 +104,7 @@ def upsert_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """The users table after merging all fetched profiles into it."""
     users = new_warehouse(spark, data_dir, "social_users").social_users
     latest = ingest.latest_profiles(read_table(spark, data_dir, "api_calls"), utc_literal(RUN_TS))
-    users.overwrite(ingest.merge_users(users.read(), latest, RUN_TS))
+    users.write_version(ingest.merge_users(users.read(), latest, RUN_TS))
     return users.read()
 
 
@@ -127,7 +127,7 @@ def advance_refresh_log(spark: SparkSession, data_dir: str) -> DataFrame:
     before = read_table(spark, data_dir, "accounts")
     fetches = payloads.profiles(read_table(spark, data_dir, "api_calls"))
     saved = new_warehouse(spark, data_dir).accounts
-    saved.overwrite(accounts.record_refreshes(before, fetches, "fetched_at"))
+    saved.write_version(accounts.record_refreshes(before, fetches, "fetched_at"))
     earlier = before.select("username", F.col("refreshed_at").alias("earlier"))
     advanced = ~F.col("refreshed_at").eqNullSafe(F.col("earlier"))
     compared = saved.read().join(earlier, "username")

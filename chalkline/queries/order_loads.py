@@ -171,7 +171,7 @@ def monthly_sales_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored monthly sales summary, after taking in the sheet's accepted orders."""
     summary = new_warehouse(spark, data_dir).monthly_sales
     stored = read_tables(spark, data_dir, "course_orders", "courses", "subjects")
-    summary.overwrite(reports.stored_sales_summary(*stored.values()))
+    summary.append(reports.stored_sales_summary(*stored.values()))
     accepted = accepted_rows(staging.check_orders(staged_sheet(spark, data_dir)))
     order_load.refresh_monthly_sales(summary, accepted)
     return summary.read()

@@ -104,15 +104,17 @@ def write_exports(lines: DataFrame, folder: str, lines_per_part: int | None = No
     )
 
 
-def read_headerless(spark: SparkSession, folder: str, line_end: str | None = None) -> DataFrame:
+def read_headerless(
+    spark: SparkSession, folder: str, line_end: str | None = None, multiline: bool = True
+) -> DataFrame:
     """Headerless CSV as the seven sheet columns, by position; further cells are filler.
 
-    Quoted cells may span lines, so one task reads each file. The line end is detected unless it
-    is given; giving it also keeps the line breaks inside cells exactly as they are.
+    With `multiline`, quoted cells may span lines, and one task reads each file; turn it off to
+    split huge files. Giving `line_end` keeps the line breaks inside cells exactly as they are.
     """
     with_filler = record(SHEET_CELLS, empty1=TEXT, empty2=TEXT)
     reader = spark.read.schema(with_filler).options(**_SHEET_DIALECT)
-    return reader.csv(folder, multiLine=True, lineSep=line_end).select(*SHEET_COLUMNS)
+    return reader.csv(folder, multiLine=multiline, lineSep=line_end).select(*SHEET_COLUMNS)
 
 
 def write_headerless(cells: DataFrame, folder: str, line_end: str = "\n") -> None:

@@ -86,13 +86,10 @@ class ParquetTable:
         """Add rows. Set `clustered` to skip the shuffle if they are already in partition order."""
         self._writer(rows, clustered).mode("append").parquet(self.path)
 
-    def overwrite(self, rows: DataFrame) -> None:
-        """Replace the whole table."""
-        writer = self._writer(rows).option("partitionOverwriteMode", "static")
-        writer.mode("overwrite").parquet(self.path)
-
-    def replace_partitions(self, rows: DataFrame, *, clustered: bool = False) -> None:
-        """Replace the partitions that `rows` fall in and leave all others untouched."""
+    def overwrite_partitions(self, rows: DataFrame, *, clustered: bool = False) -> None:
+        """Replace the partitions that `rows` fall in, and leave the rest of the folder alone."""
+        if not self.partition_by:
+            raise ValueError(f"The table at {self.path} has no partitions to overwrite.")
         writer = self._writer(rows, clustered).option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").parquet(self.path)
 
@@ -145,16 +142,14 @@ class SnapshotTable(ParquetTable):
         return self._current_version() > 0
 
     def append(self, rows: DataFrame, *, clustered: bool = False) -> None:
-        self.overwrite(self.read().unionByName(rows.select(*self.schema.names)))
+        self.write_version(self.read().unionByName(rows.select(*self.schema.names)))
 
-    def overwrite(self, rows: DataFrame) -> None:
+    def write_version(self, rows: DataFrame) -> None:
+        """Make `rows` the table's content."""
         version = max(self._versions(), default=0) + 1
         writer = self._writer(rows).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.parquet(self._version_path(version))
 
-    def replace_partitions(self, rows: DataFrame, *, clustered: bool = False) -> None:
-        self.overwrite(rows)
-
     def _current_version(self) -> int:
         for version in reversed(self._versions()):
             if files.exists(self.spark, f"{self._version_path(version)}/_SUCCESS"):

@@ -58,7 +58,7 @@ class FolderTopic:
         saved = SnapshotTable(self.table.spark, f"{checkpoint}/topic_end", record(end=_POSITION))
         if not saved.is_written():
             position = F.struct(F.unix_micros("sent_at").alias("sent_micros"), "message_id")
-            saved.overwrite(self.read().agg(F.max(position).alias("end")))
+            saved.write_version(self.read().agg(F.max(position).alias("end")))
         return saved.read().first().end
 
 

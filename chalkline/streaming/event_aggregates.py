@@ -150,7 +150,9 @@ class EventStore(EventRollup):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         with computed_once(batch):
-            events = first_sightings(batch, "event_id", ARRIVAL_ORDER)
+            # Only the events to set aside need their long props after the shuffle.
+            slim = batch.withColumn("props", F.when(F.col("ts").isNull(), F.col("props")))
+            events = first_sightings(slim, "event_id", ARRIVAL_ORDER)
             run_together(
                 batch.sparkSession,
                 lambda: self.archive.write_batch(original_rows(batch), batch_id),
@@ -176,8 +178,11 @@ class EventStore(EventRollup):
 
     def _write_or_set_aside(self, events: DataFrame, batch_id: int) -> None:
         with computed_once(events):
-            self.timeless.write(events.where(F.col("ts").isNull()), batch_id)
-            self.write_events(events, batch_id)
+            run_together(
+                events.sparkSession,
+                lambda: self.timeless.write(events.where(F.col("ts").isNull()), batch_id),
+                lambda: self.write_events(events, batch_id),
+            )
 
 
 class WatermarkedCounts(BatchedJob):

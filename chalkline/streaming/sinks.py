@@ -32,7 +32,7 @@ class BatchLog:
     def write(self, rows: DataFrame, batch_id: int, *, clustered: bool = False) -> None:
         """Store the rows of one batch. Set `clustered` if they are already grouped by partition."""
         no_shuffle = clustered or not self.is_partitioned
-        self.table.replace_partitions(_tagged(rows, batch_id), clustered=no_shuffle)
+        self.table.overwrite_partitions(_tagged(rows, batch_id), clustered=no_shuffle)
 
     def read(self) -> DataFrame:
         """The rows of all batches."""
@@ -128,7 +128,7 @@ class Rollup:
         self.partials.write(summary, batch_id, clustered=True)
         if touched.get["periods"]:
             partials = self.partials.table.read_partitions(touched.get["periods"])
-            self.result.replace_partitions(self.finish(partials.drop("batch_id")))
+            self.result.overwrite_partitions(self.finish(partials.drop("batch_id")))
 
     def read(self) -> DataFrame:
         """The stored result."""

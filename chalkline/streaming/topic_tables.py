@@ -135,7 +135,7 @@ class NewVideos(BatchedJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         if not self.initial_ids.is_written():
-            self.initial_ids.overwrite(self.stored_videos)
+            self.initial_ids.write_version(self.stored_videos)
         identified = messages.video_messages(stream).dropna(subset=["id"]).drop("msg_key")
         return with_sightings(identified, "id", self.initial_ids.read_stream())
 

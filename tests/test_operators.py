@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from chalkline.operators.asof import join_asof
 from chalkline.operators.components import group_by_shared_values
 from chalkline.operators.constraints import accepted_rows, rejected_rows, with_reasons
-from chalkline.operators.numbering import number_rows
+from chalkline.operators.numbering import number_rows, running_total
 from chalkline.operators.sessions import chain_spans, slot_spans
 from chalkline.operators.sketches import build_bloom_filter, frequent_values, probe_bloom_filter
 from chalkline.operators.throttle import throttle
@@ -45,11 +45,17 @@ def test_numbering_has_no_gaps_and_ignores_the_split(spark, partitions):
     assert rows(numbered) == [(value, 2**40 + place) for place, value in enumerate(sorted(values))]
 
 
-def test_new_lookup_entries_continue_above_the_highest_id(spark):
+def test_running_total_carries_over_partitions(spark):
+    numbers = spark.range(1, 20_000).select(F.nullif("id", F.lit(1)).alias("place"), "id")
+    totals = running_total(numbers.repartition(5), "id", "place", "total")
+    assert rows(totals.drop("place")) == [(n, n * (n + 1) // 2) for n in range(1, 20_000)]
+
+
+def test_new_lookup_entries_are_numbered_by_name(spark):
     lookup = frame(spark, [(7, "Math"), (2, "Art")], "id bigint, name string")
     names = frame(spark, [("math",), ("Math",), ("Biology",)], "name string")
-    assert rows(new_lookup_entries(lookup, names, "id")) == [(8, "Biology"), (9, "math")]
-    assert rows(new_lookup_entries(lookup, lookup.select("name"), "id")) == []
+    assert rows(new_lookup_entries(lookup, names, "id", 8)) == [(8, "Biology"), (9, "math")]
+    assert rows(new_lookup_entries(lookup, lookup.select("name"), "id", 8)) == []
 
 
 def test_every_row_is_accepted_or_rejected(spark):

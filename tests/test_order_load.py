@@ -3,12 +3,11 @@
 from datetime import date, datetime
 from decimal import Decimal
 
-import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 
 from chalkline import schemas
-from chalkline.jobs.order_load import load_flat_orders, load_orders, refresh_monthly_sales
+from chalkline.jobs.order_load import build_monthly_sales, load_flat_orders, load_orders
 from chalkline.jobs.warehouse import Warehouse
 from chalkline.operators.constraints import rejected_rows
 from chalkline.plans.orders import audits, lookups, reports, staging
@@ -171,22 +170,28 @@ def test_flat_load_appends_and_a_bad_cell_costs_no_row(spark, tmp_path):
     ]
 
 
-def test_summary_refresh_rewrites_only_the_touched_months(spark, warehouse, stored):
-    summary = warehouse.monthly_sales
-    summary.overwrite(reports.stored_sales_summary(*stored))
-    before = data_files(summary.path)
-    late_order = {
-        "order_date": "2023-01-02", "amount": "1", "subjects": "Math", "course_name": "Exam"
+def test_a_later_load_adopts_no_orphans_and_refreshes_only_its_months(spark, warehouse, tmp_path):
+    earlier = {
+        "subjects": [(1, "Math")],
+        "courses": [(1, "Exam", 1), (2, "Of a lost subject", 2)],
+        "course_orders": [
+            (n, 1, course, 1, date(2023, month, 1), Decimal(10), "completed")
+            for n, (course, month) in enumerate([(1, 1), (1, 2), (3, 2)])
+        ],
     }
-    refresh_monthly_sales(summary, staged(spark, [late_order]))
-    assert {file.parent.name for file in before ^ data_files(summary.path)} == {"month=2023-01"}
-    assert rows(summary.read())[:2] == [
-        ("2023-01", "Exam", "Math", 3, Decimal("2001.50"), 1),
-        ("2023-01", "Exam", "Physics", 1, 500, 0),
-    ]
-
+    warehouse.append({n: frame(spark, earlier[n], schemas.INPUT_TABLES[n]) for n in earlier})
+    build_monthly_sales(warehouse)
+    before = data_files(warehouse.monthly_sales.path)
+    load_orders(
+        warehouse, export_folder(tmp_path, ',\n,,2023-01-02,1,"Math,Art",Exam,Year'), RUN_TS
+    )
 
-def test_order_files_are_sorted_by_course_and_date(loaded):
-    for file in data_files(loaded.course_orders.path):
-        keys = pq.read_table(file, columns=["course_id", "order_date"])
-        assert rows_in_order(keys) == rows(keys)
+    assert rows(warehouse.subjects.read()) == [(1, "Math"), (3, "Art")]
+    assert rows(warehouse.courses.read())[2:] == [(4, "Exam", 3)]
+    assert rows(warehouse.packages.read()) == [(2, "Year")]
+    changed = before ^ data_files(warehouse.monthly_sales.path)
+    assert {file.parent.name for file in changed} == {"month=2023-01"}
+    assert rows(warehouse.monthly_sales.read()) == [
+        ("2023-01", "Exam", "Math", 2, 11, 1),
+        ("2023-02", "Exam", "Math", 1, 10, 0),
+    ]

@@ -91,7 +91,7 @@ def test_a_later_run_publishes_what_a_failed_run_stored(spark, warehouse, topic)
     polled = [
         ("old_name", "/@ann", None), ("twin", "/@ann", recently), ("bo", None, recently), ("cy",)
     ]
-    warehouse.accounts.overwrite(frame(spark, polled, schemas.ACCOUNTS))
+    warehouse.accounts.write_version(frame(spark, polled, schemas.ACCOUNTS))
     calls = calls_frame(
         spark,
         profile_call(1, "ann", "10:00", "u", "old bio"),
@@ -115,6 +115,8 @@ def test_a_later_run_publishes_what_a_failed_run_stored(spark, warehouse, topic)
     assert rows(topic.read().select("msg_key")) == [("v",)]
     refresh_times = {"old_name": retry, "twin": recently, "bo": recently, "cy": None}
     assert dict(rows(warehouse.accounts.read().drop("url"))) == refresh_times
+    with pytest.raises(ValueError, match="before the last run"):
+        SocialIngest(warehouse, topic).run(calls, RUN_TS)
 
 
 def test_the_schedule_continues_after_its_last_logged_run(spark, warehouse, topic):

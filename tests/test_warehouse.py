@@ -3,6 +3,7 @@
 from datetime import date
 from decimal import Decimal
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from chalkline import schemas
 from chalkline.jobs.bootstrap import bootstrap
 from chalkline.plans.social.engagement import video_engagement
 from chalkline.session import run_together, scratch_folder
-from tests.support import data_files, frame, rows
+from tests.support import data_files, frame, rows, rows_in_order
 
 
 def order(order_id, course_id=None, day=date(2023, 1, 1), status="completed"):
@@ -26,18 +27,36 @@ def test_no_date_is_too_old_or_new_for_a_partition(spark, warehouse):
         ("0001-01", date.min),
         ("9999-12", date.max),
     ]
-    table.overwrite(frame(spark, [order(5)], schemas.COURSE_ORDERS))
-    assert {file.parent.name for file in data_files(table.path)} == {"month=2023-01"}
+
+
+@pytest.mark.parametrize("mode", ["append", "overwrite_partitions"])
+def test_order_files_are_sorted_by_course_and_date(spark, warehouse, mode):
+    unsorted = [order(n, n * 7 % 11, date(2023, n % 3 + 1, n * 5 % 28 + 1)) for n in range(500)]
+    getattr(warehouse.course_orders, mode)(frame(spark, unsorted, schemas.COURSE_ORDERS))
+    files = data_files(warehouse.course_orders.path)
+    assert len(files) == 3
+    for file in files:
+        keys = pq.read_table(file, columns=["course_id", "order_date"])
+        assert rows_in_order(keys) == rows(keys)
+
+
+def test_overwriting_replaces_only_the_months_written(spark, warehouse):
+    table = warehouse.course_orders
+    table.append(frame(spark, [order(1), order(2, day=date(2023, 2, 1))], schemas.COURSE_ORDERS))
+    table.overwrite_partitions(frame(spark, [order(3)], schemas.COURSE_ORDERS))
+    assert rows(table.read().select("month", "order_id")) == [("2023-01", 3), ("2023-02", 2)]
+    with pytest.raises(ValueError, match="no partitions"):
+        warehouse.videos.overwrite_partitions(warehouse.videos.read())
 
 
 def test_a_failed_write_leaves_the_earlier_version_readable(spark, warehouse):
     users = warehouse.social_users
-    users.overwrite(frame(spark, [("1", "ann"), ("2", "bo")], schemas.SOCIAL_USERS))
+    users.write_version(frame(spark, [("1", "ann"), ("2", "bo")], schemas.SOCIAL_USERS))
     failing = F.when(F.col("id") == "2", F.raise_error("disk full")).otherwise("x")
     with pytest.raises(SparkRuntimeException, match="disk full"):
-        users.overwrite(users.read().withColumn("username", failing))
+        users.write_version(users.read().withColumn("username", failing))
     assert rows(users.read().select("username")) == [("ann",), ("bo",)]
-    users.overwrite(users.read().where("id = '1'"))
+    users.write_version(users.read().where("id = '1'"))
     assert rows(users.read().select("username")) == [("ann",)]
 
 
