@@ -46,6 +46,11 @@ def split_list(cell: Column) -> Column:
     return F.regexp_extract_all(F.coalesce(cell, F.lit("")), F.lit(_LIST_ENTRY), 0)
 
 
+def plain_spelling(cell: Column) -> Column:
+    """The text in lower case, with single spaces between its words and none around them."""
+    return F.lower(F.trim(F.regexp_replace(cell, r"(?U)\s+", " ")))
+
+
 def split_csv_line(line: Column) -> Column:
     """The cells of one CSV line, however many there are, still in their quotes."""
     return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CELL_AND_COMMA), 1)

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
+from chalkline.operators.periods import within_period
 from chalkline.operators.sketches import frequent_values
 from chalkline.schemas import DATE, record
-from chalkline.sources.tables import within_period
 
 USER_SKETCHES = record(event_date=DATE, users=BinaryType())
 

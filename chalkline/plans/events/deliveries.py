@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -44,6 +45,24 @@ def repeated_events(deliveries: DataFrame) -> DataFrame:
     return events.where(F.col("deliveries") > 1)
 
 
+def horizon_coverage(deliveries: DataFrame, horizons: Sequence[timedelta]) -> DataFrame:
+    """For each horizon, how many events a job that forgets ids after it could count twice.
+
+    An event is at risk if any of its deliveries came that long, or longer, after its first.
+    """
+    arrival = F.unix_micros("received_at")
+    spans = deliveries.groupBy("event_id").agg((F.max(arrival) - F.min(arrival)).alias("span"))
+    outcomes = (
+        F.struct(
+            F.lit(horizon.total_seconds()).cast("bigint").alias("horizon_s"),
+            F.count("*").alias("event_count"),
+            F.count_if(F.col("span") >= microseconds(horizon)).alias("events_at_risk"),
+        )
+        for horizon in horizons
+    )
+    return spans.agg(F.array(*outcomes).alias("outcomes")).select(F.inline("outcomes"))
+
+
 def is_late(bound: timedelta) -> Column:
     """Whether a delivery arrived more than `bound` after its own time; null if it has none."""
     return _delay() > microseconds(bound)

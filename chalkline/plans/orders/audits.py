@@ -6,9 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chalkline.functions.amounts import exact_integer, is_number, money_total
+from chalkline.functions.cells import plain_spelling
 from chalkline.functions.dates import parse_typed_date
 from chalkline.operators.constraints import duplicate_keys, is_rejected
+from chalkline.operators.joins import join_skewed
 from chalkline.operators.ranking import top_per_group
+from chalkline.operators.sets import union_all
 from chalkline.schemas import COURSE_ORDERS, MONEY_TOTAL, SHEET_COLUMNS
 from chalkline.sources.order_exports import is_data_row
 
@@ -19,9 +22,10 @@ def infer_column_types(rows: DataFrame, sample_rows: int = 100) -> DataFrame:
     `raw_type` is what the cells are as typed, `cleaned_type` what they are after cleaning.
     """
     sample = top_per_group(rows, ["file_name"], ["line_no"], sample_rows)
+    cells = F.map_from_arrays(F.lit(list(SHEET_COLUMNS)), F.array(*SHEET_COLUMNS))
     cell = F.col("cell")
     counts = (
-        sample.unpivot("file_name", list(SHEET_COLUMNS), "column_name", "cell")
+        sample.select("file_name", F.explode(cells).alias("column_name", "cell"))
         .groupBy("file_name", "column_name")
         .agg(
             F.count(cell).alias("filled_cells"),
@@ -76,3 +80,40 @@ def duplicate_orders(orders: DataFrame) -> DataFrame:
         F.col("occurrences").alias("copies"),
         surplus.cast(MONEY_TOTAL).alias("surplus_amount"),
     )
+
+
+def name_variants(
+    orders: DataFrame, courses: DataFrame, subjects: DataFrame, packages: DataFrame
+) -> DataFrame:
+    """The lookup entries that share their `plain_name` with another, and the orders on each.
+
+    Loads match names exactly, so every new way of typing one becomes an entry of its own.
+    Courses are compared within their subject.
+    """
+    sold = orders.groupBy("course_id", "package_id").agg(F.count("*").alias("orders"))
+    sold = sold.join(courses.select("course_id", "subject_id"), "course_id", "left")
+    lookups = (
+        ("subject", subjects, []),
+        ("course", courses, ["subject_id"]),
+        ("package", packages, []),
+    )
+    return union_all(_variants(kind, lookup, within, sold) for kind, lookup, within in lookups)
+
+
+def _variants(kind: str, lookup: DataFrame, within: list[str], sold: DataFrame) -> DataFrame:
+    key, name = f"{kind}_id", f"{kind}_name"
+    entries = lookup.withColumn("plain_name", plain_spelling(F.col(name)))
+    groups = duplicate_keys(entries, ["plain_name", *within], F.min(key).alias("first_id"))
+    order_counts = sold.groupBy(key).agg(F.sum("orders").alias("order_count"))
+    return (
+        join_skewed(entries, groups, ["plain_name", *within])
+        .join(order_counts, key, "left")
+        .select(
+            F.lit(kind).alias("kind"),
+            F.col(key).alias("entry_id"),
+            F.col(name).alias("entry_name"),
+            "plain_name",
+            "first_id",
+            F.coalesce("order_count", F.lit(0)).alias("order_count"),
+        )
+    )

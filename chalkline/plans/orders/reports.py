@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from chalkline.functions.amounts import money_total
 from chalkline.functions.dates import month_label
+from chalkline.operators.periods import within_period
 from chalkline.operators.ranking import top_per_group
 from chalkline.plans.orders.lookups import with_course_names, with_first_subject
-from chalkline.sources.tables import within_period
 
 _SUMMARY_KEYS = ["month", "course_name", "subject_name"]
 

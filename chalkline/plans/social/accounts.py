@@ -11,7 +11,7 @@ from chalkline.functions.dates import utc_literal
 from chalkline.functions.social import handle_from_url
 from chalkline.operators.joins import join_skewed
 from chalkline.operators.throttle import throttle
-from chalkline.plans.social.payloads import distinct_calls, profiles
+from chalkline.plans.social.payloads import distinct_calls, has_profile, profiles
 
 REFRESH_INTERVAL = timedelta(hours=1)
 
@@ -45,6 +45,36 @@ def record_refreshes(
     )
 
 
+def freshness(accounts: DataFrame, calls: DataFrame, run_ts: datetime) -> DataFrame:
+    """How each account's polling stands at `run_ts`, judged by the calls up to then.
+
+    The status is 'never_polled', 'never_answered' (a dead or mistyped handle), 'stale' if the
+    last profile is due for a refresh, or else 'fresh'.
+    """
+    polls = (
+        calls.where(F.col("fetched_at") <= utc_literal(run_ts))
+        .groupBy(F.col("username").alias("resolved_username"))
+        .agg(
+            F.max("fetched_at").alias("last_call_at"),
+            F.max(F.when(has_profile(), F.col("fetched_at"))).alias("refreshed_at"),
+        )
+    )
+    status = (
+        F.when(F.col("last_call_at").isNull(), "never_polled")
+        .when(F.col("refreshed_at").isNull(), "never_answered")
+        .when(is_due(run_ts), "stale")
+        .otherwise("fresh")
+    )
+    handles = resolve_usernames(accounts).drop("refreshed_at")
+    return join_skewed(handles, polls, "resolved_username", "left").select(
+        "username",
+        "resolved_username",
+        "last_call_at",
+        F.col("refreshed_at").alias("last_profile_at"),
+        status.alias("status"),
+    )
+
+
 def replay_refresh_gate(calls: DataFrame, interval: timedelta = REFRESH_INTERVAL) -> DataFrame:
     """Which successful profile fetches the refresh rule would have let through."""
     fetches = distinct_calls(profiles(calls).select("call_id", "username", "fetched_at"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
 from chalkline.plans.events import audience, conversion, deliveries
@@ -15,6 +17,12 @@ def audit_event_uniqueness(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.repeated_events(read_table(spark, data_dir, "site_events"))
 
 
+def dedup_horizon_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The events that each deduplication horizon could let through twice, to help choose one."""
+    horizons = [timedelta(hours=hours) for hours in (0.25, 1, 6, 24, 72)]
+    return deliveries.horizon_coverage(read_table(spark, data_dir, "site_events"), horizons)
+
+
 def event_funnel_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """The users who viewed, then clicked, then purchased within each day."""
     return conversion.daily_funnel(read_table(spark, data_dir, "site_events"))

@@ -7,11 +7,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from chalkline.operators.constraints import accepted_rows
+from chalkline.operators.periods import within_period
 from chalkline.plans.orders import audits, lookups, reports, staging
 from chalkline.queries.context import new_warehouse, staged_sheet
 from chalkline.schemas import COURSE_ORDERS
 from chalkline.sources.inputs import read_table, read_tables
-from chalkline.sources.tables import within_period
 
 PERIOD_START, PERIOD_END = date(2023, 1, 1), date(2023, 2, 1)
 
@@ -77,5 +77,11 @@ def duplicate_orders_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.duplicate_orders(read_table(spark, data_dir, "course_orders"))
 
 
+def lookup_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lookup entries that differ only in case or spacing, and so split their sales in reports."""
+    tables = read_tables(spark, data_dir, "course_orders", "courses", "subjects", "packages")
+    return audits.name_variants(*tables.values())
+
+
 def _orders_and_lookups(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     return list(read_tables(spark, data_dir, "course_orders", "courses", "subjects").values())

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from chalkline.plans.social import accounts, audits, engagement, growth, monitoring
+from chalkline.queries.context import RUN_TS
 from chalkline.sources.inputs import read_table, read_tables
 
 
@@ -56,6 +57,12 @@ def approx_step_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.latency_quantiles(read_table(spark, data_dir, "api_calls"))
 
 
+def account_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which accounts are fresh or stale, and which were never polled or never answered."""
+    polled, calls = read_tables(spark, data_dir, "accounts", "api_calls").values()
+    return accounts.freshness(polled, calls, RUN_TS)
+
+
 def refresh_gate_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which profile fetches were needed under the one-hour refresh rule."""
     return accounts.replay_refresh_gate(read_table(spark, data_dir, "api_calls"))

@@ -131,24 +131,22 @@ def _parse(lines: DataFrame, file_name: Column) -> DataFrame:
         F.col("line_no").alias("header_line_no"),
         _column_places(F.col("titles")).alias("places"),
     )
-    split = with_column_once(
-        lines.join(broadcast_if_small(layouts), "file"),
-        "cells",
-        split_csv_line(F.col("line_text")),
-    )
+    laid_out = lines.join(broadcast_if_small(layouts), "file")
+    split = with_column_once(laid_out, "cells", split_csv_line(F.col("line_text")))
     picked = split.withColumns(
         {
             name: unquote(F.get("cells", F.col("places")[index]))
             for index, name in enumerate(SHEET_COLUMNS)
         }
     )
+    row = F.struct(*(null_if_token(F.col(name)).alias(name) for name in SHEET_COLUMNS))
     line_kind = (
         F.when(F.col("line_no") == F.col("header_line_no"), "header")
-        .when(F.coalesce(*SHEET_COLUMNS).isNull(), "blank")
+        .when(F.coalesce(*(f"row.{name}" for name in SHEET_COLUMNS)).isNull(), "blank")
         .otherwise("row")
     )
-    return picked.withColumns({name: null_if_token(F.col(name)) for name in SHEET_COLUMNS}).select(
-        "file_name", "line_no", line_kind.alias("line_kind"), *SHEET_COLUMNS
+    return with_column_once(picked, "row", row).select(
+        "file_name", "line_no", line_kind.alias("line_kind"), "row.*"
     )
 
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
-from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -20,19 +19,6 @@ def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(*columns).limit(0)
 
 
-def within_period(rows: DataFrame, time_column: str, start: date, end: date) -> DataFrame:
-    """The rows from `start`, inclusive, to `end`, exclusive.
-
-    Spark does not infer the months from a date range, so on a `MonthlyTable` they are added as a
-    partition filter.
-    """
-    if "month" in rows.columns:
-        last_day = end - timedelta(days=1)
-        rows = rows.where(F.col("month").between(start.isoformat()[:7], last_day.isoformat()[:7]))
-    time = F.col(time_column)
-    return rows.where((time >= start.isoformat()) & (time < end.isoformat()))
-
-
 class ParquetTable:
     """A folder of Parquet files. One that does not exist yet reads as empty."""
 

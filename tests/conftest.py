@@ -10,10 +10,11 @@ from pyspark.sql import SparkSession
 
 from chalkline.jobs.warehouse import Warehouse
 from chalkline.session import build_session
+from tests.odd_tables import write_odd_tables
 
 
 def pytest_addoption(parser: pytest.Parser) -> None:
-    parser.addoption("--tables", default="sf0.01", help="subfolder of TEST_DATA_DIR to query")
+    parser.addoption("--tables", default="sf0.01", help="subfolder of TEST_DATA_DIR, or 'made-up'")
 
 
 @pytest.fixture(scope="session")
@@ -32,9 +33,20 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def made_up_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    folder = tmp_path_factory.mktemp("odd-tables")
+    write_odd_tables(folder)
+    return str(folder)
+
+
 @pytest.fixture(scope="session")
 def data_dir(request: pytest.FixtureRequest) -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], request.config.getoption("--tables"))
+    """The tables chosen by --tables, unless a test names others as an indirect parameter."""
+    tables = getattr(request, "param", None) or request.config.getoption("--tables")
+    if tables == "made-up":
+        return request.getfixturevalue("made_up_dir")
+    return os.path.join(os.environ["TEST_DATA_DIR"], tables)
 
 
 @pytest.fixture

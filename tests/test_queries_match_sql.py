@@ -1,5 +1,7 @@
 """Every query that plain SQL can state gives the same rows as that SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from chalkline.queries.catalog import all_queries
@@ -11,9 +13,19 @@ SORTED_REPORTS = ["top_courses_by_month", "top_courses_in_period", "top_packages
 UNSCALABLE_STEPS = ["CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython"]
 
 
+@pytest.fixture(scope="module")
+def started(request, spark, data_dir):
+    """The selected queries, run a few at a time because small inputs leave most cores idle."""
+    items = [item for item in request.session.items if "started" in item.fixturenames]
+    names = [item.callspec.params["name"] for item in items]
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(QUERIES[name], spark, data_dir) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", [name for name in QUERIES if has_sql(name)])
-def test_query_matches_its_sql(spark, data_dir, name):
-    result = QUERIES[name](spark, data_dir)
+def test_query_matches_its_sql(started, data_dir, name):
+    result = started[name].result()
     assert_matches_sql(result.toArrow(), load_sql(name), data_dir)
     assert [step for step in UNSCALABLE_STEPS if step in physical_plan(result)] == []
 

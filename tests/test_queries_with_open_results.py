@@ -22,6 +22,8 @@ from chalkline.queries.plain_sql import load_sql
 from chalkline.sources.inputs import read_table
 from tests.support import rows, run_sql
 
+pytestmark = pytest.mark.parametrize("data_dir", [None, "made-up"], indirect=True)
+
 
 @pytest.fixture
 def exact(data_dir):
@@ -155,7 +157,10 @@ def test_watermarked_windows_account_for_every_delivery(spark, data_dir, exact):
         window for window in all_windows if window[0] + timedelta(hours=2) <= all_windows[-1][0]
     ]
     assert [(start, kind, count + dropped) for start, kind, count, _, dropped in result] == closed
-    assert 0 < sum(row[4] for row in result) < 0.05 * sum(row[2] for row in result)
+    [(beyond_the_bound,)] = exact(
+        "SELECT count(*) FROM site_events WHERE received_at > ts + INTERVAL 1 HOUR"
+    )
+    assert 0 < sum(row[4] for row in result) <= beyond_the_bound
 
 
 def test_load_logs_each_of_its_steps(spark, data_dir, exact):

@@ -124,6 +124,28 @@ def test_rollup_rewrites_only_the_dates_of_a_batch(spark, event_feed):
     ]
 
 
+def test_a_running_job_takes_batch_after_batch(spark, event_feed):
+    job = event_aggregates.DailyTotals(spark, event_feed.output)
+    stream = event_feed.inbox.read_stream()
+    running = job.start(stream, event_feed.checkpoint, every=timedelta(milliseconds=100))
+    try:
+        for arrival in deliveries((1, "10:00"), (1, "10:00"), (2, "10:00")):
+            event_feed.inbox.append(frame(spark, [arrival], schemas.SITE_EVENTS))
+            running.processAllAvailable()
+    finally:
+        running.stop()
+    assert rows(job.read()) == [(date(2024, 1, 1), None, 2, 0)]
+
+
+def test_late_and_timeless_deliveries_are_diverted(spark, event_feed):
+    arrivals = deliveries((1, "2024-01-04 23:00"), (1, "2024-01-04 23:00"), (2, None))
+    job = event_tables.LatenessMonitor(spark, event_feed.output)
+    event_feed.run(job, arrivals)
+    assert rows(job.read()) == [(at("2024-01-04 23:00"), 1, 1, 0, 61 * 60 * 10**6)]
+    assert rows(job.late.read().select("delivery_id")) == [(-1,)]
+    assert rows(job.timeless.read().select("delivery_id")) == [(-2,)]
+
+
 def test_a_late_event_joins_two_visits_across_midnight(spark, event_feed):
     just_too_late = "2024-01-02 01:10:00.000001"
     arrivals = deliveries(
