@@ -27,7 +27,7 @@ from chalkline.sources.events import stream_deliveries
 from chalkline.sources.inputs import read_tables
 from chalkline.sources.jdbc import JdbcTable
 from chalkline.sources.order_exports import stream_export_lines
-from chalkline.sources.responses import read_responses, read_verbatim_responses
+from chalkline.sources.responses import read_responses
 from chalkline.sources.tables import ParquetTable
 from chalkline.sources.topics import open_topic
 from chalkline.streaming import (
@@ -185,17 +185,19 @@ def _set_accounts(spark: SparkSession, options: argparse.Namespace) -> None:
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
     """Ingest the landed responses of the accounts that are due."""
     job = _ingest_job(spark, options)
-    job.run(_responses(spark, options), _run_time(options))
+    job.run(read_responses(spark, options.responses, options.verbatim), _run_time(options))
     job.warehouse.ingest_log.read().orderBy("run_ts", ascending=False).show(1, truncate=False)
 
 
 def _ingest_on_schedule(spark: SparkSession, options: argparse.Namespace) -> None:
     """Ingest every interval that has ended, now and at the end of each further one."""
-    interval = timedelta(minutes=options.minutes)
+    job, interval = _ingest_job(spark, options), timedelta(minutes=options.minutes)
     while True:
-        _ingest_job(spark, options).catch_up(
-            _responses(spark, options), datetime.now(UTC), interval
-        )
+        last_run = job.last_run()
+        # One more interval of files allows for a file system whose clock runs behind.
+        landed_after = last_run - interval if last_run else None
+        calls = read_responses(spark, options.responses, options.verbatim, landed_after)
+        job.catch_up(calls, datetime.now(UTC), interval)
         if options.once:
             return
         time.sleep(-time.time() % interval.total_seconds())
@@ -204,7 +206,9 @@ def _ingest_on_schedule(spark: SparkSession, options: argparse.Namespace) -> Non
 def _update_metrics(spark: SparkSession, options: argparse.Namespace) -> None:
     """Merge the counters of all fetched videos into their hourly history."""
     table = Warehouse(spark, options.warehouse).video_metrics_hourly
-    social_ingest.update_hourly_metrics(table, _responses(spark, options))
+    social_ingest.update_hourly_metrics(
+        table, read_responses(spark, options.responses, options.verbatim)
+    )
 
 
 def _consume(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -262,11 +266,6 @@ def _ingest_job(spark: SparkSession, options: argparse.Namespace) -> social_inge
     return social_ingest.SocialIngest(warehouse, open_topic(spark, options.topic))
 
 
-def _responses(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    read = read_verbatim_responses if options.verbatim else read_responses
-    return read(spark, options.responses)
-
-
 def _run_stream(job: StreamJob, stream: DataFrame, options: argparse.Namespace) -> None:
     every = timedelta(seconds=options.every) if options.every else None
     job.start(stream, options.checkpoint, every).awaitTermination()

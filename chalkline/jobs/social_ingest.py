@@ -57,7 +57,8 @@ class SocialIngest:
 
         Each interval that holds a call is a run, dated at the interval's end, in which every
         account is due. The outcome is that of running them one by one, but they are computed
-        together, so a long backlog costs no more Spark jobs than a single run.
+        together, so a long backlog costs no more Spark jobs than a single run. A call that lands
+        after its run was logged is not picked up.
         """
         own_run = slot_start("fetched_at", interval) + F.lit(interval)
         if last_run := self.last_run():

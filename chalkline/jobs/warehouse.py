@@ -6,6 +6,7 @@ from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from chalkline import schemas
 from chalkline.functions.social import COMMENT_WEIGHT, LIKE_WEIGHT, SHARE_WEIGHT
@@ -13,6 +14,7 @@ from chalkline.operators.numbering import next_id
 from chalkline.operators.sets import union_all
 from chalkline.plans.integrity import CONSTRAINTS
 from chalkline.session import run_together
+from chalkline.sources import files
 from chalkline.sources.tables import MonthlyTable, ParquetTable, SnapshotTable
 
 _ENGAGEMENT_VIEW = f"""
@@ -31,7 +33,8 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
-        self.location = location
+        # The catalog would resolve a relative path against a folder of its own.
+        self.location = files.absolute(spark, location)
         self.tables: dict[str, ParquetTable] = {}
 
         self.subjects = self._declare(ParquetTable, "subjects", schemas.SUBJECTS)
@@ -116,6 +119,8 @@ class Warehouse:
             self.spark.catalog.recoverPartitions(name)
         self.spark.catalog.refreshTable(name)
 
-    def _declare(self, kind: type[ParquetTable], name: str, schema, **layout) -> ParquetTable:
+    def _declare(
+        self, kind: type[ParquetTable], name: str, schema: StructType, **layout: object
+    ) -> ParquetTable:
         self.tables[name] = kind(self.spark, f"{self.location}/{name}", schema, **layout)
         return self.tables[name]

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from chalkline.functions.dates import ISO_MICROSECONDS
+from chalkline.functions.dates import ISO_MICROSECONDS, as_utc
 from chalkline.schemas import API_RESPONSES, LONG, TEXT, TIMESTAMP, USER_INFO, VIDEO_PAGE, record
 
 # The API's own field names, in the order of the fields of USER_INFO and VIDEO_PAGE.
@@ -28,7 +30,6 @@ _VERBATIM_RESPONSE = record(
         )
     ),
 )
-_CALL_IDENTITY = ["call_id", "username", "fetched_at"]
 
 
 def write_responses(calls: DataFrame, folder: str) -> None:
@@ -37,16 +38,23 @@ def write_responses(calls: DataFrame, folder: str) -> None:
     writer.json(folder, timestampFormat=ISO_MICROSECONDS)
 
 
-def read_responses(spark: SparkSession, folder: str) -> DataFrame:
-    """The responses in `folder`. Lines that do not identify a call are skipped; repeats stay."""
-    return spark.read.schema(API_RESPONSES).json(folder).dropna(subset=_CALL_IDENTITY)
-
-
-def read_verbatim_responses(spark: SparkSession, folder: str) -> DataFrame:
-    """Like `read_responses`, for lines that hold `userInfo` and `videos` as the API sent them."""
-    landed = spark.read.schema(_VERBATIM_RESPONSE).json(folder).dropna(subset=_CALL_IDENTITY)
-    renamed = {
-        "user_info": F.col("userInfo").cast(USER_INFO),
-        "video_page": F.col("videos").cast(VIDEO_PAGE),
-    }
-    return landed.withColumns(renamed).select(*API_RESPONSES.names)
+def read_responses(
+    spark: SparkSession, folder: str, verbatim: bool = False, landed_after: datetime | None = None
+) -> DataFrame:
+    """The responses in `folder`. Lines that do not identify a call are skipped; repeats stay.
+
+    With `verbatim`, the lines hold `userInfo` and `videos` as the API sent them. With
+    `landed_after`, older files are not opened.
+    """
+    reader = spark.read.schema(_VERBATIM_RESPONSE if verbatim else API_RESPONSES)
+    if landed_after is not None:
+        reader = reader.option("modifiedAfter", f"{as_utc(landed_after):%Y-%m-%dT%H:%M:%S}")
+    responses = reader.json(folder).dropna(subset=["call_id", "username", "fetched_at"])
+    if verbatim:
+        responses = responses.withColumns(
+            {
+                "user_info": F.col("userInfo").cast(USER_INFO),
+                "video_page": F.col("videos").cast(VIDEO_PAGE),
+            }
+        )
+    return responses.select(*API_RESPONSES.names)

@@ -51,4 +51,5 @@ def data_dir(request: pytest.FixtureRequest) -> str:
 
 @pytest.fixture
 def warehouse(spark: SparkSession, tmp_path) -> Warehouse:
-    return Warehouse(spark, f"{tmp_path}/warehouse")
+    """An empty warehouse, at an awkward path: relative, and with a space in it."""
+    return Warehouse(spark, os.path.relpath(tmp_path / "new warehouse"))

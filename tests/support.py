@@ -93,7 +93,7 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
 
 def data_files(folder: str | Path) -> set[Path]:
     """The Parquet files under `folder`. Spark never reuses a name, so a rewrite shows."""
-    return set(Path(folder).rglob("*.parquet"))
+    return set(Path(str(folder).removeprefix("file:")).rglob("*.parquet"))
 
 
 def _plain(value: object) -> object:

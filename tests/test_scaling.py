@@ -76,6 +76,13 @@ def test_only_a_measured_small_side_is_broadcast(spark):
             assert ("BroadcastHashJoin" in physical_plan(facts.join(lookup, "id"))) == expected
 
 
+def test_a_side_too_large_to_broadcast_still_lets_the_hot_key_be_split(skewed):
+    counts = broadcast_if_small(skewed.groupBy("key").count())
+    joined = skewed.join(counts, "key").agg(F.max("n"), F.max("count"))
+    joined.collect()
+    assert "skew=true" in physical_plan(joined)
+
+
 def test_rankings_are_cut_before_the_shuffle(spark, data_dir):
     plan = physical_plan(social_reports.top_videos_per_creator(spark, data_dir))
     assert re.search(r"Exchange hashpartitioning\(user_id.*\n.*WindowGroupLimit.*Partial", plan)

@@ -8,7 +8,7 @@ import pytest
 from chalkline import schemas
 from chalkline.jobs.social_ingest import SocialIngest, set_accounts, update_hourly_metrics
 from chalkline.plans.social import accounts, payloads
-from chalkline.sources.responses import read_responses, read_verbatim_responses, write_responses
+from chalkline.sources.responses import read_responses, write_responses
 from chalkline.sources.topics import FolderTopic
 from tests.support import at, frame, rows
 
@@ -65,7 +65,8 @@ def test_landed_responses_keep_every_kind_of_nothing_apart(spark, tmp_path):
         'junk\n{"call_id": 0, "username": "ann", "step": "s", '
         '"fetched_at": "2024-01-01T10:00:00Z", "video_page": [{"id": "cut off'
     )
-    assert rows(read_responses(spark, str(tmp_path))) == rows(calls)
+    assert rows(read_responses(spark, str(tmp_path), landed_after=at("2000-01-01"))) == rows(calls)
+    assert read_responses(spark, str(tmp_path), landed_after=at("2999-01-01")).isEmpty()
 
 
 def test_responses_can_keep_the_field_names_of_the_api(spark, tmp_path):
@@ -79,7 +80,7 @@ def test_responses_can_keep_the_field_names_of_the_api(spark, tmp_path):
         ],
     }
     (tmp_path / "response.json").write_text(json.dumps(response))
-    calls = read_verbatim_responses(spark, str(tmp_path))
+    calls = read_responses(spark, str(tmp_path), verbatim=True)
     assert rows(payloads.profiles(calls).select("id", "follower_count")) == [("u", 5)]
     assert rows(payloads.video_items(calls))[0][4:] == (
         "v", "hi", at("1970-01-01 00:01"), 1, 0, 9, 0
