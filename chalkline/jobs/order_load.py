@@ -147,7 +147,10 @@ def _check_once(staged_lines: DataFrame) -> tuple[DataFrame, int, int]:
 
 def _extend(warehouse: Warehouse, table: str, names: DataFrame) -> None:
     lookup, id_column = warehouse.tables[table], CONSTRAINTS[table].key
-    lookup.append(new_lookup_entries(lookup.read(), names, id_column, warehouse.next_id(table)))
+    entries = new_lookup_entries(lookup.read(), names, id_column, warehouse.next_id(table))
+    # Most loads add nothing, and empty files would push a lookup over the broadcast threshold.
+    if not entries.isEmpty():
+        lookup.append(entries)
 
 
 def _append_orders(warehouse: Warehouse, accepted: DataFrame) -> None:

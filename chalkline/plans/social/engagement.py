@@ -25,7 +25,11 @@ def usernames(users: DataFrame) -> DataFrame:
 
 
 def video_engagement(videos: DataFrame, users: DataFrame) -> DataFrame:
-    """Every video with a known owner, with the owner's username and the video's score."""
+    """Every video with a known owner, with the owner's username and the video's score.
+
+    Users grow with the data, so they carry no broadcast hint. Once they are too many, both sides
+    are shuffled and adaptive execution splits a prolific owner's videos over several tasks.
+    """
     return with_scores(videos.join(usernames(users), "user_id")).select(
         "id", "user_id", "username", "caption", "create_time", *COUNTER_COLUMNS, "engagement_score"
     )

@@ -23,14 +23,14 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
-def numbered_folders(spark: SparkSession, path: str, name: str) -> list[int]:
-    """The numbers of the subfolders called `<name>=<number>`, in ascending order."""
+def subfolders(spark: SparkSession, path: str, name: str) -> list[str]:
+    """The values of the subfolders called `<name>=<value>`; none if `path` does not exist."""
     file_system, location = _locate(spark, path)
     if not file_system.exists(location):
         return []
     children = (status.getPath().getName() for status in file_system.listStatus(location))
     prefix = f"{name}="
-    return sorted(int(child.removeprefix(prefix)) for child in children if child.startswith(prefix))
+    return [child.removeprefix(prefix) for child in children if child.startswith(prefix)]
 
 
 def _locate(spark: SparkSession, path: str):

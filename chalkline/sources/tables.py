@@ -51,12 +51,12 @@ class ParquetTable:
             return empty_frame(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(path).select(*self.schema.names)
 
-    def read_partitions(self, values: Iterable[object]) -> DataFrame:
-        """The rows under these existing values of the first partition column.
+    def read_partitions(self, names: Iterable[str]) -> DataFrame:
+        """The rows in these existing subfolders, such as `month=2024-01`.
 
         Unlike a filter on `read`, this does not even list the files of the other partitions.
         """
-        folders = [f"{self.path}/{self.partition_by[0]}={value}" for value in values]
+        folders = [f"{self.path}/{name}" for name in names]
         if not folders:
             return empty_frame(self.spark, self.schema)
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
@@ -143,7 +143,7 @@ class SnapshotTable(ParquetTable):
         return 0
 
     def _versions(self) -> list[int]:
-        return files.numbered_folders(self.spark, self.path, "version")
+        return sorted(map(int, files.subfolders(self.spark, self.path, "version")))
 
     def _version_path(self, version: int) -> str:
         return f"{self.path}/version={version}"

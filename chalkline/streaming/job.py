@@ -12,6 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from chalkline.functions.dates import microseconds
+from chalkline.sources import files
 from chalkline.sources.tables import ParquetTable
 
 _ADAPTIVE = "spark.sql.adaptive.enabled"
@@ -42,10 +43,16 @@ class StreamJob(ABC):
     def read(self) -> DataFrame:
         """The job's main output, as written so far."""
 
+    def owns_rows(self) -> bool:
+        """Whether the output holds batches that those of a new checkpoint would collide with."""
+        return not self.read().isEmpty()
+
     def start(
         self, stream: DataFrame, checkpoint: str, every: timedelta | None = None
     ) -> StreamingQuery:
         """Start the job: with a batch `every` so often, or else until the backlog is done."""
+        if not files.exists(stream.sparkSession, f"{checkpoint}/metadata") and self.owns_rows():
+            raise ValueError(f"The output holds rows from another checkpoint than {checkpoint}.")
         trigger = {"processingTime": interval_text(every)} if every else {"availableNow": True}
         writer = self.prepare(stream).writeStream.outputMode(self.output_mode).trigger(**trigger)
         return self.attach_sink(writer).start(checkpointLocation=checkpoint)

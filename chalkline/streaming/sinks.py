@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -15,6 +16,8 @@ from chalkline.sources import files
 from chalkline.sources.jdbc import JdbcTable
 from chalkline.sources.tables import ParquetTable, empty_frame
 
+COMPACT_EVERY = 50
+
 Transform = Callable[[DataFrame], DataFrame]
 
 
@@ -39,11 +42,58 @@ class BatchLog:
         return self.table.read().drop("batch_id")
 
 
+class CompactedLog(BatchLog):
+    """A `BatchLog` that stays cheap to read again, however many batches it has had.
+
+    In every batch for which `is_compaction` holds, the writer must include the `live_rows` of the
+    partitions that it writes. Their older folders are never read after that.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        partition_by: Sequence[str],
+        compact_every: int,
+    ):
+        super().__init__(spark, path, schema, partition_by)
+        self.compact_every = compact_every
+
+    def is_compaction(self, batch_id: int) -> bool:
+        """Whether the folders of this batch supersede the earlier ones beside them."""
+        return (batch_id + 1) % self.compact_every == 0
+
+    def read(self) -> DataFrame:
+        return self.live_rows().drop("batch_id")
+
+    def live_rows(
+        self, partitions: Iterable[str] | None = None, before_batch: float = math.inf
+    ) -> DataFrame:
+        """The rows not yet superseded before a batch, of the given partition values or of all."""
+        spark, path, column = self.table.spark, self.table.path, self.table.partition_by[0]
+        parents = [""]
+        if self.is_partitioned:
+            values = files.subfolders(spark, path, column) if partitions is None else partitions
+            parents = [f"{column}={value}/" for value in values]
+        return self.table.read_partitions(
+            f"{parent}batch_id={batch_id}"
+            for parent in parents
+            for batch_id in self._live_batches(f"{path}/{parent}", before_batch)
+        )
+
+    def _live_batches(self, folder: str, before_batch: float) -> list[int]:
+        stored = map(int, files.subfolders(self.table.spark, folder, "batch_id"))
+        earlier = [batch_id for batch_id in stored if batch_id < before_batch]
+        oldest_needed = max(filter(self.is_compaction, earlier), default=-math.inf)
+        return [batch_id for batch_id in earlier if batch_id >= oldest_needed]
+
+
 class KeyedTable:
     """A table with one current row per key, at a cost per batch that follows the batch's size.
 
-    A batch appends only the rows that it changes, and readers take each key's newest. Every
-    `compact_every` batches the whole table is written out, and nothing older is read again.
+    A batch appends only the rows that it changes, and readers take each key's newest. The whole
+    table is rewritten only once in `compact_every` batches.
     """
 
     def __init__(
@@ -52,45 +102,35 @@ class KeyedTable:
         path: str,
         schema: StructType,
         keys: Sequence[str],
-        compact_every: int = 50,
+        compact_every: int = COMPACT_EVERY,
     ):
-        self.log = BatchLog(spark, path, schema)
+        self.log = CompactedLog(spark, path, schema, [], compact_every)
         self.keys = list(keys)
-        self.compact_every = compact_every
 
     def seed(self, rows: DataFrame) -> None:
-        """Fill the table before its first batch. Does nothing if it has been written to."""
-        if not self._batch_ids():
+        """Fill the table before its first batch. Does nothing if it holds any rows."""
+        if self.log.live_rows().isEmpty():
             self.log.write(rows, -1)
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Upsert rows with distinct keys."""
-        if self._is_whole_table(batch_id):
-            rows = self._newest(self._versions(batch_id).unionByName(_tagged(rows, batch_id)))
+        if self.log.is_compaction(batch_id):
+            earlier = self.log.live_rows(before_batch=batch_id)
+            rows = self._newest(earlier.union(_tagged(rows, batch_id).select(*earlier.columns)))
         self.log.write(rows, batch_id)
 
     def read(self) -> DataFrame:
         """The current rows."""
-        return self._newest(self._versions())
+        return self._newest(self.log.live_rows())
 
     def look_up(self, keys: DataFrame, before_batch: int) -> DataFrame:
         """The rows for `keys` as they were before a batch, even if that is being repeated."""
-        return self._newest(self._versions(before_batch).join(keys, self.keys, "left_semi"))
-
-    def _versions(self, before_batch: float = float("inf")) -> DataFrame:
-        earlier = [batch_id for batch_id in self._batch_ids() if batch_id < before_batch]
-        oldest_needed = max(filter(self._is_whole_table, earlier), default=-1)
-        return self.log.table.read_partitions(each for each in earlier if each >= oldest_needed)
+        versions = self.log.live_rows(before_batch=before_batch)
+        return self._newest(versions.join(keys, self.keys, "left_semi"))
 
     def _newest(self, versions: DataFrame) -> DataFrame:
         return last_per_key(versions, self.keys, ["batch_id"]).drop("batch_id")
 
-    def _batch_ids(self) -> Iterable[int]:
-        return files.numbered_folders(self.log.table.spark, self.log.table.path, "batch_id")
-
-    def _is_whole_table(self, batch_id: int) -> bool:
-        return (batch_id + 1) % self.compact_every == 0
-
 
 class Rollup:
     """A stored aggregate that stays exact however late rows come, without state in the stream.
@@ -108,32 +148,41 @@ class Rollup:
         partition_by: Sequence[str],
         summarize: Transform,
         finish: Transform,
+        compact_every: int = COMPACT_EVERY,
     ):
         self.period = partition_by[0]
         self.summarize = summarize
         self.finish = finish
         no_partials = summarize(empty_frame(spark, input_schema))
         result_schema = finish(no_partials).schema.toNullable()
-        self.partials = BatchLog(
-            spark, f"{path}/partials", no_partials.schema.toNullable(), [self.period]
+        self.partials = CompactedLog(
+            spark, f"{path}/partials", no_partials.schema.toNullable(), [self.period], compact_every
         )
         self.result = ParquetTable(spark, f"{path}/result", result_schema, partition_by)
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Take one batch into the result."""
-        touched = Observation()
-        periods = F.collect_set(F.col(self.period).cast("string")).alias("periods")
-        # Observed after the last shuffle, since Spark discards what lies below an empty one.
-        summary = self.summarize(rows).hint("rebalance", self.period).observe(touched, periods)
-        self.partials.write(summary, batch_id, clustered=True)
-        if touched.get["periods"]:
-            partials = self.partials.table.read_partitions(touched.get["periods"])
-            self.result.overwrite_partitions(self.finish(partials.drop("batch_id")))
+        if touched := self._log(self.summarize(rows), batch_id):
+            partials = self.partials.live_rows(touched).drop("batch_id")
+            self.result.overwrite_partitions(self.finish(partials))
 
     def read(self) -> DataFrame:
         """The stored result."""
         return self.result.read()
 
+    def _log(self, summary: DataFrame, batch_id: int) -> list[str]:
+        """Store a batch's partial results, and return the periods that they fall in."""
+        periods = F.collect_set(F.col(self.period).cast("string")).alias("periods")
+        if self.partials.is_compaction(batch_id):
+            summary = cut_lineage(summary)
+            earlier = self.partials.live_rows(summary.agg(periods).first().periods, batch_id)
+            summary = summary.unionByName(earlier.drop("batch_id"))
+        touched = Observation()
+        # Observed after the last shuffle, since Spark discards what lies below an empty one.
+        clustered = summary.hint("rebalance", self.period).observe(touched, periods)
+        self.partials.write(clustered, batch_id, clustered=True)
+        return touched.get["periods"]
+
 
 class JdbcSink:
     """Appends batches to a database table, adding only what an interrupted attempt left out.

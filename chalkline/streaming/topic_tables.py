@@ -61,6 +61,10 @@ class RealtimeMetrics(BatchedJob):
     def read(self) -> DataFrame:
         return self.sink.read()
 
+    def owns_rows(self) -> bool:
+        # The database sink compares keys and replaces nothing.
+        return not isinstance(self.sink, JdbcSink) and super().owns_rows()
+
 
 class MessageRouter(BatchedJob):
     """Split the topic into decoded videos, decoded users, and dead letters with their raw text."""

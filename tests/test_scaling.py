@@ -6,9 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from chalkline.operators.joins import broadcast_if_small, join_skewed
+from chalkline.plans.social.engagement import video_engagement
 from chalkline.plans.social.payloads import fetched_video_ids
 from chalkline.queries import sales, social_reports
-from chalkline.schemas import LONG, record
+from chalkline.schemas import LONG, VIDEOS, record
 from chalkline.sources.inputs import read_table
 from chalkline.sources.tables import ParquetTable
 from chalkline.streaming.job import BatchedJob
@@ -56,7 +57,7 @@ def test_a_hot_join_key_is_split_inside_a_stateful_stream(spark, skewed, tmp_pat
             outcomes.append(splits_hot_key(batch.checkpoint()))
 
         def read(self):
-            raise NotImplementedError
+            return spark.range(0)
 
     Probe().catch_up(inbox.read_stream(), f"{tmp_path}/checkpoint")
     assert outcomes == [True]
@@ -83,6 +84,14 @@ def test_a_side_too_large_to_broadcast_still_lets_the_hot_key_be_split(skewed):
     assert "skew=true" in physical_plan(joined)
 
 
+def test_a_prolific_owner_is_split_in_the_engagement_view(spark, skewed):
+    values = dict.fromkeys(VIDEOS.names, F.col("n")) | {"user_id": F.col("key")}
+    users = spark.range(1000).withColumn("username", F.lit("ann"))
+    view = video_engagement(skewed.withColumns(values), users).agg(F.max("engagement_score"))
+    view.collect()
+    assert "skew=true" in physical_plan(view)
+
+
 def test_rankings_are_cut_before_the_shuffle(spark, data_dir):
     plan = physical_plan(social_reports.top_videos_per_creator(spark, data_dir))
     assert re.search(r"Exchange hashpartitioning\(user_id.*\n.*WindowGroupLimit.*Partial", plan)

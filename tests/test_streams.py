@@ -5,6 +5,7 @@ from datetime import date, timedelta
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from chalkline import schemas
 from chalkline.sources.jdbc import JdbcTable
@@ -20,7 +21,7 @@ from chalkline.streaming import (
 )
 from chalkline.streaming.orders import OrderFiles
 from chalkline.streaming.replay import replay, stop_before_commit
-from chalkline.streaming.sinks import JdbcSink, KeyedTable
+from chalkline.streaming.sinks import JdbcSink, KeyedTable, Rollup
 from tests.support import at, data_files, frame, rows, settings
 
 EVENT_FIELDS = ("event_id", "ts", "event_type", "amount")
@@ -126,6 +127,7 @@ def test_rollup_rewrites_only_the_dates_of_a_batch(spark, event_feed):
 
 def test_a_running_job_takes_batch_after_batch(spark, event_feed):
     job = event_aggregates.DailyTotals(spark, event_feed.output)
+    job.rollup.partials.compact_every = 3
     stream = event_feed.inbox.read_stream()
     running = job.start(stream, event_feed.checkpoint, every=timedelta(milliseconds=100))
     try:
@@ -146,6 +148,13 @@ def test_late_and_timeless_deliveries_are_diverted(spark, event_feed):
     assert rows(job.timeless.read().select("delivery_id")) == [(-2,)]
 
 
+def test_a_new_checkpoint_cannot_overwrite_an_old_output(spark, event_feed, tmp_path):
+    job = event_tables.EventArchive(spark, event_feed.output)
+    event_feed.run(job, deliveries((1, "10:00")))
+    with pytest.raises(ValueError, match="another checkpoint"):
+        job.catch_up(event_feed.inbox.read_stream(), f"{tmp_path}/new checkpoint")
+
+
 def test_a_late_event_joins_two_visits_across_midnight(spark, event_feed):
     just_too_late = "2024-01-02 01:10:00.000001"
     arrivals = deliveries(
@@ -218,6 +227,7 @@ def test_engagement_windows_can_be_closed_by_lateness(spark, topic_feed):
         message(n, "12:00", id="v", collected_at=f"2024-01-01T{time}")
         for n, time in enumerate(["01:00", "09:00", "01:30", "09:30"])
     ]
+    job.table.log.compact_every = 3
     topic_feed.run(job, arrivals[:2], arrivals[2:])
     assert [row[1:3] for row in rows(job.read())] == [(at("01:00"), 1), (at("09:00"), 2)]
 
@@ -256,6 +266,25 @@ def test_keyed_table_reads_nothing_older_than_its_last_compaction(spark, tmp_pat
     assert rows(table.look_up(frame(spark, [(1,)], "key bigint"), before_batch=3)) == [(1, 1)]
 
 
+def test_rollup_compacts_only_the_periods_that_a_batch_touches(spark, tmp_path):
+    schema = schemas.record(period=schemas.TEXT)
+    rollup = Rollup(
+        spark,
+        str(tmp_path),
+        schema,
+        ["period"],
+        summarize=lambda batch: batch.groupBy("period").count(),
+        finish=lambda partials: partials.groupBy("period").agg(F.sum("count").alias("total")),
+        compact_every=2,
+    )
+    for batch_id, periods in [(0, "aab"), (1, "a"), (1, "a"), (2, "ab"), (3, "")]:
+        rollup.write(frame(spark, zip(periods), schema), batch_id)
+    assert rows(rollup.read()) == [("a", 4), ("b", 2)]
+    assert rows(rollup.partials.read()) == [("a", 1), ("a", 1), ("a", 2), ("b", 1), ("b", 1)]
+    live = rollup.partials.live_rows().select("period", "batch_id").distinct()
+    assert rows(live) == [("a", 1), ("a", 2), ("b", 0), ("b", 2)]
+
+
 def test_database_sink_completes_a_half_written_batch(spark):
     sink = JdbcSink(JdbcTable(spark, "jdbc:derby:memory:sink;create=true", "numbers"), key="id")
     sink.write(spark.range(3), 0)
