@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import copy
 from collections.abc import Iterable
 from itertools import pairwise
 
@@ -36,28 +37,19 @@ def replay(
 
 def stop_before_commit(job: BatchedJob, stream: DataFrame, checkpoint: str) -> None:
     """Stop the job at the worst moment: its next batch is written, but not recorded as done."""
+
+    def write_and_stop(batch: DataFrame, batch_id: int) -> None:
+        job.write_batch(batch, batch_id)
+        raise _PlannedStop(f"Stopping on purpose after batch {batch_id}")
+
+    interrupted = copy.copy(job)
+    interrupted.write_batch = write_and_stop
     try:
-        _Interrupted(job).catch_up(stream, checkpoint)
+        interrupted.catch_up(stream, checkpoint)
     except StreamingQueryException as failure:
         if _PlannedStop.__name__ not in str(failure):
             raise
 
 
 class _PlannedStop(Exception):
-    pass
-
-
-class _Interrupted(BatchedJob):
-    def __init__(self, job: BatchedJob):
-        self.job = job
-        self.output_mode = job.output_mode
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return self.job.prepare(stream)
-
-    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.job.write_batch(batch, batch_id)
-        raise _PlannedStop(f"Stopping on purpose after batch {batch_id}")
-
-    def read(self) -> DataFrame:
-        return self.job.read()
+    """Ends a stream in the middle of a batch."""
