@@ -88,6 +88,7 @@ _OPTIONS = {
     "checkpoint": {"help": "folder for the stream's progress and state"},
     "starting": {"default": "latest", "choices": ("earliest", "latest"), "help": "at first start"},
     "every": {"default": None, "type": float, "help": "keep running, with a batch every N seconds"},
+    "batch-limit": {"default": None, "type": int, "help": "files, or Kafka messages, per batch"},
     "run-time": {"default": None, "type": datetime.fromisoformat, "help": "UTC; now by default"},
     "date-forms": {"default": DATE_FORMS, "nargs": "+", "help": "in the order to try them"},
     "strict": {"default": False, "action": "store_true", "help": "fail on bad dates or amounts"},
@@ -124,7 +125,7 @@ def build_parser() -> argparse.ArgumentParser:
             settings = _OPTIONS[option]
             command.add_argument(f"--{option}", required="default" not in settings, **settings)
 
-    stream_options = "output checkpoint every"
+    stream_options = "output checkpoint every batch-limit"
     add("bootstrap", _bootstrap, "data-dir warehouse database")
     add("load-orders", _load_orders, "csv warehouse run-time date-forms")
     add("load-flat", _load_flat, "csv output table strict split-files")
@@ -173,7 +174,7 @@ def _summarize_sales(spark: SparkSession, options: argparse.Namespace) -> None:
 def _watch_orders(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load order exports as they arrive, each exactly once."""
     job = OrderFiles(spark, options.output, _run_time(options).date())
-    _run_stream(job, stream_export_lines(spark, options.csv), options)
+    _run_stream(job, stream_export_lines(spark, options.csv, options.batch_limit), options)
 
 
 def _set_accounts(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -220,14 +221,15 @@ def _consume(spark: SparkSession, options: argparse.Namespace) -> None:
     output = options.output
     if job_type is topic_tables.RealtimeMetrics and output.startswith("jdbc:"):
         output = JdbcTable(spark, output, "video_metrics_realtime")
-    stream = open_topic(spark, options.topic).subscribe(options.starting, options.checkpoint)
+    topic = open_topic(spark, options.topic)
+    stream = topic.subscribe(options.starting, options.checkpoint, options.batch_limit)
     _run_stream(job_type(spark, output, *stored), stream, options)
 
 
 def _events(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a streaming job over the site events."""
     job = EVENT_JOBS[options.name](spark, options.output)
-    _run_stream(job, stream_deliveries(spark, options.source), options)
+    _run_stream(job, stream_deliveries(spark, options.source, options.batch_limit), options)
     if isinstance(job, event_aggregates.EventStore):
         job.verify()
 

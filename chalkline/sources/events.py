@@ -11,11 +11,15 @@ from chalkline.sources.tables import ParquetTable
 from chalkline.sources.topics import KAFKA_SCHEME, open_topic
 
 
-def stream_deliveries(spark: SparkSession, address: str) -> DataFrame:
+def stream_deliveries(
+    spark: SparkSession, address: str, batch_limit: int | None = None
+) -> DataFrame:
     """Deliveries from a folder of Parquet files, or as JSON from `kafka://<servers>/<topic>`."""
     if address.startswith(KAFKA_SCHEME):
-        return deliveries_from_messages(open_topic(spark, address).subscribe())
-    return ParquetTable(spark, address, SITE_EVENTS).read_stream()
+        return deliveries_from_messages(
+            open_topic(spark, address).subscribe(batch_limit=batch_limit)
+        )
+    return ParquetTable(spark, address, SITE_EVENTS).read_stream(batch_limit)
 
 
 def deliveries_from_messages(messages: DataFrame) -> DataFrame:

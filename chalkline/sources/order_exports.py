@@ -16,6 +16,7 @@ from chalkline.operators.projection import with_column_once
 from chalkline.operators.ranking import first_per_key
 from chalkline.schemas import SHEET_CELLS, SHEET_COLUMNS, TEXT, record
 from chalkline.session import cut_lineage
+from chalkline.sources.tables import with_file_limit
 
 _MIN_PART_LINES = 2_000
 _MAX_PART_LINES = 1_000_000
@@ -35,9 +36,11 @@ def read_exports(spark: SparkSession, folder: str) -> DataFrame:
     return parse_file_lines(_with_origin(text))
 
 
-def stream_export_lines(spark: SparkSession, folder: str, **options: str) -> DataFrame:
+def stream_export_lines(
+    spark: SparkSession, folder: str, batch_limit: int | None = None
+) -> DataFrame:
     """The lines of CSV files as they arrive in `folder`; pass each batch to `parse_file_lines`."""
-    reader = spark.readStream.schema(_TEXT_SCHEMA).options(**options)
+    reader = with_file_limit(spark.readStream.schema(_TEXT_SCHEMA), batch_limit)
     return _with_origin(reader.text(folder, recursiveFileLookup=True))
 
 

@@ -6,6 +6,7 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from chalkline.functions.dates import month_label
@@ -19,6 +20,11 @@ def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(*columns).limit(0)
 
 
+def with_file_limit(reader: DataStreamReader, batch_limit: int | None) -> DataStreamReader:
+    """Let a file stream work off a backlog in batches of this many files, the oldest first."""
+    return reader if batch_limit is None else reader.option("maxFilesPerTrigger", batch_limit)
+
+
 class ParquetTable:
     """A folder of Parquet files. One that does not exist yet reads as empty."""
 
@@ -62,11 +68,11 @@ class ParquetTable:
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
         return reader.parquet(*folders).select(*self.schema.names)
 
-    def read_stream(self, **options: str) -> DataFrame:
-        """The stored rows and all that are appended later, as a stream."""
+    def read_stream(self, batch_limit: int | None = None) -> DataFrame:
+        """The stored rows and all that are appended later, up to `batch_limit` files at a time."""
         self.create()
-        reader = self.spark.readStream.schema(self.schema).options(**options)
-        return reader.parquet(self.data_path())
+        reader = self.spark.readStream.schema(self.schema)
+        return with_file_limit(reader, batch_limit).parquet(self.data_path())
 
     def append(self, rows: DataFrame, *, clustered: bool = False) -> None:
         """Add rows. Set `clustered` to skip the shuffle if they are already in partition order."""

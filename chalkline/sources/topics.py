@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from chalkline.operators.numbering import next_id
@@ -34,17 +34,22 @@ class FolderTopic:
         """All messages that the topic holds now."""
         return self.table.read()
 
-    def subscribe(self, starting: str = "earliest", checkpoint: str | None = None) -> DataFrame:
+    def subscribe(
+        self,
+        starting: str = "earliest",
+        checkpoint: str | None = None,
+        batch_limit: int | None = None,
+    ) -> DataFrame:
         """The messages as a stream, from the topic's start or from its end ('latest').
 
         The end is noted in the consumer's `checkpoint` at its first start, so a restart does not
-        skip what arrived in the meantime.
+        skip what arrived in the meantime. A batch holds at most `batch_limit` files.
         """
         if starting not in ("earliest", "latest"):
             raise ValueError(f"starting must be 'earliest' or 'latest', not {starting!r}")
         if starting == "latest" and checkpoint is None:
             raise ValueError("Starting from the latest message needs the consumer's checkpoint.")
-        stream = self.table.read_stream()
+        stream = self.table.read_stream(batch_limit)
         end = self._end_at_first_start(checkpoint) if starting == "latest" else None
         if end is None:
             return stream
@@ -54,7 +59,7 @@ class FolderTopic:
             | ((F.col("sent_at") == sent_at) & (F.col("message_id") > end.message_id))
         )
 
-    def _end_at_first_start(self, checkpoint: str):
+    def _end_at_first_start(self, checkpoint: str) -> Row | None:
         saved = SnapshotTable(self.table.spark, f"{checkpoint}/topic_end", record(end=_POSITION))
         if not saved.is_written():
             position = F.struct(F.unix_micros("sent_at").alias("sent_micros"), "message_id")
@@ -86,9 +91,19 @@ class KafkaTopic:
         reader = self.spark.read.format("kafka").options(subscribe=self.name, **self.options)
         return from_kafka_records(reader.load())
 
-    def subscribe(self, starting: str = "earliest", checkpoint: str | None = None) -> DataFrame:
-        """The messages as a stream. The connector itself notes `starting` in the checkpoint."""
+    def subscribe(
+        self,
+        starting: str = "earliest",
+        checkpoint: str | None = None,
+        batch_limit: int | None = None,
+    ) -> DataFrame:
+        """The messages as a stream, at most `batch_limit` of them in a batch.
+
+        The connector itself notes the starting position in the stream's checkpoint.
+        """
         options = {"subscribe": self.name, "startingOffsets": starting, **self.options}
+        if batch_limit is not None:
+            options["maxOffsetsPerTrigger"] = str(batch_limit)
         return from_kafka_records(self.spark.readStream.format("kafka").options(**options).load())
 
 

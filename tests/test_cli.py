@@ -26,6 +26,8 @@ def test_from_an_export_to_the_reports(spark, run, tmp_path, capsys):
     run("load-orders --csv @csv --warehouse @school --date-forms DD.MM.YYYY")
     run("report top-courses-by-month --warehouse @school --save @monthly")
     assert rows(spark.read.parquet(f"{tmp_path}/monthly")) == [("2023-02", "Exam", "Math", 1, 800)]
+    run("summarize-sales --warehouse @school")
+    assert (tmp_path / "school" / "monthly_sales" / "month=2023-02").is_dir()
     for report, expected in (("top-courses-in-period", "Exam"), ("top-packages", "3 months")):
         run(f"report {report} --warehouse @school")
         assert expected in capsys.readouterr().out
@@ -33,8 +35,8 @@ def test_from_an_export_to_the_reports(spark, run, tmp_path, capsys):
 
 def test_flat_load_into_a_database(spark, run, tmp_path):
     (tmp_path / "a.csv").write_text("A,web,2023-01-05,1 200,Math,Exam,3 months\n")
-    run("load-flat --csv @a.csv --output jdbc:derby:memory:flat;create=true --strict")
-    assert spark.read.jdbc("jdbc:derby:memory:flat", "flat_orders").first().amount == 1200
+    run("load-flat --csv @a.csv --output jdbc:derby:memory:f;create=true --strict --split-files")
+    assert spark.read.jdbc("jdbc:derby:memory:f", "flat_orders").first().amount == 1200
 
 
 def test_from_responses_to_scores(spark, run, tmp_path):
@@ -53,9 +55,24 @@ def test_from_responses_to_scores(spark, run, tmp_path):
     run("consume scores --topic @t --starting earliest --output @scores --checkpoint @progress")
     scores = spark.read.parquet(f"{tmp_path}/scores").select("collected_at", "engagement_score")
     assert rows(scores) == [(at("11:00"), 0.5)]
+    run("update-metrics --responses @r.json --verbatim --warehouse @school")
+    assert (tmp_path / "school" / "video_metrics_hourly" / "month=2024-01").is_dir()
 
 
-def test_event_job(spark, run, tmp_path):
-    frame(spark, [(1, 1, None, at("10:00"))], SITE_EVENTS).write.parquet(f"{tmp_path}/events")
-    run("events archive --source @events --output @archive --checkpoint @progress")
-    assert (tmp_path / "archive" / "event_date=2024-01-01" / "type=other").is_dir()
+def test_a_backlog_of_events_is_worked_off_in_limited_batches(spark, run, tmp_path):
+    for delivery_id in (1, 2):
+        delivery = frame(spark, [(delivery_id, 1, None, at("10:00"))], SITE_EVENTS)
+        delivery.write.parquet(f"{tmp_path}/events", mode="append")
+    run("events archive --source @events --output @archive --checkpoint @progress --batch-limit 1")
+    partition = tmp_path / "archive" / "event_date=2024-01-01" / "type=other"
+    assert {folder.name for folder in partition.iterdir()} == {"batch_id=0", "batch_id=1"}
+
+
+def test_a_consumer_that_needs_stored_tables_says_so(run):
+    with pytest.raises(SystemExit, match="needs --stored"):
+        run("consume users --topic @t --output @users --checkpoint @progress")
+
+
+def test_query_by_name(run, made_up_dir, capsys):
+    run(f"query distinct_subjects --data-dir {made_up_dir}")
+    assert "Math" in capsys.readouterr().out
