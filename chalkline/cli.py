@@ -18,7 +18,7 @@ from chalkline.jobs import order_load, social_ingest
 from chalkline.jobs.bootstrap import bootstrap
 from chalkline.jobs.warehouse import Warehouse
 from chalkline.plans.integrity import CONSTRAINTS
-from chalkline.plans.orders import reports
+from chalkline.plans.orders import lookups, reports
 from chalkline.plans.social.engagement import video_engagement
 from chalkline.queries.catalog import all_queries
 from chalkline.schemas import FLAT_ORDERS
@@ -71,6 +71,8 @@ TOPIC_JOBS = {
 REPORTS = ("top-courses-by-month", "top-courses-in-period", "top-packages", "video-engagement")
 
 _SHOWN_ROWS = 200
+# How long a scheduled run waits for the last responses of its interval to land.
+_LANDING_GRACE = timedelta(minutes=5)
 
 # The options that commands choose from. Those without a default are required.
 _OPTIONS = {
@@ -198,10 +200,10 @@ def _ingest_on_schedule(spark: SparkSession, options: argparse.Namespace) -> Non
         # One more interval of files allows for a file system whose clock runs behind.
         landed_after = last_run - interval if last_run else None
         calls = read_responses(spark, options.responses, options.verbatim, landed_after)
-        job.catch_up(calls, datetime.now(UTC), interval)
+        job.catch_up(calls, datetime.now(UTC) - _LANDING_GRACE, interval)
         if options.once:
             return
-        time.sleep(-time.time() % interval.total_seconds())
+        time.sleep((_LANDING_GRACE.total_seconds() - time.time()) % interval.total_seconds())
 
 
 def _update_metrics(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -247,6 +249,8 @@ def _report(spark: SparkSession, options: argparse.Namespace) -> None:
             report = reports.top_courses_in_period(orders, courses, subjects, *period)
         case "top-packages":
             bridge = warehouse.package_courses.read()
+            if bridge.isEmpty():
+                bridge = lookups.package_courses(orders)
             counts = reports.package_subject_counts(orders, bridge, courses, subjects)
             report = reports.top_packages_by_subject(counts, warehouse.packages.read())
         case _:

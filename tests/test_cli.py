@@ -33,6 +33,12 @@ def test_from_an_export_to_the_reports(spark, run, tmp_path, capsys):
         assert expected in capsys.readouterr().out
 
 
+def test_packages_are_reported_right_after_a_bootstrap(run, made_up_dir, capsys):
+    run(f"bootstrap --data-dir {made_up_dir} --warehouse @school")
+    run("report top-packages --warehouse @school")
+    assert "Year" in capsys.readouterr().out
+
+
 def test_flat_load_into_a_database(spark, run, tmp_path):
     (tmp_path / "a.csv").write_text("A,web,2023-01-05,1 200,Math,Exam,3 months\n")
     run("load-flat --csv @a.csv --output jdbc:derby:memory:f;create=true --strict --split-files")
