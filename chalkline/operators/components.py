@@ -24,15 +24,23 @@ def group_by_shared_values(pairs: DataFrame, member: str, value: str) -> DataFra
         .where(F.col("holders") > 1)
     )
     links = join_skewed(pairs, smallest_holders, value).select(F.col(member).alias("high"), "low")
-    links = _settle(links)
-    while not _are_stars(links):
-        links = _settle(_small_star(_large_star(links)))
-    roots = links.select(F.col("high").alias(member), "low")
+    roots = lowest_reachable(links).select(F.col("high").alias(member), "low")
     return pairs.join(roots, member, "left").select(
         *pairs.columns, F.coalesce("low", member).alias("group_id")
     )
 
 
+def lowest_reachable(links: DataFrame) -> DataFrame:
+    """Turn links from a `high` to a `low` node into one link per node, to its component's lowest.
+
+    The lowest node itself has no row.
+    """
+    links = _settle(links)
+    while not _are_stars(links):
+        links = _settle(_small_star(_large_star(links)))
+    return links
+
+
 def _large_star(links: DataFrame) -> DataFrame:
     """Re-attach each node's higher neighbours to its lowest neighbour."""
     lowest = _lowest_neighbours(links).withColumnRenamed("high", "low")

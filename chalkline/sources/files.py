@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
+from chalkline.session import scratch_folder
+
 
 def absolute(spark: SparkSession, path: str) -> str:
     """`path` with its file system and full location spelled out."""
@@ -33,6 +38,18 @@ def subfolders(spark: SparkSession, path: str, name: str) -> list[str]:
     return [child.removeprefix(prefix) for child in children if child.startswith(prefix)]
 
 
+@contextmanager
+def working_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """Make a new folder that all executors share, and remove it again when the block ends."""
+    path = scratch_folder(spark, purpose)
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+    try:
+        yield path
+    finally:
+        file_system.delete(location, True)
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     settings = spark._jsparkSession.sessionState().newHadoopConf()
