@@ -4,25 +4,17 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chalkline.functions.dates import slot_start
 from chalkline.operators.asof import join_asof
-from chalkline.operators.joins import broadcast_if_small, join_skewed
+from chalkline.operators.joins import join_skewed
 from chalkline.session import cut_lineage
 
-# Longest history that is folded as one array; longer ones are spread over the cluster.
-FOLD_LIMIT = 10_000
-
 
 def throttle(
-    rows: DataFrame,
-    key: str,
-    time_column: str,
-    id_column: str,
-    cool_down: timedelta,
-    fold_limit: int = FOLD_LIMIT,
+    rows: DataFrame, key: str, time_column: str, id_column: str, cool_down: timedelta
 ) -> DataFrame:
     """Add `accepted` and `accepted_at`, the time of the last accepted row up to this one.
 
@@ -32,13 +24,7 @@ def throttle(
     attempts = rows.select(
         key, F.struct(F.col(time_column).alias("at"), F.col(id_column).alias("id")).alias("attempt")
     )
-    long_keys = broadcast_if_small(
-        attempts.groupBy(key).count().where(F.col("count") > fold_limit).select(key)
-    )
-    winners = _fold(attempts.join(long_keys, key, "left_anti"), key, cool_down)
-    if not long_keys.isEmpty():
-        long_histories = attempts.join(long_keys, key, "left_semi")
-        winners = winners.unionByName(_follow_successors(long_histories, key, cool_down))
+    winners = _follow_successors(attempts, key, cool_down)
 
     # A slot holds at most one winner, and a row's winner lies in its own slot or the one before.
     own_slot = slot_start("attempt.at", cool_down)
@@ -57,18 +43,6 @@ def throttle(
     )
 
 
-def _fold(attempts: DataFrame, key: str, cool_down: timedelta) -> DataFrame:
-    """The accepted attempts of histories short enough to walk through as an array."""
-
-    def accept_if_cool(accepted: Column, attempt: Column) -> Column:
-        is_cool = attempt["at"] >= F.element_at(accepted, -1)["at"] + F.lit(cool_down)
-        return F.when(is_cool, F.concat(accepted, F.array(attempt))).otherwise(accepted)
-
-    histories = attempts.groupBy(key).agg(F.sort_array(F.collect_list("attempt")).alias("history"))
-    accepted = F.aggregate("history", F.slice("history", 1, 1), accept_if_cool)
-    return histories.select(key, F.explode(accepted).alias("attempt"))
-
-
 def _follow_successors(attempts: DataFrame, key: str, cool_down: timedelta) -> DataFrame:
     """The accepted attempts of histories of any length, by pointer doubling.
 

@@ -85,8 +85,7 @@ def test_asof_join_equals_a_search_of_all_candidates(spark, forward):
     assert rows(joined.select("id", F.col("match.id").alias("match"))) == expected
 
 
-@pytest.mark.parametrize("fold_limit", [0, 200, 10_000], ids=["spread", "mixed", "folded"])
-def test_throttle_equals_a_walk_through_each_history(spark, fold_limit):
+def test_throttle_equals_a_walk_through_each_history(spark):
     attempts = [*timed_rows(3, 500), (500, "once", at("10:00"))]
     expected, last_accepted = [], {}
     for row_id, key, ts in sorted(attempts, key=lambda row: (row[2], row[0])):
@@ -95,7 +94,7 @@ def test_throttle_equals_a_walk_through_each_history(spark, fold_limit):
             last_accepted[key] = ts
         expected.append((row_id, key, ts, accepted, last_accepted[key]))
 
-    result = throttle(frame(spark, attempts, TIMED), "key", "ts", "id", HOUR, fold_limit)
+    result = throttle(frame(spark, attempts, TIMED), "key", "ts", "id", HOUR)
     assert rows(result) == in_order(expected)
 
 
