@@ -27,7 +27,7 @@ from chalkline.sources.events import stream_deliveries
 from chalkline.sources.inputs import read_tables
 from chalkline.sources.jdbc import JdbcTable
 from chalkline.sources.order_exports import stream_export_lines
-from chalkline.sources.responses import read_responses
+from chalkline.sources.responses import read_responses, unreadable_responses
 from chalkline.sources.tables import ParquetTable
 from chalkline.sources.topics import open_topic
 from chalkline.streaming import (
@@ -37,12 +37,13 @@ from chalkline.streaming import (
     topic_aggregates,
     topic_tables,
 )
+from chalkline.streaming.archive import EventArchive
 from chalkline.streaming.job import StreamJob
-from chalkline.streaming.orders import OrderFiles
+from chalkline.streaming.orders import OrderFiles, WarehouseOrders
 
 EVENT_JOBS = {
     "store": event_aggregates.EventStore,
-    "archive": event_tables.EventArchive,
+    "archive": EventArchive,
     "unique": event_tables.UniqueEvents,
     "recently-unique": event_tables.RecentlyUniqueEvents,
     "lateness": event_tables.LatenessMonitor,
@@ -71,8 +72,6 @@ TOPIC_JOBS = {
 REPORTS = ("top-courses-by-month", "top-courses-in-period", "top-packages", "video-engagement")
 
 _SHOWN_ROWS = 200
-# How long a scheduled run waits for the last responses of its interval to land.
-_LANDING_GRACE = timedelta(minutes=5)
 
 # The options that commands choose from. Those without a default are required.
 _OPTIONS = {
@@ -94,7 +93,12 @@ _OPTIONS = {
     "run-time": {"default": None, "type": datetime.fromisoformat, "help": "UTC; now by default"},
     "date-forms": {"default": DATE_FORMS, "nargs": "+", "help": "in the order to try them"},
     "strict": {"default": False, "action": "store_true", "help": "fail on bad dates or amounts"},
-    "split-files": {"default": False, "action": "store_true", "help": "if no cell spans lines"},
+    "multiline": {"default": False, "action": "store_true", "help": "cells may span lines"},
+    "constraints": {"default": False, "action": "store_true", "help": "set faulty rows aside"},
+    "grace": {"default": 5, "type": int, "help": "minutes to wait for an interval's responses"},
+    "archive": {"help": "folder of the event archive"},
+    "before": {"type": date.fromisoformat, "help": "first date to leave as it is"},
+    "file-mb": {"default": 512, "type": int, "help": "size of the merged files"},
     "minutes": {"default": 60, "type": int, "help": "length of the schedule's interval"},
     "once": {"default": False, "action": "store_true", "help": "catch up, then exit"},
     "start": {"default": date.min, "type": date.fromisoformat, "help": "first day of the period"},
@@ -128,19 +132,21 @@ def build_parser() -> argparse.ArgumentParser:
             command.add_argument(f"--{option}", required="default" not in settings, **settings)
 
     stream_options = "output checkpoint every batch-limit"
+    ingest_options = "responses warehouse topic verbatim constraints"
     add("bootstrap", _bootstrap, "data-dir warehouse database")
     add("load-orders", _load_orders, "csv warehouse run-time date-forms")
-    add("load-flat", _load_flat, "csv output table strict split-files")
+    add("load-flat", _load_flat, "csv output table strict multiline")
     add("summarize-sales", _summarize_sales, "warehouse")
     add("watch-orders", _watch_orders, f"csv {stream_options} run-time")
+    add("stream-orders", _stream_orders, "csv warehouse checkpoint every batch-limit run-time")
     add("set-accounts", _set_accounts, "csv warehouse")
-    add("ingest", _ingest, "responses warehouse topic verbatim run-time")
-    add(
-        "ingest-on-schedule", _ingest_on_schedule, "responses warehouse topic verbatim minutes once"
-    )
+    add("ingest", _ingest, f"{ingest_options} run-time")
+    add("ingest-on-schedule", _ingest_on_schedule, f"{ingest_options} minutes grace once")
     add("update-metrics", _update_metrics, "responses warehouse verbatim")
     add("consume", _consume, f"topic {stream_options} starting stored", list(TOPIC_JOBS))
     add("events", _events, f"source {stream_options}", list(EVENT_JOBS))
+    add("audit-events", _audit_events, "output")
+    add("compact-archive", _compact_archive, "archive before file-mb")
     add("report", _report, "warehouse start end save", REPORTS)
     add("query", _query, "data-dir save", list(all_queries()))
     return parser
@@ -164,8 +170,9 @@ def _load_flat(spark: SparkSession, options: argparse.Namespace) -> None:
         target = JdbcTable(spark, options.output, options.table)
     else:
         target = ParquetTable(spark, options.output, FLAT_ORDERS)
-    multiline = not options.split_files
-    order_load.load_flat_orders(target, options.csv, multiline=multiline, strict=options.strict)
+    order_load.load_flat_orders(
+        target, options.csv, multiline=options.multiline, strict=options.strict
+    )
 
 
 def _summarize_sales(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -174,11 +181,17 @@ def _summarize_sales(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _watch_orders(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Load order exports as they arrive, each exactly once."""
+    """Keep arriving order exports, each exactly once, in a table of their own with totals."""
     job = OrderFiles(spark, options.output, _run_time(options).date())
     _run_stream(job, stream_export_lines(spark, options.csv, options.batch_limit), options)
 
 
+def _stream_orders(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Load order exports into the warehouse as they arrive, each exactly once."""
+    job = WarehouseOrders(Warehouse(spark, options.warehouse), _run_time(options))
+    _run_stream(job, stream_export_lines(spark, options.csv, options.batch_limit), options)
+
+
 def _set_accounts(spark: SparkSession, options: argparse.Namespace) -> None:
     """Set the accounts to poll, from CSV with the header username,url."""
     wanted = spark.read.csv(options.csv, "username string, url string", header=True)
@@ -188,30 +201,30 @@ def _set_accounts(spark: SparkSession, options: argparse.Namespace) -> None:
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
     """Ingest the landed responses of the accounts that are due."""
     job = _ingest_job(spark, options)
-    job.run(read_responses(spark, options.responses, options.verbatim), _run_time(options))
+    job.run(_responses(job.warehouse, options), _run_time(options))
     job.warehouse.ingest_log.read().orderBy("run_ts", ascending=False).show(1, truncate=False)
 
 
 def _ingest_on_schedule(spark: SparkSession, options: argparse.Namespace) -> None:
     """Ingest every interval that has ended, now and at the end of each further one."""
     job, interval = _ingest_job(spark, options), timedelta(minutes=options.minutes)
+    grace = timedelta(minutes=options.grace)
     while True:
         last_run = job.last_run()
         # One more interval of files allows for a file system whose clock runs behind.
         landed_after = last_run - interval if last_run else None
-        calls = read_responses(spark, options.responses, options.verbatim, landed_after)
-        job.catch_up(calls, datetime.now(UTC) - _LANDING_GRACE, interval)
+        calls = _responses(job.warehouse, options, landed_after)
+        job.catch_up(calls, datetime.now(UTC) - grace, interval)
         if options.once:
             return
-        time.sleep((_LANDING_GRACE.total_seconds() - time.time()) % interval.total_seconds())
+        time.sleep((grace.total_seconds() - time.time()) % interval.total_seconds())
 
 
 def _update_metrics(spark: SparkSession, options: argparse.Namespace) -> None:
     """Merge the counters of all fetched videos into their hourly history."""
-    table = Warehouse(spark, options.warehouse).video_metrics_hourly
-    social_ingest.update_hourly_metrics(
-        table, read_responses(spark, options.responses, options.verbatim)
-    )
+    warehouse = Warehouse(spark, options.warehouse)
+    calls = _responses(warehouse, options)
+    social_ingest.update_hourly_metrics(warehouse.video_metrics_hourly, calls)
 
 
 def _consume(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -232,8 +245,16 @@ def _events(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a streaming job over the site events."""
     job = EVENT_JOBS[options.name](spark, options.output)
     _run_stream(job, stream_deliveries(spark, options.source, options.batch_limit), options)
-    if isinstance(job, event_aggregates.EventStore):
-        job.verify()
+
+
+def _audit_events(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Check all counts in the output of `events store` against its whole archive."""
+    event_aggregates.EventStore(spark, options.output).audit()
+
+
+def _compact_archive(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Merge the small files of the event archive's earlier dates."""
+    EventArchive(spark, options.archive).compact(options.before, options.file_mb << 20)
 
 
 def _report(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -268,8 +289,18 @@ def _run_time(options: argparse.Namespace) -> datetime:
 
 
 def _ingest_job(spark: SparkSession, options: argparse.Namespace) -> social_ingest.SocialIngest:
-    warehouse = Warehouse(spark, options.warehouse)
-    return social_ingest.SocialIngest(warehouse, open_topic(spark, options.topic))
+    warehouse, topic = Warehouse(spark, options.warehouse), open_topic(spark, options.topic)
+    return social_ingest.SocialIngest(warehouse, topic, options.constraints)
+
+
+def _responses(
+    warehouse: Warehouse, options: argparse.Namespace, landed_after: datetime | None = None
+) -> DataFrame:
+    """The landed responses, after keeping the lines that are none as dead letters."""
+    source = warehouse.spark, options.responses, options.verbatim, landed_after
+    dead_letters = warehouse.unreadable_responses
+    dead_letters.append_missing(unreadable_responses(*source), dead_letters.schema.names)
+    return read_responses(*source)
 
 
 def _run_stream(job: StreamJob, stream: DataFrame, options: argparse.Namespace) -> None:

@@ -7,12 +7,11 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chalkline.functions.dates import ISO_MICROSECONDS
 from chalkline.jobs.social_ingest import remember_ids
 from chalkline.jobs.warehouse import Warehouse
-from chalkline.operators.constraints import accepted_rows, rejected_rows
+from chalkline.operators.constraints import accepted_rows
 from chalkline.operators.sets import union_all
-from chalkline.plans.integrity import CONSTRAINTS, check_rows
+from chalkline.plans.integrity import CONSTRAINTS, check_rows, quarantine_form
 
 
 def bootstrap(warehouse: Warehouse, sources: Mapping[str, DataFrame], database: str) -> DataFrame:
@@ -26,8 +25,7 @@ def bootstrap(warehouse: Warehouse, sources: Mapping[str, DataFrame], database:
     """
     warehouse.create_missing()
     rejected = union_all([_load(warehouse, name, sources[name]) for name in CONSTRAINTS])
-    quarantine = warehouse.rejected_rows
-    quarantine.append(rejected.join(quarantine.read(), ["table_name", "row_key"], "left_anti"))
+    warehouse.rejected_rows.append_missing(rejected, ["table_name", "row_key"])
     remember_ids(warehouse.seen_videos, warehouse.videos.read())
     warehouse.register(database)
     return _row_counts(warehouse)
@@ -38,14 +36,8 @@ def _load(warehouse: Warehouse, name: str, rows: DataFrame) -> DataFrame:
     table, constraints = warehouse.tables[name], CONSTRAINTS[name]
     parents = {parent: warehouse.tables[parent].read() for parent in constraints.parents.values()}
     checked = check_rows(name, rows, parents)
-    table.append(accepted_rows(checked).join(table.read(), constraints.key, "left_anti"))
-    row_json = F.to_json(F.struct(*rows.columns), {"timestampFormat": ISO_MICROSECONDS})
-    return rejected_rows(checked).select(
-        F.lit(name).alias("table_name"),
-        F.col(constraints.key).cast("string").alias("row_key"),
-        row_json.alias("row_json"),
-        "reasons",
-    )
+    table.append_missing(accepted_rows(checked), [constraints.key])
+    return quarantine_form(name, checked)
 
 
 def _row_counts(warehouse: Warehouse) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from chalkline.functions.dates import DATE_FORMS, as_utc, utc_literal
+from chalkline.jobs.load_register import Load, LoadRegister
 from chalkline.jobs.step_log import StepLog
 from chalkline.jobs.warehouse import Warehouse
 from chalkline.operators.constraints import accepted_rows, is_rejected
@@ -20,6 +21,7 @@ from chalkline.operators.upsert import new_lookup_entries
 from chalkline.plans.integrity import CONSTRAINTS
 from chalkline.plans.orders import audits, lookups, reports, staging
 from chalkline.session import cut_lineage, run_together
+from chalkline.sources import files
 from chalkline.sources.jdbc import JdbcTable
 from chalkline.sources.order_exports import data_rows, is_data_row, read_exports, read_headerless
 from chalkline.sources.tables import ParquetTable
@@ -43,35 +45,65 @@ def load_orders(
     """Load the exports in `csv_folder` into the lookups and the month-partitioned order table.
 
     Rows that break a limit go to `rejected_orders`; `load_log` accounts for every line and
-    `step_log` for the time. Orders have no natural key, so loading a file twice doubles them.
+    `step_log` for the time. Orders have no natural key, so loading a folder again doubles them. If
+    its last load failed, though, that one is finished instead, under its own run time.
     """
+    source = files.absolute(warehouse.spark, csv_folder)
+    return load_lines(
+        warehouse, source, lambda: read_exports(warehouse.spark, csv_folder), run_ts, forms
+    )
+
+
+def load_lines(
+    warehouse: Warehouse,
+    source: str,
+    read_lines: Callable[[], DataFrame],
+    run_ts: datetime,
+    forms: Sequence[str] = DATE_FORMS,
+    *,
+    only_once: bool = False,
+) -> LoadReport:
+    """`load_orders` for parsed lines. With `only_once`, a `source` that was loaded is skipped."""
     warehouse.create_missing()
+    register = LoadRegister(warehouse)
+    load = register.latest(source)
+    if load and load.finished and only_once:
+        return LoadReport(0, 0, 0.0, 0.0)
+    is_retry = load is not None and not load.finished
+    run_ts = load.run_ts if is_retry else run_ts
     with StepLog(warehouse.step_log, run_ts, step_count=4) as log:
         with log.step("read") as step:
-            lines = read_exports(warehouse.spark, csv_folder)
-            staged = staging.stage_orders(lines, as_utc(run_ts).date(), forms)
-            checked, loaded, rejected = _check_once(staged)
+            staged = staging.stage_orders(read_lines(), as_utc(run_ts).date(), forms)
+            checked, loaded, rejected, checksum = _check_once(staged)
             step.row_count = loaded + rejected
+            if not is_retry:
+                load = register.start(source, run_ts, checksum, loaded)
+            elif checksum != load.checksum:
+                raise ValueError(f"The orders in {source} changed while their load was unfinished.")
         rows = data_rows(checked)
-        with log.step("lookups", loaded + rejected):
-            merge_lookups(warehouse, rows)
-        with log.step("orders", loaded):
-            _append_orders(warehouse, accepted_rows(rows))
         with log.step("quarantine", rejected):
+            cells = staging.rejected_cells(rows, "file_name")
             run_together(
                 warehouse.spark,
-                lambda: warehouse.rejected_orders.append(staging.rejected_cells(rows, "file_name")),
-                lambda: log_load(warehouse, checked, run_ts),
+                lambda: _write_for_load(warehouse.rejected_orders, cells, load.load_id),
+                lambda: log_load(warehouse, checked, run_ts, load.load_id),
             )
+        with log.step("lookups", loaded + rejected):
+            merge_lookups(warehouse, rows)
+        with log.step("orders", loaded):
+            _append_orders(warehouse, accepted_rows(rows), load, is_retry)
+            register.finish(load)
     report = LoadReport(loaded, rejected, log.duration_s, loaded / log.duration_s)
     logger.info("%s", report)
     return report
 
 
-def log_load(warehouse: Warehouse, checked_lines: DataFrame, run_ts: datetime) -> None:
-    """Append to `load_log` what became of the lines of each export."""
-    summary = audits.load_summary(checked_lines)
-    warehouse.load_log.append(summary.withColumn("run_ts", utc_literal(run_ts)))
+def log_load(
+    warehouse: Warehouse, checked_lines: DataFrame, run_ts: datetime, load_id: int
+) -> None:
+    """Write to `load_log` what became of the lines of each export."""
+    summary = audits.load_summary(checked_lines).withColumn("run_ts", utc_literal(run_ts))
+    _write_for_load(warehouse.load_log, summary, load_id)
 
 
 def merge_lookups(warehouse: Warehouse, staged: DataFrame) -> None:
@@ -106,7 +138,7 @@ def load_flat_orders(
     csv_folder: str,
     *,
     line_end: str | None = None,
-    multiline: bool = True,
+    multiline: bool = False,
     strict: bool = False,
 ) -> int:
     """Append headerless exports to one flat table, creating it if needed. Returns the row count."""
@@ -120,40 +152,58 @@ def load_flat_orders(
 
 def build_monthly_sales(warehouse: Warehouse) -> None:
     """Build `monthly_sales` from all stored orders. From then on, every load keeps it current."""
-    summary = reports.stored_sales_summary(
-        warehouse.course_orders.read(), warehouse.courses.read(), warehouse.subjects.read()
-    )
+    summary = _sales_summary(warehouse, warehouse.course_orders.read())
     warehouse.monthly_sales.overwrite_partitions(summary)
+    files.make_folder(warehouse.spark, _summary_marker(warehouse))
+
 
+def refresh_monthly_sales(
+    summary: ParquetTable, accepted: DataFrame, before: DataFrame | None = None
+) -> None:
+    """Add newly accepted orders to the summary, reading and rewriting only their months.
 
-def refresh_monthly_sales(summary: ParquetTable, accepted: DataFrame) -> None:
-    """Add newly accepted orders to the summary, reading and rewriting only their months."""
+    `before` is the summary without these orders, by default the stored one.
+    """
     new = cut_lineage(reports.new_sales_summary(accepted))
     months = [row.month for row in new.select("month").distinct().collect()]
-    stored = summary.read().where(F.col("month").isin(months))
+    stored = (summary.read() if before is None else before).where(F.col("month").isin(months))
     summary.overwrite_partitions(reports.add_sales_summaries(stored, new))
 
 
-def _check_once(staged_lines: DataFrame) -> tuple[DataFrame, int, int]:
-    """The checked lines, stored for all later steps, and how many are accepted and rejected."""
+def _summary_marker(warehouse: Warehouse) -> str:
+    return f"{warehouse.monthly_sales.path}/_kept_current"
+
+
+def _sales_summary(warehouse: Warehouse, orders: DataFrame) -> DataFrame:
+    return reports.stored_sales_summary(orders, warehouse.courses.read(), warehouse.subjects.read())
+
+
+def _check_once(staged_lines: DataFrame) -> tuple[DataFrame, int, int, str]:
+    """The checked lines, stored for all later steps; the accepted and rejected; and a checksum."""
     tally = Observation()
+    values = F.xxhash64("course_name", "subjects", "package_name", "order_date", "amount")
     checked = staging.without_accepted_cells(staging.check_orders(staged_lines)).observe(
         tally,
         F.count_if(is_data_row() & ~is_rejected()).alias("accepted"),
         F.count_if(is_data_row() & is_rejected()).alias("rejected"),
+        F.sum(values.cast("decimal(20,0)")).cast("string").alias("checksum"),
     )
-    return cut_lineage(checked), tally.get["accepted"], tally.get["rejected"]
+    return cut_lineage(checked), *(tally.get[name] for name in ("accepted", "rejected", "checksum"))
+
+
+def _write_for_load(table: ParquetTable, rows: DataFrame, load_id: int) -> None:
+    table.overwrite_partitions(rows.withColumn("load_id", F.lit(load_id)), clustered=True)
 
 
 def _extend(warehouse: Warehouse, table: str, names: DataFrame) -> None:
+    """Add the unknown names. Most loads have none, and so need not look for the next free id."""
     lookup, id_column = warehouse.tables[table], CONSTRAINTS[table].key
-    entries = new_lookup_entries(lookup.read(), names, id_column, warehouse.next_id(table))
-    # Most loads add nothing, and empty files would push a lookup over the broadcast threshold.
-    if not entries.isEmpty():
-        lookup.append(entries)
+    known = lookup.read()
+    if not names.join(known, names.columns, "left_anti").isEmpty():
+        lookup.append(new_lookup_entries(known, names, id_column, warehouse.next_id(table)))
 
 
-def _append_orders(warehouse: Warehouse, accepted: DataFrame) -> None:
+def _append_orders(warehouse: Warehouse, accepted: DataFrame, load: Load, is_retry: bool) -> None:
     stored = warehouse.course_orders.read()
     keyed = lookups.with_package_id(
         lookups.with_first_course_id(accepted, warehouse.courses.read(), warehouse.subjects.read()),
@@ -166,15 +216,20 @@ def _append_orders(warehouse: Warehouse, accepted: DataFrame) -> None:
         keyed.select(*values, F.xxhash64("file_name", "line_no").alias("spread")),
         "order_id",
         [F.trunc("order_date", "month"), *values, "spread"],
-        warehouse.next_id("course_orders"),
+        load.first_id,
     )
+    missing, summary_before = orders, None
+    if is_retry:
+        is_own = F.col("order_id").between(load.first_id, load.end_id - 1)
+        missing = orders.join(stored.where(is_own), "order_id", "left_anti")
+        summary_before = _sales_summary(warehouse, stored.where(~is_own))
     run_together(
         warehouse.spark,
-        lambda: warehouse.course_orders.append(orders, clustered=True),
+        lambda: warehouse.course_orders.append(missing, clustered=not is_retry),
         lambda: _extend_bridge(warehouse.package_courses, orders, stored),
     )
-    if not warehouse.monthly_sales.read().isEmpty():
-        refresh_monthly_sales(warehouse.monthly_sales, accepted)
+    if files.exists(warehouse.spark, _summary_marker(warehouse)):
+        refresh_monthly_sales(warehouse.monthly_sales, accepted, summary_before)
 
 
 def _extend_bridge(bridge: ParquetTable, new_orders: DataFrame, stored_orders: DataFrame) -> None:

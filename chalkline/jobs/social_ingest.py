@@ -7,45 +7,75 @@ repeated: no video is stored twice, and each is published at least once.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chalkline.functions.dates import as_utc, month_label, slot_start, utc_literal
+from chalkline.jobs.step_log import StepLog
 from chalkline.jobs.warehouse import Warehouse
+from chalkline.operators.constraints import accepted_rows
 from chalkline.operators.joins import broadcast_if_small, join_skewed
-from chalkline.operators.upsert import merge_history
+from chalkline.operators.sets import differing_rows, union_all
+from chalkline.operators.upsert import merge_history, merge_versions
+from chalkline.plans.integrity import quarantine_form
 from chalkline.plans.social import accounts, growth, ingest, messages
-from chalkline.session import cut_lineage, run_together
+from chalkline.session import cut_and_count, cut_lineage, run_together
 from chalkline.sources.tables import ParquetTable
 from chalkline.sources.topics import Topic
 
 SCHEDULE_INTERVAL = timedelta(minutes=60)
 
 
+@dataclass(frozen=True)
+class Intake:
+    """What a run took from the responses, and what of that it writes."""
+
+    refreshed: DataFrame
+    profiles: DataFrame
+    unseen_videos: DataFrame
+    changed_users: DataFrame
+    accepted_videos: DataFrame
+    rejected: DataFrame | None
+
+
 class SocialIngest:
-    """The ingest job of one warehouse. It keeps nothing between runs but what it has written."""
+    """The ingest job of one warehouse. It keeps nothing between runs but what it has written.
 
-    def __init__(self, warehouse: Warehouse, topic: Topic):
+    The time, volume and error of each step go to `ingest_step_log`. With `enforce_constraints`,
+    users and videos that break a length limit, take another's username or lack their owner go to
+    `rejected_rows`, and are neither stored, published nor marked as seen.
+    """
+
+    def __init__(self, warehouse: Warehouse, topic: Topic, enforce_constraints: bool = False):
         self.spark = warehouse.spark
         self.warehouse = warehouse
         self.topic = topic
+        self.enforce_constraints = enforce_constraints
         warehouse.create_missing()
 
-    def run(self, calls: DataFrame, run_ts: datetime) -> None:
+    def run(self, calls: DataFrame, run_ts: datetime) -> Intake:
         """One run: refresh the due accounts from `calls`, then publish and save the state."""
-        refreshed = self.store(calls, run_ts)
-        runs = self.spark.range(1).select(utc_literal(run_ts).alias("run_ts"))
-        self._finish(runs, refreshed, accounts.is_due(run_ts))
-
-    def store(self, calls: DataFrame, run_ts: datetime) -> DataFrame:
-        """The first half of `run`: write users and videos. Returns the refreshed handles."""
         if (last_run := self.last_run()) and as_utc(run_ts) < last_run:
             raise ValueError(f"The run time {run_ts} lies before the last run, at {last_run}.")
-        latest = self._latest_profiles(calls, utc_literal(run_ts), accounts.is_due(run_ts))
-        users = ingest.merge_users(self.warehouse.social_users.read(), latest, run_ts)
-        return self._write(calls, utc_literal(run_ts), latest, users)
+        this_run, is_due = utc_literal(run_ts), accounts.is_due(run_ts)
+
+        def merge(stored: DataFrame, profiles: DataFrame) -> DataFrame:
+            return merge_versions(stored, profiles.drop("run_ts"), "id", this_run)
+
+        with self._logged(run_ts) as log:
+            intake = self._take_in(log, calls, this_run, is_due, merge, last_run)
+            with log.step("load"):
+                self.store(intake)
+                self.publish_pending(last_run)
+                self._log_runs(self.spark.range(1).select(this_run), intake.refreshed, last_run)
+                # Last, because a repeat finds nobody due after this.
+                self._save_refresh_times(intake.refreshed, is_due)
+        return intake
 
     def catch_up(
         self,
@@ -57,70 +87,119 @@ class SocialIngest:
 
         Each interval that holds a call is a run, dated at the interval's end, in which every
         account is due. The outcome is that of running them one by one, but they are computed
-        together, so a long backlog costs no more Spark jobs than a single run. A call that lands
-        after its run was logged is not picked up.
+        together, so a long backlog costs no more Spark jobs than a single run. Constraints, if
+        enforced, are judged once for them all. A call that lands after its run was logged is kept
+        in `late_calls`.
         """
-        own_run = slot_start("fetched_at", interval) + F.lit(interval)
-        if last_run := self.last_run():
-            calls = calls.where(F.col("fetched_at") >= utc_literal(last_run))
+        own_run, all_due = slot_start("fetched_at", interval) + F.lit(interval), F.lit(True)
         if until is not None:
             calls = calls.where(own_run <= utc_literal(until))
-
-        all_due = F.lit(True)
-        latest = self._latest_profiles(calls, own_run, all_due)
-        history = cut_lineage(ingest.conform_users(latest))
-        users = merge_history(self.warehouse.social_users.read(), history, "id", ["run_ts"])
-        refreshed = self._write(calls, own_run, latest, users)
-        self._finish(calls.select(own_run.alias("run_ts")).distinct(), refreshed, all_due)
+        last_run = self.last_run()
+        is_new = _since("fetched_at", last_run)
+        new_calls = calls.where(is_new)
+
+        def merge(stored: DataFrame, profiles: DataFrame) -> DataFrame:
+            return merge_history(stored, cut_lineage(profiles), "id", ["run_ts"])
+
+        with self._logged(until) as log:
+            intake = self._take_in(log, new_calls, own_run, all_due, merge, last_run)
+            with log.step("load"):
+                self.store(intake)
+                self.publish_pending(last_run)
+                run_together(
+                    self.spark,
+                    lambda: self._save_refresh_times(intake.refreshed, all_due),
+                    lambda: self._note_calls(calls, is_new),
+                )
+                # Last, because a repeat skips these calls after this.
+                self._log_runs(new_calls.select(own_run).distinct(), intake.refreshed, last_run)
 
     def last_run(self) -> datetime | None:
-        """The time of the latest run that finished, if any did."""
+        """The time of the latest logged run, if there is one."""
         log = self.warehouse.ingest_log.read()
         return log.agg(F.max("run_ts")).toArrow()[0][0].as_py()
 
-    def _latest_profiles(self, calls: DataFrame, run_ts: Column, is_due: Column) -> DataFrame:
-        due = accounts.resolve_usernames(self.warehouse.accounts.read().where(is_due))
-        wanted = due.select(F.col("resolved_username").alias("username")).distinct()
-        return cut_lineage(join_skewed(ingest.latest_profiles(calls, run_ts), wanted, "username"))
-
-    def _write(
-        self, calls: DataFrame, run_ts: Column, latest: DataFrame, users: DataFrame
-    ) -> DataFrame:
-        videos, seen = self.warehouse.videos, self.warehouse.seen_videos
-        known_ids = videos.read().select("id").unionByName(seen.read().select("id"))
-        refreshed = broadcast_if_small(ingest.refreshed_handles(latest))
-        counted = ingest.calls_of(calls, refreshed, run_ts)
-        run_together(
-            self.spark,
-            lambda: self.warehouse.social_users.write_version(users),
-            lambda: videos.append(ingest.unseen_videos(counted, known_ids, refreshed, run_ts)),
-        )
-        return refreshed
-
-    def _publish_pending(self) -> DataFrame:
-        """Publish the stored videos that are not marked as seen, and return their marks."""
-        videos, seen = self.warehouse.videos.read(), self.warehouse.seen_videos.read()
-        # A finished run leaves nothing pending, so files from before it need not be read.
-        if last_run := self.last_run():
-            videos = videos.where(F.col("collected_at") >= utc_literal(last_run))
-            seen = seen.where(F.col("seen_at") >= utc_literal(last_run))
+    def store(self, intake: Intake) -> None:
+        """The first part of loading: write rejected rows, changed users and new videos."""
+        if intake.rejected is not None:
+            self.warehouse.rejected_rows.append_missing(intake.rejected, ["table_name", "row_json"])
+        self.warehouse.social_users.upsert(intake.changed_users)
+        self.warehouse.videos.append(intake.accepted_videos)
+
+    def publish_pending(self, last_run: datetime | None) -> None:
+        """The second part: publish the stored videos that are not marked as seen, and mark them."""
+        # A logged run leaves nothing pending, so the files of earlier runs need not be read.
+        videos = self.warehouse.videos.read().where(_since("collected_at", last_run))
+        seen = self.warehouse.seen_videos
+        marked = seen.read().where(_since("seen_at", last_run) | F.col("seen_at").isNull())
         marks = videos.select("id", F.col("collected_at").alias("seen_at"))
-        pending = broadcast_if_small(marks.join(seen, "id", "left_anti"))
+        pending = broadcast_if_small(marks.join(marked, "id", "left_anti"))
         self.topic.publish(messages.encode_videos(videos.join(pending, "id", "left_semi")))
-        return pending
-
-    def _finish(self, runs: DataFrame, refreshed: DataFrame, is_due: Column) -> None:
-        published, seen = self._publish_pending(), self.warehouse.seen_videos
-        polled = self.warehouse.accounts
-        next_accounts = accounts.record_refreshes(polled.read(), refreshed, "run_ts", is_due)
-        run_together(
-            self.spark,
-            lambda: seen.append(published),
-            lambda: polled.write_version(next_accounts),
-        )
-        log = self.warehouse.ingest_log
-        unlogged = runs.join(log.read(), "run_ts", "left_anti")
-        log.append(ingest.run_log(unlogged, refreshed, seen.read()))
+        seen.append(pending)
+
+    @contextmanager
+    def _logged(self, run_ts: datetime | None) -> Iterator[StepLog]:
+        with StepLog(self.warehouse.ingest_step_log, run_ts, 4) as log, log.span("pipeline"):
+            yield log
+
+    def _take_in(
+        self,
+        log: StepLog,
+        calls: DataFrame,
+        run_ts: Column,
+        is_due: Column,
+        merge: Callable[[DataFrame, DataFrame], DataFrame],
+        last_run: datetime | None,
+    ) -> Intake:
+        """The steps before loading. Each is computed within its own time, and none writes a table."""
+        with log.step("extract_users") as step:
+            due = accounts.resolve_usernames(self.warehouse.accounts.read().where(is_due))
+            wanted = due.select(F.col("resolved_username").alias("username")).distinct()
+            fetched = ingest.latest_profiles(calls, run_ts)
+            latest = cut_lineage(join_skewed(fetched, wanted, "username"))
+            refreshed = broadcast_if_small(ingest.refreshed_handles(latest))
+            step.row_count = refreshed.count()
+
+        with log.step("extract_videos") as step:
+            recent = self.warehouse.videos.read().where(_since("collected_at", last_run))
+            known_ids = union_all([self.warehouse.seen_videos.read(), recent]).select("id")
+            counted = ingest.calls_of(calls, refreshed, run_ts)
+            unseen = ingest.unseen_videos(counted, known_ids, refreshed, run_ts)
+            unseen, step.row_count = cut_and_count(unseen)
+
+        with log.step("transform"):
+            stored, profiles = self.warehouse.social_users.read(), ingest.conform_users(latest)
+            users, videos, rejected = profiles, unseen, None
+            if self.enforce_constraints:
+                users, videos, rejected = _screen(latest, unseen, stored)
+            before = stored.join(latest, "id", "left_semi")
+            changed = cut_lineage(differing_rows(merge(before, users), before))
+        return Intake(refreshed, profiles, unseen, changed, videos, rejected)
+
+    def _save_refresh_times(self, refreshed: DataFrame, is_due: Column) -> None:
+        due = self.warehouse.accounts.read().where(is_due)
+        moved = differing_rows(accounts.record_refreshes(due, refreshed, "run_ts"), due)
+        self.warehouse.accounts.upsert(moved)
+
+    def _log_runs(self, runs: DataFrame, refreshed: DataFrame, last_run: datetime | None) -> None:
+        """Log the runs after `last_run`. Ids seen before it are counted from file footers alone."""
+        seen = self.warehouse.seen_videos.read()
+        recent = seen.where(_since("seen_at", last_run))
+        entries = ingest.run_log(runs.toDF("run_ts"), refreshed, recent)
+        if last_run:
+            total = F.col("seen_total") + (seen.count() - recent.count())
+            entries = entries.where(F.col("run_ts") > last_run).withColumn("seen_total", total)
+        self.warehouse.ingest_log.append(entries)
+
+    def _note_calls(self, calls: DataFrame, is_new: Column) -> None:
+        """Note the new calls as scheduled, and keep those old ones that no run has seen."""
+        scheduled = self.warehouse.scheduled_calls
+        noted, keys, old = scheduled.read(), scheduled.schema.names, calls.where(~is_new)
+        if earliest := old.agg(F.min("fetched_at")).toArrow()[0][0].as_py():
+            late = old.join(noted.where(_since("fetched_at", earliest)), keys, "left_anti")
+            self.warehouse.late_calls.append_missing(late.dropDuplicates(keys), keys)
+        new = calls.where(is_new).select(*keys).distinct()
+        scheduled.append(new.join(noted.where(is_new), keys, "left_anti"))
 
 
 def set_accounts(warehouse: Warehouse, wanted: DataFrame) -> None:
@@ -138,7 +217,31 @@ def remember_ids(seen: ParquetTable, rows: DataFrame, seen_at: datetime | None =
 
 
 def update_hourly_metrics(table: ParquetTable, calls: DataFrame) -> None:
-    """Merge the counters in `calls` into the hourly history, rewriting only their months."""
-    months = [row[0] for row in calls.select(month_label("fetched_at")).distinct().collect()]
-    stored = table.read().where(F.col("month").isin(months)).drop("month")
-    table.overwrite_partitions(growth.hourly_video_metrics(calls, stored))
+    """Add the counters in `calls` to the hourly history.
+
+    New hours are appended. Only a month that already holds one of the hours is merged and rewritten.
+    """
+    hours = calls.select(F.date_trunc("hour", "fetched_at")).distinct().toArrow()[0].to_pylist()
+    stored = table.read().where(F.col("month").isin({hour.isoformat()[:7] for hour in hours}))
+    overlapping = stored.where(F.col("hour").isin(hours)).select("month").distinct()
+    months = [row.month for row in overlapping.collect()]
+    in_those = month_label("fetched_at").isin(months)
+    if months:
+        earlier = stored.where(F.col("month").isin(months)).drop("month")
+        table.overwrite_partitions(growth.hourly_video_metrics(calls.where(in_those), earlier))
+    table.append(growth.hourly_video_metrics(calls.where(~in_those)))
+
+
+def _since(time_column: str, moment: datetime | None) -> Column:
+    return F.lit(True) if moment is None else F.col(time_column) >= utc_literal(moment)
+
+
+def _screen(
+    latest: DataFrame, videos: DataFrame, stored_users: DataFrame
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The accepted profiles, the accepted videos, and the others of both for the quarantine."""
+    users = cut_lineage(ingest.check_users(latest, stored_users))
+    owners = union_all([stored_users.join(latest, "id", "left_semi"), accepted_rows(users)])
+    videos = cut_lineage(ingest.check_videos(videos, owners))
+    rejected = quarantine_form("social_users", users).union(quarantine_form("videos", videos))
+    return accepted_rows(users), accepted_rows(videos), rejected

@@ -9,11 +9,10 @@ from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 from datetime import datetime
 
-import pyarrow as pa
 from pyspark.sql import functions as F
 
-from chalkline.functions.dates import utc_literal
-from chalkline.sources.tables import ParquetTable
+from chalkline.functions.dates import as_utc
+from chalkline.sources.tables import ParquetTable, small_frame
 
 logger = logging.getLogger(__name__)
 
@@ -24,49 +23,61 @@ class Step:
 
     step: str
     progress: float
-    row_count: int
+    row_count: int | None
     duration_s: float = 0.0
     error_text: str | None = None
 
 
 class StepLog:
-    """Times the steps of one run, and appends them to `table` when the run ends, well or badly."""
+    """Times the steps of one run, and appends them to `table` when the run ends, well or badly.
 
-    def __init__(self, table: ParquetTable, run_ts: datetime, step_count: int):
+    Runs with the same `run_ts` are numbered as attempts, from 1.
+    """
+
+    def __init__(self, table: ParquetTable, run_ts: datetime | None, step_count: int):
         self.table = table
-        self.run_ts = run_ts
+        self.run_ts = run_ts and as_utc(run_ts)
         self.step_count = step_count
         self.steps: list[Step] = []
+        self.finished: list[Step] = []
 
     def __enter__(self) -> StepLog:
         return self
 
     def __exit__(self, *error: object) -> None:
-        steps = self.table.spark.createDataFrame(
-            pa.Table.from_pylist([asdict(step) for step in self.steps]),
-            "step string, progress double, row_count bigint, duration_s double, error_text string",
-        )
-        speed = F.try_divide("row_count", "duration_s")
-        rows = steps.withColumns({"run_ts": utc_literal(self.run_ts), "rows_per_second": speed})
-        self.table.append(rows.hint("rebalance"))
+        entries = ({"run_ts": self.run_ts, **asdict(step)} for step in self.steps)
+        earlier = self.table.read().where(F.col("run_ts").eqNullSafe(self.run_ts))
+        derived = {
+            "attempt": F.coalesce(earlier.agg(F.max("attempt")).scalar(), F.lit(0)) + 1,
+            "rows_per_second": F.try_divide("row_count", "duration_s"),
+        }
+        rows = small_frame(self.table.spark, entries, self.table.schema)
+        self.table.append(rows.withColumns(derived))
 
     @property
     def duration_s(self) -> float:
-        """Seconds spent in all steps so far."""
-        return sum(step.duration_s for step in self.steps)
+        """Seconds spent in the steps finished so far."""
+        return sum(step.duration_s for step in self.finished)
+
+    @contextmanager
+    def step(self, name: str, row_count: int | None = None) -> Iterator[Step]:
+        """A `span` that counts toward the run's progress."""
+        with self.span(name, row_count) as step:
+            yield step
+            self.finished.append(step)
 
     @contextmanager
-    def step(self, name: str, row_count: int = 0) -> Iterator[Step]:
-        """Time the enclosed work. An error is recorded and raised again."""
-        step = Step(name, len(self.steps) / self.step_count, row_count)
+    def span(self, name: str, row_count: int | None = None) -> Iterator[Step]:
+        """Time the enclosed work, which may hold steps. An error is recorded and raised again."""
+        step = Step(name, 0.0, row_count)
         self.steps.append(step)
         started = time.monotonic()
         try:
             yield step
         except Exception as error:
-            step.error_text = str(error)
+            step.error_text = f"{type(error).__name__}: {error}"
             raise
         finally:
             step.duration_s = time.monotonic() - started
-        step.progress = len(self.steps) / self.step_count
-        logger.info("%s: %d rows in %.2f s", name, step.row_count, step.duration_s)
+            step.progress = len(self.finished) / self.step_count
+        logger.info("%s", step)

@@ -54,8 +54,10 @@ class Warehouse:
             ParquetTable, "monthly_sales", schemas.MONTHLY_SALES, partition_by=["month"]
         )
 
-        self.accounts = self._declare(SnapshotTable, "accounts", schemas.ACCOUNTS)
-        self.social_users = self._declare(SnapshotTable, "social_users", schemas.SOCIAL_USERS)
+        self.accounts = self._declare(SnapshotTable, "accounts", schemas.ACCOUNTS, key="username")
+        self.social_users = self._declare(
+            SnapshotTable, "social_users", schemas.SOCIAL_USERS, key="id"
+        )
         self.videos = self._declare(ParquetTable, "videos", schemas.VIDEOS)
         self.seen_videos = self._declare(ParquetTable, "seen_videos", schemas.SEEN_VIDEOS)
         self.video_metrics_hourly = self._declare(
@@ -66,13 +68,21 @@ class Warehouse:
             sort_by=["video_id", "hour"],
         )
 
-        self.rejected_orders = self._declare(
-            ParquetTable, "rejected_orders", schemas.REJECTED_ORDERS
-        )
-        self.rejected_rows = self._declare(ParquetTable, "rejected_rows", schemas.REJECTED_ROWS)
-        self.load_log = self._declare(ParquetTable, "load_log", schemas.LOAD_LOG)
+        self.order_loads = self._declare(ParquetTable, "order_loads", schemas.ORDER_LOADS)
+        self.rejected_orders = self._declare_per_load("rejected_orders", schemas.REJECTED_ORDERS)
+        self.load_log = self._declare_per_load("load_log", schemas.LOAD_LOG)
         self.step_log = self._declare(ParquetTable, "step_log", schemas.STEP_LOG)
+
+        self.rejected_rows = self._declare(ParquetTable, "rejected_rows", schemas.REJECTED_ROWS)
         self.ingest_log = self._declare(ParquetTable, "ingest_log", schemas.INGEST_LOG)
+        self.ingest_step_log = self._declare(ParquetTable, "ingest_step_log", schemas.STEP_LOG)
+        self.scheduled_calls = self._declare(
+            ParquetTable, "scheduled_calls", schemas.SCHEDULED_CALLS
+        )
+        self.late_calls = self._declare(ParquetTable, "late_calls", schemas.API_RESPONSES)
+        self.unreadable_responses = self._declare(
+            ParquetTable, "unreadable_responses", schemas.UNREADABLE_LINES
+        )
 
     def create_missing(self) -> None:
         """Create, empty, the tables that do not exist."""
@@ -108,6 +118,8 @@ class Warehouse:
         self.spark.sql(_ENGAGEMENT_VIEW.format(database=database))
 
     def _register_table(self, name: str, table: ParquetTable) -> None:
+        if isinstance(table, SnapshotTable):
+            table.consolidate()
         path = table.data_path()
         layout = f"PARTITIONED BY ({', '.join(table.partition_by)})" if table.partition_by else ""
         if not self.spark.catalog.tableExists(name):
@@ -119,6 +131,11 @@ class Warehouse:
             self.spark.catalog.recoverPartitions(name)
         self.spark.catalog.refreshTable(name)
 
+    def _declare_per_load(self, name: str, schema: StructType) -> ParquetTable:
+        """A table in which each order load has a folder, which a retry of that load replaces."""
+        schema = schemas.record(schema, load_id=schemas.LONG)
+        return self._declare(ParquetTable, name, schema, partition_by=["load_id"])
+
     def _declare(
         self, kind: type[ParquetTable], name: str, schema: StructType, **layout: object
     ) -> ParquetTable:

@@ -6,6 +6,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from chalkline.sources.tables import ParquetTable, small_frame
+
 
 @dataclass(frozen=True)
 class ModelResult:
@@ -16,3 +18,10 @@ class ModelResult:
 
     predictions: DataFrame
     metrics: dict[str, float | None]
+
+    def save_metrics(self, table: ParquetTable, model: str) -> None:
+        """Append a row per measure to a table with the columns of MODEL_METRICS."""
+        entries = (
+            {"model": model, "metric": name, "value": value} for name, value in self.metrics.items()
+        )
+        table.append(small_frame(table.spark, entries, table.schema))

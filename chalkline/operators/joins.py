@@ -21,15 +21,15 @@ def join_skewed(
     return rows.join(per_key.hint("rebalance"), on if isinstance(on, str) else list(on), how)
 
 
-def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+def broadcast_if_small(lookup: DataFrame, max_bytes: int | None = None) -> DataFrame:
     """Compute `lookup` now, and mark it for broadcast if its measured size allows.
 
     Spark cannot estimate the size of an aggregate, and learns it only after it has shuffled the
-    large side too. Above the session's broadcast threshold the result joins by shuffle, with hot
-    keys split by adaptive execution.
+    large side too. Above `max_bytes`, by default the session's broadcast threshold, the result joins
+    by shuffle, with hot keys split by adaptive execution.
     """
     size = Observation()
     row_bytes = F.octet_length(F.to_json(F.struct("*")))
     stored = cut_lineage(lookup.observe(size, F.sum(row_bytes).alias("bytes")))
-    threshold = lookup.sparkSession._jconf.autoBroadcastJoinThreshold()
+    threshold = max_bytes or lookup.sparkSession._jconf.autoBroadcastJoinThreshold()
     return F.broadcast(stored) if (size.get["bytes"] or 0) <= threshold else stored

@@ -6,8 +6,15 @@ from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of all frames, matched by column name; columns that a frame lacks are null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
+
+
+def differing_rows(rows: DataFrame, before: DataFrame) -> DataFrame:
+    """The rows that `before` does not hold with the same values in all columns, nulls included."""
+    earlier = before.select(F.struct(*rows.columns).alias("earlier"))
+    return rows.join(earlier, F.struct(*rows.columns) == F.col("earlier"), "left_anti")

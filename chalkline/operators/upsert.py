@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chalkline.operators.joins import join_skewed
@@ -37,7 +37,7 @@ def merge_versions(stored: DataFrame, incoming: DataFrame, key: str, at: Column)
         at.alias("first_at"),
         F.lit(None).cast("timestamp").alias("settled_at"),
     )
-    return _apply(stored, changes, key, values)
+    return _apply(stored, changes, key)
 
 
 def merge_history(
@@ -45,9 +45,49 @@ def merge_history(
 ) -> DataFrame:
     """The table after applying the rows of `history` one at a time, as in `merge_versions`.
 
-    `order_by` names the time of each row, then any tie-breakers. No key's history is sorted or
-    gathered: the outcome depends only on its first time, its final values and the moment from
-    which those held without interruption, and all three are aggregates.
+    `order_by` names the time of each row, then any tie-breakers.
+    """
+    return _apply(stored, _net_changes(history, key, order_by), key)
+
+
+def pending_writes(history: DataFrame, key: str, order_by: Sequence[str]) -> DataFrame:
+    """One row per key that stands for all of `history`, made without reading the stored table.
+
+    It has that table's columns and `is_pending`; `settle_writes` takes it into account later.
+    """
+    return _net_changes(history, key, order_by).select(
+        key,
+        "final.*",
+        F.col("first_at").alias("created_at"),
+        F.col("settled_at").alias("updated_at"),
+        F.lit(True).alias("is_pending"),
+    )
+
+
+def settle_writes(rows: DataFrame, key: str, turn: str) -> DataFrame:
+    """Each key's row as by `merge_history`, from its stored and its few pending rows in `turn`."""
+    audit = ("created_at", "updated_at", "is_pending")
+    values = F.struct(*(name for name in rows.columns if name not in (key, turn, *audit)))
+    differs = ~values.eqNullSafe(F.lag(values).over(Window.partitionBy(key).orderBy(turn)))
+    has_own_time = ~F.col("is_pending") | F.col("updated_at").isNotNull()
+    changed_at = F.when(has_own_time, F.col("updated_at")).otherwise(F.col("created_at"))
+    return (
+        rows.withColumn("is_change", has_own_time | differs)
+        .groupBy(key)
+        .agg(
+            F.max_by(values, turn).alias("row"),
+            F.min_by("created_at", turn).alias("created_at"),
+            F.max_by(changed_at, F.when(F.col("is_change"), F.col(turn))).alias("updated_at"),
+        )
+        .select(key, "row.*", "created_at", "updated_at", F.lit(False).alias("is_pending"))
+    )
+
+
+def _net_changes(history: DataFrame, key: str, order_by: Sequence[str]) -> DataFrame:
+    """Each key's first time, its final values, and from when those held if there were others.
+
+    The outcome depends on nothing else, and all three are aggregates, so no key's history is
+    sorted or gathered.
     """
     values = [name for name in history.columns if name != key and name not in order_by]
     writes = history.select(
@@ -71,10 +111,11 @@ def merge_history(
         .groupBy(key)
         .agg(F.min("at").alias("settled_at"))
     )
-    return _apply(stored, ends.join(settled, key, "left"), key, values)
+    return ends.join(settled, key, "left")
 
 
-def _apply(stored: DataFrame, changes: DataFrame, key: str, values: Sequence[str]) -> DataFrame:
+def _apply(stored: DataFrame, changes: DataFrame, key: str) -> DataFrame:
+    values = changes.schema["final"].dataType.names
     current = stored.select(key, F.struct(*values).alias("current"), "created_at", "updated_at")
     is_new = F.col("current").isNull()
     differs = F.col("final").isNotNull() & ~F.col("final").eqNullSafe(F.col("current"))

@@ -9,6 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chalkline.functions.dates import microseconds
+from chalkline.operators.constraints import duplicate_keys
+from chalkline.operators.joins import broadcast_if_small
 from chalkline.operators.ranking import first_per_key
 
 VIEW, CLICK, PURCHASE = "view", "click", "purchase"
@@ -30,8 +32,13 @@ def unique_events(deliveries: DataFrame, *columns: str) -> DataFrame:
 
 
 def repeated_events(deliveries: DataFrame) -> DataFrame:
-    """The events delivered more than once, with the number of different versions among them."""
-    versions = deliveries.groupBy("event_id", *EVENT_VALUES).agg(
+    """The events delivered more than once, with the number of different versions among them.
+
+    The repeated ids are found first, so that only their rows need be grouped with all their values.
+    """
+    ids = broadcast_if_small(duplicate_keys(deliveries, ["event_id"]).select("event_id"))
+    repeated = deliveries.join(ids, "event_id", "left_semi")
+    versions = repeated.groupBy("event_id", *EVENT_VALUES).agg(
         F.count("*").alias("copies"),
         F.min("received_at").alias("first"),
         F.max("received_at").alias("last"),

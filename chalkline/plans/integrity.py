@@ -5,10 +5,11 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chalkline.operators.constraints import orphan_keys, with_reasons
+from chalkline.functions.dates import ISO_MICROSECONDS
+from chalkline.operators.constraints import orphan_keys, rejected_rows, with_reasons
 from chalkline.operators.sets import union_all
 from chalkline.schemas import MAX_NAME_LENGTH, MAX_STATUS_LENGTH, MAX_SUBJECT_LENGTH
 
@@ -41,13 +42,27 @@ CONSTRAINTS = {
 }
 
 
+def length_rules(name: str) -> dict[str, Column]:
+    """The length limits of the table `name`, as rules for `with_reasons`."""
+    limits = CONSTRAINTS[name].max_lengths
+    return {f"{column}_too_long": F.length(column) > limit for column, limit in limits.items()}
+
+
+def quarantine_form(name: str, checked: DataFrame) -> DataFrame:
+    """The rejected rows of the table `name` as rows of `rejected_rows`, with their values as JSON."""
+    values = F.struct(*checked.drop("reasons").columns)
+    return rejected_rows(checked).select(
+        F.lit(name).alias("table_name"),
+        F.col(CONSTRAINTS[name].key).cast("string").alias("row_key"),
+        F.to_json(values, {"timestampFormat": ISO_MICROSECONDS}).alias("row_json"),
+        "reasons",
+    )
+
+
 def check_rows(name: str, rows: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
     """Add `reasons`: the constraints of the table `name` that a row breaks, given `tables`."""
     constraints = CONSTRAINTS[name]
-    rules = {
-        f"{column}_too_long": F.length(column) > limit
-        for column, limit in constraints.max_lengths.items()
-    }
+    rules = length_rules(name)
     joined = rows
     for column, parent in constraints.parents.items():
         known = tables[parent].select(

@@ -161,6 +161,28 @@ def partition_profile(orders: DataFrame) -> DataFrame:
     )
 
 
+def sales_by_names(
+    orders: DataFrame, courses: DataFrame, subjects: DataFrame, packages: DataFrame, is_new: Column
+) -> DataFrame:
+    """Orders, `new_sales` and revenue by month and names; an unknown reference has no name."""
+    by_ids = orders.groupBy(month_label("order_date").alias("month"), "course_id", "package_id").agg(
+        F.count("*").alias("sales_count"),
+        F.count_if(is_new).alias("new_sales"),
+        money_total("amount").alias("total_revenue"),
+    )
+    return (
+        by_ids.join(courses, "course_id", "left")
+        .join(subjects, "subject_id", "left")
+        .join(packages, "package_id", "left")
+        .groupBy("month", "course_name", "subject_name", "package_name")
+        .agg(
+            F.sum("sales_count").alias("sales_count"),
+            F.sum("new_sales").alias("new_sales"),
+            money_total("total_revenue").alias("total_revenue"),
+        )
+    )
+
+
 def stored_sales_summary(orders: DataFrame, courses: DataFrame, subjects: DataFrame) -> DataFrame:
     """The monthly sales summary of the stored orders, none of which counts as new."""
     return with_course_names(sales_by_month(orders), courses, subjects).select(

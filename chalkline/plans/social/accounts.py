@@ -28,20 +28,16 @@ def is_due(run_ts: datetime, interval: timedelta = REFRESH_INTERVAL) -> Column:
     return F.coalesce(F.col("refreshed_at") <= utc_literal(run_ts - interval), F.lit(True))
 
 
-def record_refreshes(
-    accounts: DataFrame, refreshes: DataFrame, time_column: str, eligible: Column | None = None
-) -> DataFrame:
+def record_refreshes(accounts: DataFrame, refreshes: DataFrame, time_column: str) -> DataFrame:
     """Move `refreshed_at` up to the latest refresh of the account's handle.
 
-    `refreshes` has the handle as `username`. Times never move backward, and with `eligible` they
-    move only for the accounts that meet it.
+    `refreshes` has the handle as `username`. Times never move backward.
     """
     latest = refreshes.groupBy(F.col("username").alias("resolved_username")).agg(
         F.max(time_column).alias("latest")
     )
-    offered = F.col("latest") if eligible is None else F.when(eligible, F.col("latest"))
     return join_skewed(resolve_usernames(accounts), latest, "resolved_username", "left").select(
-        "username", "url", F.greatest("refreshed_at", offered).alias("refreshed_at")
+        "username", "url", F.greatest("refreshed_at", "latest").alias("refreshed_at")
     )
 
 

@@ -8,11 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chalkline.functions.dates import utc_literal
+from chalkline.operators.constraints import with_reasons
 from chalkline.operators.joins import join_skewed
 from chalkline.operators.numbering import running_total
 from chalkline.operators.ranking import first_per_key, last_per_key
 from chalkline.operators.sets import union_all
 from chalkline.operators.upsert import merge_versions
+from chalkline.plans.integrity import length_rules
 from chalkline.plans.social.payloads import CALL_ORDER, profiles, video_items
 from chalkline.schemas import USER_PROFILE, VIDEOS
 
@@ -63,6 +65,29 @@ def unseen_videos(
     return owned.withColumnRenamed("run_ts", "collected_at").select(*VIDEOS.names)
 
 
+def check_users(latest: DataFrame, stored: DataFrame) -> DataFrame:
+    """`conform_users` with `reasons`: values that are too long, and a username of another id.
+
+    A username belongs to the stored user who holds it, or else to the last one fetched with it.
+    """
+    candidates = last_per_key(latest, ["id", "run_ts"], CALL_ORDER)
+    holders = stored.join(candidates, "username", "left_semi").withColumn("holds", F.lit(True))
+    owner = F.max_by("id", F.struct("holds", *CALL_ORDER, "id")).alias("owner")
+    owners = union_all([candidates, holders]).groupBy("username").agg(owner)
+    rules = {**length_rules("social_users"), "username_taken": F.col("owner") != F.col("id")}
+    checked = with_reasons(join_skewed(candidates, owners, "username"), rules)
+    return checked.select(*USER_PROFILE.names, "run_ts", "reasons")
+
+
+def check_videos(videos: DataFrame, users: DataFrame) -> DataFrame:
+    """Add `reasons`: an id that is too long, and an owner who is not among `users`."""
+    known = users.select(F.col("id").alias("user_id"), F.lit(True).alias("is_known")).distinct()
+    unknown = F.col("user_id").isNotNull() & F.col("is_known").isNull()
+    rules = {**length_rules("videos"), "unknown_owner": unknown}
+    checked = with_reasons(join_skewed(videos, known, "user_id", "left"), rules)
+    return checked.select(*videos.columns, "reasons")
+
+
 def run_log(runs: DataFrame, refreshed: DataFrame, seen: DataFrame) -> DataFrame:
     """For each `run_ts` in `runs`: handles refreshed, videos added, and ids seen up to then."""
     entries = [

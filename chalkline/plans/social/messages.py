@@ -25,6 +25,10 @@ _STRICT_JSON = {
     "columnNameOfCorruptRecord": "faulty",
 }
 
+# How the parser respells a number that is no plain integer, and the next number in a JSON text.
+_RESPELLED_NUMBER = r'^(-?\d+\.\d+(E-?\d+)?|"-?Infinity"|0)\z'
+_NEXT_NUMBER = r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)(-?\d[\d.eE+-]*+)'
+
 
 def encode_videos(videos: DataFrame) -> DataFrame:
     """One `msg_key, msg_value` per video, keyed by its id."""
@@ -41,7 +45,7 @@ def decode(messages: DataFrame, *payloads: StructType) -> DataFrame:
 
     The route is the message's type if that is a known one, 'other' for any other JSON object, and
     'malformed' for the rest. A field that is absent or of the wrong kind is null. Times are ISO
-    8601 text or whole epoch seconds.
+    8601 text or whole epoch seconds. A number in a text field is kept as it was written.
     """
     fields = {field.name: field.dataType for payload in payloads for field in payload}
     on_the_wire = {
@@ -51,6 +55,8 @@ def decode(messages: DataFrame, *payloads: StructType) -> DataFrame:
 
     def read(name: str) -> Column:
         value = F.col("envelope.data")[name]
+        if fields[name] == TEXT:
+            value = F.when(value.rlike(_RESPELLED_NUMBER), _as_written(name)).otherwise(value)
         return (_read_time(value) if fields[name] == TIMESTAMP else value).alias(name)
 
     route = (
@@ -102,6 +108,7 @@ def _parse_objects(messages: DataFrame, schema: StructType) -> DataFrame:
     from_json ignores whatever follows the first value, so the text is put in a frame whose end
     must be reached. It also reads on past errors, be they bad syntax or just a field of the wrong
     kind. The few messages with an error are therefore read again, for their syntax alone.
+    A text with a `]` could end the frame by itself, so it must also fit one that has no list.
     """
     framed = F.concat(F.lit('{"values":['), F.col("msg_value"), F.lit('],"closed":true}'))
     bare_frame = record(closed=BooleanType())
@@ -110,10 +117,20 @@ def _parse_objects(messages: DataFrame, schema: StructType) -> DataFrame:
     is_valid = F.when(F.col("frame.faulty").isNull(), F.col("frame.closed")).otherwise(
         F.from_json(framed, bare_frame, _STRICT_JSON)["closed"]
     )
-    is_one_value = is_valid & (F.size("frame.values") == 1)
+    as_member = F.concat(F.lit('{"value":'), F.col("msg_value"), F.lit(',"closed":true}'))
+    stays_inside = F.when(
+        F.col("msg_value").contains("]"), F.from_json(as_member, bare_frame, _STRICT_JSON)["closed"]
+    ).otherwise(True)
+    is_one_value = is_valid & stays_inside & (F.size("frame.values") == 1)
     return with_column_once(parsed, "envelope", F.when(is_one_value, F.get("frame.values", 0)))
 
 
+def _as_written(name: str) -> Column:
+    """A field of the data, read from the message with all its numbers put in quotes."""
+    quoted = F.regexp_replace("msg_value", _NEXT_NUMBER, '$1"$2"')
+    return F.get_json_object(quoted, f"$.data.{name}")
+
+
 def _read_time(value: Column) -> Column:
     seconds = F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("bigint"))
     return F.coalesce(parse_iso_time(value.cast("string")), from_epoch_seconds(seconds))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,15 +13,16 @@ from chalkline.session import scratch_folder
 from chalkline.sources.inputs import read_table
 from chalkline.sources.tables import ParquetTable
 from chalkline.streaming import event_aggregates, event_tables, journeys
+from chalkline.streaming.archive import EventArchive
 from chalkline.streaming.job import StreamJob
 from chalkline.streaming.replay import arrival_slices, replay
 
+COMPACTION_TIME = datetime(2024, 1, 26, tzinfo=UTC)
+
 
 def stream_events_to_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly totals of the unique events by type, checked against the raw archive."""
-    store = _run(spark, data_dir, event_aggregates.EventStore)
-    store.verify()
-    return store.read()
+    """Hourly totals of the unique events by type, checked batch by batch against the event ids."""
+    return _run(spark, data_dir, event_aggregates.EventStore).read()
 
 
 def stream_replay(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +44,36 @@ def stream_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_archive_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive of all deliveries, partitioned by date and type."""
-    return _run(spark, data_dir, event_tables.EventArchive).read()
+    return _run(spark, data_dir, EventArchive).read()
+
+
+def compact_event_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliveries and files by date and type, around a compaction in the middle of the stream."""
+    folder, history = scratch_folder(spark, "stream"), read_table(spark, data_dir, "site_events")
+    inbox = ParquetTable(spark, f"{folder}/inbox", history.schema)
+    archive, checkpoint = EventArchive(spark, f"{folder}/output"), f"{folder}/checkpoint"
+    is_early, cutoff = F.col("received_at") < COMPACTION_TIME, COMPACTION_TIME.date()
+
+    def files_now(name: str) -> DataFrame:
+        rows = archive.read(with_files=True)
+        return rows.select("event_date", "event_type", F.col("file").alias(name))
+
+    replay(archive, arrival_slices(history.where(is_early), "received_at", 3), inbox, checkpoint)
+    before = files_now("before")
+    archive.compact(cutoff)
+    after = files_now("after")
+    replay(archive, [history.where(~is_early)], inbox, checkpoint)
+    return (
+        union_all([archive.read(), before, after])
+        .groupBy("event_date", "event_type")
+        .agg(
+            F.count("delivery_id").alias("delivery_count"),
+            F.count_distinct("event_id").alias("event_count"),
+            F.count(F.when(F.col("event_date") < cutoff, F.col("after"))).alias("compacted_count"),
+            F.count_distinct("before").alias("files_before"),
+            F.count_distinct("after").alias("files_after"),
+        )
+    )
 
 
 def stream_dedup_events(spark: SparkSession, data_dir: str) -> DataFrame:

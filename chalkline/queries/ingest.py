@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from contextlib import suppress
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from chalkline.functions.dates import utc_literal
 from chalkline.jobs.social_ingest import SocialIngest, remember_ids, update_hourly_metrics
 from chalkline.jobs.warehouse import Warehouse
+from chalkline.operators.sets import union_all
 from chalkline.operators.sketches import BLOOM_FILTER, build_bloom_filter, probe_bloom_filter
 from chalkline.plans.social import accounts, ingest, payloads
 from chalkline.queries.context import RUN_TS, landed_responses, new_warehouse
@@ -18,6 +20,7 @@ from chalkline.session import run_together, scratch_folder
 from chalkline.sources.inputs import read_table
 from chalkline.sources.tables import ParquetTable
 from chalkline.sources.topics import FolderTopic
+from chalkline.streaming.replay import PlannedStop
 from chalkline.streaming.topic_tables import ScoredVideos
 
 _SOCIAL_TABLES = ("accounts", "social_users", "videos")
@@ -43,12 +46,44 @@ def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def social_ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The videos added by a run that stops halfway, its repeat, and a run half an hour later."""
     warehouse, calls = _warehouse_and_responses(spark, data_dir)
-    _job(warehouse).store(calls, RUN_TS)
+    _run_until(_job(warehouse), calls, "publish_pending")
     _job(warehouse).run(calls, RUN_TS)
     _job(warehouse).run(calls, RUN_TS + timedelta(minutes=30))
     return _inserted_videos(warehouse, data_dir)
 
 
+def social_ingest_step_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The steps logged by an ingest run that fails before storing anything, and by its repeat."""
+    warehouse, calls = _warehouse_and_responses(spark, data_dir)
+    _run_until(_job(warehouse), calls, "store")
+    _job(warehouse).run(calls, RUN_TS)
+    return warehouse.ingest_step_log.read().select(
+        "attempt",
+        "step",
+        "run_ts",
+        F.col("error_text").isNotNull().alias("failed"),
+        F.col("row_count").alias("volume"),
+        "duration_s",
+        "error_text",
+    )
+
+
+def quarantine_social_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user and new video of a run under the constraints: its faults, and if it is stored."""
+    warehouse, calls = _warehouse_and_responses(spark, data_dir)
+    intake = _job(warehouse, enforce_constraints=True).run(calls, RUN_TS)
+    quarantine = warehouse.rejected_rows.read().withColumnRenamed("row_key", "id")
+
+    def outcomes(name: str, candidates: DataFrame) -> DataFrame:
+        stored = warehouse.tables[name].read().select("id", F.lit(True).alias("is_stored"))
+        named = candidates.select(F.lit(name).alias("table_name"), "id")
+        return named.join(quarantine, named.columns, "left").join(stored, "id", "left")
+
+    both = [outcomes("social_users", intake.profiles), outcomes("videos", intake.unseen_videos)]
+    reasons = F.coalesce("reasons", F.array()).alias("reasons")
+    return union_all(both).select("table_name", "id", reasons, "is_stored").fillna(False)
+
+
 def social_ingest_hourly_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The run log after catching up on the hourly schedule over all landed responses."""
     warehouse = _warehouse_with_state(spark, data_dir, "accounts", "videos")
@@ -150,8 +185,20 @@ def approx_seen_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     return probe_bloom_filter(fetched, "id", summary.read(), "maybe_seen")
 
 
-def _job(warehouse: Warehouse) -> SocialIngest:
-    return SocialIngest(warehouse, FolderTopic(warehouse.spark, f"{warehouse.location}/topic"))
+def _job(warehouse: Warehouse, enforce_constraints: bool = False) -> SocialIngest:
+    topic = FolderTopic(warehouse.spark, f"{warehouse.location}/topic")
+    return SocialIngest(warehouse, topic, enforce_constraints)
+
+
+def _run_until(job: SocialIngest, calls: DataFrame, method: str) -> None:
+    """Rehearse a failure: run the job, but stop it where it would call the named method."""
+
+    def stop(*_: object) -> None:
+        raise PlannedStop(f"Stopping on purpose before {method}")
+
+    setattr(job, method, stop)
+    with suppress(PlannedStop):
+        job.run(calls, RUN_TS)
 
 
 def _warehouse_with_state(spark: SparkSession, data_dir: str, *tables: str) -> Warehouse:

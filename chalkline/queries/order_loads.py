@@ -28,7 +28,8 @@ from chalkline.session import run_together, scratch_folder
 from chalkline.sources import order_exports
 from chalkline.sources.inputs import read_table, read_tables
 from chalkline.sources.tables import ParquetTable
-from chalkline.streaming.orders import OrderFiles
+from chalkline.streaming.orders import OrderFiles, WarehouseOrders
+from chalkline.streaming.replay import stop_before_commit
 
 _ORDER_TABLES = ("subjects", "courses", "packages", "course_orders")
 
@@ -90,8 +91,8 @@ def orders_load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = new_warehouse(spark, data_dir)
     lines = order_exports.parse_lines(read_table(spark, data_dir, "order_csv_lines"))
     checked = staging.check_orders(staging.stage_orders(lines, RUN_DATE))
-    order_load.log_load(warehouse, checked, RUN_TS)
-    return warehouse.load_log.read().drop("run_ts")
+    order_load.log_load(warehouse, checked, RUN_TS, load_id=1)
+    return warehouse.load_log.read().drop("run_ts", "load_id")
 
 
 def orders_flat_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,24 +101,35 @@ def orders_flat_load(spark: SparkSession, data_dir: str) -> DataFrame:
     sheet = read_table(spark, data_dir, "raw_orders").drop("row_id")
     order_exports.write_headerless(sheet, f"{folder}/csv", line_end="\n")
     target = ParquetTable(spark, f"{folder}/table", FLAT_ORDERS)
-    order_load.load_flat_orders(target, f"{folder}/csv", line_end="\n")
+    order_load.load_flat_orders(target, f"{folder}/csv", line_end="\n", multiline=True)
     return target.read()
 
 
 def stream_order_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly totals of exports that arrive in two waves, with a restart of the job in between."""
     folder = scratch_folder(spark, "order-files")
-    lines = read_table(spark, data_dir, "order_csv_lines")
     job = OrderFiles(spark, f"{folder}/output", RUN_DATE)
-    arrival = F.xxhash64("file_name")
-    midway = lines.select(arrival.alias("arrival")).distinct().agg(F.avg("arrival")).first()[0]
-    for wave in (arrival <= F.lit(midway), arrival > F.lit(midway)):
-        order_exports.write_exports(lines.where(wave), f"{folder}/inbox")
+    for wave in _export_waves(spark, data_dir):
+        order_exports.write_exports(wave, f"{folder}/inbox")
         stream = order_exports.stream_export_lines(spark, f"{folder}/inbox")
         job.catch_up(stream, f"{folder}/checkpoint")
     return job.read()
 
 
+def stream_orders_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales by month and names, after streaming the exports into the warehouse across a stop."""
+    warehouse = new_warehouse(spark, data_dir, *_ORDER_TABLES)
+    folder, job = scratch_folder(spark, "order-files"), WarehouseOrders(warehouse, RUN_TS)
+    runs = (stop_before_commit, WarehouseOrders.catch_up)
+    for wave, run in zip(_export_waves(spark, data_dir), runs):
+        order_exports.write_exports(wave, f"{folder}/inbox")
+        stream = order_exports.stream_export_lines(spark, f"{folder}/inbox")
+        run(job, stream, f"{folder}/checkpoint")
+    names = (warehouse.tables[name].read() for name in ("courses", "subjects", "packages"))
+    sales = reports.sales_by_names(job.read(), *names, _is_new(spark, data_dir, "course_orders"))
+    return sales.withColumnRenamed("new_sales", "streamed_count")
+
+
 def warehouse_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Move the stored tables into a new warehouse; the rows loaded and rejected per table."""
     sources = read_tables(spark, data_dir, *CONSTRAINTS)
@@ -185,6 +197,13 @@ def _warehouse_and_exports(spark: SparkSession, data_dir: str, *tables: str) ->
     )
 
 
+def _export_waves(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    """The lines of about half of the exports, and those of the others."""
+    lines, arrival = read_table(spark, data_dir, "order_csv_lines"), F.xxhash64("file_name")
+    midway = lines.select(arrival.alias("arrival")).distinct().agg(F.avg("arrival")).first()[0]
+    return [lines.where(arrival <= F.lit(midway)), lines.where(arrival > F.lit(midway))]
+
+
 def _is_new(spark: SparkSession, data_dir: str, table: str) -> Column:
     """Whether a row of a warehouse table was added to the copy, as new ids lie above old ones."""
     key = CONSTRAINTS[table].key

@@ -1,4 +1,7 @@
-"""Model predictions for held-out rows. Each query also logs the model's error."""
+"""Model predictions for held-out rows.
+
+Each query also stores the model's errors, and offers them as the view `<query>_metrics`.
+"""
 
 from __future__ import annotations
 
@@ -11,7 +14,10 @@ from chalkline.models.expected_views import predict_views
 from chalkline.models.purchase_propensity import score_users
 from chalkline.models.result import ModelResult
 from chalkline.models.sales_forecast import forecast_course_sales
+from chalkline.schemas import MODEL_METRICS
+from chalkline.session import scratch_folder
 from chalkline.sources.inputs import read_table, read_tables
+from chalkline.sources.tables import ParquetTable
 
 logger = logging.getLogger(__name__)
 
@@ -23,21 +29,26 @@ PROPENSITY_CUTOFF = datetime(2024, 1, 25, tzinfo=UTC)
 def course_sales_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each course's forecast orders for January 2024, beside the real ones and a plain average."""
     orders, courses = read_tables(spark, data_dir, "course_orders", "courses").values()
-    return _reported("Sales forecast", forecast_course_sales(orders, courses, FORECAST_MONTH))
+    forecast = forecast_course_sales(orders, courses, FORECAST_MONTH)
+    return _reported("course_sales_forecast", forecast)
 
 
 def video_views_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expected and real log views of the videos posted from October 2023 on."""
     videos, users = read_tables(spark, data_dir, "videos", "social_users").values()
-    return _reported("Expected views", predict_views(videos, users, VIEWS_CUTOFF))
+    return _reported("video_views_model", predict_views(videos, users, VIEWS_CUTOFF))
 
 
 def purchase_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each known user's chance of buying in the last week of January 2024, and whether they did."""
     deliveries = read_table(spark, data_dir, "site_events")
-    return _reported("Purchase propensity", score_users(deliveries, PROPENSITY_CUTOFF))
+    return _reported("purchase_propensity", score_users(deliveries, PROPENSITY_CUTOFF))
 
 
 def _reported(model: str, result: ModelResult) -> DataFrame:
     logger.info("%s: %s", model, result.metrics)
+    spark = result.predictions.sparkSession
+    metrics = ParquetTable(spark, scratch_folder(spark, f"{model}_metrics"), MODEL_METRICS)
+    result.save_metrics(metrics, model)
+    metrics.read().createOrReplaceTempView(f"{model}_metrics")
     return result.predictions

@@ -15,7 +15,7 @@ from chalkline.queries.context import RUN_DATE, landed_exports, sheet_names, sta
 from chalkline.schemas import LONG, SHEET_CELLS, STAGED_ORDERS, TEXT_LIST, record
 from chalkline.session import run_together, scratch_folder
 from chalkline.sources.inputs import read_table
-from chalkline.sources.order_exports import data_rows, parse_lines, read_exports
+from chalkline.sources.order_exports import data_rows, leading_rows, read_exports
 from chalkline.sources.tables import ParquetTable
 
 
@@ -27,7 +27,7 @@ def scan_orders_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 def infer_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Column types for each export, before and after cleaning, from its first 100 rows."""
     lines = read_table(spark, data_dir, "order_csv_lines")
-    return audits.infer_column_types(data_rows(parse_lines(lines)))
+    return audits.infer_column_types(leading_rows(lines, 100), 100)
 
 
 def tidy_order_rows(spark: SparkSession, data_dir: str) -> DataFrame:

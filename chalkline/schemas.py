@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import types as T
 
 TEXT = T.StringType()
+BOOLEAN = T.BooleanType()
+INT = T.IntegerType()
 LONG = T.LongType()
 DOUBLE = T.DoubleType()
 DATE = T.DateType()
@@ -146,8 +148,18 @@ LOAD_LOG = record(
     loaded_amount=MONEY_TOTAL,
     total_batches=LONG,
 )
+ORDER_LOADS = record(
+    load_id=LONG,
+    source=TEXT,
+    run_ts=TIMESTAMP,
+    checksum=TEXT,
+    first_id=LONG,
+    end_id=LONG,
+    finished=BOOLEAN,
+)
 STEP_LOG = record(
     run_ts=TIMESTAMP,
+    attempt=INT,
     step=TEXT,
     progress=DOUBLE,
     row_count=LONG,
@@ -156,6 +168,9 @@ STEP_LOG = record(
     error_text=TEXT,
 )
 INGEST_LOG = record(run_ts=TIMESTAMP, users_count=LONG, videos_count=LONG, seen_total=LONG)
+SCHEDULED_CALLS = record(call_id=LONG, fetched_at=TIMESTAMP)
+UNREADABLE_LINES = record(file=TEXT, line_text=TEXT)
+MODEL_METRICS = record(model=TEXT, metric=TEXT, value=DOUBLE)
 REJECTED_ROWS = record(table_name=TEXT, row_key=TEXT, row_json=TEXT, reasons=TEXT_LIST)
 
 INPUT_TABLES = {

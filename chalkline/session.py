@@ -8,7 +8,8 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 # Applied only where the session has no value of its own.
 DEFAULT_SETTINGS = {
@@ -44,12 +45,7 @@ def build_session(
 def configure(spark: SparkSession) -> SparkSession:
     """Prepare an existing session. Every date, hour and month in this library is in UTC."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
-    defaults = dict(DEFAULT_SETTINGS)
-    if _is_local(spark):
-        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-        # On small data, opening files costs more than filling them, so all cores should share it.
-        defaults["spark.sql.adaptive.coalescePartitions.minPartitionSize"] = "8k"
-    for key, value in defaults.items():
+    for key, value in DEFAULT_SETTINGS.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark
@@ -66,6 +62,22 @@ def cut_lineage(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def cut_and_count(frame: DataFrame) -> tuple[DataFrame, int]:
+    """`cut_lineage`, with the number of rows counted in the same pass."""
+    size = Observation()
+    return cut_lineage(frame.observe(size, F.count("*").alias("rows"))), size.get["rows"]
+
+
+def fix_partitions(frame: DataFrame) -> DataFrame:
+    """Plan `frame` now, so that all later uses read the same splits. Nothing is computed or stored.
+
+    Spark otherwise splits files anew for each query, by the number of cores that it has just then.
+    """
+    spark, planned = frame.sparkSession, frame._jdf.queryExecution().toRdd()
+    fixed = spark._jsparkSession.internalCreateDataFrame(planned, frame._jdf.schema(), False)
+    return DataFrame(fixed, spark)
+
+
 def run_together(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Submit independent steps at once, so that none leaves executors idle while another waits.
 

@@ -23,11 +23,13 @@ def stream_deliveries(
 
 
 def deliveries_from_messages(messages: DataFrame) -> DataFrame:
-    """Each message that holds an `event_id` as one delivery, received when the broker took it."""
+    """Each message as one delivery, received when the broker took it.
+
+    One without a readable `event_id` is a dead letter: it has no values but its raw text in `props`.
+    """
     parsed = with_column_once(messages, "event", F.from_json("msg_value", SITE_EVENTS))
-    return (
-        parsed.select("event.*", "message_id", "sent_at")
-        .withColumns({"delivery_id": F.col("message_id"), "received_at": F.col("sent_at")})
-        .dropna(subset=["event_id"])
-        .select(*SITE_EVENTS.names)
-    )
+    is_event = F.col("event.event_id").isNotNull()
+    values = {name: F.when(is_event, F.col("event")[name]) for name in SITE_EVENTS.names}
+    values["props"] = values["props"].otherwise(F.col("msg_value"))
+    values |= {"delivery_id": F.col("message_id"), "received_at": F.col("sent_at")}
+    return parsed.select(*(value.alias(name) for name, value in values.items()))

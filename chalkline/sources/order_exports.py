@@ -13,13 +13,16 @@ from pyspark.sql import functions as F
 from chalkline.functions.cells import null_if_token, split_csv_line, unquote
 from chalkline.operators.joins import broadcast_if_small
 from chalkline.operators.projection import with_column_once
-from chalkline.operators.ranking import first_per_key
+from chalkline.operators.ranking import top_per_group
+from chalkline.operators.sets import union_all
 from chalkline.schemas import SHEET_CELLS, SHEET_COLUMNS, TEXT, record
-from chalkline.session import cut_lineage
-from chalkline.sources.tables import with_file_limit
+from chalkline.session import cut_lineage, fix_partitions
+from chalkline.sources.batching import load_stream
 
 _MIN_PART_LINES = 2_000
 _MAX_PART_LINES = 1_000_000
+# Enough for the headers of about two million files, which keeps their lines out of any shuffle.
+_MAX_LAYOUT_BYTES = 256 << 20
 _TEXT_SCHEMA = record(value=TEXT)
 _PARTS_FOLDER = r"/export=([^/]*)\.parts/part=[^/]*/[^/]*\z"
 _SHEET_DIALECT = {
@@ -40,18 +43,19 @@ def stream_export_lines(
     spark: SparkSession, folder: str, batch_limit: int | None = None
 ) -> DataFrame:
     """The lines of CSV files as they arrive in `folder`; pass each batch to `parse_file_lines`."""
-    reader = with_file_limit(spark.readStream.schema(_TEXT_SCHEMA), batch_limit)
-    return _with_origin(reader.text(folder, recursiveFileLookup=True))
+    reader = spark.readStream.format("text").schema(_TEXT_SCHEMA)
+    reader = reader.options(path=folder, recursiveFileLookup=True)
+    return _with_origin(load_stream(reader, batch_limit))
 
 
 def parse_file_lines(lines: DataFrame) -> DataFrame:
     """Parse lines that come straight from a scan of whole files.
 
-    A line's place is known only while its file is being read, so it is checkpointed with it.
+    The files are scanned once for their headers and once for their rows. Both scans have the same
+    splits and so number the lines alike; no line is stored or shuffled.
     """
-    line_no = F.struct("block_start", F.monotonically_increasing_id().alias("place"))
-    placed = cut_lineage(lines.withColumn("line_no", line_no).drop("block_start"))
-    return _parse(placed, _export_name(F.col("file")))
+    placed = fix_partitions(lines.withColumn("line_no", F.monotonically_increasing_id()))
+    return _parse(placed, placed.where(F.col("block_start") == 0), _export_name(F.col("file")))
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -61,7 +65,33 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     cells are taken by name, otherwise by position. Null tokens become nulls, and `line_kind` is
     'header', 'blank' or 'row'.
     """
-    return _parse(lines.withColumnRenamed("file_name", "file"), F.col("file"))
+    by_file = lines.withColumnRenamed("file_name", "file")
+    return _parse(by_file, by_file, F.col("file"))
+
+
+def leading_rows(lines: DataFrame, count: int) -> DataFrame:
+    """The first `count` of each export's `data_rows`, without parsing the lines far below them.
+
+    Only the exports that are still short of rows are read further, by a growing factor.
+    """
+    short = lines.groupBy("file_name").agg(
+        F.min("line_no").alias("first_line"), F.max("line_no").alias("last_line")
+    )
+    finished, reach = [], 2 * count
+    while not finished or not short.isEmpty():
+        reached = F.try_add("first_line", F.lit(reach if reach < 2**63 else None))
+        ranges = broadcast_if_small(short.withColumn("until", F.least("last_line", reached)))
+        # As a constant, the furthest line lets the scan skip row groups.
+        furthest = ranges.agg(F.max("until")).first()[0]
+        near = lines.where(F.col("line_no") <= F.lit(furthest)).join(ranges, "file_name")
+        parsed = parse_lines(near.where(F.col("line_no") <= F.col("until")))
+        rows = cut_lineage(top_per_group(data_rows(parsed), ["file_name"], ["line_no"], count))
+        filled = rows.where(F.col("rank") == count)
+        unread = ranges.where(F.col("until") < F.col("last_line"))
+        short = cut_lineage(unread.join(filled, "file_name", "left_anti"))
+        finished.append(rows.join(short, "file_name", "left_anti").drop("rank"))
+        reach *= 16 ** len(finished)
+    return union_all(finished)
 
 
 def is_data_row() -> Column:
@@ -80,9 +110,7 @@ def write_exports(lines: DataFrame, folder: str, lines_per_part: int | None = No
     An export becomes a folder `export=<name>.parts` of files that each start with its header, so
     that many tasks share a huge export. The readers above report the parts under its name.
     """
-    if lines_per_part is None:
-        fair_share = lines.count() // lines.sparkSession.sparkContext.defaultParallelism
-        lines_per_part = min(max(fair_share // 2, _MIN_PART_LINES), _MAX_PART_LINES)
+    lines_per_part = lines_per_part or _part_size(lines)
     parts = lines.select(
         "file_name",
         F.floor(F.col("line_no") / lines_per_part).alias("part"),
@@ -108,12 +136,12 @@ def write_exports(lines: DataFrame, folder: str, lines_per_part: int | None = No
 
 
 def read_headerless(
-    spark: SparkSession, folder: str, line_end: str | None = None, multiline: bool = True
+    spark: SparkSession, folder: str, line_end: str | None = None, multiline: bool = False
 ) -> DataFrame:
     """Headerless CSV as the seven sheet columns, by position; further cells are filler.
 
-    With `multiline`, quoted cells may span lines, and one task reads each file; turn it off to
-    split huge files. Giving `line_end` keeps the line breaks inside cells exactly as they are.
+    With `multiline`, quoted cells may span lines, but no file can then be shared between
+    tasks. Giving `line_end` keeps the line breaks inside cells exactly as they are.
     """
     with_filler = record(SHEET_CELLS, empty1=TEXT, empty2=TEXT)
     reader = spark.read.schema(with_filler).options(**_SHEET_DIALECT)
@@ -121,20 +149,43 @@ def read_headerless(
 
 
 def write_headerless(cells: DataFrame, folder: str, line_end: str = "\n") -> None:
-    """Write text columns as headerless CSV that `read_headerless` gives back unchanged."""
-    cells.write.options(**_SHEET_DIALECT).csv(folder, quoteAll=True, lineSep=line_end)
+    """Write text columns as headerless CSV that a multiline `read_headerless` gives back unchanged.
+
+    Each file is of bounded length, as it will be read by one task.
+    """
+    writer = cells.write.options(**_SHEET_DIALECT, maxRecordsPerFile=_part_size(cells))
+    writer.csv(folder, quoteAll=True, lineSep=line_end)
+
 
+def _part_size(lines: DataFrame) -> int:
+    fair_share = lines.count() // lines.sparkSession.sparkContext.defaultParallelism
+    return min(max(fair_share // 2, _MIN_PART_LINES), _MAX_PART_LINES)
 
-def _parse(lines: DataFrame, file_name: Column) -> DataFrame:
-    headers = first_per_key(lines.select("file", "line_no", "line_text"), ["file"], ["line_no"])
+
+def _layouts(lines: DataFrame, file_name: Column) -> DataFrame:
+    """Each file's header line, and the `places` of the sheet columns below it.
+
+    Only a line that could name the columns is split. The aggregate holds nothing but numbers, so it
+    needs no sort.
+    """
     titles = F.transform(split_csv_line(F.col("line_text")), unquote)
-    layouts = headers.withColumn("titles", titles).select(
-        "file",
-        file_name.alias("file_name"),
-        F.col("line_no").alias("header_line_no"),
-        _column_places(F.col("titles")).alias("places"),
+    named = F.when(F.col("line_text").contains("course_name"), _column_places(titles))
+    places = (
+        F.coalesce(F.min_by(F.col("named")[index], "line_no"), F.lit(index))
+        for index in range(len(SHEET_COLUMNS))
     )
-    laid_out = lines.join(broadcast_if_small(layouts), "file")
+    headers = with_column_once(lines, "named", named).groupBy("file")
+    return headers.agg(
+        F.xxhash64("file").alias("file_hash"),
+        file_name.alias("file_name"),
+        F.min("line_no").alias("header_line_no"),
+        F.array(*places).alias("places"),
+    ).drop("file")
+
+
+def _parse(lines: DataFrame, first_lines: DataFrame, file_name: Column) -> DataFrame:
+    layouts = broadcast_if_small(_layouts(first_lines, file_name), _MAX_LAYOUT_BYTES)
+    laid_out = lines.withColumn("file_hash", F.xxhash64("file")).join(layouts, "file_hash")
     split = with_column_once(laid_out, "cells", split_csv_line(F.col("line_text")))
     picked = split.withColumns(
         {

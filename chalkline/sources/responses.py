@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from chalkline.functions.dates import ISO_MICROSECONDS, as_utc
+from chalkline.operators.projection import with_column_once
 from chalkline.schemas import API_RESPONSES, LONG, TEXT, TIMESTAMP, USER_INFO, VIDEO_PAGE, record
 
 # The API's own field names, in the order of the fields of USER_INFO and VIDEO_PAGE.
@@ -30,6 +31,7 @@ _VERBATIM_RESPONSE = record(
         )
     ),
 )
+_CALL_IDENTITY = ("call_id", "username", "fetched_at")
 
 
 def write_responses(calls: DataFrame, folder: str) -> None:
@@ -41,15 +43,13 @@ def write_responses(calls: DataFrame, folder: str) -> None:
 def read_responses(
     spark: SparkSession, folder: str, verbatim: bool = False, landed_after: datetime | None = None
 ) -> DataFrame:
-    """The responses in `folder`. Lines that do not identify a call are skipped; repeats stay.
+    """The responses in `folder`. Repeats stay; the other lines are `unreadable_responses`.
 
     With `verbatim`, the lines hold `userInfo` and `videos` as the API sent them. With
     `landed_after`, older files are not opened.
     """
     reader = spark.read.schema(_VERBATIM_RESPONSE if verbatim else API_RESPONSES)
-    if landed_after is not None:
-        reader = reader.option("modifiedAfter", f"{as_utc(landed_after):%Y-%m-%dT%H:%M:%S}")
-    responses = reader.json(folder).dropna(subset=["call_id", "username", "fetched_at"])
+    responses = reader.json(folder, **_only_after(landed_after)).dropna(subset=_CALL_IDENTITY)
     if verbatim:
         responses = responses.withColumns(
             {
@@ -58,3 +58,19 @@ def read_responses(
             }
         )
     return responses.select(*API_RESPONSES.names)
+
+
+def unreadable_responses(
+    spark: SparkSession, folder: str, verbatim: bool = False, landed_after: datetime | None = None
+) -> DataFrame:
+    """The `file` and `line_text` of the lines that do not identify a call, unless they are blank."""
+    lines = spark.read.text(folder, **_only_after(landed_after)).where(F.trim("value") != "")
+    call = F.from_json("value", _VERBATIM_RESPONSE if verbatim else API_RESPONSES)
+    placed = lines.withColumn("file", F.col("_metadata.file_path"))
+    incomplete = F.greatest(*(F.col("call")[name].isNull() for name in _CALL_IDENTITY))
+    unreadable = with_column_once(placed, "call", call).where(incomplete)
+    return unreadable.select("file", F.col("value").alias("line_text"))
+
+
+def _only_after(landed_after: datetime | None) -> dict[str, str]:
+    return {"modifiedAfter": f"{as_utc(landed_after):%Y-%m-%dT%H:%M:%S}"} if landed_after else {}

@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from chalkline.functions.dates import month_label
-from chalkline.schemas import TEXT, record
+from chalkline.operators.ranking import last_per_key
+from chalkline.schemas import LONG, TEXT, record
 from chalkline.sources import files
+from chalkline.sources.batching import load_stream
 
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -20,9 +23,10 @@ def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(*columns).limit(0)
 
 
-def with_file_limit(reader: DataStreamReader, batch_limit: int | None) -> DataStreamReader:
-    """Let a file stream work off a backlog in batches of this many files, the oldest first."""
-    return reader if batch_limit is None else reader.option("maxFilesPerTrigger", batch_limit)
+def small_frame(spark: SparkSession, rows: Iterable[Mapping], schema: StructType) -> DataFrame:
+    """A few rows from the job itself, such as log entries, in one partition."""
+    table = pa.Table.from_pylist(list(rows), to_arrow_schema(schema))
+    return spark.createDataFrame(table, schema).coalesce(1)
 
 
 class ParquetTable:
@@ -57,27 +61,34 @@ class ParquetTable:
             return empty_frame(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(path).select(*self.schema.names)
 
-    def read_partitions(self, names: Iterable[str]) -> DataFrame:
+    def read_partitions(self, names: Iterable[str], *, with_files: bool = False) -> DataFrame:
         """The rows in these existing subfolders, such as `month=2024-01`.
 
         Unlike a filter on `read`, this does not even list the files of the other partitions.
+        `with_files` adds the path and size of each row's file, as `file` and `file_bytes`.
         """
         folders = [f"{self.path}/{name}" for name in names]
+        schema = record(self.schema, file=TEXT, file_bytes=LONG) if with_files else self.schema
         if not folders:
-            return empty_frame(self.spark, self.schema)
-        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*folders).select(*self.schema.names)
+            return empty_frame(self.spark, schema)
+        rows = self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*folders)
+        origin = {"file": F.col("_metadata.file_path"), "file_bytes": F.col("_metadata.file_size")}
+        return (rows.withColumns(origin) if with_files else rows).select(*schema.names)
 
     def read_stream(self, batch_limit: int | None = None) -> DataFrame:
         """The stored rows and all that are appended later, up to `batch_limit` files at a time."""
         self.create()
-        reader = self.spark.readStream.schema(self.schema)
-        return with_file_limit(reader, batch_limit).parquet(self.data_path())
+        reader = self.spark.readStream.format("parquet").schema(self.schema)
+        return load_stream(reader.option("path", self.data_path()), batch_limit)
 
     def append(self, rows: DataFrame, *, clustered: bool = False) -> None:
         """Add rows. Set `clustered` to skip the shuffle if they are already in partition order."""
         self._writer(rows, clustered).mode("append").parquet(self.path)
 
+    def append_missing(self, rows: DataFrame, keys: Sequence[str]) -> None:
+        """Add the rows whose keys the table lacks, so that a repeat adds nothing."""
+        self.append(rows.join(self.read(), list(keys), "left_anti"))
+
     def overwrite_partitions(self, rows: DataFrame, *, clustered: bool = False) -> None:
         """Replace the partitions that `rows` fall in, and leave the rest of the folder alone."""
         if not self.partition_by:
@@ -117,39 +128,74 @@ class MonthlyTable(ParquetTable):
 
 
 class SnapshotTable(ParquetTable):
-    """A table whose rows are updated: every write goes to a new `version=<n>` folder.
+    """A table whose rows are updated: every write goes to a new numbered folder.
 
-    Readers take the newest complete version, so a write may read the table it replaces, and one
-    that fails leaves the earlier version in place. Old versions are kept.
+    A `version=<n>` folder holds all rows, and a `changes=<n>` folder replaces some of them by `key`.
+    Readers take only complete folders, so a write may read the table it replaces, and one that
+    fails leaves the earlier content in place. Old folders are kept.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        key: str | None = None,
+        max_changes: int = 48,
+    ):
         super().__init__(spark, path, schema)
+        self.key = key
+        self.max_changes = max_changes
 
     def data_path(self) -> str:
-        return self._version_path(self._current_version())
+        return f"{self.path}/version={self._current_version()}"
 
     def is_written(self) -> bool:
-        """Whether any write has completed, even one without rows."""
+        """Whether any version has been completed, even one without rows."""
         return self._current_version() > 0
 
+    def read(self) -> DataFrame:
+        if not (pending := self._pending_changes()):
+            return super().read()
+        log = ParquetTable(self.spark, self.path, record(self.schema, changes=LONG))
+        changes = log.read_partitions(pending)
+        newest = last_per_key(changes, [self.key], ["changes"]).drop("changes")
+        return newest.unionByName(super().read().join(changes, self.key, "left_anti"))
+
     def append(self, rows: DataFrame, *, clustered: bool = False) -> None:
         self.write_version(self.read().unionByName(rows.select(*self.schema.names)))
 
     def write_version(self, rows: DataFrame) -> None:
         """Make `rows` the table's content."""
-        version = max(self._versions(), default=0) + 1
+        self._write("version", rows)
+
+    def upsert(self, rows: DataFrame) -> None:
+        """Write just these rows, with distinct keys. Every `max_changes` times, `consolidate`."""
+        self._write("changes", rows)
+        if len(self._pending_changes()) >= self.max_changes:
+            self.consolidate()
+
+    def consolidate(self) -> None:
+        """Fold any changes into a new version, so that `data_path` holds the whole table."""
+        if self._pending_changes():
+            self.write_version(self.read())
+
+    def _write(self, kind: str, rows: DataFrame) -> None:
+        number = max(self._numbers("version") + self._numbers("changes"), default=0) + 1
         writer = self._writer(rows).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(self._version_path(version))
+        writer.parquet(f"{self.path}/{kind}={number}")
 
     def _current_version(self) -> int:
-        for version in reversed(self._versions()):
-            if files.exists(self.spark, f"{self._version_path(version)}/_SUCCESS"):
-                return version
-        return 0
+        newest_first = reversed(self._numbers("version"))
+        return next((n for n in newest_first if self._is_complete(f"version={n}")), 0)
+
+    def _pending_changes(self) -> list[str]:
+        version = self._current_version()
+        folders = (f"changes={number}" for number in self._numbers("changes") if number > version)
+        return list(filter(self._is_complete, folders))
 
-    def _versions(self) -> list[int]:
-        return sorted(map(int, files.subfolders(self.spark, self.path, "version")))
+    def _numbers(self, kind: str) -> list[int]:
+        return sorted(map(int, files.subfolders(self.spark, self.path, kind)))
 
-    def _version_path(self, version: int) -> str:
-        return f"{self.path}/version={version}"
+    def _is_complete(self, folder: str) -> bool:
+        return files.exists(self.spark, f"{self.path}/{folder}/_SUCCESS")

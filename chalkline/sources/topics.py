@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from chalkline.operators.numbering import next_id
 from chalkline.schemas import LONG, TOPIC_MESSAGES, record
+from chalkline.sources.batching import load_stream
 from chalkline.sources.tables import ParquetTable, SnapshotTable
 
 KAFKA_SCHEME = "kafka://"
@@ -102,9 +103,8 @@ class KafkaTopic:
         The connector itself notes the starting position in the stream's checkpoint.
         """
         options = {"subscribe": self.name, "startingOffsets": starting, **self.options}
-        if batch_limit is not None:
-            options["maxOffsetsPerTrigger"] = str(batch_limit)
-        return from_kafka_records(self.spark.readStream.format("kafka").options(**options).load())
+        reader = self.spark.readStream.format("kafka").options(**options)
+        return from_kafka_records(load_stream(reader, batch_limit, "maxOffsetsPerTrigger"))
 
 
 Topic = FolderTopic | KafkaTopic

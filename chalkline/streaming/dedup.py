@@ -31,10 +31,13 @@ def original_rows(batch: DataFrame) -> DataFrame:
 
 
 def first_sightings(batch: DataFrame, key: str, order_by: Sequence[str]) -> DataFrame:
-    """From a batch of `with_sightings`, the first row of each key that no earlier batch held."""
+    """From a batch of `with_sightings`, the first row of each key that no earlier batch held.
+
+    Rows without a key are left out.
+    """
     columns = [name for name in batch.columns if name != "sightings"]
     is_row = F.col("sightings").isNull()
-    per_key = batch.groupBy(key).agg(
+    per_key = batch.dropna(subset=[key]).groupBy(key).agg(
         F.min_by(F.struct(*columns), F.when(is_row, F.struct(*order_by))).alias("first"),
         (F.count_if(is_row) == F.max("sightings")).alias("is_new"),
     )

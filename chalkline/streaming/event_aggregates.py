@@ -15,10 +15,10 @@ from chalkline.operators.sets import union_all
 from chalkline.plans.events.deliveries import ARRIVAL_ORDER
 from chalkline.schemas import DATE, LONG, MONEY_TOTAL, SITE_EVENTS, TEXT, TIMESTAMP, record
 from chalkline.session import run_together
+from chalkline.streaming.archive import EventArchive, of_type, type_partition
 from chalkline.streaming.dedup import first_sightings, original_rows, with_sightings
-from chalkline.streaming.event_tables import EventArchive, type_partition
 from chalkline.streaming.job import BatchedJob, computed_once, interval_text
-from chalkline.streaming.sinks import BatchLog, Rollup
+from chalkline.streaming.sinks import BatchLog, KeyedRollup, Rollup
 
 _WINDOW_LEDGER = record(
     window_start=TIMESTAMP,
@@ -33,20 +33,33 @@ class EventRollup(BatchedJob):
     """A `Rollup`, by date, of the first deliveries of the events that have a time."""
 
     output_mode = "update"
+    needs_arrival_order = True
     columns: tuple[str, ...] = ("ts", "event_type", "amount")
     partition_by: tuple[str, ...] = ("event_date",)
 
     def __init__(self, spark: SparkSession, output: str):
         schema = record(StructType([SITE_EVENTS[name] for name in self._used()]), event_date=DATE)
-        self.rollup = Rollup(spark, output, schema, self.partition_by, self.summarize, self.finish)
+        self.rollup = self.open_rollup(spark, output, schema)
+
+    def open_rollup(
+        self, spark: SparkSession, output: str, schema: StructType
+    ) -> Rollup | KeyedRollup:
+        """The stored aggregate, for events of this schema."""
+        steps = self.summarize, self.merge, self.finish
+        return Rollup(spark, output, schema, self.partition_by, *steps)
 
     @abstractmethod
     def summarize(self, events: DataFrame) -> DataFrame:
         """Mergeable partial results of one batch of events, each under an `event_date`."""
 
-    @abstractmethod
+    def merge(self, partials: DataFrame) -> DataFrame:
+        """Fewer partial results to the same effect; by default, totals by all other columns."""
+        keys = partials.drop("event_count", "total_amount").columns
+        return partials.groupBy(*keys).agg(*_merged_totals())
+
     def finish(self, partials: DataFrame) -> DataFrame:
         """The result for some dates, from all their partial results."""
+        return self.merge(partials)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return with_sightings(stream.select(*self._used()), "event_id")
@@ -54,10 +67,10 @@ class EventRollup(BatchedJob):
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         self.write_events(first_sightings(batch, "event_id", ARRIVAL_ORDER), batch_id)
 
-    def write_events(self, events: DataFrame, batch_id: int) -> None:
-        """Take a batch of events that are already unique into the rollup."""
+    def write_events(self, events: DataFrame, batch_id: int) -> list[str]:
+        """Take a batch of events that are already unique into the rollup; returns their periods."""
         dated = events.dropna(subset=["ts"]).withColumn("event_date", F.to_date("ts"))
-        self.rollup.write(dated, batch_id)
+        return self.rollup.write(dated, batch_id)
 
     def read(self) -> DataFrame:
         return self.rollup.read()
@@ -72,9 +85,6 @@ class DailyTotals(EventRollup):
     def summarize(self, events: DataFrame) -> DataFrame:
         return events.groupBy("event_date", "event_type").agg(*_totals())
 
-    def finish(self, partials: DataFrame) -> DataFrame:
-        return partials.groupBy("event_date", "event_type").agg(*_merged_totals())
-
 
 class DailyRollup(EventRollup):
     """Keep the events, exact distinct users and amounts of every date and type."""
@@ -118,10 +128,6 @@ class SlidingWindowCounts(EventRollup):
             )
         )
 
-    def finish(self, partials: DataFrame) -> DataFrame:
-        windows = partials.groupBy("event_date", "window_start", "window_end", "event_type")
-        return windows.agg(*_merged_totals())
-
     def read(self) -> DataFrame:
         return super().read().drop("event_date")
 
@@ -129,7 +135,8 @@ class SlidingWindowCounts(EventRollup):
 class EventStore(EventRollup):
     """The whole event job: archive every delivery, and keep hourly totals of the unique events.
 
-    Events without a time cannot be counted in any hour and are set aside in `timeless`.
+    Events without a time cannot be counted in any hour and are set aside in `timeless`. After each
+    batch, the stored counts of its dates must have grown by its number of new event ids.
     """
 
     columns = ("ts", "user_id", "event_type", "course_id", "amount", "props")
@@ -145,8 +152,7 @@ class EventStore(EventRollup):
         return events.groupBy(hour, "event_type", "event_date").agg(*_totals())
 
     def finish(self, partials: DataFrame) -> DataFrame:
-        hours = partials.groupBy("window_start", "event_type", "event_date").agg(*_merged_totals())
-        return hours.withColumn("type", type_partition())
+        return self.merge(partials).withColumn("type", type_partition())
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         with computed_once(batch):
@@ -159,14 +165,15 @@ class EventStore(EventRollup):
                 lambda: self._write_or_set_aside(events, batch_id),
             )
 
-    def read(self) -> DataFrame:
-        return super().read().drop("type")
+    def read(self, event_type: str | None = None) -> DataFrame:
+        """The hourly totals of all types, or of one."""
+        return of_type(super().read(), event_type)
 
-    def verify(self) -> None:
-        """Raise unless the counted and set-aside events equal the archive's distinct event ids."""
+    def audit(self) -> None:
+        """Raise unless the counted and set-aside events equal the whole archive's event ids."""
         archived, counted, set_aside = run_together(
             self.rollup.result.spark,
-            lambda: self.archive.read().select("event_id").distinct().count(),
+            lambda: self.archive.read().select("event_id").dropna().distinct().count(),
             lambda: self.read().agg(F.sum("event_count")).first()[0] or 0,
             lambda: self.timeless.read().count(),
         )
@@ -178,21 +185,35 @@ class EventStore(EventRollup):
 
     def _write_or_set_aside(self, events: DataFrame, batch_id: int) -> None:
         with computed_once(events):
-            run_together(
+            _, dates, new_ids = run_together(
                 events.sparkSession,
                 lambda: self.timeless.write(events.where(F.col("ts").isNull()), batch_id),
                 lambda: self.write_events(events, batch_id),
+                lambda: events.where(F.col("ts").isNotNull()).count(),
             )
+        if (added := self._added_counts(dates, batch_id)) != new_ids:
+            raise RuntimeError(f"Batch {batch_id} has {new_ids} new events, but added {added}.")
+
+    def _added_counts(self, dates: list[str], batch_id: int) -> int:
+        """The stored counts of these dates, less what they were before the batch."""
+        now = self.rollup.result.read_partitions(f"event_date={day}" for day in dates)
+        before = self.rollup.partials.live_rows(dates, batch_id)
+        signed = now.select("event_count").union(before.select(-F.col("event_count")))
+        return signed.agg(F.sum("event_count")).first()[0] or 0
 
 
 class WatermarkedCounts(BatchedJob):
     """Emit each window's count per type once, when the watermark passes it; drop what comes later.
 
-    The state is bounded, and an emitted count never changes. A delivery dated after its own
-    arrival is counted at its arrival, or one fast client clock would close everybody's windows.
-    Every delivery is also tallied outside the watermark, which tells how many were dropped.
+    A delivery is too late if it arrives `lateness` or more after its window's end. That goes by its
+    own arrival time, so the counts are the same wherever the batches are cut. The state is bounded,
+    and an emitted count never changes. A delivery dated after its own arrival is counted at its
+    arrival, or one fast client clock would close everybody's windows. Every delivery is also
+    tallied outside the watermark, which tells how many were dropped.
     """
 
+    needs_arrival_order = True
+
     def __init__(
         self,
         spark: SparkSession,
@@ -205,11 +226,11 @@ class WatermarkedCounts(BatchedJob):
         self.ledger = BatchLog(spark, output, _WINDOW_LEDGER)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        timed = stream.dropna(subset=["ts"]).select(
-            F.least("ts", "received_at").alias("ts"), "event_type", "amount"
-        )
+        timed = stream.dropna(subset=["ts"]).withColumn("ts", F.least("ts", "received_at"))
+        closes_at = slot_start("ts", self.size) + F.lit(self.size + self.lateness)
         closed = (
             timed.withWatermark("ts", interval_text(self.lateness))
+            .where(F.col("received_at") < closes_at)
             .groupBy(F.window("ts", interval_text(self.size)), "event_type")
             .agg(*_totals())
             .withColumn("window_start", F.col("window.start"))

@@ -1,53 +1,29 @@
-"""Jobs that store site events: raw, deduplicated, or sorted out by lateness."""
+"""Jobs that store site events: deduplicated, or sorted out by lateness."""
 
 from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chalkline.plans.events.deliveries import ARRIVAL_ORDER, EVENT_TYPES, is_late, lateness_by_hour
-from chalkline.schemas import DATE, SITE_EVENTS, TEXT, record
+from chalkline.operators.ranking import first_per_key
+from chalkline.operators.sets import union_all
+from chalkline.plans.events.deliveries import ARRIVAL_ORDER, is_late, lateness_by_hour
+from chalkline.schemas import SITE_EVENTS, TIMESTAMP, record
 from chalkline.session import run_together
 from chalkline.streaming.dedup import first_sightings, with_sightings
-from chalkline.streaming.job import AppendJob, BatchedJob, computed_once, interval_text
-from chalkline.streaming.sinks import BatchLog, Rollup
+from chalkline.streaming.job import BatchedJob, computed_once, interval_text
+from chalkline.streaming.sinks import BatchLog, CompactedLog, Rollup
 
 _SALTS = 64
 
 
-def type_partition() -> Column:
-    """The folder for an event's type: the type itself if it is a known one, else 'other'.
-
-    Clients may send any text as a type, so it is stored as a column and kept out of paths.
-    """
-    return F.when(F.col("event_type").isin(*EVENT_TYPES), F.col("event_type")).otherwise("other")
-
-
-class EventArchive(BatchedJob):
-    """Keep every delivery unchanged, partitioned by date and type.
-
-    A delivery without a time of its own is filed under the date on which it arrived.
-    """
-
-    def __init__(self, spark: SparkSession, output: str):
-        schema = record(SITE_EVENTS, event_date=DATE, type=TEXT)
-        self.log = BatchLog(spark, output, schema, ["event_date", "type"])
-
-    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        event_date = F.to_date(F.coalesce("ts", "received_at"))
-        filed = batch.withColumns({"event_date": event_date, "type": type_partition()})
-        self.log.write(filed, batch_id)
-
-    def read(self) -> DataFrame:
-        return self.log.read().drop("type")
-
-
 class UniqueEvents(BatchedJob):
     """Store the first delivery of every event, however late the others come."""
 
     output_mode = "update"
+    needs_arrival_order = True
 
     def __init__(self, spark: SparkSession, output: str):
         self.log = BatchLog(spark, output, SITE_EVENTS)
@@ -62,28 +38,49 @@ class UniqueEvents(BatchedJob):
         return self.log.read()
 
 
-class RecentlyUniqueEvents(AppendJob):
+class RecentlyUniqueEvents(BatchedJob):
     """Drop redeliveries that come within `horizon`, and forget an id once that has passed.
 
     The state follows the traffic of one horizon instead of all history. In return, a redelivery
-    that comes later than that passes as a new event.
+    that comes later than that passes as a new event. So does a delivery whose file lands more than
+    a horizon out of order, which the watermark alone would discard.
     """
 
-    schema = SITE_EVENTS
+    needs_arrival_order = True
 
     def __init__(self, spark: SparkSession, output: str, horizon: timedelta = timedelta(hours=1)):
-        super().__init__(spark, output)
         self.horizon = horizon
+        self.kept = BatchLog(spark, f"{output}/deliveries", SITE_EVENTS)
+        self.newest = CompactedLog(spark, f"{output}/newest", record(received_at=TIMESTAMP), [], 1)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
+        deliveries = stream.dropna(subset=["event_id"])
         # The salted pass thins out a storm of copies before they meet in one task.
-        return (
-            stream.withWatermark("received_at", interval_text(self.horizon))
+        unique = (
+            deliveries.withWatermark("received_at", interval_text(self.horizon))
             .withColumn("salt", F.pmod(F.xxhash64("delivery_id"), F.lit(_SALTS)))
             .dropDuplicatesWithinWatermark(["event_id", "salt"])
             .dropDuplicatesWithinWatermark(["event_id"])
-            .drop("salt")
         )
+        return union_all([deliveries, unique])
+
+    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        with computed_once(batch):
+            unique = batch.where(F.col("salt").isNotNull())
+            before = self.newest.live_rows(before_batch=batch_id)
+            watermark = before.agg(F.max("received_at")).scalar() - F.lit(self.horizon)
+            behind = batch.where(F.col("received_at") <= watermark)
+            firsts = first_per_key(behind, ["event_id"], ARRIVAL_ORDER)
+            rescued = firsts.join(unique, "event_id", "left_anti")
+            newest = union_all([before, batch]).agg(F.max("received_at").alias("received_at"))
+            run_together(
+                batch.sparkSession,
+                lambda: self.kept.write(unique.unionByName(rescued), batch_id),
+                lambda: self.newest.write(newest, batch_id),
+            )
+
+    def read(self) -> DataFrame:
+        return self.kept.read()
 
 
 class LatenessMonitor(BatchedJob):
@@ -93,9 +90,8 @@ class LatenessMonitor(BatchedJob):
         self.bound = bound
         self.late = BatchLog(spark, f"{output}/late", SITE_EVENTS)
         self.timeless = BatchLog(spark, f"{output}/timeless", SITE_EVENTS)
-        self.hours = Rollup(
-            spark, f"{output}/hours", SITE_EVENTS, ["event_date"], self._summarize, self._finish
-        )
+        steps = self._summarize, self._merge, self._merge
+        self.hours = Rollup(spark, f"{output}/hours", SITE_EVENTS, ["event_date"], *steps)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         with computed_once(batch):
@@ -113,7 +109,7 @@ class LatenessMonitor(BatchedJob):
         hours = lateness_by_hour(deliveries, self.bound)
         return hours.withColumn("event_date", F.to_date("window_start"))
 
-    def _finish(self, partials: DataFrame) -> DataFrame:
+    def _merge(self, partials: DataFrame) -> DataFrame:
         return partials.groupBy("event_date", "window_start").agg(
             *(F.sum(name).alias(name) for name in ("on_time_count", "late_count", "early_count")),
             F.max("max_delay_us").alias("max_delay_us"),

@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from chalkline.functions.dates import microseconds
 from chalkline.sources import files
+from chalkline.sources.batching import is_limited
 from chalkline.sources.tables import ParquetTable
 
 _ADAPTIVE = "spark.sql.adaptive.enabled"
@@ -27,9 +28,11 @@ class StreamJob(ABC):
     """A streaming plan with its outputs, ready to run on any source.
 
     A checkpoint and its outputs belong together: the same pair resumes, and a new pair replays.
+    A job that `needs_arrival_order` refuses a stream with a batch limit, which would upset it.
     """
 
     output_mode = "append"
+    needs_arrival_order = False
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The part of the job that runs on the stream and may keep state."""
@@ -51,6 +54,10 @@ class StreamJob(ABC):
         self, stream: DataFrame, checkpoint: str, every: timedelta | None = None
     ) -> StreamingQuery:
         """Start the job: with a batch `every` so often, or else until the backlog is done."""
+        if self.needs_arrival_order and is_limited(stream):
+            raise ValueError(
+                f"{type(self).__name__} needs rows in order of arrival, so it takes no batch limit."
+            )
         if not files.exists(stream.sparkSession, f"{checkpoint}/metadata") and self.owns_rows():
             raise ValueError(f"The output holds rows from another checkpoint than {checkpoint}.")
         trigger = {"processingTime": interval_text(every)} if every else {"availableNow": True}

@@ -1,17 +1,19 @@
-"""Jobs that follow a user from event to event. A late event corrects its own date."""
+"""Jobs that follow a user from event to event. A late event corrects only its own user."""
 
 from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from chalkline.functions.amounts import money_total
 from chalkline.operators.sessions import chain_spans, slot_spans
 from chalkline.plans.events.conversion import attribute_purchases
 from chalkline.plans.events.deliveries import CLICK, PURCHASE, is_type
 from chalkline.streaming.event_aggregates import EventRollup
+from chalkline.streaming.sinks import KeyedRollup
 
 
 class Visits(EventRollup):
@@ -27,6 +29,10 @@ class Visits(EventRollup):
         self.gap = gap
         super().__init__(spark, output)
 
+    def open_rollup(self, spark: SparkSession, output: str, schema: StructType) -> KeyedRollup:
+        steps = self.summarize, self.merge, self.finish
+        return KeyedRollup(spark, output, schema, "event_date", ["user_id"], *steps)
+
     def summarize(self, events: DataFrame) -> DataFrame:
         return slot_spans(
             events.dropna(subset=["user_id"]),
@@ -38,7 +44,7 @@ class Visits(EventRollup):
             money_total(F.when(is_type(PURCHASE), F.col("amount"))).alias("revenue"),
         )
 
-    def finish(self, partials: DataFrame) -> DataFrame:
+    def merge(self, partials: DataFrame) -> DataFrame:
         return chain_spans(partials, ["user_id", "event_date"], self.gap)
 
     def read(self) -> DataFrame:
@@ -51,27 +57,53 @@ class Visits(EventRollup):
 
 
 class PurchaseAttribution(EventRollup):
-    """Keep every purchase with the buyer's last click on the course within `look_back`."""
+    """Keep every purchase with the buyer's last click on the course within `look_back`.
+
+    Clicks and purchases are filed by `period`, and a batch looks only at its own periods, buyers
+    and courses. Shorter periods make batches read less, and make more folders.
+    """
 
     columns = ("ts", "event_type", "amount", "user_id", "course_id")
 
-    def __init__(self, spark: SparkSession, output: str, look_back: timedelta = timedelta(hours=1)):
+    def __init__(
+        self,
+        spark: SparkSession,
+        output: str,
+        look_back: timedelta = timedelta(hours=1),
+        period: timedelta = timedelta(hours=4),
+    ):
         self.look_back = look_back
+        self.period = period
         super().__init__(spark, output)
 
+    def open_rollup(self, spark: SparkSession, output: str, schema: StructType) -> KeyedRollup:
+        # No click can change a purchase without a buyer or course, so each is a key of its own.
+        is_alone = F.col("user_id").isNull() | F.col("course_id").isNull()
+        keys = ["user_id", "course_id", F.when(is_alone, F.col("event_id"))]
+        steps = self.summarize, self.merge, self.finish
+        return KeyedRollup(spark, output, schema, "period", keys, *steps)
+
     def summarize(self, events: DataFrame) -> DataFrame:
-        # A click is filed under every date on which it may lead to a purchase.
+        # A click is filed under every period in which it may lead to a purchase.
         reach = F.when(is_type(CLICK), F.col("ts") + F.lit(self.look_back)).otherwise(F.col("ts"))
-        dates = F.sequence("event_date", F.to_date(reach))
-        return events.where(is_type(CLICK) | is_type(PURCHASE)).select(
-            "event_id", *self.columns, F.explode(dates).alias("event_date")
+        periods = F.sequence(self._period_of(F.col("ts")), self._period_of(reach))
+        can_lead = is_type(CLICK) & F.col("user_id").isNotNull() & F.col("course_id").isNotNull()
+        return events.where(can_lead | is_type(PURCHASE)).select(
+            "event_id", *self.columns, F.explode(periods).alias("period")
         )
 
+    def merge(self, partials: DataFrame) -> DataFrame:
+        """All of them: any click may yet be the last before a purchase that arrives late."""
+        return partials
+
     def finish(self, partials: DataFrame) -> DataFrame:
         purchases = partials.where(is_type(PURCHASE)).select(
-            "event_date", "event_id", "user_id", "course_id", "ts", "amount"
+            "period", "event_id", "user_id", "course_id", "ts", "amount"
         )
         return attribute_purchases(purchases, partials.where(is_type(CLICK)), self.look_back)
 
     def read(self) -> DataFrame:
-        return super().read().drop("event_date")
+        return super().read().drop("period")
+
+    def _period_of(self, moment: Column) -> Column:
+        return F.floor(F.unix_seconds(moment) / self.period.total_seconds())

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chalkline.functions.amounts import money_total
 from chalkline.functions.dates import month_label
+from chalkline.jobs.order_load import load_lines
+from chalkline.jobs.warehouse import Warehouse
 from chalkline.operators.constraints import accepted_rows
 from chalkline.plans.orders import staging
 from chalkline.schemas import REJECTED_ORDERS, STAGED_ORDERS, TEXT, record
@@ -20,6 +22,32 @@ from chalkline.streaming.sinks import BatchLog, Rollup
 _ACCEPTED_ORDERS = record(record(file_name=TEXT), STAGED_ORDERS, month=TEXT)
 
 
+class WarehouseOrders(BatchedJob):
+    """Load each export exactly once into the warehouse, with lookups and ids, for the reports.
+
+    Takes the stream of `stream_export_lines`. Each batch is an order load in the register under
+    `name`, so one that comes again is finished if it had stopped, and skipped otherwise.
+    """
+
+    def __init__(self, warehouse: Warehouse, run_ts: datetime, name: str = "exports"):
+        self.warehouse = warehouse
+        self.run_ts = run_ts
+        self.prefix = f"stream {name}, batch "
+
+    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        source = f"{self.prefix}{batch_id}"
+        load_lines(
+            self.warehouse, source, lambda: parse_file_lines(batch), self.run_ts, only_once=True
+        )
+
+    def read(self) -> DataFrame:
+        return self.warehouse.course_orders.read()
+
+    def owns_rows(self) -> bool:
+        loads = self.warehouse.order_loads.read()
+        return not loads.where(F.col("source").startswith(self.prefix)).isEmpty()
+
+
 class OrderFiles(BatchedJob):
     """Store each export's accepted and rejected rows exactly once, and keep monthly totals.
 
@@ -30,9 +58,8 @@ class OrderFiles(BatchedJob):
         self.run_date = run_date
         self.orders = BatchLog(spark, f"{output}/orders", _ACCEPTED_ORDERS, ["month"])
         self.rejected = BatchLog(spark, f"{output}/rejected", REJECTED_ORDERS)
-        self.totals = Rollup(
-            spark, f"{output}/totals", _ACCEPTED_ORDERS, ["month"], _per_file, _per_month
-        )
+        steps = _per_file, _merge_files, _per_month
+        self.totals = Rollup(spark, f"{output}/totals", _ACCEPTED_ORDERS, ["month"], *steps)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         staged = staging.stage_orders(data_rows(parse_file_lines(batch)), self.run_date)
@@ -55,6 +82,13 @@ def _per_file(orders: DataFrame) -> DataFrame:
     )
 
 
+def _merge_files(per_file: DataFrame) -> DataFrame:
+    return per_file.groupBy("month", "file_name").agg(
+        F.sum("order_count").alias("order_count"),
+        money_total("total_revenue").alias("total_revenue"),
+    )
+
+
 def _per_month(per_file: DataFrame) -> DataFrame:
     return per_file.groupBy("month").agg(
         F.sum("order_count").alias("order_count"),

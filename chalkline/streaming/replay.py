@@ -40,16 +40,16 @@ def stop_before_commit(job: BatchedJob, stream: DataFrame, checkpoint: str) -> N
 
     def write_and_stop(batch: DataFrame, batch_id: int) -> None:
         job.write_batch(batch, batch_id)
-        raise _PlannedStop(f"Stopping on purpose after batch {batch_id}")
+        raise PlannedStop(f"Stopping on purpose after batch {batch_id}")
 
     interrupted = copy.copy(job)
     interrupted.write_batch = write_and_stop
     try:
         interrupted.catch_up(stream, checkpoint)
     except StreamingQueryException as failure:
-        if _PlannedStop.__name__ not in str(failure):
+        if PlannedStop.__name__ not in str(failure):
             raise
 
 
-class _PlannedStop(Exception):
-    """Ends a stream in the middle of a batch."""
+class PlannedStop(Exception):
+    """Ends a job in the middle of its work, to rehearse its recovery."""

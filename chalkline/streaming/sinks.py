@@ -5,10 +5,11 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from chalkline.operators.joins import broadcast_if_small, join_skewed
 from chalkline.operators.ranking import last_per_key
 from chalkline.schemas import LONG, record
 from chalkline.session import cut_lineage
@@ -92,8 +93,8 @@ class CompactedLog(BatchLog):
 class KeyedTable:
     """A table with one current row per key, at a cost per batch that follows the batch's size.
 
-    A batch appends only the rows that it changes, and readers take each key's newest. The whole
-    table is rewritten only once in `compact_every` batches.
+    A batch appends only the rows that it changes, and readers take each key's newest, or what
+    `resolve` makes of its rows. The whole table is rewritten only once in `compact_every` batches.
     """
 
     def __init__(
@@ -103,9 +104,11 @@ class KeyedTable:
         schema: StructType,
         keys: Sequence[str],
         compact_every: int = COMPACT_EVERY,
+        resolve: Transform | None = None,
     ):
         self.log = CompactedLog(spark, path, schema, [], compact_every)
         self.keys = list(keys)
+        self.resolve = resolve or self._newest
 
     def seed(self, rows: DataFrame) -> None:
         """Fill the table before its first batch. Does nothing if it holds any rows."""
@@ -116,28 +119,48 @@ class KeyedTable:
         """Upsert rows with distinct keys."""
         if self.log.is_compaction(batch_id):
             earlier = self.log.live_rows(before_batch=batch_id)
-            rows = self._newest(earlier.union(_tagged(rows, batch_id).select(*earlier.columns)))
+            rows = self.resolve(earlier.union(_tagged(rows, batch_id).select(*earlier.columns)))
         self.log.write(rows, batch_id)
 
-    def read(self) -> DataFrame:
-        """The current rows."""
-        return self._newest(self.log.live_rows())
-
-    def look_up(self, keys: DataFrame, before_batch: int) -> DataFrame:
-        """The rows for `keys` as they were before a batch, even if that is being repeated."""
-        versions = self.log.live_rows(before_batch=before_batch)
-        return self._newest(versions.join(keys, self.keys, "left_semi"))
+    def read(self, before_batch: float = math.inf) -> DataFrame:
+        """The current rows, or those from before a batch, even if that is being repeated."""
+        return self.resolve(self.log.live_rows(before_batch=before_batch))
 
     def _newest(self, versions: DataFrame) -> DataFrame:
         return last_per_key(versions, self.keys, ["batch_id"]).drop("batch_id")
 
 
+class PartialResults(CompactedLog):
+    """Mergeable partial results by period. A compaction stores what `merge` makes of them."""
+
+    def __init__(
+        self, path: str, example: DataFrame, period: str, merge: Transform, compact_every: int
+    ):
+        schema = example.schema.toNullable()
+        super().__init__(example.sparkSession, path, schema, [period], compact_every)
+        self.period = period
+        self.merge = merge
+
+    def add(self, summary: DataFrame, batch_id: int) -> list[str]:
+        """Store a batch's partial results, and return the periods that they fall in."""
+        periods = F.collect_set(F.col(self.period).cast("string")).alias("periods")
+        if self.is_compaction(batch_id):
+            summary = cut_lineage(summary)
+            earlier = self.live_rows(summary.agg(periods).first().periods, batch_id)
+            summary = self.merge(summary.unionByName(earlier.drop("batch_id")))
+        touched = Observation()
+        # Observed after the last shuffle, since Spark discards what lies below an empty one.
+        clustered = summary.hint("rebalance", self.period).observe(touched, periods)
+        self.write(clustered, batch_id, clustered=True)
+        return touched.get["periods"]
+
+
 class Rollup:
     """A stored aggregate that stays exact however late rows come, without state in the stream.
 
-    `summarize` reduces a batch to mergeable partial results, which are logged by period (the
-    first of `partition_by`). `finish` then rebuilds the result for just the periods that the batch
-    touched, from their partial results alone.
+    `summarize` reduces a batch to partial results, which are logged by period (the first of
+    `partition_by`) and which `merge` can reduce further. `finish` rebuilds the result for just the
+    periods that the batch touched. This suits results with few rows per period.
     """
 
     def __init__(
@@ -147,41 +170,76 @@ class Rollup:
         input_schema: StructType,
         partition_by: Sequence[str],
         summarize: Transform,
+        merge: Transform,
         finish: Transform,
         compact_every: int = COMPACT_EVERY,
     ):
-        self.period = partition_by[0]
         self.summarize = summarize
         self.finish = finish
-        no_partials = summarize(empty_frame(spark, input_schema))
-        result_schema = finish(no_partials).schema.toNullable()
-        self.partials = CompactedLog(
-            spark, f"{path}/partials", no_partials.schema.toNullable(), [self.period], compact_every
+        example = summarize(empty_frame(spark, input_schema))
+        self.partials = PartialResults(
+            f"{path}/partials", example, partition_by[0], merge, compact_every
         )
+        result_schema = finish(example).schema.toNullable()
         self.result = ParquetTable(spark, f"{path}/result", result_schema, partition_by)
 
-    def write(self, rows: DataFrame, batch_id: int) -> None:
-        """Take one batch into the result."""
-        if touched := self._log(self.summarize(rows), batch_id):
+    def write(self, rows: DataFrame, batch_id: int) -> list[str]:
+        """Take one batch into the result, and return the periods that it touched."""
+        if touched := self.partials.add(self.summarize(rows), batch_id):
             partials = self.partials.live_rows(touched).drop("batch_id")
             self.result.overwrite_partitions(self.finish(partials))
+        return touched
 
     def read(self) -> DataFrame:
         """The stored result."""
         return self.result.read()
 
-    def _log(self, summary: DataFrame, batch_id: int) -> list[str]:
-        """Store a batch's partial results, and return the periods that they fall in."""
-        periods = F.collect_set(F.col(self.period).cast("string")).alias("periods")
-        if self.partials.is_compaction(batch_id):
-            summary = cut_lineage(summary)
-            earlier = self.partials.live_rows(summary.agg(periods).first().periods, batch_id)
-            summary = summary.unionByName(earlier.drop("batch_id"))
-        touched = Observation()
-        # Observed after the last shuffle, since Spark discards what lies below an empty one.
-        clustered = summary.hint("rebalance", self.period).observe(touched, periods)
-        self.partials.write(clustered, batch_id, clustered=True)
-        return touched.get["periods"]
+
+class KeyedRollup:
+    """A `Rollup` for results with many rows per period, such as one for each user.
+
+    A batch recomputes and writes only the values of `keys` that it holds, and readers take each
+    key's newest rows. Both the partial results and the result must have the columns of `keys`.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        input_schema: StructType,
+        period: str,
+        keys: Sequence[Column | str],
+        summarize: Transform,
+        merge: Transform,
+        finish: Transform,
+        compact_every: int = COMPACT_EVERY,
+    ):
+        # Keys with one hash are merely recomputed together.
+        self.key_hash = F.xxhash64(period, *keys)
+        self.scope = [period, "key_hash"]
+        self.summarize = summarize
+        self.finish = finish
+        example = summarize(empty_frame(spark, input_schema))
+        self.partials = PartialResults(f"{path}/partials", example, period, merge, compact_every)
+        result_schema = finish(example).schema.toNullable()
+        self.result = CompactedLog(spark, f"{path}/result", result_schema, [period], compact_every)
+
+    def write(self, rows: DataFrame, batch_id: int) -> list[str]:
+        """Take one batch into the result, and return the periods that it touched."""
+        if touched := self.partials.add(self.summarize(rows), batch_id):
+            partials = self.partials.live_rows(touched).withColumn("key_hash", self.key_hash)
+            # After a compaction these are all keys of the periods, as the result's log needs.
+            own = partials.where(F.col("batch_id") == batch_id).select(*self.scope).distinct()
+            affected = partials.join(broadcast_if_small(own), self.scope, "left_semi")
+            self.result.write(self.finish(affected.drop("batch_id", "key_hash")), batch_id)
+        return touched
+
+    def read(self, periods: Iterable[str] | None = None) -> DataFrame:
+        """The stored result, of the given periods or of all."""
+        rows = self.result.live_rows(periods).withColumn("key_hash", self.key_hash)
+        newest = rows.groupBy(*self.scope).agg(F.max("batch_id").alias("batch_id"))
+        current = join_skewed(rows, newest, newest.columns, "left_semi")
+        return current.select(*rows.columns).drop("batch_id", "key_hash")
 
 
 class JdbcSink:
@@ -194,12 +252,15 @@ class JdbcSink:
         self.table = table
         self.key = key
 
+    def create(self, schema: StructType) -> None:
+        """Create the table for rows of this schema, unless it exists."""
+        self.table.append(_tagged(empty_frame(self.table.spark, schema), 0))
+
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Store the rows of one batch, creating the table if it is missing."""
-        tagged = _tagged(rows, batch_id)
-        self.table.append(empty_frame(self.table.spark, tagged.schema))
+        self.create(rows.schema)
         stored = self.table.read().where(F.col("batch_id") == batch_id).select(self.key)
-        self.table.append(tagged.join(cut_lineage(stored), self.key, "left_anti"))
+        self.table.append(_tagged(rows, batch_id).join(cut_lineage(stored), self.key, "left_anti"))
 
     def read(self) -> DataFrame:
         """The rows of all batches."""

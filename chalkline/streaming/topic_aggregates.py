@@ -9,15 +9,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chalkline.operators.ranking import top_per_group
+from chalkline.operators.sets import union_all
 from chalkline.plans.social.engagement import usernames
 from chalkline.plans.social.messages import scored_videos
-from chalkline.schemas import DATE, DOUBLE, LONG, TEXT, TIMESTAMP, VIDEO_METRICS_REALTIME, record
+from chalkline.schemas import (
+    DATE,
+    DOUBLE,
+    INT,
+    LONG,
+    TEXT,
+    TIMESTAMP,
+    VIDEO_METRICS_REALTIME,
+    record,
+)
 from chalkline.streaming.job import BatchedJob, interval_text
-from chalkline.streaming.sinks import KeyedTable, Rollup
+from chalkline.streaming.sinks import CompactedLog, KeyedRollup, KeyedTable
 
 _ENGAGEMENT_WINDOWS = record(
     id=TEXT, window_start=TIMESTAMP, message_count=LONG, avg_score=DOUBLE, peak_views=LONG
 )
+_TRENDS = record(collected_date=DATE, trend_rank=INT, id=TEXT, view_gain=LONG, last_views=LONG)
 
 
 class EngagementWindows(BatchedJob):
@@ -37,6 +48,7 @@ class EngagementWindows(BatchedJob):
     ):
         self.size = size
         self.lateness = lateness
+        self.needs_arrival_order = lateness is not None
         self.table = KeyedTable(spark, output, _ENGAGEMENT_WINDOWS, ["id", "window_start"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -58,19 +70,26 @@ class EngagementWindows(BatchedJob):
 
 
 class DailyVideoRollup(BatchedJob):
-    """A `Rollup` of the scored video messages by the date on which they were collected."""
+    """A `KeyedRollup` of the scored video messages by `key` and the date of their collection."""
+
+    key: str
 
     def __init__(self, spark: SparkSession, output: str):
         schema = record(VIDEO_METRICS_REALTIME, collected_date=DATE)
-        self.rollup = Rollup(spark, output, schema, ["collected_date"], self.summarize, self.finish)
+        steps = self.summarize, self.merge, self.finish
+        self.rollup = KeyedRollup(spark, output, schema, "collected_date", [self.key], *steps)
 
     @abstractmethod
     def summarize(self, scored: DataFrame) -> DataFrame:
         """Mergeable partial results of one batch."""
 
+    @abstractmethod
+    def merge(self, partials: DataFrame) -> DataFrame:
+        """Fewer partial results to the same effect."""
+
     @abstractmethod
     def finish(self, partials: DataFrame) -> DataFrame:
-        """The result for some dates, from all their partial results."""
+        """The result for some dates and keys, from all their partial results."""
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         dated = scored_videos(stream).dropna(subset=["collected_at"])
@@ -86,6 +105,8 @@ class DailyVideoRollup(BatchedJob):
 class CreatorEngagement(DailyVideoRollup):
     """Keep the messages, distinct videos and mean score of every stored user on every day."""
 
+    key = "user_id"
+
     def __init__(self, spark: SparkSession, output: str, stored_users: DataFrame):
         self.usernames = usernames(stored_users)
         super().__init__(spark, output)
@@ -97,6 +118,10 @@ class CreatorEngagement(DailyVideoRollup):
             F.sum("engagement_score").alias("score_sum"),
         )
 
+    def merge(self, partials: DataFrame) -> DataFrame:
+        sums = (F.sum(name).alias(name) for name in ("messages", "scores", "score_sum"))
+        return partials.groupBy("collected_date", "user_id", "id").agg(*sums)
+
     def finish(self, partials: DataFrame) -> DataFrame:
         totals = partials.groupBy("user_id", "collected_date").agg(
             F.sum("messages").alias("message_count"),
@@ -109,11 +134,18 @@ class CreatorEngagement(DailyVideoRollup):
 
 
 class TrendingVideos(DailyVideoRollup):
-    """Keep each day's `n` videos that gained the most views from first message to last."""
+    """Keep each day's `n` videos that gained the most views from first message to last.
+
+    A batch ranks its own videos against those already ranked. Only if one of those has lost views
+    can any other move up, and only then are all gains of that day read.
+    """
+
+    key = "id"
 
     def __init__(self, spark: SparkSession, output: str, n: int = 10):
         self.n = n
-        super().__init__(spark, output)
+        self.ranking = CompactedLog(spark, f"{output}/ranking", _TRENDS, ["collected_date"], 1)
+        super().__init__(spark, f"{output}/gains")
 
     def summarize(self, scored: DataFrame) -> DataFrame:
         reading = F.struct("collected_at", "message_id", "view_count")
@@ -123,11 +155,28 @@ class TrendingVideos(DailyVideoRollup):
             .agg(F.min(reading).alias("first"), F.max(reading).alias("last"))
         )
 
+    def merge(self, partials: DataFrame) -> DataFrame:
+        ends = F.min("first").alias("first"), F.max("last").alias("last")
+        return partials.groupBy("collected_date", "id").agg(*ends)
+
     def finish(self, partials: DataFrame) -> DataFrame:
-        first_views, last_views = F.min("first")["view_count"], F.max("last")["view_count"]
-        gains = partials.groupBy("collected_date", "id").agg(
-            (last_views - first_views).alias("view_gain"), last_views.alias("last_views")
-        )
+        last_views = F.col("last.view_count").alias("last_views")
+        gain = (F.col("last.view_count") - F.col("first.view_count")).alias("view_gain")
+        return self.merge(partials).select("collected_date", "id", gain, last_views)
+
+    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        dates, video = self.rollup.write(batch, batch_id), ["collected_date", "id"]
+        changed = self.rollup.result.live_rows(dates).where(F.col("batch_id") == batch_id)
+        ranked = self.ranking.live_rows(dates, batch_id)
+        compared = changed.join(ranked.select(*video, F.col("view_gain").alias("before")), video)
+        fallen = compared.where(F.col("view_gain") < F.col("before")).select("collected_date")
+        reopened = [row.collected_date for row in fallen.distinct().collect()]
+        known = union_all([changed, ranked.join(changed, video, "left_anti")])
+        known = known.where(~F.col("collected_date").isin(reopened))
+        gains = union_all([known, self.rollup.read(map(str, reopened))])
         order = [F.desc("view_gain"), "id"]
         best = top_per_group(gains, ["collected_date"], order, self.n, "trend_rank")
-        return best.select("collected_date", "trend_rank", "id", "view_gain", "last_views")
+        self.ranking.write(best, batch_id)
+
+    def read(self) -> DataFrame:
+        return self.ranking.read()

@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chalkline import schemas
-from chalkline.operators.joins import broadcast_if_small
 from chalkline.operators.ranking import last_per_key
 from chalkline.operators.sets import union_all
-from chalkline.operators.upsert import merge_history
+from chalkline.operators.upsert import pending_writes, settle_writes
 from chalkline.plans.social import messages
-from chalkline.schemas import DOUBLE, LONG, TEXT, TIMESTAMP, record
+from chalkline.schemas import BOOLEAN, DOUBLE, LONG, TEXT, TIMESTAMP, record
 from chalkline.session import run_together
 from chalkline.sources.jdbc import JdbcTable
 from chalkline.sources.tables import SnapshotTable
@@ -62,8 +61,9 @@ class RealtimeMetrics(BatchedJob):
         return self.sink.read()
 
     def owns_rows(self) -> bool:
-        # The database sink compares keys and replaces nothing.
-        return not isinstance(self.sink, JdbcSink) and super().owns_rows()
+        if isinstance(self.sink, JdbcSink):
+            self.sink.create(schemas.VIDEO_METRICS_REALTIME)
+        return super().owns_rows()
 
 
 class MessageRouter(BatchedJob):
@@ -131,6 +131,7 @@ class NewVideos(BatchedJob):
     """
 
     output_mode = "update"
+    needs_arrival_order = True
 
     def __init__(self, spark: SparkSession, output: str, stored_videos: DataFrame):
         self.stored_videos = stored_videos
@@ -151,22 +152,29 @@ class NewVideos(BatchedJob):
 
 
 class UserUpdates(BatchedJob):
-    """Apply the user messages, in topic order, to a table that starts as `stored_users`."""
+    """Apply the user messages, in topic order, to a table that starts as `stored_users`.
+
+    A batch writes one row for each of its users and reads nothing. Whether that row changes the
+    user, and so its audit times, is settled on reading and at each compaction.
+    """
+
+    needs_arrival_order = True
 
     def __init__(self, spark: SparkSession, output: str, stored_users: DataFrame):
         self.stored_users = stored_users
-        self.table = KeyedTable(spark, output, schemas.SOCIAL_USERS, ["id"])
+        schema = record(schemas.SOCIAL_USERS, is_pending=BOOLEAN)
+        self.table = KeyedTable(
+            spark, output, schema, ["id"], resolve=lambda rows: settle_writes(rows, "id", "batch_id")
+        )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        self.table.seed(self.stored_users)
+        self.table.seed(self.stored_users.withColumn("is_pending", F.lit(False)))
         identified = messages.user_messages(stream).dropna(subset=["id", "username"])
         return identified.select(*schemas.USER_MESSAGES.names)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         with computed_once(batch):
-            touched = broadcast_if_small(batch.select("id").distinct())
-            before = self.table.look_up(touched, batch_id)
-            self.table.write(merge_history(before, batch, "id", TOPIC_ORDER), batch_id)
+            self.table.write(pending_writes(batch, "id", TOPIC_ORDER), batch_id)
 
     def read(self) -> DataFrame:
-        return self.table.read()
+        return self.table.read().drop("is_pending")

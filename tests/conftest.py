@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
@@ -12,20 +13,42 @@ from chalkline.jobs.warehouse import Warehouse
 from chalkline.session import build_session
 from tests.odd_tables import write_odd_tables
 
+UNLOGGED_EVENTS = (
+    "SparkListenerTaskStart",
+    "SparkListenerTaskEnd",
+    "SparkListenerStageSubmitted",
+    "SparkListenerStageCompleted",
+    "SparkListenerJobStart",
+    "org.apache.spark.sql.execution.ui.SparkListenerSQLAdaptiveExecutionUpdate",
+)
+
 
 def pytest_addoption(parser: pytest.Parser) -> None:
     parser.addoption("--tables", default="sf0.01", help="subfolder of TEST_DATA_DIR, or 'made-up'")
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
+def event_log_dir(tmp_path_factory: pytest.TempPathFactory) -> Path:
+    """Where Spark records the plan of everything that it runs."""
+    return tmp_path_factory.mktemp("events")
+
+
+@pytest.fixture(scope="session")
+def spark(tmp_path_factory: pytest.TempPathFactory, event_log_dir: Path) -> Iterator[SparkSession]:
     folder = tmp_path_factory.mktemp("spark")
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "8k",
         "spark.driver.memory": "4g",
         "spark.driver.extraJavaOptions": f"-Dderby.system.home={folder}",
         "spark.checkpoint.dir": f"{folder}/shared",
         "spark.sql.warehouse.dir": f"{folder}/catalog",
+        "spark.eventLog.enabled": "true",
+        "spark.eventLog.dir": event_log_dir.as_uri(),
+        "spark.eventLog.compress": "false",
+        "spark.eventLog.rolling.enabled": "false",
+        "spark.eventLog.excludedPatterns": ",".join(UNLOGGED_EVENTS),
+        "spark.sql.ui.explainMode": "simple",
     }
     session = build_session("chalkline tests", "local[*]", settings)
     session.sparkContext.setLogLevel("OFF")

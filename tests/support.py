@@ -3,18 +3,21 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from chalkline.schemas import INPUT_TABLES
+from chalkline.sources.tables import ParquetTable
+from chalkline.streaming.replay import PlannedStop
 
 
 def at(text: str) -> datetime:
@@ -91,6 +94,23 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def stopping_after(table: ParquetTable) -> Iterator[None]:
+    """Expect the block to be stopped right after its first write to `table`."""
+
+    def then_stop(write: Callable) -> Callable:
+        def write_and_stop(*arguments: object, **options: object) -> None:
+            write(*arguments, **options)
+            raise PlannedStop
+
+        return write_and_stop
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(PlannedStop):
+        for name in {"append", "overwrite_partitions", "upsert"} & set(dir(table)):
+            patch.setattr(table, name, then_stop(getattr(table, name)))
+        yield
+
+
 def data_files(folder: str | Path) -> set[Path]:
     """The Parquet files under `folder`. Spark never reuses a name, so a rewrite shows."""
     return set(Path(str(folder).removeprefix("file:")).rglob("*.parquet"))

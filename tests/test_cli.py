@@ -4,8 +4,9 @@ import json
 
 import pytest
 
-from chalkline.cli import build_parser
+from chalkline.cli import EVENT_JOBS, build_parser
 from chalkline.schemas import SITE_EVENTS
+from chalkline.streaming.archive import EventArchive
 from tests.support import at, frame, rows
 
 
@@ -41,7 +42,7 @@ def test_packages_are_reported_right_after_a_bootstrap(run, made_up_dir, capsys)
 
 def test_flat_load_into_a_database(spark, run, tmp_path):
     (tmp_path / "a.csv").write_text("A,web,2023-01-05,1 200,Math,Exam,3 months\n")
-    run("load-flat --csv @a.csv --output jdbc:derby:memory:f;create=true --strict --split-files")
+    run("load-flat --csv @a.csv --output jdbc:derby:memory:f;create=true --strict")
     assert spark.read.jdbc("jdbc:derby:memory:f", "flat_orders").first().amount == 1200
 
 
@@ -54,7 +55,7 @@ def test_from_responses_to_scores(spark, run, tmp_path):
         "userInfo": {"user": {"id": "u"}},
         "videos": [{"id": "v", "stats": {"diggCount": 1, "playCount": 4}}],
     }
-    (tmp_path / "r.json").write_text(json.dumps(response))
+    (tmp_path / "r.json").write_text(json.dumps(response) + "\ncut off")
     (tmp_path / "accounts.csv").write_text("username,url\nann,\n")
     run("set-accounts --csv @accounts.csv --warehouse @school")
     run("ingest-on-schedule --responses @r.json --verbatim --warehouse @school --topic @t --once")
@@ -63,6 +64,8 @@ def test_from_responses_to_scores(spark, run, tmp_path):
     assert rows(scores) == [(at("11:00"), 0.5)]
     run("update-metrics --responses @r.json --verbatim --warehouse @school")
     assert (tmp_path / "school" / "video_metrics_hourly" / "month=2024-01").is_dir()
+    dead_letters = spark.read.parquet(f"{tmp_path}/school/unreadable_responses")
+    assert rows(dead_letters.select("line_text")) == [("cut off",)]
 
 
 def test_a_backlog_of_events_is_worked_off_in_limited_batches(spark, run, tmp_path):
@@ -72,6 +75,21 @@ def test_a_backlog_of_events_is_worked_off_in_limited_batches(spark, run, tmp_pa
     run("events archive --source @events --output @archive --checkpoint @progress --batch-limit 1")
     partition = tmp_path / "archive" / "event_date=2024-01-01" / "type=other"
     assert {folder.name for folder in partition.iterdir()} == {"batch_id=0", "batch_id=1"}
+    run("compact-archive --archive @archive --before 2024-01-02")
+    assert len(EventArchive(spark, f"{tmp_path}/archive").read().inputFiles()) == 1
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        *(f"events {name} --source @in" for name in sorted({*EVENT_JOBS} - {"archive", "lateness"})),
+        "consume users --topic @in --stored @school",
+        "consume new-videos --topic @in --stored @school",
+    ],
+)
+def test_jobs_that_need_arrival_order_refuse_a_batch_limit(run, job):
+    with pytest.raises(ValueError, match="takes no batch limit"):
+        run(f"{job} --output @out --checkpoint @progress --batch-limit 1")
 
 
 def test_a_consumer_that_needs_stored_tables_says_so(run):

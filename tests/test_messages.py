@@ -5,6 +5,7 @@ import random
 
 from chalkline.plans.social import messages
 from chalkline.schemas import TOPIC_MESSAGES, VIDEOS
+from chalkline.sources.batching import is_limited, load_stream
 from chalkline.sources.events import deliveries_from_messages
 from chalkline.sources.topics import (
     FolderTopic,
@@ -53,6 +54,7 @@ def test_routes(spark):
     others = ["{}", '{"type": null}', '{"type": "Video_data"}', '{"TYPE": "video_data"}']
     malformed = [None, "", "42", "null", '"x"', f"[{video}]", video[:-1], video.replace('"', "'")]
     trailed = [f"{video} x", f"{video}}}", f"{video},{video}", f"{video}]", f'{video},"a":1']
+    trailed += [f'{video}],"x":[1', f'{video}],"closed":true}} junk', f'1],"values":[{video}']
     expected = {
         f" {video}\n": "video_data",
         '{"data": [1], "type": "user_data"}': "user_data",
@@ -90,6 +92,15 @@ def test_text_fields_take_the_json_text_of_other_values(spark):
     assert read_field(spark, "id", expected) == expected
 
 
+def test_numbers_in_text_fields_stay_as_written(spark):
+    numbers = ["1.50", "1e3", "-1E+400", "12345678901234567890.5", "-0", "0"]
+    expected = {number: number for number in numbers} | {'"2.50"': "2.50"}
+    assert read_field(spark, "id", expected) == expected
+    after_long_text = json.dumps({"type": "video_data", "a": '"-1\\' * 50_000, "data": {"id": 0}})
+    decoded = messages.video_messages(topic_of(spark, [after_long_text.replace(": 0", ": 1.50")]))
+    assert rows(decoded.select("id")) == [("1.50",)]
+
+
 def test_times_are_iso_text_or_epoch_seconds(spark):
     unreadable = [
         '"1704103200"', "1704103200.0", "9" * 18, "9" * 30, '"soon"', "true", "{}", "null"
@@ -141,4 +152,15 @@ def test_topic_addresses(spark):
 def test_event_messages_become_deliveries(spark):
     values = ["{broken", '{"event_id": 9, "ts": "2024-01-01T10:00:00Z", "props": {"k": 1}}']
     deliveries = deliveries_from_messages(topic_of(spark, values))
-    assert rows(deliveries) == [(1, 9, at("10:00"), at("00:00"), None, None, None, None, '{"k":1}')]
+    assert rows(deliveries) == [
+        (0, None, None, at("00:00"), None, None, None, None, "{broken"),
+        (1, 9, at("10:00"), at("00:00"), None, None, None, None, '{"k":1}'),
+    ]
+
+
+def test_a_batch_limit_shows_on_messages_and_deliveries_made_from_kafka_records(spark, tmp_path):
+    schema = "partition int, offset bigint, timestamp timestamp, key binary, value binary"
+    for limit in (None, 5):
+        reader = spark.readStream.format("parquet").schema(schema).option("path", str(tmp_path))
+        topic = from_kafka_records(load_stream(reader, limit))
+        assert is_limited(topic) == is_limited(deliveries_from_messages(topic)) == bool(limit)

@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 from chalkline.schemas import ORDER_CSV_LINES, SHEET_CELLS, SHEET_COLUMNS
 from chalkline.sources.order_exports import (
     data_rows,
+    leading_rows,
     parse_lines,
     read_exports,
     read_headerless,
     write_exports,
     write_headerless,
 )
-from tests.support import frame, in_order, rows, settings
+from tests.support import frame, in_order, physical_plan, rows, settings
 
 IN_PLACE = tuple("1234567")
 
@@ -75,7 +76,7 @@ def test_a_file_split_over_many_tasks_loses_only_its_first_line(spark, tmp_path)
     (tmp_path / "a+b c.csv").write_text("\r\n".join(lines), encoding="utf-8-sig", newline="")
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
         parsed = read_exports(spark, str(tmp_path))
-    assert parsed.select(F.col("line_no.block_start")).distinct().count() > 10
+    assert parsed.select(F.spark_partition_id()).distinct().count() > 10
     expected = [(str(n), *"234567") for n in range(3000)] + [SHEET_COLUMNS]
     assert cells_by_file(parsed) == in_order(("a+b c.csv", *row) for row in expected)
 
@@ -92,5 +93,28 @@ def test_exports_come_back_under_their_names_however_they_are_cut(spark, tmp_pat
 
 def test_headerless_cells_survive_a_round_trip(spark, tmp_path):
     cells = random_cells(2, 'x,"\\ \t\n\r#я😀\ufeff\0')
-    write_headerless(frame(spark, cells, SHEET_CELLS), f"{tmp_path}/csv")
-    assert rows(read_headerless(spark, f"{tmp_path}/csv", line_end="\n")) == in_order(cells)
+    write_headerless(frame(spark, cells * 4, SHEET_CELLS).coalesce(1), f"{tmp_path}/csv")
+    read_back = read_headerless(spark, f"{tmp_path}/csv", line_end="\n", multiline=True)
+    assert rows(read_back) == in_order(cells * 4)
+    assert read_back.rdd.getNumPartitions() == 4
+
+
+def test_raw_lines_are_neither_shuffled_nor_stored(spark, tmp_path):
+    export = tmp_path / "a.csv"
+    export.write_text(",\nbefore\n")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        names = data_rows(read_exports(spark, str(tmp_path))).select("name")
+        assert "hashpartitioning" not in physical_plan(names)
+    export.write_text(",\nafter!\n")
+    assert rows(names) == [("after!",)]
+
+
+def test_leading_rows_are_exact_after_many_blank_lines_and_gaps(spark):
+    body = [str(number) for number in range(30)]
+    files = {"plain": ["", *body], "late": [""] * 500 + body, "short": ["", "0"], "none": [""]}
+    far_apart = [(0, "gaps", -(2**63), ""), (0, "gaps", 2**63 - 1, "0")]
+    lines = lines_table(spark, files).union(frame(spark, far_apart, ORDER_CSV_LINES))
+    expected = [(name, cell) for name in ("plain", "late") for cell in body[:10]]
+    assert rows(leading_rows(lines, 10).select("file_name", "name")) == in_order(
+        [*expected, ("short", "0"), ("gaps", "0")]
+    )

@@ -12,7 +12,7 @@ from chalkline.jobs.warehouse import Warehouse
 from chalkline.operators.constraints import rejected_rows
 from chalkline.plans.orders import audits, lookups, reports, staging
 from chalkline.sources.tables import ParquetTable
-from tests.support import data_files, frame, physical_plan, rows, rows_in_order
+from tests.support import data_files, frame, physical_plan, rows, rows_in_order, stopping_after
 
 RUN_TS = datetime(2024, 2, 1)
 EXPORT = """name,source,order_date,amount,subjects,course_name,duration,,
@@ -76,8 +76,8 @@ def test_orders_get_ids_keys_and_defaults(loaded):
 
 def test_every_line_is_accounted_for(loaded):
     cells = ("G", "web", "2023-02-04", "100000000", "Math", "Exam", "6 months")
-    assert rows(loaded.rejected_orders.read()) == [("orders.csv", *cells, ["amount_overflow"])]
-    summary = (RUN_TS, "orders.csv", 8, 1, 1, 6, 1, 2, Decimal("2800.50"), 1)
+    assert rows(loaded.rejected_orders.read()) == [("orders.csv", *cells, ["amount_overflow"], 1)]
+    summary = (RUN_TS, "orders.csv", 8, 1, 1, 6, 1, 2, Decimal("2800.50"), 1, 1)
     assert rows(loaded.load_log.read()) == [summary]
 
 
@@ -163,7 +163,7 @@ def test_flat_load_appends_and_a_bad_cell_costs_no_row(spark, tmp_path):
         tmp_path, 'A,,13.02.2023 10:30,"-12,9"\r\nB,NA,soon,x,,"a\nb",c,,,extra\r\n,,\r\n'
     )
     target = ParquetTable(spark, f"{tmp_path}/flat", schemas.FLAT_ORDERS)
-    assert [load_flat_orders(target, folder), load_flat_orders(target, folder)] == [2, 2]
+    assert [load_flat_orders(target, folder, multiline=True) for _ in range(2)] == [2, 2]
     assert rows(target.read())[1:3] == [
         ("A", None, datetime(2023, 2, 13, 10, 30), -12, None, None, None),
         ("B", None, None, 0, None, "a\nb", "c"),
@@ -195,3 +195,35 @@ def test_a_later_load_adopts_no_orphans_and_refreshes_only_its_months(spark, war
         ("2023-01", "Exam", "Math", 2, 11, 1),
         ("2023-02", "Exam", "Math", 1, 10, 0),
     ]
+
+
+@pytest.mark.parametrize("table", ["rejected_orders", "subjects", "course_orders", "monthly_sales"])
+def test_a_load_that_stopped_is_finished_by_its_retry(loaded, warehouse, tmp_path, table):
+    folder = export_folder(tmp_path, EXPORT)
+    build_monthly_sales(warehouse)
+    with stopping_after(warehouse.tables[table]):
+        load_orders(warehouse, folder, RUN_TS)
+    if table == "course_orders":
+        # As if the stop had come while the files were being moved into place.
+        min(data_files(warehouse.course_orders.path)).unlink()
+    load_orders(warehouse, folder, datetime(2024, 3, 1))
+    for name in ("course_orders", "courses", "package_courses", "rejected_orders", "load_log"):
+        assert rows(warehouse.tables[name].read()) == rows(loaded.tables[name].read())
+    assert [row[3] for row in rows(warehouse.monthly_sales.read())] == [2, 1, 1, 1]
+
+
+def test_an_unfinished_load_keeps_its_ids_and_refuses_other_orders(warehouse, tmp_path):
+    folder = export_folder(tmp_path, EXPORT)
+    with stopping_after(warehouse.load_log):
+        load_orders(warehouse, folder, RUN_TS)
+    (tmp_path / "csv" / "more.csv").write_text(",\nZ,,2023-01-05,1\n")
+    with pytest.raises(ValueError, match="changed while their load was unfinished"):
+        load_orders(warehouse, folder, RUN_TS)
+    load_orders(warehouse, f"{folder}/more.csv", RUN_TS)
+    assert rows(warehouse.course_orders.read().select("order_id")) == [(7,)]
+
+
+def test_a_load_without_new_names_seeks_no_lookup_ids(loaded, warehouse, tmp_path, monkeypatch):
+    warehouse.append({n: loaded.tables[n].read() for n in ("subjects", "courses", "packages")})
+    monkeypatch.setattr(warehouse, "next_id", pytest.fail)
+    assert load_orders(warehouse, export_folder(tmp_path, EXPORT), RUN_TS).loaded_rows == 6

@@ -1,33 +1,57 @@
 """Every query that plain SQL can state gives the same rows as that SQL."""
 
+import json
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from chalkline.queries.catalog import all_queries
 from chalkline.queries.plain_sql import has_sql, load_sql
-from tests.support import assert_matches_sql, physical_plan, rows_in_order, run_sql
+from tests.support import assert_matches_sql, rows_in_order, run_sql
 
 QUERIES = all_queries()
 SORTED_REPORTS = ["top_courses_by_month", "top_courses_in_period", "top_packages_by_subject"]
-UNSCALABLE_STEPS = ["CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython"]
+UNSCALABLE_STEP = re.compile("CartesianProduct|BroadcastNestedLoopJoin|EvalPython")
 
 
 @pytest.fixture(scope="module")
-def started(request, spark, data_dir):
+def new_plans(spark, event_log_dir):
+    """A function for the plans that Spark has run since its last call, in writes and streams too."""
+    [log] = event_log_dir.glob("local-*")
+    with log.open("rb") as events:
+        events.seek(log.stat().st_size)
+
+        def read_on():
+            spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+            while (line := events.readline()).endswith(b"\n"):
+                if line.startswith(b'{"Event"') and b'"physicalPlanDescription"' in line:
+                    yield json.loads(line)["physicalPlanDescription"]
+            events.seek(-len(line), 1)
+
+        yield read_on
+
+
+@pytest.fixture(scope="module")
+def started(request, spark, data_dir, new_plans):
     """The selected queries, run a few at a time because small inputs leave most cores idle."""
     items = [item for item in request.session.items if "started" in item.fixturenames]
-    names = [item.callspec.params["name"] for item in items]
+    names = dict.fromkeys(item.callspec.params["name"] for item in items)
     pool = ThreadPoolExecutor(4)
-    yield {name: pool.submit(QUERIES[name], spark, data_dir) for name in names}
+    yield {name: pool.submit(lambda q=QUERIES[name]: q(spark, data_dir).toArrow()) for name in names}
     pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if has_sql(name)])
-def test_query_matches_its_sql(started, data_dir, name):
-    result = started[name].result()
-    assert_matches_sql(result.toArrow(), load_sql(name), data_dir)
-    assert [step for step in UNSCALABLE_STEPS if step in physical_plan(result)] == []
+@pytest.mark.parametrize("data_dir", [None, "made-up"], indirect=True)
+def test_query_matches_its_sql(started, new_plans, data_dir, name):
+    assert_matches_sql(started[name].result(), load_sql(name), data_dir)
+    assert list(filter(UNSCALABLE_STEP.search, new_plans())) == []
+
+
+def test_the_plan_check_sees_inside_a_write(spark, new_plans, tmp_path):
+    spark.range(2).crossJoin(spark.range(2).toDF("other")).write.parquet(f"{tmp_path}/pairs")
+    assert list(filter(UNSCALABLE_STEP.search, new_plans()))
 
 
 @pytest.mark.parametrize("name", SORTED_REPORTS)

@@ -171,14 +171,38 @@ def test_load_logs_each_of_its_steps(spark, data_dir, exact):
     )
     assert [(step.step, step.progress, step.row_count) for step in log] == [
         ("read", 0.25, loaded + rejected),
-        ("lookups", 0.5, loaded + rejected),
-        ("orders", 0.75, loaded),
-        ("quarantine", 1.0, rejected),
+        ("quarantine", 0.5, rejected),
+        ("lookups", 0.75, loaded + rejected),
+        ("orders", 1.0, loaded),
     ]
     for step in log:
         assert step.rows_per_second == pytest.approx(step.row_count / step.duration_s)
 
 
+def test_ingest_logs_the_steps_of_both_attempts(spark, data_dir, exact):
+    log = {row[:2]: row[3:] for row in rows(ingest.social_ingest_step_log(spark, data_dir))}
+    [(_, users, videos, _)] = exact(load_sql("run_summary"))
+    volumes = {"extract_users": users, "extract_videos": videos}
+    assert {key: entry[:2] for key, entry in log.items()} == {
+        (attempt, step): (attempt == 1 and step in ("load", "pipeline"), volumes.get(step))
+        for attempt in (1, 2)
+        for step in (*volumes, "transform", "load", "pipeline")
+    }
+    for (attempt, _), (failed, _, duration_s, error_text) in log.items():
+        assert failed == bool(error_text) and 0 <= duration_s <= log[attempt, "pipeline"][2]
+
+
+def test_compaction_keeps_every_delivery_in_fewer_files(spark, data_dir, exact):
+    result = rows(event_streams.compact_event_archive(spark, data_dir))
+    assert [group[:5] for group in result] == exact(
+        "SELECT event_date, event_type, count(*), count(DISTINCT event_id), "
+        "count(*) FILTER (greatest(event_date, received_at) < '2024-01-26') "
+        f"FROM ({load_sql('stream_archive_events')}) GROUP BY 1, 2"
+    )
+    assert all(after == (1 if compacted else before) for *_, compacted, before, after in result)
+    assert any(after < before for *_, before, after in result)
+
+
 def test_forecast_beats_the_yearly_average(spark, data_dir, exact):
     result = rows(predictions.course_sales_forecast(spark, data_dir))
     assert [(course, actual, baseline) for course, _, actual, baseline in result] == exact(

@@ -6,11 +6,16 @@ from datetime import timedelta
 import pytest
 
 from chalkline import schemas
-from chalkline.jobs.social_ingest import SocialIngest, set_accounts, update_hourly_metrics
+from chalkline.jobs.social_ingest import (
+    SocialIngest,
+    remember_ids,
+    set_accounts,
+    update_hourly_metrics,
+)
 from chalkline.plans.social import accounts, payloads
-from chalkline.sources.responses import read_responses, write_responses
+from chalkline.sources.responses import read_responses, unreadable_responses, write_responses
 from chalkline.sources.topics import FolderTopic
-from tests.support import at, frame, rows
+from tests.support import at, data_files, frame, rows, stopping_after
 
 RUN_TS = at("12:00")
 
@@ -67,6 +72,8 @@ def test_landed_responses_keep_every_kind_of_nothing_apart(spark, tmp_path):
     )
     assert rows(read_responses(spark, str(tmp_path), landed_after=at("2000-01-01"))) == rows(calls)
     assert read_responses(spark, str(tmp_path), landed_after=at("2999-01-01")).isEmpty()
+    dead_letters = rows(unreadable_responses(spark, str(tmp_path)).select("line_text"))
+    assert dead_letters == list(zip((tmp_path / "broken.json").read_text().splitlines()))
 
 
 def test_responses_can_keep_the_field_names_of_the_api(spark, tmp_path):
@@ -163,3 +170,80 @@ def test_hourly_metrics_keep_the_latest_snapshot_across_loads(spark, warehouse):
         ("a", at("10:00"), 90, "2024-01"),
         ("b", at("10:00"), 4, "2024-01"),
     ]
+    before = data_files(table.path)
+    update_hourly_metrics(table, calls_frame(spark, page_call(4, "ann", "11:00", ("a", 95))))
+    assert before < data_files(table.path) and table.read().count() == 3
+
+
+def poll(warehouse, *usernames):
+    warehouse.accounts.write_version(frame(warehouse.spark, zip(usernames), schemas.ACCOUNTS))
+
+
+@pytest.mark.parametrize(
+    ("mode", "table"),
+    [
+        *(("run", name) for name in ("social_users", "videos", "ingest_log", "accounts")),
+        *(("catch_up", name) for name in ("seen_videos", "accounts")),
+    ],
+)
+def test_a_stop_after_any_write_ends_like_an_unbroken_run(spark, warehouse, topic, mode, table):
+    poll(warehouse, "ann")
+    calls = calls_frame(
+        spark, profile_call(1, "ann", "11:10", "u"), page_call(2, "ann", "11:10", ("v", 1))
+    )
+    run = getattr(SocialIngest(warehouse, topic), mode)
+    with stopping_after(warehouse.tables[table]):
+        run(calls, RUN_TS)
+    run(calls, RUN_TS)
+    assert rows(warehouse.ingest_log.read()) == [(RUN_TS, 1, 1, 1)]
+    assert rows(warehouse.social_users.read()) == [("u", "ann", *[None] * 4, RUN_TS, RUN_TS)]
+    assert rows(warehouse.accounts.read()) == [("ann", None, RUN_TS)]
+    assert rows(warehouse.seen_videos.read()) == [("v", RUN_TS)]
+    assert warehouse.videos.read().count() == topic.read().count() == 1
+    failed = warehouse.ingest_step_log.read().where("error_text LIKE 'PlannedStop%'")
+    assert rows(failed.select("attempt", "step")) == [(1, "load"), (1, "pipeline")]
+
+
+def test_later_runs_skip_backfills_keep_late_calls_and_write_only_changes(spark, warehouse, topic):
+    poll(warehouse, "ann", "bo")
+    early = [profile_call(1, "ann", "08:00", "a"), profile_call(2, "bo", "08:00", "b")]
+    SocialIngest(warehouse, topic).catch_up(calls_frame(spark, *early))
+    backfill = frame(spark, [{"id": "old", "collected_at": at("09:30")}], schemas.VIDEOS)
+    warehouse.videos.append(backfill)
+    remember_ids(warehouse.seen_videos, backfill)
+    before = data_files(warehouse.social_users.path)
+
+    late = page_call(3, "ann", "08:30", ("late", 1))
+    later = [profile_call(4, "ann", "10:00", "a"), profile_call(5, "bo", "10:00", "b", "new bio")]
+    later += [page_call(6, "ann", "10:00", ("old", 1), ("new", 1)), late, late]
+    for _ in range(2):
+        SocialIngest(warehouse, topic).catch_up(calls_frame(spark, *early, *later))
+    assert rows(warehouse.ingest_log.read()) == [(at("09:00"), 2, 0, 0), (at("11:00"), 2, 1, 2)]
+    assert rows(topic.read().select("msg_key")) == [("new",)]
+    assert rows(warehouse.late_calls.read()) == rows(calls_frame(spark, late))
+    written = map(str, data_files(warehouse.social_users.path) - before)
+    assert rows(spark.read.parquet(*written).select("id", "bio")) == [("b", "new bio")]
+
+
+def test_constraints_set_faulty_users_and_videos_aside(spark, warehouse, topic):
+    poll(warehouse, "ann", "anna", "bo")
+    warehouse.social_users.write_version(frame(spark, [("a", "ann")], schemas.SOCIAL_USERS))
+    calls = calls_frame(
+        spark,
+        profile_call(1, "anna", "10:00", "a"),
+        profile_call(2, "ann", "10:00", "takes the old name"),
+        profile_call(3, "bo", "10:00", "x" * 256),
+        profile_call(4, "bo", "10:00", "b"),
+        page_call(5, "ann", "10:00", ("orphan", 1)),
+        page_call(6, "bo", "10:00", ("sound", 1), ("v" * 256, 1)),
+    )
+    SocialIngest(warehouse, topic, enforce_constraints=True).run(calls, RUN_TS)
+    assert rows(warehouse.rejected_rows.read().drop("row_json")) == [
+        ("social_users", "takes the old name", ["username_taken"]),
+        ("social_users", "x" * 256, ["id_too_long", "username_taken"]),
+        ("videos", "orphan", ["unknown_owner"]),
+        ("videos", "v" * 256, ["id_too_long"]),
+    ]
+    assert [user[:2] for user in rows(warehouse.social_users.read())] == [("a", "anna"), ("b", "bo")]
+    assert rows(warehouse.seen_videos.read()) == [("sound", RUN_TS)]
+    assert rows(topic.read().select("msg_key")) == [("sound",)]

@@ -1,10 +1,12 @@
 """Streaming jobs across batch boundaries, restarts and repeated batches."""
 
 import json
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from chalkline import schemas
@@ -19,10 +21,11 @@ from chalkline.streaming import (
     topic_aggregates,
     topic_tables,
 )
-from chalkline.streaming.orders import OrderFiles
+from chalkline.streaming.archive import EventArchive
+from chalkline.streaming.orders import OrderFiles, WarehouseOrders
 from chalkline.streaming.replay import replay, stop_before_commit
 from chalkline.streaming.sinks import JdbcSink, KeyedTable, Rollup
-from tests.support import at, data_files, frame, rows, settings
+from tests.support import at, data_files, frame, physical_plan, rows, settings, stopping_after
 
 EVENT_FIELDS = ("event_id", "ts", "event_type", "amount")
 
@@ -95,7 +98,7 @@ def test_event_store_survives_a_repeated_batch(spark, event_feed):
     job = event_aggregates.EventStore(spark, event_feed.output)
     event_feed.crash(job, arrivals[:4])
     event_feed.run(job, arrivals[4:])
-    job.verify()
+    job.audit()
     assert rows(job.read().drop("event_date")) == [
         (at("10:00"), "a/b ", 1, 0),
         (at("10:00"), "view", 2, 3),
@@ -107,7 +110,7 @@ def test_event_store_survives_a_repeated_batch(spark, event_feed):
 
     job.archive.write_batch(frame(spark, deliveries((6, "10:00")), schemas.SITE_EVENTS), 99)
     with pytest.raises(RuntimeError, match="holds 6 events"):
-        job.verify()
+        job.audit()
 
 
 def test_rollup_rewrites_only_the_dates_of_a_batch(spark, event_feed):
@@ -149,7 +152,7 @@ def test_late_and_timeless_deliveries_are_diverted(spark, event_feed):
 
 
 def test_a_new_checkpoint_cannot_overwrite_an_old_output(spark, event_feed, tmp_path):
-    job = event_tables.EventArchive(spark, event_feed.output)
+    job = EventArchive(spark, event_feed.output)
     event_feed.run(job, deliveries((1, "10:00")))
     with pytest.raises(ValueError, match="another checkpoint"):
         job.catch_up(event_feed.inbox.read_stream(), f"{tmp_path}/new checkpoint")
@@ -186,12 +189,28 @@ def test_a_late_click_reaches_the_purchases_of_the_next_day(spark, event_feed):
     assert rows(job.read().select("event_id", "click_event_id")) == [(1, 5), (2, None)]
 
 
-def test_the_watermark_closes_windows_and_counts_what_it_drops(spark, event_feed):
-    arrivals = deliveries((1, "00:10"), (2, "01:10"), (3, "05:00"), (4, "00:20"), (5, "06:10"))
+@pytest.mark.parametrize("cut", [2, 4, 6])
+def test_the_watermark_drops_the_same_wherever_batches_are_cut(spark, event_feed, cut):
+    sent_and_received = [
+        ("00:10", "00:11"),
+        ("01:10", "01:11"),
+        ("00:20", "01:59:59.999999"),
+        ("00:30", "02:00"),
+        ("09:00", "03:00"),
+        ("00:40", "03:30"),
+    ]
+    arrivals = [(n, n, *map(at, times)) for n, times in enumerate(sent_and_received)]
     job = event_aggregates.WatermarkedCounts(spark, event_feed.output)
-    event_feed.run(job, arrivals[:3], arrivals[3:])
+    event_feed.run(job, arrivals[:cut], arrivals[cut:])
     closed = job.read().select("window_start", "event_count", "dropped_count")
-    assert rows(closed) == [(at("00:00"), 1, 1), (at("01:00"), 1, 0)]
+    assert rows(closed) == [(at("00:00"), 2, 2), (at("01:00"), 1, 0)]
+
+
+def test_a_file_behind_the_horizon_loses_no_event(spark, event_feed):
+    arrivals = deliveries((1, None), (1, None), *((n, None) for n in range(2, 12)))
+    job = event_tables.RecentlyUniqueEvents(spark, event_feed.output, timedelta(minutes=2))
+    event_feed.run(job, arrivals[-1:], arrivals[-2:-1], arrivals[:-2])
+    assert rows(job.read().select("event_id")) == [(n,) for n in range(1, 12)]
 
 
 def test_ids_are_forgotten_after_the_horizon(spark, event_feed):
@@ -263,7 +282,7 @@ def test_keyed_table_reads_nothing_older_than_its_last_compaction(spark, tmp_pat
     assert {file.split("/")[-2] for file in table.read().inputFiles()} == {
         "batch_id=2", "batch_id=3"
     }
-    assert rows(table.look_up(frame(spark, [(1,)], "key bigint"), before_batch=3)) == [(1, 1)]
+    assert rows(table.read(before_batch=3)) == [(0, 2), (1, 1), (9, -1)]
 
 
 def test_rollup_compacts_only_the_periods_that_a_batch_touches(spark, tmp_path):
@@ -274,13 +293,14 @@ def test_rollup_compacts_only_the_periods_that_a_batch_touches(spark, tmp_path):
         schema,
         ["period"],
         summarize=lambda batch: batch.groupBy("period").count(),
+        merge=lambda partials: partials.groupBy("period").agg(F.sum("count").alias("count")),
         finish=lambda partials: partials.groupBy("period").agg(F.sum("count").alias("total")),
         compact_every=2,
     )
     for batch_id, periods in [(0, "aab"), (1, "a"), (1, "a"), (2, "ab"), (3, "")]:
         rollup.write(frame(spark, zip(periods), schema), batch_id)
     assert rows(rollup.read()) == [("a", 4), ("b", 2)]
-    assert rows(rollup.partials.read()) == [("a", 1), ("a", 1), ("a", 2), ("b", 1), ("b", 1)]
+    assert rows(rollup.partials.read()) == [("a", 1), ("a", 3), ("b", 1), ("b", 1)]
     live = rollup.partials.live_rows().select("period", "batch_id").distinct()
     assert rows(live) == [("a", 1), ("a", 2), ("b", 0), ("b", 2)]
 
@@ -300,3 +320,106 @@ def test_realtime_metrics_reach_a_database_exactly_once(spark, topic_feed):
     topic_feed.run(job, [message(2, "11:00", id="v")])
     scores = job.read().select("message_id", "id", "engagement_score")
     assert rows(scores) == [(1, "v", 10.0), (2, "v", None)]
+    with pytest.raises(ValueError, match="another checkpoint"):
+        job.catch_up(topic_feed.inbox.read_stream(), f"{topic_feed.checkpoint} anew")
+
+
+def test_streamed_exports_reach_the_warehouse_once(spark, warehouse, tmp_path):
+    inbox, checkpoint = tmp_path / "inbox", f"{tmp_path}/checkpoint"
+    inbox.mkdir()
+    job = WarehouseOrders(warehouse, datetime(2024, 2, 1))
+    (inbox / "a.csv").write_text(",\nA,,2023-01-05,1,Math,Exam,Year\nB,,2023-01-05,1e9\n")
+    stop_before_commit(job, stream_export_lines(spark, str(inbox)), checkpoint)
+    (inbox / "b.csv").write_text(",\nA,,2023-01-05,2,Art,Exam,Year\n")
+    job.catch_up(stream_export_lines(spark, str(inbox)), checkpoint)
+    assert rows(job.read().select("order_id", "course_id", "amount")) == [(1, 1, 1), (2, 2, 2)]
+    assert rows(warehouse.package_courses.read()) == [(1, 1), (1, 2)]
+    assert warehouse.rejected_orders.read().count() == 1
+    with pytest.raises(ValueError, match="another checkpoint"):
+        job.catch_up(stream_export_lines(spark, str(inbox)), f"{checkpoint} anew")
+
+
+def test_the_event_store_notices_counts_that_were_not_stored(spark, event_feed):
+    job = event_aggregates.EventStore(spark, event_feed.output)
+    job.rollup.finish = lambda partials: job.finish(partials.where("event_type = 'view'"))
+    with pytest.raises(StreamingQueryException, match="has 2 new events, but added 1"):
+        event_feed.run(job, deliveries((1, "10:00", "view"), (2, "10:00", "click")))
+
+
+def test_the_archive_prunes_by_type_and_survives_a_stopped_compaction(spark, tmp_path):
+    archive = EventArchive(spark, str(tmp_path))
+    batch = deliveries((1, "10:00", "purchase"), (2, "10:00", "a/b"), (None, None))
+    for batch_id in range(3):
+        archive.write_batch(frame(spark, batch, schemas.SITE_EVENTS), batch_id)
+    for event_type, folder in (("purchase", "purchase"), ("a/b", "other")):
+        partition_filters = physical_plan(archive.read(event_type)).split("PartitionFilters: [")[1]
+        assert f"= {folder})" in partition_filters.split("]")[0]
+        assert archive.read(event_type).count() == 3
+    assert archive.dead_letters().count() == 3
+
+    before = rows(archive.read())
+    with stopping_after(archive.log.table):
+        archive.compact(date(2024, 1, 2))
+    assert rows(archive.read()) == before and len(archive.read().inputFiles()) == 9
+    archive.compact(date(2024, 1, 2))
+    archive.write_batch(frame(spark, batch, schemas.SITE_EVENTS), 2)
+    assert rows(archive.read()) == before and len(archive.read().inputFiles()) == 5
+    files = data_files(tmp_path)
+    archive.compact(date(2024, 1, 2))
+    assert data_files(tmp_path) == files
+    archive.write_batch(frame(spark, batch, schemas.SITE_EVENTS), 3)
+    archive.compact(date(2024, 2, 1))
+    assert archive.read().count() == 12 and len(archive.read().inputFiles()) == 3
+
+
+def reading(message_id, video, views, user_id="1"):
+    collected_at = (at("00:00") + timedelta(seconds=message_id)).isoformat()
+    values = {"id": video, "user_id": user_id, "view_count": views, "collected_at": collected_at}
+    return message(message_id, "12:00", **values)
+
+
+def test_a_video_that_loses_views_gives_up_its_rank(spark, topic_feed):
+    job = topic_aggregates.TrendingVideos(spark, topic_feed.output, n=1)
+    job.rollup.partials.compact_every = job.rollup.result.compact_every = 3
+    views = [("a", 10), ("a", 30), ("b", 10), ("b", 20), ("c", 1), ("a", 11), ("c", 5)]
+    arrivals = [reading(n, *entry) for n, entry in enumerate(views)]
+    topic_feed.run(job, arrivals[:4], arrivals[4:5])
+    assert rows(job.read()) == [(date(2024, 1, 1), 1, "a", 20, 30)]
+    topic_feed.crash(job, arrivals[5:6])
+    topic_feed.run(job, arrivals[6:])
+    assert rows(job.read()) == [(date(2024, 1, 1), 1, "b", 10, 20)]
+    assert job.rollup.partials.read().count() == 4
+
+
+def purchase_by(n):
+    return n, n, at("10:00"), at("10:00") + timedelta(seconds=n), n % 300, "purchase", 1
+
+
+def reading_by(n):
+    return reading(n, str(n % 300), n + 1, str(n % 300))
+
+
+def rename_of(n):
+    return message(n, "12:00", "user_data", id=str(n % 300), username=f"name {n}")
+
+
+@pytest.mark.parametrize(
+    ("job_type", "make_row", "needs_users"),
+    [
+        (journeys.Visits, purchase_by, False),
+        (journeys.PurchaseAttribution, purchase_by, False),
+        (topic_aggregates.CreatorEngagement, reading_by, True),
+        (topic_aggregates.TrendingVideos, reading_by, False),
+        (topic_tables.UserUpdates, rename_of, True),
+    ],
+)
+def test_a_small_batch_writes_little_on_a_busy_day(spark, tmp_path, job_type, make_row, needs_users):
+    schema = schemas.SITE_EVENTS if make_row is purchase_by else schemas.TOPIC_MESSAGES
+    feed = Feed(spark, tmp_path, schema)
+    users = frame(spark, [(str(n), "name") for n in range(300)], schemas.SOCIAL_USERS)
+    job = job_type(spark, feed.output, *[users] * needs_users)
+    feed.run(job, [make_row(n) for n in range(300)])
+    before = data_files(feed.output)
+    feed.run(job, [make_row(300)])
+    written = sum(pq.read_metadata(file).num_rows for file in data_files(feed.output) - before)
+    assert 1 <= written <= 12 and before < data_files(feed.output)

@@ -60,6 +60,18 @@ def test_a_failed_write_leaves_the_earlier_version_readable(spark, warehouse):
     assert rows(users.read().select("username")) == [("ann",)]
 
 
+def test_upserts_are_read_over_the_version_and_folded_into_the_next(spark, warehouse):
+    users, expected = warehouse.social_users, {}
+    users.max_changes = 3
+    for change in [("1", "ann"), ("2", "bo"), ("1", "anna"), ("2", None)]:
+        users.upsert(frame(spark, [change], schemas.SOCIAL_USERS))
+        expected.update([change])
+        assert rows(users.read().select("id", "username")) == list(expected.items())
+    assert users.data_path().endswith("version=4")
+    warehouse.register("upserted")
+    assert rows(spark.table("upserted.social_users")) == rows(users.read())
+
+
 def test_bootstrap_rejects_the_children_of_rejected_rows_and_can_be_repeated(spark, warehouse):
     given = {
         "subjects": [(1, "Math"), (2, "x" * 101)],
