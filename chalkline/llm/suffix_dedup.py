@@ -117,7 +117,8 @@ def _repeated_spans(
     hot = _hot_anchors(texts, suffixes, suffixes_per_bucket / 4)
     sort = SuffixSort(suffixes, parts**levels, hot)
 
-    runs = texts.mapInArrow(sort.first_pass(parts ** (levels - 1)), _RUNS_SCHEMA)
+    in_order = texts.sortWithinPartitions("doc_id", "text")
+    runs = in_order.mapInArrow(sort.first_pass(parts ** (levels - 1)), _RUNS_SCHEMA)
     for level in reversed(range(levels - 1)):
         runs = runs.groupBy("group").applyInArrow(sort.middle_pass(parts**level), _RUNS_SCHEMA)
     return runs.groupBy("group").applyInArrow(sort.last_pass(), "doc_id long, start int, end int")
@@ -144,7 +145,8 @@ class SuffixSort:
 
     A pass with a `spread` above 1 sends a key only to the right stretch of that many buckets. The
     runs for a stretch are dealt over all its groups, so a group is as large at every level.
-    Spans that are settled on the way travel on beside the runs.
+    Spans that are settled on the way travel on beside the runs. Every pass takes its input in a
+    fixed order, so a task that is repeated sends each group exactly what it sent before.
     """
 
     suffixes: SuffixFormat
@@ -210,8 +212,8 @@ class SuffixSort:
 
     def _receive(self, runs: pa.Table) -> tuple[Run, np.ndarray]:
         columns = (as_bytes(runs[name]) for name in CodedRun._fields)
-        run, spans = self.suffixes.merge([CodedRun(*parts) for parts in zip(*columns)])
-        earlier = np.frombuffer(b"".join(as_bytes(runs["spans"])), SPAN)
+        run, spans = self.suffixes.merge(sorted(map(CodedRun, *columns)))
+        earlier = np.frombuffer(b"".join(sorted(as_bytes(runs["spans"]))), SPAN)
         return run, np.concatenate([earlier, spans])
 
 

@@ -108,6 +108,13 @@ def test_a_hot_anchor_is_spread_and_copies_travel_once():
     }
 
 
+def test_a_repeated_merge_sends_the_same_whatever_order_its_runs_come_in():
+    sort = SuffixSort(SuffixFormat(50), 16, np.empty(0, np.uint64))
+    blocks = [pa.record_batch({"doc_id": [n // 2], "text": [prose(n % 3, 50 + n)]}) for n in range(9)]
+    runs = pa.Table.from_batches(sort.first_pass(16)(blocks))
+    assert sort.middle_pass(4)(runs) == sort.middle_pass(4)(runs[::-1])
+
+
 def test_odd_rows(spark):
     long_text = prose(3, 40_000)
     given_rows = [*enumerate(ODD_TEXTS * 2), (None, "x" * 300), (9, "x" * 300), (19, "x" * 300)]
