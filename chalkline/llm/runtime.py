@@ -6,12 +6,14 @@ import zipfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from pathlib import Path
+from threading import Lock
 
 from pyspark.sql import SparkSession
 
 from chalkline.llm.texts import BLOCK_BYTES
 
 _ARCHIVE = "chalkline-workers.zip"
+_ARCHIVE_LOCK = Lock()
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -21,14 +23,16 @@ def prepare_workers(spark: SparkSession) -> None:
     if spark.conf.get(_BATCH_BYTES, None) is None:
         spark.conf.set(_BATCH_BYTES, str(BLOCK_BYTES))
     context = spark.sparkContext
-    archive_path = Path(context._temp_dir, _ARCHIVE)
-    if archive_path.exists():
-        return
     package = Path(__file__).resolve().parents[1]
-    with zipfile.ZipFile(archive_path, "w") as archive:
-        for module in package.rglob("*.py"):
-            archive.write(module, module.relative_to(package.parent))
-    context.addPyFile(str(archive_path))
+    # Spark serves added files from its own folder, so executors need not see this path.
+    archive_path = Path(context._temp_dir, _ARCHIVE)
+    with _ARCHIVE_LOCK:
+        if archive_path.exists():
+            return
+        with zipfile.ZipFile(archive_path, "w", strict_timestamps=False) as archive:
+            for module in package.rglob("*.py"):
+                archive.write(module, module.relative_to(package.parent))
+        context.addPyFile(str(archive_path))
 
 
 @contextmanager
