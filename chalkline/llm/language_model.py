@@ -13,6 +13,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,7 @@ from chalkline.session import cut_lineage
 
 _OWN_SYMBOLS = SYMBOLS // 2
 _ENDING_BYTES = 3
+_FREQUENT_WORD_BYTES = 64
 _COUNTED_WORDS_AT_ONCE = 1 << 20
 
 # A gradient task reads about this many tokens, so that its work outweighs the table it sends.
@@ -83,8 +85,7 @@ def train_language_model(
     with releasing_shuffles(spark):
         partial = texts.mapInArrow(_count_words, "word binary, shared long, count long")
         counts = cut_lineage(partial.groupBy("word", "shared").agg(F.sum("count").alias("count")))
-        short = counts.where(F.length("word") <= 64)
-        frequent = short.orderBy(F.desc("count"), "word").limit(frequent_words).toArrow()
+        frequent = _most_frequent(counts, frequent_words)
         endings = counts.groupBy("shared").agg(F.sum("count"), F.count("*")).collect()
         masses = _symbol_masses(endings, frequent[:_OWN_SYMBOLS])
         tokens, distinct = (sum(row[column] for row in endings) for column in (1, 2))
@@ -184,6 +185,17 @@ def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield summed(pending)
 
 
+def _most_frequent(counts: DataFrame, limit: int) -> pa.Table:
+    """Up to `limit` short words, the most frequent first. A histogram tells where to cut."""
+    short = counts.where(F.length("word") <= _FREQUENT_WORD_BYTES)
+    level = F.floor(8 * F.log2("count"))
+    histogram = sorted(short.groupBy(level).count().collect(), reverse=True)
+    totals = accumulate(words for _, words in histogram)
+    too_low = next((row[0] for row, total in zip(histogram, totals) if total > limit), -1)
+    frequent = short.where(level > too_low).toArrow()
+    return frequent.sort_by([("count", "descending"), ("word", "ascending")])
+
+
 def _symbol_masses(endings: list[tuple[int, int, int]], own_words: pa.Table) -> np.ndarray:
     """For each symbol the counts plus one of its words, and for a shared one an unknown word's."""
     masses = (np.arange(SYMBOLS) >= _OWN_SYMBOLS).astype(np.float64)

@@ -61,7 +61,9 @@ def labelled_features(documents: DataFrame, labels: DataFrame, max_examples: int
         .where(F.col("quality").isin(0, 1))
         .join(documents.select("doc_id"), "doc_id", "left_semi")
     )
-    sample = agreed.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
+    draw = F.xxhash64("doc_id") / 2.0**64 + 0.5
+    about_twice_enough = agreed.where(draw * agreed.count() <= 2 * max_examples + 100)
+    sample = about_twice_enough.orderBy(draw, "doc_id").limit(max_examples)
     texts = documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
     values = features(F.col("statistics"))
     return (
