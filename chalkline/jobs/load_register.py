@@ -19,7 +19,7 @@ from chalkline.sources.tables import small_frame
 
 @dataclass(frozen=True)
 class Load:
-    """One load of `source`. Its orders have the ids from `first_id` up to, but without, `end_id`."""
+    """One load of `source`. Its orders have the ids in `range(first_id, end_id)`."""
 
     load_id: int
     source: str

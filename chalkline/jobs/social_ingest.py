@@ -151,7 +151,7 @@ class SocialIngest:
         merge: Callable[[DataFrame, DataFrame], DataFrame],
         last_run: datetime | None,
     ) -> Intake:
-        """The steps before loading. Each is computed within its own time, and none writes a table."""
+        """The steps before loading. Each is computed at once, and none writes a table."""
         with log.step("extract_users") as step:
             due = accounts.resolve_usernames(self.warehouse.accounts.read().where(is_due))
             wanted = due.select(F.col("resolved_username").alias("username")).distinct()
@@ -219,7 +219,7 @@ def remember_ids(seen: ParquetTable, rows: DataFrame, seen_at: datetime | None =
 def update_hourly_metrics(table: ParquetTable, calls: DataFrame) -> None:
     """Add the counters in `calls` to the hourly history.
 
-    New hours are appended. Only a month that already holds one of the hours is merged and rewritten.
+    New hours are appended. Only a month that already holds one of the hours is rewritten.
     """
     hours = calls.select(F.date_trunc("hour", "fetched_at")).distinct().toArrow()[0].to_pylist()
     stored = table.read().where(F.col("month").isin({hour.isoformat()[:7] for hour in hours}))

@@ -25,8 +25,8 @@ def broadcast_if_small(lookup: DataFrame, max_bytes: int | None = None) -> DataF
     """Compute `lookup` now, and mark it for broadcast if its measured size allows.
 
     Spark cannot estimate the size of an aggregate, and learns it only after it has shuffled the
-    large side too. Above `max_bytes`, by default the session's broadcast threshold, the result joins
-    by shuffle, with hot keys split by adaptive execution.
+    large side too. Above `max_bytes`, by default the session's broadcast threshold, the result
+    joins by shuffle, with hot keys split by adaptive execution.
     """
     size = Observation()
     row_bytes = F.octet_length(F.to_json(F.struct("*")))

@@ -49,7 +49,7 @@ def length_rules(name: str) -> dict[str, Column]:
 
 
 def quarantine_form(name: str, checked: DataFrame) -> DataFrame:
-    """The rejected rows of the table `name` as rows of `rejected_rows`, with their values as JSON."""
+    """The rejected rows of the table `name` for `rejected_rows`, with their values as JSON."""
     values = F.struct(*checked.drop("reasons").columns)
     return rejected_rows(checked).select(
         F.lit(name).alias("table_name"),

@@ -165,7 +165,8 @@ def sales_by_names(
     orders: DataFrame, courses: DataFrame, subjects: DataFrame, packages: DataFrame, is_new: Column
 ) -> DataFrame:
     """Orders, `new_sales` and revenue by month and names; an unknown reference has no name."""
-    by_ids = orders.groupBy(month_label("order_date").alias("month"), "course_id", "package_id").agg(
+    month = month_label("order_date").alias("month")
+    by_ids = orders.groupBy(month, "course_id", "package_id").agg(
         F.count("*").alias("sales_count"),
         F.count_if(is_new).alias("new_sales"),
         money_total("amount").alias("total_revenue"),

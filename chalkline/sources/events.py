@@ -25,7 +25,7 @@ def stream_deliveries(
 def deliveries_from_messages(messages: DataFrame) -> DataFrame:
     """Each message as one delivery, received when the broker took it.
 
-    One without a readable `event_id` is a dead letter: it has no values but its raw text in `props`.
+    One without a readable `event_id` is a dead letter, with nothing but its raw text in `props`.
     """
     parsed = with_column_once(messages, "event", F.from_json("msg_value", SITE_EVENTS))
     is_event = F.col("event.event_id").isNotNull()

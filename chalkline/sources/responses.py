@@ -63,7 +63,7 @@ def read_responses(
 def unreadable_responses(
     spark: SparkSession, folder: str, verbatim: bool = False, landed_after: datetime | None = None
 ) -> DataFrame:
-    """The `file` and `line_text` of the lines that do not identify a call, unless they are blank."""
+    """The `file` and `line_text` of the lines that are not blank but identify no call."""
     lines = spark.read.text(folder, **_only_after(landed_after)).where(F.trim("value") != "")
     call = F.from_json("value", _VERBATIM_RESPONSE if verbatim else API_RESPONSES)
     placed = lines.withColumn("file", F.col("_metadata.file_path"))

@@ -130,7 +130,7 @@ class MonthlyTable(ParquetTable):
 class SnapshotTable(ParquetTable):
     """A table whose rows are updated: every write goes to a new numbered folder.
 
-    A `version=<n>` folder holds all rows, and a `changes=<n>` folder replaces some of them by `key`.
+    A `version=<n>` folder holds all rows, and a `changes=<n>` folder replaces some by `key`.
     Readers take only complete folders, so a write may read the table it replaces, and one that
     fails leaves the earlier content in place. Old folders are kept.
     """

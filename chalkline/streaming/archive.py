@@ -47,7 +47,8 @@ class EventArchive(BatchedJob):
     def __init__(self, spark: SparkSession, output: str):
         self.spark = spark
         self.path = output
-        self.log = BatchLog(spark, output, record(SITE_EVENTS, event_date=DATE, type=TEXT), _PARTITION)
+        schema = record(SITE_EVENTS, event_date=DATE, type=TEXT)
+        self.log = BatchLog(spark, output, schema, _PARTITION)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         event_date = F.to_date(F.coalesce("ts", "received_at"))
@@ -60,8 +61,8 @@ class EventArchive(BatchedJob):
 
     def dead_letters(self) -> DataFrame:
         """The messages that held no readable event, with their raw text in `props`."""
-        untyped = self._live_rows().where(F.col("type") == _OTHER_TYPES)
-        return untyped.where(F.col("event_id").isNull()).select("delivery_id", "received_at", "props")
+        is_unread = (F.col("type") == _OTHER_TYPES) & F.col("event_id").isNull()
+        return self._live_rows().where(is_unread).select("delivery_id", "received_at", "props")
 
     def compact(self, before: date, target_file_bytes: int = 512 << 20) -> None:
         """Merge the files of each earlier date and type that has more than its size calls for.

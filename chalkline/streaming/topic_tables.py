@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -163,9 +165,8 @@ class UserUpdates(BatchedJob):
     def __init__(self, spark: SparkSession, output: str, stored_users: DataFrame):
         self.stored_users = stored_users
         schema = record(schemas.SOCIAL_USERS, is_pending=BOOLEAN)
-        self.table = KeyedTable(
-            spark, output, schema, ["id"], resolve=lambda rows: settle_writes(rows, "id", "batch_id")
-        )
+        settle = partial(settle_writes, key="id", turn="batch_id")
+        self.table = KeyedTable(spark, output, schema, ["id"], resolve=settle)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         self.table.seed(self.stored_users.withColumn("is_pending", F.lit(False)))

@@ -9,6 +9,8 @@ from chalkline.schemas import SITE_EVENTS
 from chalkline.streaming.archive import EventArchive
 from tests.support import at, frame, rows
 
+ORDER_FREE_JOBS = ("archive", "lateness")
+
 
 @pytest.fixture
 def run(spark, tmp_path):
@@ -82,7 +84,7 @@ def test_a_backlog_of_events_is_worked_off_in_limited_batches(spark, run, tmp_pa
 @pytest.mark.parametrize(
     "job",
     [
-        *(f"events {name} --source @in" for name in sorted({*EVENT_JOBS} - {"archive", "lateness"})),
+        *(f"events {name} --source @in" for name in EVENT_JOBS if name not in ORDER_FREE_JOBS),
         "consume users --topic @in --stored @school",
         "consume new-videos --topic @in --stored @school",
     ],

@@ -87,7 +87,8 @@ def test_conversion_sets_events_beside_orders(run):
         (5, "10:00", 1, "click", 7),
     )
     sales = orders((1, 1, 1, 5), (1, 2, 2, 5), (1, 7, 1, 5))
-    assert run("course_event_conversion", site_events=events, course_orders=sales, courses=COURSES) == [
+    given = {"site_events": events, "course_orders": sales, "courses": COURSES}
+    assert run("course_event_conversion", **given) == [
         ("2024-01", 1, "Exam", 2, 0, 1, 1, 0.5),
         ("2024-02", 2, "Drawing", 0, 0, 0, 1, None),
     ]
@@ -138,12 +139,17 @@ def test_each_reference_is_checked_on_its_own(run):
         course_orders=orders((1, 3, 1, 5), (1, None, 1, 5), (1, 7, 1, 5), (1, 7, 1, 5)),
         social_users=[("a", "ann")],
         videos=[("1", "a"), ("2", "A"), ("3", None)],
-    ) == [("course_orders.course_id", "7", 2), ("courses.subject_id", "9", 1), ("videos.user_id", "A", 1)]
+    ) == [
+        ("course_orders.course_id", "7", 2),
+        ("courses.subject_id", "9", 1),
+        ("videos.user_id", "A", 1),
+    ]
 
 
 def test_the_rollup_counts_a_buyer_once_at_each_grain(run):
     sales = orders((1, 1, 1, 10), (1, 2, 1, 20), (2, 1, 2, -5), (3, 3, 1, 99), (3, None, 1, 99))
-    assert run("subject_revenue_rollup", course_orders=sales, courses=COURSES, subjects=SUBJECTS) == [
+    given = {"course_orders": sales, "courses": COURSES, "subjects": SUBJECTS}
+    assert run("subject_revenue_rollup", **given) == [
         ("month", "2024-01", None, 2, 1, 30),
         ("month", "2024-02", None, 1, 1, -5),
         ("month_subject", "2024-01", "Art", 1, 1, 20),

@@ -17,7 +17,7 @@ UNSCALABLE_STEP = re.compile("CartesianProduct|BroadcastNestedLoopJoin|EvalPytho
 
 @pytest.fixture(scope="module")
 def new_plans(spark, event_log_dir):
-    """A function for the plans that Spark has run since its last call, in writes and streams too."""
+    """A function for the plans run since its last call, those of writes and streams included."""
     [log] = event_log_dir.glob("local-*")
     with log.open("rb") as events:
         events.seek(log.stat().st_size)
@@ -37,8 +37,12 @@ def started(request, spark, data_dir, new_plans):
     """The selected queries, run a few at a time because small inputs leave most cores idle."""
     items = [item for item in request.session.items if "started" in item.fixturenames]
     names = dict.fromkeys(item.callspec.params["name"] for item in items)
+
+    def run(name):
+        return QUERIES[name](spark, data_dir).toArrow()
+
     pool = ThreadPoolExecutor(4)
-    yield {name: pool.submit(lambda q=QUERIES[name]: q(spark, data_dir).toArrow()) for name in names}
+    yield {name: pool.submit(run, name) for name in names}
     pool.shutdown(cancel_futures=True)
 
 

@@ -244,6 +244,7 @@ def test_constraints_set_faulty_users_and_videos_aside(spark, warehouse, topic):
         ("videos", "orphan", ["unknown_owner"]),
         ("videos", "v" * 256, ["id_too_long"]),
     ]
-    assert [user[:2] for user in rows(warehouse.social_users.read())] == [("a", "anna"), ("b", "bo")]
+    users = warehouse.social_users.read().select("id", "username")
+    assert rows(users) == [("a", "anna"), ("b", "bo")]
     assert rows(warehouse.seen_videos.read()) == [("sound", RUN_TS)]
     assert rows(topic.read().select("msg_key")) == [("sound",)]

@@ -413,7 +413,9 @@ def rename_of(n):
         (topic_tables.UserUpdates, rename_of, True),
     ],
 )
-def test_a_small_batch_writes_little_on_a_busy_day(spark, tmp_path, job_type, make_row, needs_users):
+def test_a_small_batch_writes_little_on_a_busy_day(
+    spark, tmp_path, job_type, make_row, needs_users
+):
     schema = schemas.SITE_EVENTS if make_row is purchase_by else schemas.TOPIC_MESSAGES
     feed = Feed(spark, tmp_path, schema)
     users = frame(spark, [(str(n), "name") for n in range(300)], schemas.SOCIAL_USERS)
