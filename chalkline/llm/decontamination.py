@@ -213,7 +213,8 @@ def _words(texts: pa.Array) -> pa.ListArray:
     changes[bounds] = True
     edges = np.flatnonzero(changes)
     runs = np.flatnonzero(in_word[edges])
-    return pa.ListArray.from_arrays(np.searchsorted(edges[runs], bounds), cut(data, edges).take(runs))
+    words_before = np.searchsorted(edges[runs], bounds)
+    return pa.ListArray.from_arrays(words_before, cut(data, edges).take(runs))
 
 
 def _trigram_keys(numbers: np.ndarray) -> np.ndarray:

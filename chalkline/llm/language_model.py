@@ -127,7 +127,8 @@ def score_texts(documents: DataFrame, model: LanguageModel) -> DataFrame:
         rows.select("row", F.explode("rare").alias("word"))
         .join(model.counts.hint("shuffle_hash"), "word")
         .groupBy("row")
-        .agg(F.count("*").alias("more_known"), F.sum(F.log10(F.col("count") + 1)).alias("more_logs"))
+        .agg(F.count("*"), F.sum(F.log10(F.col("count") + 1)))
+        .toDF("row", "more_known", "more_logs")
     )
     log_counts = F.col("log_counts") + F.coalesce("more_logs", F.lit(0.0))
     log_total = math.log10(model.train_tokens + model.distinct_tokens + 1)
@@ -217,7 +218,8 @@ def _tally(texts: DataFrame, current: Broadcast, tasks: int) -> np.ndarray:
             maxent.tally(lexicon.look_up(tokens)[0], bounds, counts)
         origin = TaskContext.get().partitionId()
         for piece, numbers in enumerate(np.array_split(counts.ravel(), _TABLE_PIECES)):
-            yield pa.record_batch({"piece": [piece], "origin": [origin], "numbers": [bytes(numbers)]})
+            row = {"piece": piece, "origin": origin, "numbers": numbers.tobytes()}
+            yield pa.RecordBatch.from_pylist([row])
 
     def add_up(pieces: pa.Table) -> pa.Table:
         numbers = flatten(pieces.sort_by("origin")["numbers"].combine_chunks())[0].view(np.float32)

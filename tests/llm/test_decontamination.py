@@ -87,7 +87,8 @@ def test_the_query_flags_the_documents_that_share_a_long_run_with_an_item(spark,
         return set(zip(*(words[skipped:] for skipped in range(length))))
 
     def sharing(length: int) -> set[int]:
-        known = set().union(*(runs(item, length) for item, in stored(data_dir, "benchmark", "text")))
+        items = stored(data_dir, "benchmark", "item_id", "text")
+        known = set().union(*(runs(text, length) for _, text in items))
         texts = stored(data_dir, "documents", "doc_id", "text")
         return {doc_id for doc_id, text in texts if runs(text, length) & known}
 

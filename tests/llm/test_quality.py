@@ -41,7 +41,7 @@ def plain_counts(text: str | None) -> tuple:
     repeated = {at + k for at, window in enumerate(windows) if seen[window] > 1 for k in range(5)}
     lines = [line for line in (text or "").split("\n") if words_of(line)]
     symbols = len(re.findall(r"[#*$%&|<>]", text or ""))
-    counts = (len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), len(repeated))
+    counts = len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), len(repeated)
     return *counts, len(words) < 10 or 100 * len(repeated) > 20 * len(words)
 
 

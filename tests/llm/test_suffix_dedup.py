@@ -78,7 +78,7 @@ def test_repeats_equal_brute_force(spark, options):
 
 def test_the_shortest_repeat_and_matches_across_or_within_documents(spark):
     shared = "".join(map(chr, range(40, 90)))
-    given_rows = [(1, shared), (2, shared[:49]), (3, shared[49:]), (4, f"a{shared}b"), (0, "z" * 200)]
+    given_rows = enumerate(["z" * 200, shared, shared[:49], shared[49:], f"a{shared}b"])
     result = find_repeats(documents(spark, given_rows).orderBy("doc_id").coalesce(1))
     assert rows(result.where("size(repeats) > 0").select("doc_id", "repeats")) == [
         (4, [{"start": 1, "end": 51}])
@@ -99,7 +99,7 @@ def test_a_hot_anchor_is_spread_and_copies_travel_once():
     sent = pa.Table.from_batches(sort.first_pass(1)([batch]))
     sizes = [len(tails) for tails in sent["tails"].to_pylist()]
     assert hot and max(sizes) < 2 * np.mean(sizes)
-    spans = [s for group in range(64) for s in sort.last_pass()(sent[group : group + 1]).to_pylist()]
+    spans = pa.concat_tables(sort.last_pass()(sent.slice(n, 1)) for n in range(64)).to_pylist()
     assert {(s["doc_id"], at) for s in spans for at in range(s["start"], s["end"])} == {
         (doc_id, at)
         for doc_id, _, repeats in brute_force(list(enumerate(texts)))
@@ -110,7 +110,8 @@ def test_a_hot_anchor_is_spread_and_copies_travel_once():
 
 def test_a_repeated_merge_sends_the_same_whatever_order_its_runs_come_in():
     sort = SuffixSort(SuffixFormat(50), 16, np.empty(0, np.uint64))
-    blocks = [pa.record_batch({"doc_id": [n // 2], "text": [prose(n % 3, 50 + n)]}) for n in range(9)]
+    texts = [{"doc_id": n // 2, "text": "-" * n + prose(n // 4, 50)} for n in range(9)]
+    blocks = pa.Table.from_pylist(texts).to_batches(1)
     runs = pa.Table.from_batches(sort.first_pass(16)(blocks))
     assert sort.middle_pass(4)(runs) == sort.middle_pass(4)(runs[::-1])
 

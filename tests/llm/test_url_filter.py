@@ -6,6 +6,7 @@ import re
 import pytest
 
 from chalkline.llm import queries
+from chalkline.llm.__main__ import main
 from chalkline.llm.url_filter import ALLOW, BLOCK, RuleIndex, filter_urls, pattern_rule, site_rule
 from tests.llm.corpus import lower_ascii, stored, with_clashing_columns
 from tests.support import frame, in_order, physical_plan, rows
@@ -81,7 +82,8 @@ def test_the_index_loses_no_rule_that_fits():
     index = RuleIndex(rules, {b"ab": 5})
     for _ in range(500):
         target = text("./-?", 9).encode()
-        assert {rule for rule in rules if rule.matcher.match(target)} <= set(index.candidates(target))
+        fitting = {rule for rule in rules if rule.matcher.match(target)}
+        assert fitting <= set(index.candidates(target))
 
 
 def test_rules_are_filed_under_their_rarest_token():
@@ -103,3 +105,9 @@ def test_the_query_equals_a_plain_reading_of_the_policy(spark, data_dir):
         rule = max(fitting, key=len, default=None)
         verdict = POLICY.get(rule, BLOCK if row[5] else ALLOW)
         assert row[:5] == (page_id, lower_ascii(host), slash + path, rule, verdict)
+
+
+def test_the_command_line_saves_a_result(spark, data_dir, tmp_path):
+    main(["url_verdicts", "--data-dir", data_dir, "--save", f"{tmp_path}/verdicts"])
+    saved = spark.read.parquet(f"{tmp_path}/verdicts").select("page_id")
+    assert rows(saved) == in_order(stored(data_dir, "pages", "page_id"))
