@@ -5,8 +5,9 @@ The pair of lowest rank is joined first, and of equal pairs the leftmost.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from heapq import heapify, heappop, heappush
+from array import array
+from collections.abc import Iterable, Mapping
+from heapq import heappop, heappush
 from itertools import pairwise
 
 import numpy as np
@@ -58,25 +59,29 @@ class PairMerger:
 
     def _merge_one(self, piece: bytes) -> list[int]:
         """Merge one piece of any length in O(n log n); outdated heap entries are skipped."""
-        size, rank_of = len(piece), self._ranks.get
-        after, before = list(range(1, size + 2)), list(range(-1, size))
-        heap = [
-            (rank, start, start + 2)
-            for start in range(size - 1)
-            if (rank := rank_of(piece[start : start + 2])) is not None
-        ]
-        heapify(heap)
+        size, ranks, heap = len(piece), self._ranks, []
+        after, before = array("i", range(1, size + 2)), array("i", range(-1, size))
+
+        def entry(start: int) -> int:
+            """The rank and place, in one number, of the pair that now starts at `start`."""
+            if start < 0 or after[start] == _EMPTY or after[start] == size:
+                return _NO_RANK << 32
+            return ranks.get(piece[start : after[after[start]]], _NO_RANK) << 32 | start
+
+        def offer(starts: Iterable[int]) -> None:
+            for pair in map(entry, starts):
+                if pair >> 32 != _NO_RANK:
+                    heappush(heap, pair)
+
+        offer(range(size))
         while heap:
-            _, start, end = heappop(heap)
-            middle = after[start]
-            if middle is None or after[middle] != end:
-                continue
-            after[start], after[middle], before[end] = end, None, start
-            if start and (rank := rank_of(piece[before[start] : end])) is not None:
-                heappush(heap, (rank, before[start], end))
-            if end < size and (rank := rank_of(piece[start : after[end]])) is not None:
-                heappush(heap, (rank, start, after[end]))
-        return [rank_of(piece[start:end]) for start, end in enumerate(after[:size]) if end]
+            lowest = heappop(heap)
+            if lowest == entry(start := lowest & 0xFFFFFFFF):
+                middle = after[start]
+                end = after[middle]
+                after[start], after[middle], before[end] = end, _EMPTY, start
+                offer((before[start], start))
+        return [ranks[piece[at:end]] for at, end in enumerate(after[:size]) if end != _EMPTY]
 
     def _merge_rows(self, data: np.ndarray, sizes: np.ndarray, width: int) -> np.ndarray:
         """Merge many short pieces in step. Returns the id that starts at each byte, if any.
