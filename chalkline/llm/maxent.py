@@ -63,7 +63,8 @@ class MaxEntModel:
         observed, expected = counts
         size = observed.shape[-1]
         for _, level, feature_rows, made, chances in self._predict(symbols, bounds):
-            by_choice = np.ascontiguousarray(chances.T)
+            # An unpickled array has a copy of its dtype, with which np.add.at is ten times slower.
+            by_choice = np.ascontiguousarray(chances.T).view(np.float32)
             for feature, rows in enumerate(feature_rows):
                 np.add.at(observed[level, feature].ravel(), made * size + rows, np.float32(1))
                 for totals, shares in zip(expected[level, feature], by_choice):
@@ -80,15 +81,13 @@ class MaxEntModel:
     def _predict(self, symbols: np.ndarray, bounds: np.ndarray) -> Iterator[tuple]:
         """Per slice and level: the features' rows, the choices made, and all choices' chances."""
         places = np.arange(len(symbols)) - np.repeat(bounds[:-1], np.diff(bounds))
-        shift = 65 - self.weights.shape[2].bit_length()
         ones = np.ones(CHOICES, np.float32)
         for part in slices(len(symbols), _TOKENS_AT_ONCE):
             contexts = [_context(symbols, places, part, gaps) for gaps in FEATURE_DISTANCES]
             for level, log_priors in enumerate(self.log_priors):
                 path = symbols[part] >> CHOICE_BITS * (LEVELS - 1 - level)
                 classes, made = path >> CHOICE_BITS, path & CHOICES - 1
-                keys = ((context * len(log_priors) + classes).view(np.uint64) for context in contexts)
-                feature_rows = [(key * _MULTIPLIER >> shift).view(np.int64) for key in keys]
+                feature_rows = [self._row(seen * len(log_priors) + classes) for seen in contexts]
                 chances = log_priors.take(classes, axis=0)
                 for weights, rows in zip(self.weights[level], feature_rows):
                     chances += weights.take(rows, axis=0)
@@ -96,6 +95,11 @@ class MaxEntModel:
                 chances *= (1 / (chances @ ones))[:, None]
                 yield part, level, feature_rows, made, chances
 
+    def _row(self, features: np.ndarray) -> np.ndarray:
+        """The row of the table that each numbered feature hashes to."""
+        shift = 65 - self.weights.shape[2].bit_length()
+        return (features.view(np.uint64) * _MULTIPLIER >> shift).view(np.int64)
+
 
 def _context(
     symbols: np.ndarray, places: np.ndarray, part: slice, distances: tuple[int, ...]
