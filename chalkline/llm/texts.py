@@ -8,13 +8,17 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-import regex
+import pyarrow.compute as pc
 
 # Tasks work on about this much text at a time, which bounds their temporary arrays.
 BLOCK_BYTES = 4 << 20
 
 OTHER, LETTER, NUMBER, SPACE = range(4)
 
+_SURROGATES = slice(0xD800, 0xE000)
+# Arrow counts these four control characters as white space, but Unicode does not.
+_INFORMATION_SEPARATORS = slice(0x1C, 0x20)
+
 
 def flatten(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts end to end, and the `len(texts) + 1` offsets that bound them."""
@@ -78,10 +82,14 @@ def byte_kinds(data: np.ndarray) -> np.ndarray:
 
 @cache
 def _character_kinds() -> np.ndarray:
-    points = np.arange(sys.maxunicode + 1, dtype="<u4")
-    characters = points.tobytes().decode("utf-32-le", "surrogatepass")
-    table = np.full(len(points), OTHER, np.uint8)
-    for kind, pattern in ((LETTER, r"\p{L}+"), (NUMBER, r"\p{N}+"), (SPACE, r"\p{White_Space}+")):
-        for run in regex.finditer(pattern, characters):
-            table[run.start() : run.end()] = kind
+    """The kind of every code point, by its Unicode category."""
+    points = np.delete(np.arange(sys.maxunicode + 1, dtype="<u4"), _SURROGATES)
+    data = np.frombuffer(points.tobytes().decode("utf-32-le").encode(), np.uint8)
+    bounds = np.append(np.flatnonzero(data & 0xC0 != 0x80), len(data))
+    characters = cut(data, bounds).view(pa.large_string())
+    table = np.full(sys.maxunicode + 1, OTHER, np.uint8)
+    tests = {LETTER: pc.utf8_is_alpha, NUMBER: pc.utf8_is_numeric, SPACE: pc.utf8_is_space}
+    for kind, test in tests.items():
+        table[points[test(characters).to_numpy(zero_copy_only=False)]] = kind
+    table[_INFORMATION_SEPARATORS] = OTHER
     return table

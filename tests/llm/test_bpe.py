@@ -50,6 +50,12 @@ def test_tricky_texts_split_like_the_pattern_and_encode_like_the_library(texts):
     assert codec().encode(batch).to_pylist() == [library().encode_ordinary(t) for t in texts]
 
 
+def test_every_character_of_the_basic_plane_has_the_class_that_the_library_gives_it():
+    characters = map(chr, [*range(0xD800), *range(0xE000, 0x10000)])
+    text = "".join(f"{one}'s 1{one}'t\n\n{one} " for one in characters)
+    assert codec().encode(pa.array([text])).values.to_pylist() == library().encode_ordinary(text)
+
+
 @pytest.mark.parametrize("name", [queries.VOCABULARY, "byte_bpe_multi_50k"])
 def test_pretokens_of_every_length_merge_like_the_library(name):
     unbroken = "".join(prose(1, 2000).split())
