@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from chalkline.llm.columns import let
 
 WINDOW_WORDS = 5
+STRETCH_WORDS = 100
 
 _WORD = r"[^\x20\x09-\x0D]+"
 _SYMBOL = r"[#*$%&|<>]"
@@ -28,7 +29,8 @@ FEATURES = {
 def with_statistics(documents: DataFrame, name: str) -> DataFrame:
     """Add the struct column `name` with these counts over the whole of `text`, all 0 for null.
 
-    - `n_words`, `n_distinct_words`: runs of anything but ASCII white space
+    - `n_words`: runs of anything but ASCII white space
+    - `n_distinct_words`: summed over stretches of 100 words, so that long texts look no poorer
     - `word_chars`: code points in words
     - `n_symbols`, `n_capitals`, `n_digits`: characters of `#*$%&|<>`, capital letters, and digits
     - `n_lines`, `n_dup_lines`: lines with a word, and those that equal an earlier line
@@ -78,7 +80,7 @@ def _count(text: Column) -> Column:
         words, lines = parts["words"], parts["lines"]
         counts = {
             "n_words": F.size(words),
-            "n_distinct_words": F.size(F.array_distinct(words)),
+            "n_distinct_words": _distinct_words_by_stretch(words),
             "word_chars": F.length(F.array_join(words, "")),
             "n_symbols": F.regexp_count(text, F.lit(_SYMBOL)),
             "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
@@ -94,6 +96,14 @@ def _count(text: Column) -> Column:
     return let(F.struct(words.alias("words"), lines.alias("lines")), count)
 
 
+def _distinct_words_by_stretch(words: Column) -> Column:
+    def add_stretch(total: Column, start: Column) -> Column:
+        return total + F.size(F.array_distinct(F.slice(words, start + 1, STRETCH_WORDS)))
+
+    starts = F.sequence(F.lit(0), F.size(words), F.lit(STRETCH_WORDS))
+    return F.aggregate(starts, F.lit(0), add_stretch)
+
+
 def _words_in_repeated_windows(words: Column) -> Column:
     """Hashes show that most texts have no repeat; the windows of the others are sorted as text."""
     starts = F.sequence(F.lit(0), F.size(words) - WINDOW_WORDS)

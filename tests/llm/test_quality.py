@@ -3,6 +3,7 @@
 import re
 import zlib
 from collections import Counter
+from random import Random
 
 import numpy as np
 import pytest
@@ -73,6 +74,16 @@ def test_rules_learn_each_kind_of_junk_despite_wrong_labels(spark):
     assert rows(held_out) == [(doc_id, bool(quality)) for doc_id, _, quality in examples[300:]]
 
 
+def test_a_clean_text_is_not_rejected_for_being_longer_than_all_examples(spark):
+    few_words = prose(1, 40).split()
+    examples = [(number, prose(number, 120), 1) for number in range(40)]
+    examples += [(n, " ".join(Random(n).choices(few_words, k=120)), 0) for n in range(40, 60)]
+    examples = [(n, " ".join(text.split()), quality) for n, text, quality in examples]
+    table, labels = tables(spark, [*examples, (60, prose(60, 60_000), 1)], 60)
+    kept = keep_good(table, learn_rules(table, labels))
+    assert rows(kept.select("doc_id")) == [(doc_id,) for doc_id in (*range(40), 60)]
+
+
 def test_a_rule_can_need_two_conditions(spark):
     def text(number: int) -> str:
         plain = prose(number // 4, 60)
