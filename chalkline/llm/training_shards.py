@@ -253,5 +253,5 @@ def _shard_name(shard: int) -> str:
 
 def _open_folder(folder: str) -> tuple[FileSystem, str]:
     if "://" in folder and not folder.startswith("file:"):
-        return FileSystem.from_uri(folder)
+        return FileSystem.from_uri(folder.replace("s3a://", "s3://", 1))
     return LocalFileSystem(), folder.removeprefix("file:")
