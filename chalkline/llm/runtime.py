@@ -37,7 +37,7 @@ def prepare_workers(spark: SparkSession) -> None:
 
 @contextmanager
 def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Let each action in the block give up its shuffle files as soon as it has ended.
+    """Let actions on DataFrames made in the block give up their shuffle files when they end.
 
     Spark otherwise keeps them until a garbage collection. This suits actions that save their
     result to shared storage, after which nothing can need the shuffle again.

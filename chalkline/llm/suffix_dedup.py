@@ -16,7 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from chalkline.llm.columns import let, unused_name, utf8
@@ -37,7 +37,8 @@ from chalkline.llm.texts import as_bytes, flatten, slices
 from chalkline.session import cut_lineage
 
 _RUN_SUFFIXES = 1 << 18
-_RUNS_SCHEMA = "group long, fields binary, tails binary, offsets binary, spans binary"
+_MAX_TASKS = 100_000
+_RUNS_SCHEMA = "group int, fields binary, tails binary, offsets binary, spans binary"
 
 # Hot anchors are estimated from this share of the documents. They affect the load, not the result.
 _SAMPLE_SHARE = 1 / 64
@@ -65,9 +66,8 @@ def find_repeats(
     )
     spans = _repeated_spans(texts, SuffixFormat(min_bytes), bucket_bytes, fan_out)
     edges = (F.sort_array(F.collect_list(edge)).alias(edge) for edge in ("start", "end"))
-    per_document = spans.groupBy("doc_id").agg(let(F.struct(*edges), _maximal).alias("repeats"))
     with releasing_shuffles(documents.sparkSession):
-        per_document = cut_lineage(per_document)
+        per_document = cut_lineage(spans.groupBy("doc_id").agg(let(F.struct(*edges), _maximal)))
     key, found = unused_name(documents, "repeating_id"), unused_name(documents, "found")
     joined = documents.join(per_document.toDF(key, found), F.col("doc_id") == F.col(key), "left")
     inside = F.filter(found, lambda span: span["end"] <= F.octet_length("text"))
@@ -117,11 +117,14 @@ def _repeated_spans(
     hot = _hot_anchors(texts, suffixes, suffixes_per_bucket / 4)
     sort = SuffixSort(suffixes, parts**levels, hot)
 
+    def grouped(runs: DataFrame) -> GroupedData:
+        return runs.repartitionById(min(sort.buckets, _MAX_TASKS), "group").groupBy("group")
+
     in_order = texts.sortWithinPartitions("doc_id", "text")
     runs = in_order.mapInArrow(sort.first_pass(parts ** (levels - 1)), _RUNS_SCHEMA)
     for level in reversed(range(levels - 1)):
-        runs = runs.groupBy("group").applyInArrow(sort.middle_pass(parts**level), _RUNS_SCHEMA)
-    return runs.groupBy("group").applyInArrow(sort.last_pass(), "doc_id long, start int, end int")
+        runs = grouped(runs).applyInArrow(sort.middle_pass(parts**level), _RUNS_SCHEMA)
+    return grouped(runs).applyInArrow(sort.last_pass(), "doc_id long, start int, end int")
 
 
 def _hot_anchors(texts: DataFrame, suffixes: SuffixFormat, limit: float) -> np.ndarray:
@@ -208,7 +211,7 @@ class SuffixSort:
         groups, parts = zip(*self.suffixes.encode(run, stretches * spread + salt % spread))
         shares = [share.tobytes() for share in np.array_split(spans, len(groups))]
         coded = dict(zip(CodedRun._fields, zip(*parts)))
-        return pa.record_batch({"group": groups, **coded, "spans": shares})
+        return pa.record_batch({"group": np.array(groups, np.int32), **coded, "spans": shares})
 
     def _receive(self, runs: pa.Table) -> tuple[Run, np.ndarray]:
         columns = (as_bytes(runs[name]) for name in CodedRun._fields)
