@@ -26,6 +26,7 @@ from chalkline.operators.joins import broadcast_if_small, join_skewed
 from chalkline.session import cut_lineage
 
 _SEED = 42
+_NODE = "struct<first_id long, fingerprint long>"
 _TILE = 256
 _CELL_FINGERPRINTS = 4096
 _SHINGLES_AT_ONCE = 1 << 15
@@ -41,7 +42,7 @@ def group_near_duplicates(
     distinct fingerprints, however many copies and near copies there are.
 
     Long texts are hashed whole. Null, empty and blank ones have the fingerprint 0, which links like
-    any other. Repeated rows are each returned, and groups with the same smallest id are one. A row
+    any other. Every row is returned and grouped by its own text, even if its id is repeated. A row
     without an id links to nothing and has no component. Other columns are ignored.
     """
     prepare_workers(documents.sparkSession)
@@ -53,9 +54,10 @@ def group_near_duplicates(
         )
     )
     known = hashed.where(F.col("doc_id").isNotNull())
-    nodes = cut_lineage(known.groupBy("fingerprint").agg(F.min("doc_id").alias("high")))
-    roots = nodes.join(lowest_reachable(_links(nodes, radius, shard_size)), "high", "left")
-    component = F.when(F.col("doc_id").isNotNull(), F.coalesce("low", "high"))
+    firsts = cut_lineage(known.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
+    nodes = firsts.select("fingerprint", F.struct("first_id", "fingerprint").alias("high"))
+    roots = nodes.join(lowest_reachable(_links(firsts, radius, shard_size)), "high", "left")
+    component = F.when(F.col("doc_id").isNotNull(), F.coalesce("low", "high")["first_id"])
     return join_skewed(hashed, roots, "fingerprint", "left").select(
         "doc_id", "text_hash", "fingerprint", component.alias("component_id")
     )
@@ -140,14 +142,14 @@ def _fingerprint(text: bytes, shingle_words: int) -> bytes:
     return np.packbits(2 * votes > len(hashes)).tobytes()
 
 
-def _links(nodes: DataFrame, radius: int, shard_size: int) -> DataFrame:
-    """Links from a `high` to a `low` id that connect exactly what the close pairs connect."""
-    total = nodes.count()
+def _links(firsts: DataFrame, radius: int, shard_size: int) -> DataFrame:
+    """Links from a `high` to a `low` node that connect exactly what the close pairs connect."""
+    total = firsts.count()
     masks = F.array(*(F.lit(mask).cast("long") for mask in block_masks(total, radius)))
     cells = max(1, math.ceil(total / _CELL_FINGERPRINTS))
     place = F.pmod(F.xxhash64(F.col("fingerprint").bitwiseAND(F.col("mask"))), F.lit(cells))
-    placed = nodes.select("*", F.posexplode(masks).alias("table", "mask")).select(
-        "fingerprint", "high", (F.col("table").cast("long") * cells + place).alias("cell")
+    placed = firsts.select("*", F.posexplode(masks).alias("table", "mask")).select(
+        "fingerprint", "first_id", (F.col("table").cast("long") * cells + place).alias("cell")
     )
 
     # A crowded cell is cut into shards, and each shard meets itself and each other one in a task.
@@ -161,22 +163,24 @@ def _links(nodes: DataFrame, radius: int, shard_size: int) -> DataFrame:
     )
     meeting = {"first": F.least("shard", "partner"), "second": F.greatest("shard", "partner")}
     meetings = sharded.withColumns(meeting).groupBy("cell", *meeting)
-    return meetings.applyInArrow(lambda rows: _spanning_forest(rows, radius), "high long, low long")
+    schema = f"high {_NODE}, low {_NODE}"
+    return meetings.applyInArrow(lambda members: _spanning_forest(members, radius), schema)
 
 
 def _spanning_forest(members: pa.Table, radius: int) -> pa.Table:
-    """Link each member of one or two shards to the smallest id that it reaches among them."""
-    members = members.sort_by("high")
-    ids, prints = members["high"].to_numpy(), members["fingerprint"].to_numpy().view(np.uint64)
+    """Link each member of one or two shards to the lowest node that it reaches among them."""
+    members = members.sort_by([("first_id", "ascending"), ("fingerprint", "ascending")])
+    nodes = members.select(["first_id", "fingerprint"]).to_struct_array()
+    prints = members["fingerprint"].to_numpy().view(np.uint64)
     by_weight = np.argsort(np.bitwise_count(prints), kind="stable")
     in_first = (members["shard"].to_numpy() == members["first"].to_numpy())[by_weight]
     left, right = by_weight[in_first], by_weight[~in_first]
     alone = members["first"][0] == members["second"][0]
-    roots = np.arange(len(ids))
+    roots = np.arange(len(nodes))
     for ours, theirs in close_pairs(prints[left], None if alone else prints[right], radius):
         roots = _unite(roots, left[ours], (left if alone else right)[theirs])
-    linked = ids[roots] != ids
-    return pa.table({"high": ids[linked], "low": ids[roots[linked]]})
+    linked = np.flatnonzero(roots != np.arange(len(nodes)))
+    return pa.table({"high": nodes.take(linked), "low": nodes.take(roots[linked])})
 
 
 def _unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:

@@ -34,9 +34,11 @@ from chalkline.llm.suffix_runs import (
     sort_suffixes,
 )
 from chalkline.llm.texts import as_bytes, flatten, slices
+from chalkline.operators.joins import broadcast_if_small
 from chalkline.session import cut_lineage
 
 _RUN_SUFFIXES = 1 << 18
+_OFFSET_BITS = 32
 _MAX_TASKS = 100_000
 _RUNS_SCHEMA = "group int, fields binary, tails binary, offsets binary, spans binary"
 
@@ -57,21 +59,25 @@ def find_repeats(
 
     Every row is returned with its columns, of which an old `repeats` is replaced. Null, empty and
     short texts have no repeats, and long ones are searched whole. A row without an id is neither
-    earlier nor later than any other. Rows with one id are taken for copies of one document: they
-    do not count against each other, and all get the same ranges.
+    earlier nor later than any other. Rows that share an id do not count against each other, and
+    each gets the ranges of its own text.
     """
     prepare_workers(documents.sparkSession)
-    texts = documents.where(F.col("doc_id").isNotNull()).select(
-        F.col("doc_id").cast("long"), utf8("text").alias("text")
+    key, found = unused_name(documents, "text_key"), unused_name(documents, "found")
+    keyed, total_bytes = _with_text_key(documents, key)
+    texts = keyed.select(f"{key}.*", utf8("text").alias("text")).dropna(subset=["doc_id"])
+    spans = _repeated_spans(texts, total_bytes, SuffixFormat(min_bytes), bucket_bytes, fan_out)
+
+    base = F.shiftleft(F.shiftright("start", _OFFSET_BITS), _OFFSET_BITS)
+    edges = (
+        F.sort_array(F.collect_list((F.col(edge) - base).cast("int"))).alias(edge)
+        for edge in ("start", "end")
     )
-    spans = _repeated_spans(texts, SuffixFormat(min_bytes), bucket_bytes, fan_out)
-    edges = (F.sort_array(F.collect_list(edge)).alias(edge) for edge in ("start", "end"))
     with releasing_shuffles(documents.sparkSession):
-        per_document = cut_lineage(spans.groupBy("doc_id").agg(let(F.struct(*edges), _maximal)))
-    key, found = unused_name(documents, "repeating_id"), unused_name(documents, "found")
-    joined = documents.join(per_document.toDF(key, found), F.col("doc_id") == F.col(key), "left")
-    inside = F.filter(found, lambda span: span["end"] <= F.octet_length("text"))
-    return joined.withColumn("repeats", F.coalesce(inside, F.array())).drop(key, found)
+        by_text = spans.groupBy(F.struct("doc_id", base.alias("base")).alias(key))
+        per_text = cut_lineage(by_text.agg(let(F.struct(*edges), _maximal).alias(found)))
+    joined = keyed.join(per_text, key, "left")
+    return joined.withColumn("repeats", F.coalesce(found, F.array())).drop(key, found)
 
 
 def remove_repeats(documents: DataFrame, min_bytes: int = 50) -> DataFrame:
@@ -105,12 +111,30 @@ def kept_bytes(text: Column, repeats: Column, *, whole_characters: bool = False)
     return let(utf8(text), join_gaps)
 
 
+def _with_text_key(documents: DataFrame, name: str) -> tuple[DataFrame, int]:
+    """Add a struct of `doc_id` and the `base` of a text's offsets; also sum up the bytes.
+
+    The base keeps different texts with one id apart. For all others it is 0, and costs no space.
+    """
+    text_hash = F.hash("text").cast("long").bitwiseAND(2**31 - 1)
+    per_id = cut_lineage(
+        documents.groupBy("doc_id").agg(
+            F.sum(F.octet_length("text")).alias("bytes"),
+            (F.min(text_hash) != F.max(text_hash)).alias("is_reused"),
+        )
+    )
+    reused = broadcast_if_small(per_id.where("is_reused").select(F.col("doc_id").alias(name)))
+    base = F.when(F.col(name).isNotNull(), F.shiftleft(text_hash, _OFFSET_BITS)).otherwise(0)
+    key = F.struct(F.col("doc_id").cast("long").alias("doc_id"), base.alias("base"))
+    keyed = documents.join(reused, F.col("doc_id") == F.col(name), "left").withColumn(name, key)
+    return keyed, per_id.agg(F.sum("bytes")).first()[0] or 0
+
+
 def _repeated_spans(
-    texts: DataFrame, suffixes: SuffixFormat, bucket_bytes: int, fan_out: int
+    texts: DataFrame, total_bytes: int, suffixes: SuffixFormat, bucket_bytes: int, fan_out: int
 ) -> DataFrame:
     """Rows of `doc_id`, `start` and `end` that together cover the repeated bytes."""
-    total_bytes = texts.agg(F.sum(F.length("text"))).first()[0] or 1
-    buckets = math.ceil(total_bytes / bucket_bytes)
+    buckets = max(1, math.ceil(total_bytes / bucket_bytes))
     levels = max(1, math.ceil(math.log(buckets, fan_out)))
     parts = math.ceil(buckets ** (1 / levels))
     suffixes_per_bucket = 2 * bucket_bytes / (suffixes.reach + 2)
@@ -124,7 +148,7 @@ def _repeated_spans(
     runs = in_order.mapInArrow(sort.first_pass(parts ** (levels - 1)), _RUNS_SCHEMA)
     for level in reversed(range(levels - 1)):
         runs = grouped(runs).applyInArrow(sort.middle_pass(parts**level), _RUNS_SCHEMA)
-    return grouped(runs).applyInArrow(sort.last_pass(), "doc_id long, start int, end int")
+    return grouped(runs).applyInArrow(sort.last_pass(), "doc_id long, start long, end long")
 
 
 def _hot_anchors(texts: DataFrame, suffixes: SuffixFormat, limit: float) -> np.ndarray:
@@ -177,18 +201,19 @@ class SuffixSort:
     def sorted_runs(self, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[Run, np.ndarray]]:
         """Runs of bounded length over all windows of the texts, each with the spans it settled."""
         for batch in batches:
-            data, bounds = flatten(batch["text"])
-            for suffixes in _regroup(self.suffixes.sample(data, bounds)):
-                yield from self._sort_block(data, bounds, batch["doc_id"].to_numpy(), suffixes)
+            for suffixes in _regroup(self.suffixes.sample(*flatten(batch["text"]))):
+                yield from self._sort_block(batch, suffixes)
 
     def _sort_block(
-        self, data: np.ndarray, bounds: np.ndarray, doc_ids: np.ndarray, sampled: Suffixes
+        self, texts: pa.RecordBatch, sampled: Suffixes
     ) -> Iterator[tuple[Run, np.ndarray]]:
         """Sort suffixes. Those of a hot anchor are cut into single windows, which can be spread."""
+        data, bounds = flatten(texts["text"])
+        doc_ids, shifts = texts["doc_id"].to_numpy(), texts["base"].to_numpy() - bounds[:-1]
 
         def sort(suffixes: Suffixes) -> tuple[Run, np.ndarray, np.ndarray]:
             text_of = np.searchsorted(bounds, suffixes.positions, "right") - 1
-            offsets = suffixes.positions - bounds[text_of]
+            offsets = suffixes.positions + shifts[text_of]
             return sort_suffixes(self.suffixes.keys(data, suffixes), doc_ids[text_of], offsets)
 
         run, spans, held = sort(sampled)

@@ -26,7 +26,7 @@ from chalkline.llm.loser_tree import as_strings, merge_runs, neighbour_lcps
 from chalkline.llm.texts import eight_bytes_at, ranges, scramble, slices
 
 ANCHOR_BYTES = 12
-SPAN = np.dtype([("doc_id", "<i8"), ("start", "<i4"), ("end", "<i4")])
+SPAN = np.dtype([("doc_id", "<i8"), ("start", "<i8"), ("end", "<i8")])
 
 _HASHED_AT_ONCE = 1 << 16
 _ODD_FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], np.uint64)
@@ -155,7 +155,7 @@ class SuffixFormat:
         fields = np.concatenate(parts)
         keys[:, -2], keys[:, -1] = fields["ahead"], fields["behind"]
         _restore_prefixes(keys, fields["lcp"])
-        offsets = np.concatenate([_from_planes(decompress(run.offsets), "<i4") for run in runs])
+        offsets = np.concatenate([_from_planes(decompress(run.offsets), "<i8") for run in runs])
 
         order, lcps = merge_runs(keys, fields["lcp"], lengths)
         counts = fields["count"].astype(np.int64)
@@ -217,18 +217,17 @@ def collapse(
     ahead, behind = keys[order[later], -2], keys[order[later], -1]
     spans = join_spans(doc_ids[later], offsets[~stays] - behind, offsets[~stays] + ahead)
     counts = np.bincount(key_of[row_of[stays]], minlength=len(heads))
-    run = Run(keys[order[heads]], lcps[heads], first_docs, counts, offsets[stays].astype("<i4"))
+    run = Run(keys[order[heads]], lcps[heads], first_docs, counts, offsets[stays])
     return run, spans, stays
 
 
 def join_spans(doc_ids: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """The given byte ranges as SPAN records, with those that touch or overlap made one."""
-    names, ranks = np.unique(doc_ids, return_inverse=True)
-    starts, ends = np.sort(ranks << 32 | starts), np.sort(ranks << 32 | ends)
+    order = np.lexsort((starts, doc_ids))
+    doc_ids, starts, ends = doc_ids[order], starts[order], ends[np.lexsort((ends, doc_ids))]
     apart = np.ones(len(starts) + 1, bool)
-    apart[1:-1] = starts[1:] > ends[:-1]
-    starts, ends = starts[apart[:-1]], ends[apart[1:]]
-    return np.rec.fromarrays([names[starts >> 32], starts & 0xFFFFFFFF, ends & 0xFFFFFFFF], SPAN)
+    apart[1:-1] = (doc_ids[1:] != doc_ids[:-1]) | (starts[1:] > ends[:-1])
+    return np.rec.fromarrays([doc_ids[apart[:-1]], starts[apart[:-1]], ends[apart[1:]]], SPAN)
 
 
 def anchor_hashes(keys: np.ndarray) -> np.ndarray:

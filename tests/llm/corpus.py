@@ -32,6 +32,7 @@ CLASHING_NAMES = (
     *("statistics", "Statistics_", "score", "kept", "rule", "repeats", "found", "fingerprint"),
     *("text_hash", "place", "leaks", "leaking_row", "winner", "host", "count", "row", "word"),
     *("n_tokens", "tokenizer", "start", "group", "high", "quality", "audit", "shard", "a.b"),
+    *("text_key", "base", "bytes"),
 )
 
 

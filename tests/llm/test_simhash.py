@@ -31,12 +31,12 @@ def plain_fingerprint(text: str | None) -> int:
 
 def brute_force(given_rows: list[tuple]) -> list[tuple]:
     prints = [(doc_id, plain_fingerprint(text)) for doc_id, text in given_rows]
-    group = {doc_id: {doc_id} for doc_id, _ in prints}
-    for (one, ours), (other, theirs) in combinations(prints, 2):
-        if None not in (one, other) and (ours ^ theirs).bit_count() <= 4:
+    group = {row: {row} for row in prints}
+    for one, other in combinations(prints, 2):
+        if None not in (one[0], other[0]) and (one[1] ^ other[1]).bit_count() <= 4:
             joined = group[one] | group[other]
             group.update(dict.fromkeys(joined, joined))
-    return in_order((doc_id, value, min(group[doc_id])) for doc_id, value in prints)
+    return in_order((*row, min(group[row])[0]) for row in prints)
 
 
 def grouped(table, **options) -> list[tuple]:
@@ -84,12 +84,12 @@ def test_close_fingerprints_share_a_block_at_any_corpus_size(fingerprints):
 
 def test_odd_rows(spark):
     given_rows = [*enumerate(ODD_TEXTS), (None, "one"), (3, "one"), (20, "two \n words")]
-    given_rows += [(21, prose(1, 70_000)), (22, prose(1, 69_990)), (23, "la " * 70_000)]
+    given_rows += [(21, prose(1, 70_000)), (22, prose(1, 69_990)), (22, "la " * 70_000)]
     table = with_clashing_columns(documents(spark, given_rows))
     assert grouped(table) == brute_force(given_rows)
     kept = drop_near_duplicates(table)
     assert kept.dtypes == table.dtypes
-    assert rows(kept.select("doc_id")) == [(n,) for n in (0, 3, 4, 5, 6, 7, 8, 9, 21, 23)]
+    assert rows(kept.select("doc_id")) == [(n,) for n in (0, 3, 4, 5, 6, 7, 8, 9, 21, 22)]
     assert drop_near_duplicates(documents(spark, [])).collect() == []
 
 

@@ -88,7 +88,7 @@ def test_the_shortest_repeat_and_matches_across_or_within_documents(spark):
 def test_a_hot_anchor_is_spread_and_copies_travel_once():
     phrase = "a stock phrase that a great many documents use"
     texts = [prose(n, 8) + phrase + prose(-n - 5000, 8) for n in range(1500)] + [prose(1, 90)] * 900
-    batch = pa.record_batch({"doc_id": range(len(texts)), "text": texts})
+    batch = pa.record_batch({"doc_id": range(len(texts)), "base": [0] * len(texts), "text": texts})
     plain = SuffixSort(SuffixFormat(50), 64, np.empty(0, np.uint64))
     [(run, settled)] = plain.sorted_runs([batch])
     assert set(settled["doc_id"]) >= set(range(1501, 2400))
@@ -110,7 +110,7 @@ def test_a_hot_anchor_is_spread_and_copies_travel_once():
 
 def test_a_repeated_merge_sends_the_same_whatever_order_its_runs_come_in():
     sort = SuffixSort(SuffixFormat(50), 16, np.empty(0, np.uint64))
-    texts = [{"doc_id": n // 2, "text": "-" * n + prose(n // 4, 50)} for n in range(9)]
+    texts = [{"doc_id": n // 2, "base": 0, "text": "-" * n + prose(n // 4, 50)} for n in range(9)]
     blocks = pa.Table.from_pylist(texts).to_batches(1)
     runs = pa.Table.from_batches(sort.first_pass(16)(blocks))
     assert sort.middle_pass(4)(runs) == sort.middle_pass(4)(runs[::-1])
@@ -121,6 +121,7 @@ def test_odd_rows(spark):
     given_rows = [*enumerate(ODD_TEXTS * 2), (None, "x" * 300), (9, "x" * 300), (19, "x" * 300)]
     given_rows += [(50, long_text), (51, long_text[100:150_000] + "!" + long_text[150_030:])]
     given_rows += [(52, "y" * 300_000), (53, "y" * 70_000)]
+    given_rows += [(60, long_text[:80]), (60, prose(5, 30)), (60, prose(5, 30) + long_text[:70])]
     assert found(with_clashing_columns(documents(spark, given_rows))) == brute_force(given_rows)
     assert found(documents(spark, [])) == []
     assert found(documents(spark, [(1, None), (2, "")])) == [(1, None, []), (2, "", [])]
