@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from chalkline.functions.amounts import money_total
+from chalkline.operators.ranking import last_per_key
 from chalkline.operators.sessions import chain_spans, slot_spans
 from chalkline.plans.events.conversion import attribute_purchases
 from chalkline.plans.events.deliveries import CLICK, PURCHASE, is_type
@@ -93,8 +94,10 @@ class PurchaseAttribution(EventRollup):
         )
 
     def merge(self, partials: DataFrame) -> DataFrame:
-        """All of them: any click may yet be the last before a purchase that arrives late."""
-        return partials
+        """Only clicks of one instant merge: any other may yet precede a purchase that is late."""
+        instant = ["period", "user_id", "course_id", "ts"]
+        clicks = last_per_key(partials.where(is_type(CLICK)), instant, ["event_id"])
+        return partials.where(is_type(PURCHASE)).unionByName(clicks)
 
     def finish(self, partials: DataFrame) -> DataFrame:
         purchases = partials.where(is_type(PURCHASE)).select(

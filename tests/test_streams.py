@@ -84,6 +84,11 @@ def message(message_id, time, message_type="video_data", **data):
     return message_id, at(time), None, json.dumps({"type": message_type, "data": data})
 
 
+def compacting(job, every):
+    job.rollup.partials.compact_every = job.rollup.result.compact_every = every
+    return job
+
+
 def test_event_store_survives_a_repeated_batch(spark, event_feed):
     arrivals = deliveries(
         (1, "10:00", "view", Decimal(1)),
@@ -166,7 +171,7 @@ def test_a_late_event_joins_two_visits_across_midnight(spark, event_feed):
         (3, just_too_late),
         (4, "2024-01-02 00:10", "purchase"),
     )
-    job = journeys.Visits(spark, event_feed.output)
+    job = compacting(journeys.Visits(spark, event_feed.output), every=2)
     event_feed.run(job, arrivals[:3])
     assert job.read().count() == 3
     event_feed.run(job, arrivals[3:])
@@ -174,6 +179,7 @@ def test_a_late_event_joins_two_visits_across_midnight(spark, event_feed):
         (1, at("23:40"), at("2024-01-02 00:40"), 3, 2, 5),
         (1, at(just_too_late), at(just_too_late), 1, 0, 0),
     ]
+    assert job.rollup.partials.read().count() == 3
 
 
 def test_a_late_click_reaches_the_purchases_of_the_next_day(spark, event_feed):
@@ -184,9 +190,10 @@ def test_a_late_click_reaches_the_purchases_of_the_next_day(spark, event_feed):
         (5, "23:30", "click"),
         (4, "23:30", "click"),
     )
-    job = journeys.PurchaseAttribution(spark, event_feed.output)
+    job = compacting(journeys.PurchaseAttribution(spark, event_feed.output), every=3)
     event_feed.run(job, arrivals[:2], arrivals[2:3], arrivals[3:])
     assert rows(job.read().select("event_id", "click_event_id")) == [(1, 5), (2, None)]
+    assert job.rollup.partials.read().where("event_id = 4").isEmpty()
 
 
 @pytest.mark.parametrize("cut", [2, 4, 6])
@@ -220,12 +227,14 @@ def test_ids_are_forgotten_after_the_horizon(spark, event_feed):
     assert rows(job.read().where("event_id = 1").select("delivery_id")) == [(-12,), (0,)]
 
 
-def test_user_updates_survive_a_repeated_batch(spark, topic_feed):
+@pytest.mark.parametrize("compact_every", [1, 50])
+def test_user_updates_survive_a_repeated_batch(spark, topic_feed, compact_every):
     old = at("00:00")
     stored = frame(
         spark, [(user, "ann", *[None] * 4, old, old) for user in "ab"], schemas.SOCIAL_USERS
     )
     job = topic_tables.UserUpdates(spark, topic_feed.output, stored)
+    job.table.log.compact_every = compact_every
     updates = [("a", "ann"), ("b", "bo"), ("b", "ann"), ("c", "cy"), ("b", "ann"), ("c", None)]
     arrivals = [
         message(-hour, f"0{hour}:00", "user_data", id=user, username=name)
@@ -379,8 +388,7 @@ def reading(message_id, video, views, user_id="1"):
 
 
 def test_a_video_that_loses_views_gives_up_its_rank(spark, topic_feed):
-    job = topic_aggregates.TrendingVideos(spark, topic_feed.output, n=1)
-    job.rollup.partials.compact_every = job.rollup.result.compact_every = 3
+    job = compacting(topic_aggregates.TrendingVideos(spark, topic_feed.output, n=1), every=3)
     views = [("a", 10), ("a", 30), ("b", 10), ("b", 20), ("c", 1), ("a", 11), ("c", 5)]
     arrivals = [reading(n, *entry) for n, entry in enumerate(views)]
     topic_feed.run(job, arrivals[:4], arrivals[4:5])
@@ -391,6 +399,14 @@ def test_a_video_that_loses_views_gives_up_its_rank(spark, topic_feed):
     assert job.rollup.partials.read().count() == 4
 
 
+def test_a_creator_keeps_one_partial_result_per_video_after_a_compaction(spark, topic_feed):
+    users = frame(spark, [("1", "ann"), ("2", "bo")], schemas.SOCIAL_USERS)
+    job = compacting(topic_aggregates.CreatorEngagement(spark, topic_feed.output, users), every=2)
+    topic_feed.run(job, [reading(1, "a", 5), reading(2, "b", 5, "2")], [reading(3, "a", 6)])
+    assert [row[2:5] for row in rows(job.read())] == [("ann", 2, 1), ("bo", 1, 1)]
+    assert job.rollup.partials.read().count() == 2
+
+
 def purchase_by(n):
     return n, n, at("10:00"), at("10:00") + timedelta(seconds=n), n % 300, "purchase", 1
 
