@@ -71,10 +71,11 @@ def load_lines(
         return LoadReport(0, 0, 0.0, 0.0)
     is_retry = load is not None and not load.finished
     run_ts = load.run_ts if is_retry else run_ts
-    with StepLog(warehouse.step_log, run_ts, step_count=4) as log:
+    log = StepLog(warehouse.step_log, run_ts, step_count=4)
+    with log, files.working_folder(warehouse.spark, "order-load") as scratch:
         with log.step("read") as step:
             staged = staging.stage_orders(read_lines(), as_utc(run_ts).date(), forms)
-            checked, loaded, rejected, checksum = _check_once(staged)
+            checked, loaded, rejected, checksum = _check_once(staged, f"{scratch}/lines")
             step.row_count = loaded + rejected
             if not is_retry:
                 load = register.start(source, run_ts, checksum, loaded)
@@ -178,8 +179,8 @@ def _sales_summary(warehouse: Warehouse, orders: DataFrame) -> DataFrame:
     return reports.stored_sales_summary(orders, warehouse.courses.read(), warehouse.subjects.read())
 
 
-def _check_once(staged_lines: DataFrame) -> tuple[DataFrame, int, int, str]:
-    """The checked lines, stored for all later steps; the accepted and rejected; and a checksum."""
+def _check_once(staged_lines: DataFrame, path: str) -> tuple[DataFrame, int, int, str]:
+    """The checked lines, stored at `path`; how many are accepted and rejected; a checksum."""
     tally = Observation()
     values = F.xxhash64("course_name", "subjects", "package_name", "order_date", "amount")
     checked = staging.without_accepted_cells(staging.check_orders(staged_lines)).observe(
@@ -188,7 +189,9 @@ def _check_once(staged_lines: DataFrame) -> tuple[DataFrame, int, int, str]:
         F.count_if(is_data_row() & is_rejected()).alias("rejected"),
         F.sum(values.cast("decimal(20,0)")).cast("string").alias("checksum"),
     )
-    return cut_lineage(checked), *(tally.get[name] for name in ("accepted", "rejected", "checksum"))
+    checked.write.parquet(path)
+    stored = checked.sparkSession.read.schema(checked.schema).parquet(path)
+    return stored, *(tally.get[name] for name in ("accepted", "rejected", "checksum"))
 
 
 def _write_for_load(table: ParquetTable, rows: DataFrame, load_id: int) -> None:

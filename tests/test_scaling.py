@@ -6,7 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from chalkline.operators.joins import broadcast_if_small, join_skewed
+from chalkline.plans.integrity import check_rows
 from chalkline.plans.social.engagement import video_engagement
+from chalkline.plans.social.ingest import check_videos
 from chalkline.plans.social.payloads import fetched_video_ids
 from chalkline.queries import sales, social_reports
 from chalkline.schemas import LONG, VIDEOS, record
@@ -92,6 +94,16 @@ def test_a_prolific_owner_is_split_in_the_engagement_view(spark, skewed):
     assert "skew=true" in physical_plan(view)
 
 
+def test_a_prolific_owner_is_split_when_owners_are_checked(spark, skewed):
+    videos = skewed.selectExpr("string(n) AS id", "string(key) AS user_id")
+    users = spark.range(1000).selectExpr("string(id) AS id")
+    at_bootstrap = check_rows("videos", videos, {"social_users": users})
+    for checked in (at_bootstrap, check_videos(videos, users)):
+        summary = checked.agg(F.max("reasons"), F.max("id"))
+        summary.collect()
+        assert "skew=true" in physical_plan(summary)
+
+
 def test_rankings_are_cut_before_the_shuffle(spark, data_dir):
     plan = physical_plan(social_reports.top_videos_per_creator(spark, data_dir))
     assert re.search(r"Exchange hashpartitioning\(user_id.*\n.*WindowGroupLimit.*Partial", plan)
