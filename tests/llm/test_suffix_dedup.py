@@ -65,6 +65,18 @@ def test_loser_trees_give_the_sorted_order_and_its_lcps(lengths, density, seed):
     assert list(merged_lcps[1:]) == [len(os.path.commonprefix(two)) for two in pairwise(expected)]
 
 
+def test_loser_trees_never_read_the_words_of_a_known_prefix():
+    draw = np.random.default_rng(1)
+    runs = [sorted(map(bytes, (draw.random((25, 32)) < 0.03) * np.uint8(9))) for _ in range(5)]
+    matrices = [np.frombuffer(b"".join(run), np.uint8).reshape(-1, 32) for run in runs]
+    keys, lcps = np.concatenate(matrices), np.concatenate(list(map(neighbour_lcps, matrices)))
+    known = np.arange(32) < lcps[:, None] // 8 * 8
+    known[:, -8:] = False
+    garbled = np.where(known, draw.integers(256, size=keys.shape, dtype=np.uint8), keys)
+    order, _ = merge_runs(garbled, lcps, np.full(5, 25))
+    assert known.mean() > 0.3 and list(map(bytes, keys[order])) == sorted(map(bytes, keys))
+
+
 @pytest.mark.parametrize(
     "options",
     [{}, {"bucket_bytes": 3000}, {"bucket_bytes": 1000, "fan_out": 4}, {"min_bytes": 17}],
