@@ -16,6 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
@@ -23,6 +24,7 @@ from chalkline.llm.columns import let, unused_name, utf8
 from chalkline.llm.loser_tree import as_strings, neighbour_lcps
 from chalkline.llm.runtime import prepare_workers, releasing_shuffles
 from chalkline.llm.suffix_runs import (
+    ANCHOR_BYTES,
     SPAN,
     CodedRun,
     Run,
@@ -35,6 +37,7 @@ from chalkline.llm.suffix_runs import (
 )
 from chalkline.llm.texts import as_bytes, flatten, slices
 from chalkline.operators.joins import broadcast_if_small
+from chalkline.operators.sets import union_all
 from chalkline.session import cut_lineage
 
 _RUN_SUFFIXES = 1 << 18
@@ -55,7 +58,8 @@ def find_repeats(
     A byte is in a range if a string of `min_bytes` bytes covers it that also occurs in a document
     with a smaller `doc_id`. Ranges are structs of `start` and `end`, half-open and in order. One
     merge sees the suffixes of about `bucket_bytes` of text. No run is cut into more than `fan_out`
-    parts; a corpus with more buckets than that is merged in several levels.
+    parts; a corpus with more buckets than that is merged in several levels. It is then sorted in as
+    many waves, so that the shuffle files held at one time stay in proportion to the text.
 
     Every row is returned with its columns, of which an old `repeats` is replaced. Null, empty and
     short texts have no repeats, and long ones are searched whole. A row without an id is neither
@@ -73,9 +77,8 @@ def find_repeats(
         F.sort_array(F.collect_list((F.col(edge) - base).cast("int"))).alias(edge)
         for edge in ("start", "end")
     )
-    with releasing_shuffles(documents.sparkSession):
-        by_text = spans.groupBy(F.struct("doc_id", base.alias("base")).alias(key))
-        per_text = cut_lineage(by_text.agg(let(F.struct(*edges), _maximal).alias(found)))
+    by_text = spans.groupBy(F.struct("doc_id", base.alias("base")).alias(key))
+    per_text = by_text.agg(let(F.struct(*edges), _maximal).alias(found))
     joined = keyed.join(per_text, key, "left")
     return joined.withColumn("repeats", F.coalesce(found, F.array())).drop(key, found)
 
@@ -135,20 +138,24 @@ def _repeated_spans(
 ) -> DataFrame:
     """Rows of `doc_id`, `start` and `end` that together cover the repeated bytes."""
     buckets = max(1, math.ceil(total_bytes / bucket_bytes))
-    levels = max(1, math.ceil(math.log(buckets, fan_out)))
-    parts = math.ceil(buckets ** (1 / levels))
+    levels = waves = max(1, math.ceil(math.log(buckets, fan_out)))
+    parts = math.ceil((buckets / waves) ** (1 / levels))
     suffixes_per_bucket = 2 * bucket_bytes / (suffixes.reach + 2)
     hot = _hot_anchors(texts, suffixes, suffixes_per_bucket / 4)
-    sort = SuffixSort(suffixes, parts**levels, hot)
+    in_order = texts.sortWithinPartitions("doc_id", "text")
 
     def grouped(runs: DataFrame) -> GroupedData:
-        return runs.repartitionById(min(sort.buckets, _MAX_TASKS), "group").groupBy("group")
+        return runs.repartitionById(min(parts**levels, _MAX_TASKS), "group").groupBy("group")
 
-    in_order = texts.sortWithinPartitions("doc_id", "text")
-    runs = in_order.mapInArrow(sort.first_pass(parts ** (levels - 1)), _RUNS_SCHEMA)
-    for level in reversed(range(levels - 1)):
-        runs = grouped(runs).applyInArrow(sort.middle_pass(parts**level), _RUNS_SCHEMA)
-    return grouped(runs).applyInArrow(sort.last_pass(), "doc_id long, start long, end long")
+    def spans_of(wave: int) -> DataFrame:
+        sort = SuffixSort(suffixes, parts**levels, hot, wave, waves)
+        runs = in_order.mapInArrow(sort.first_pass(parts ** (levels - 1)), _RUNS_SCHEMA)
+        for level in reversed(range(levels - 1)):
+            runs = grouped(runs).applyInArrow(sort.middle_pass(parts**level), _RUNS_SCHEMA)
+        return grouped(runs).applyInArrow(sort.last_pass(), "doc_id long, start long, end long")
+
+    with releasing_shuffles(texts.sparkSession):
+        return union_all([cut_lineage(spans_of(wave)) for wave in range(waves)])
 
 
 def _hot_anchors(texts: DataFrame, suffixes: SuffixFormat, limit: float) -> np.ndarray:
@@ -168,7 +175,7 @@ def _hot_anchors(texts: DataFrame, suffixes: SuffixFormat, limit: float) -> np.n
 
 @dataclass(frozen=True)
 class SuffixSort:
-    """The task functions of the sort.
+    """The task functions of one wave of the sort, which takes its share of the anchors.
 
     A pass with a `spread` above 1 sends a key only to the right stretch of that many buckets. The
     runs for a stretch are dealt over all its groups, so a group is as large at every level.
@@ -179,6 +186,8 @@ class SuffixSort:
     suffixes: SuffixFormat
     buckets: int
     hot_anchors: np.ndarray
+    wave: int = 0
+    waves: int = 1
 
     def first_pass(self, spread: int):
         def send_runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -201,9 +210,14 @@ class SuffixSort:
     def sorted_runs(self, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[Run, np.ndarray]]:
         """Runs of bounded length over all windows of the texts, each with the spans it settled."""
         for batch in batches:
-            for suffixes in _regroup(self.suffixes.sample(*flatten(batch["text"]))):
+            for suffixes in _regroup(self._own_suffixes(*flatten(batch["text"]))):
                 yield from self._sort_block(batch, suffixes)
 
+    def _own_suffixes(self, data: np.ndarray, bounds: np.ndarray) -> Iterator[Suffixes]:
+        for portion in self.suffixes.sample(data, bounds):
+            anchors = sliding_window_view(data, ANCHOR_BYTES)[portion.positions]
+            yield portion.take((anchor_hashes(anchors) >> 32) % self.waves == self.wave)
+
     def _sort_block(
         self, texts: pa.RecordBatch, sampled: Suffixes
     ) -> Iterator[tuple[Run, np.ndarray]]:
