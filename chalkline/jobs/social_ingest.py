@@ -12,7 +12,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from chalkline.functions.dates import as_utc, month_label, slot_start, utc_literal
@@ -88,8 +88,8 @@ class SocialIngest:
         Each interval that holds a call is a run, dated at the interval's end, in which every
         account is due. The outcome is that of running them one by one, but they are computed
         together, so a long backlog costs no more Spark jobs than a single run. Constraints, if
-        enforced, are judged once for them all. A call that lands after its run was logged is kept
-        in `late_calls`.
+        enforced, are judged once for them all. A call from before the last logged run that no
+        scheduled run has seen is kept in `late_calls`.
         """
         own_run, all_due = slot_start("fetched_at", interval) + F.lit(interval), F.lit(True)
         if until is not None:
@@ -157,8 +157,9 @@ class SocialIngest:
             wanted = due.select(F.col("resolved_username").alias("username")).distinct()
             fetched = ingest.latest_profiles(calls, run_ts)
             latest = cut_lineage(join_skewed(fetched, wanted, "username"))
-            refreshed = broadcast_if_small(ingest.refreshed_handles(latest))
-            step.row_count = refreshed.count()
+            handles, volume = ingest.refreshed_handles(latest), Observation()
+            refreshed = broadcast_if_small(handles.observe(volume, F.count("*").alias("rows")))
+            step.row_count = volume.get["rows"]
 
         with log.step("extract_videos") as step:
             recent = self.warehouse.videos.read().where(_since("collected_at", last_run))
