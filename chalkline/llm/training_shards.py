@@ -187,8 +187,10 @@ def _token_stream(documents: DataFrame, tokenizer: Tokenizer, id_type: str) -> D
             )
             done += len(ids)
 
-    ordered = documents.select("doc_id", utf8("text").alias("text"))
-    ordered = ordered.orderBy("doc_id", F.xxhash64("text"))
+    # Equal rows may come in any order, so their origin can spread a flood of them over many tasks.
+    origin = F.spark_partition_id().alias("origin")
+    ordered = documents.select("doc_id", utf8("text").alias("text"), origin)
+    ordered = ordered.orderBy("doc_id", F.xxhash64("text"), "origin")
     return ordered.mapInArrow(encode, "part long, end long, ids binary")
 
 
