@@ -5,7 +5,8 @@ of a maximum-entropy model themselves. The others share a symbol with the words
 divide its probability by their counts plus one, which leaves one share for unknown words.
 
 Counts are exact for every word. Those of the frequent words are broadcast. The rest of the
-vocabulary grows with the corpus and is joined; by its nature it has no hot keys.
+vocabulary grows with the corpus and is joined. A word can be hot there only if it is very long, or
+was rare in training, and adaptive execution then splits it.
 """
 
 from __future__ import annotations

@@ -20,7 +20,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from chalkline.llm.columns import let, unused_name, utf8
+from chalkline.llm.columns import let, row_key, unused_name, utf8
 from chalkline.llm.loser_tree import as_strings, neighbour_lcps
 from chalkline.llm.runtime import prepare_workers, releasing_shuffles
 from chalkline.llm.suffix_runs import (
@@ -37,11 +37,13 @@ from chalkline.llm.suffix_runs import (
 )
 from chalkline.llm.texts import as_bytes, flatten, slices
 from chalkline.operators.joins import broadcast_if_small
+from chalkline.operators.numbering import number_rows
 from chalkline.operators.sets import union_all
 from chalkline.session import cut_lineage
 
 _RUN_SUFFIXES = 1 << 18
 _OFFSET_BITS = 32
+_TEXTS_PER_ID = 2**31 - 1
 _MAX_TASKS = 100_000
 _RUNS_SCHEMA = "group int, fields binary, tails binary, offsets binary, spans binary"
 
@@ -64,12 +66,14 @@ def find_repeats(
     Every row is returned with its columns, of which an old `repeats` is replaced. Null, empty and
     short texts have no repeats, and long ones are searched whole. A row without an id is neither
     earlier nor later than any other. Rows that share an id do not count against each other, and
-    each gets the ranges of its own text.
+    each gets the ranges of its own text. A row is searched once, however often it is repeated.
     """
     prepare_workers(documents.sparkSession)
     key, found = unused_name(documents, "text_key"), unused_name(documents, "found")
     keyed, total_bytes = _with_text_key(documents, key)
     texts = keyed.select(f"{key}.*", utf8("text").alias("text")).dropna(subset=["doc_id"])
+    has_own_id = F.col("base") == 0
+    texts = texts.where(has_own_id).union(texts.where(~has_own_id).distinct())
     spans = _repeated_spans(texts, total_bytes, SuffixFormat(min_bytes), bucket_bytes, fan_out)
 
     base = F.shiftleft(F.shiftright("start", _OFFSET_BITS), _OFFSET_BITS)
@@ -79,7 +83,7 @@ def find_repeats(
     )
     by_text = spans.groupBy(F.struct("doc_id", base.alias("base")).alias(key))
     per_text = by_text.agg(let(F.struct(*edges), _maximal).alias(found))
-    joined = keyed.join(per_text, key, "left")
+    joined = keyed.join(broadcast_if_small(per_text), key, "left")
     return joined.withColumn("repeats", F.coalesce(found, F.array())).drop(key, found)
 
 
@@ -117,20 +121,26 @@ def kept_bytes(text: Column, repeats: Column, *, whole_characters: bool = False)
 def _with_text_key(documents: DataFrame, name: str) -> tuple[DataFrame, int]:
     """Add a struct of `doc_id` and the `base` of a text's offsets; also sum up the bytes.
 
-    The base keeps different texts with one id apart. For all others it is 0, and costs no space.
+    Where rows share an id, their different texts are numbered, and the base keeps them apart. For
+    all others it is 0, and costs no space.
     """
-    text_hash = F.hash("text").cast("long").bitwiseAND(2**31 - 1)
+    known = documents.select("doc_id", "text").where(F.col("doc_id").isNotNull())
     per_id = cut_lineage(
-        documents.groupBy("doc_id").agg(
-            F.sum(F.octet_length("text")).alias("bytes"),
-            (F.min(text_hash) != F.max(text_hash)).alias("is_reused"),
+        known.groupBy("doc_id").agg(
+            F.count("*").alias("rows"), F.sum(F.octet_length("text")).alias("bytes")
         )
     )
-    reused = broadcast_if_small(per_id.where("is_reused").select(F.col("doc_id").alias(name)))
-    base = F.when(F.col(name).isNotNull(), F.shiftleft(text_hash, _OFFSET_BITS)).otherwise(0)
-    key = F.struct(F.col("doc_id").cast("long").alias("doc_id"), base.alias("base"))
-    keyed = documents.join(reused, F.col("doc_id") == F.col(name), "left").withColumn(name, key)
-    return keyed, per_id.agg(F.sum("bytes")).first()[0] or 0
+    shared_ids = broadcast_if_small(per_id.where(F.col("rows") > 1).select("doc_id"))
+    sharing = known.join(shared_ids, "doc_id", "left_semi")
+    numbered = number_rows(sharing.select(row_key(sharing).alias("row")).distinct(), "n", ["row"])
+    base = F.shiftleft(F.col("n") % _TEXTS_PER_ID + 1, _OFFSET_BITS).alias("base")
+    bases = broadcast_if_small(numbered.select(F.struct("row", base).alias(name)))
+    matched = documents.join(bases, row_key(documents) == F.col(name)["row"], "left")
+    key = F.struct(
+        F.col("doc_id").cast("long").alias("doc_id"),
+        F.coalesce(F.col(name)["base"], F.lit(0)).alias("base"),
+    )
+    return matched.withColumn(name, key), per_id.agg(F.sum("bytes")).first()[0] or 0
 
 
 def _repeated_spans(
