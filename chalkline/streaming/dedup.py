Stop passing events twice in stream_events_to_store

Symptom: stream_events_to_store cached and shuffled about two rows per delivery, and went over its cached unique events once more just to count them.
Evidence: On 1.6 million deliveries, picking first deliveries shuffled 3,075,521 rows (95 MB), half of them running counts, and the plans held 20 scans of cached batches.
Fix: The stream passes on a running count only for repeated ids, user and course cross the shuffle only for events that are set aside, and the pass that fills the cache gives the number of new events.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1010 -> 1024 s, shuffle 1.79 -> 1.56 GB, spill 0.00 -> 0.00 GB, read 8.47 -> 5.73 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 4004 -> 3673 s, shuffle 10.70 -> 9.32 GB, spill 1.24 -> 0.16 GB, read 50.81 -> 34.35 GB, longest task 17 -> 17 s, peak JVM execution memory of a task 570 -> 604 MB; with hot keys, at 1 GB of input CPU 1070 -> 952 s, shuffle 1.80 -> 1.58 GB, spill 0.00 -> 0.00 GB, read 8.47 -> 5.72 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -17,12 +17,14 @@ from chalkline.operators.sets import union_all
 
 
 def with_sightings(stream: DataFrame, key: str, *seen_elsewhere: DataFrame) -> DataFrame:
-    """The stream's rows, plus a row with the running count of every key in the batch.
+    """The stream's rows, plus a row with the running count of every repeated key in the batch.
 
-    Run it in update mode. Keys on the streams `seen_elsewhere` count as sighted too.
+    A key without such a row has been sighted just once. Run it in update mode. Keys on the streams
+    `seen_elsewhere` count as sighted too.
     """
     keys = union_all(source.select(key) for source in (stream, *seen_elsewhere))
-    return union_all([stream, keys.groupBy(key).agg(F.count("*").alias("sightings"))])
+    counts = keys.groupBy(key).agg(F.count("*").alias("sightings"))
+    return union_all([stream, counts.where(F.col("sightings") > 1)])
 
 
 def original_rows(batch: DataFrame) -> DataFrame:
@@ -39,6 +41,6 @@ def first_sightings(batch: DataFrame, key: str, order_by: Sequence[str]) -> Data
     is_row = F.col("sightings").isNull()
     per_key = batch.dropna(subset=[key]).groupBy(key).agg(
         F.min_by(F.struct(*columns), F.when(is_row, F.struct(*order_by))).alias("first"),
-        (F.count_if(is_row) == F.max("sightings")).alias("is_new"),
+        (F.count_if(is_row) == F.coalesce(F.max("sightings"), F.lit(1))).alias("is_new"),
     )
     return per_key.where("is_new").select("first.*")

@@ -156,9 +156,12 @@ class EventStore(EventRollup):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         with computed_once(batch):
-            # Only the events to set aside need their long props after the shuffle.
-            slim = batch.withColumn("props", F.when(F.col("ts").isNull(), F.col("props")))
-            events = first_sightings(slim, "event_id", ARRIVAL_ORDER)
+            # Only the events to set aside need these values after the shuffle.
+            details = {
+                name: F.when(F.col("ts").isNull(), F.col(name))
+                for name in ("user_id", "course_id", "props")
+            }
+            events = first_sightings(batch.withColumns(details), "event_id", ARRIVAL_ORDER)
             run_together(
                 batch.sparkSession,
                 lambda: self.archive.write_batch(original_rows(batch), batch_id),
@@ -184,12 +187,11 @@ class EventStore(EventRollup):
             )
 
     def _write_or_set_aside(self, events: DataFrame, batch_id: int) -> None:
-        with computed_once(events):
-            _, dates, new_ids = run_together(
+        with computed_once(events, counted="ts") as new_ids:
+            _, dates = run_together(
                 events.sparkSession,
                 lambda: self.timeless.write(events.where(F.col("ts").isNull()), batch_id),
                 lambda: self.write_events(events, batch_id),
-                lambda: events.where(F.col("ts").isNotNull()).count(),
             )
         if (added := self._added_counts(dates, batch_id)) != new_ids:
             raise RuntimeError(f"Batch {batch_id} has {new_ids} new events, but added {added}.")

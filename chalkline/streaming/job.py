@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -109,10 +110,13 @@ class BatchedJob(StreamJob):
 
 
 @contextmanager
-def computed_once(batch: DataFrame) -> Iterator[DataFrame]:
-    """Keep a batch at hand while it is written to several outputs."""
-    batch.persist().count()
+def computed_once(batch: DataFrame, counted: str = "*") -> Iterator[int]:
+    """Keep a batch at hand while it is written to several outputs.
+
+    Yields the number of its rows, or of those with a value in the column `counted`.
+    """
+    row_count = batch.persist().agg(F.count(counted)).first()[0]
     try:
-        yield batch
+        yield row_count
     finally:
         batch.unpersist()

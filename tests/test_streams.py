@@ -22,6 +22,7 @@ from chalkline.streaming import (
     topic_tables,
 )
 from chalkline.streaming.archive import EventArchive
+from chalkline.streaming.job import computed_once
 from chalkline.streaming.orders import OrderFiles, WarehouseOrders
 from chalkline.streaming.replay import replay, stop_before_commit
 from chalkline.streaming.sinks import JdbcSink, KeyedTable, Rollup
@@ -118,6 +119,41 @@ def test_event_store_survives_a_repeated_batch(spark, event_feed):
         job.audit()
 
 
+def test_a_batch_carries_counts_for_repeated_ids_only(spark, event_feed):
+    counts = []
+
+    class Probe(event_aggregates.EventStore):
+        def write_batch(self, batch, batch_id):
+            counts.append(rows(batch.select("event_id", "sightings").dropna()))
+
+    arrivals = deliveries(*((event_id, "10:00") for event_id in (1, 2, 2, 3, 1, 4)))
+    event_feed.run(Probe(spark, event_feed.output), arrivals[:4], arrivals[4:])
+    assert counts == [[(2, 2)], [(1, 2)]]
+
+
+def test_a_kept_batch_is_counted_while_it_is_computed(spark):
+    batch = frame(spark, [(1,), (None,), (1,)], "n int")
+    for counted, expected in (("*", 3), ("n", 2)):
+        with computed_once(batch, counted) as row_count:
+            assert row_count == expected and batch.is_cached
+        assert not batch.is_cached
+
+
+def test_event_store_takes_missing_ids_copies_and_batches_without_news(spark, event_feed):
+    arrivals = deliveries(
+        (None, "10:00"), (1, None), (2, "10:00"), (None, None), (1, "10:00"), (2, None), (3, None)
+    )
+    arrivals = [{**arrival, "props": "{}"} for arrival in arrivals]
+    batches = [arrivals[:3] + arrivals[1:3], arrivals[3:6], [], arrivals[6:]]
+    job = event_aggregates.EventStore(spark, event_feed.output)
+    event_feed.run(job, *batches)
+    job.audit()
+    assert rows(job.read().drop("event_date")) == [(at("10:00"), None, 1, 0)]
+    set_aside = frame(spark, [arrivals[1], arrivals[6]], schemas.SITE_EVENTS)
+    assert rows(job.timeless.read()) == rows(set_aside)
+    assert job.archive.read().count() == 9
+
+
 def test_rollup_rewrites_only_the_dates_of_a_batch(spark, event_feed):
     arrivals = deliveries(
         (1, "2024-01-01"), (2, "2024-01-02"), (2, "2024-01-02"), (3, "2024-01-01")
