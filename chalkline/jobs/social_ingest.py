@@ -33,7 +33,10 @@ SCHEDULE_INTERVAL = timedelta(minutes=60)
 
 @dataclass(frozen=True)
 class Intake:
-    """What a run took from the responses, and what of that it writes."""
+    """What a run took from the responses, and what of that it writes.
+
+    `recent_videos` are those that it found stored from the last logged run on, without its own.
+    """
 
     refreshed: DataFrame
     profiles: DataFrame
@@ -41,6 +44,7 @@ class Intake:
     changed_users: DataFrame
     accepted_videos: DataFrame
     rejected: DataFrame | None
+    recent_videos: DataFrame
 
 
 class SocialIngest:
@@ -71,7 +75,7 @@ class SocialIngest:
             intake = self._take_in(log, calls, this_run, is_due, merge, last_run)
             with log.step("load"):
                 self.store(intake)
-                self.publish_pending(last_run)
+                self.publish_pending(intake, last_run)
                 self._log_runs(self.spark.range(1).select(this_run), intake.refreshed, last_run)
                 # Last, because a repeat finds nobody due after this.
                 self._save_refresh_times(intake.refreshed, is_due)
@@ -105,7 +109,7 @@ class SocialIngest:
             intake = self._take_in(log, new_calls, own_run, all_due, merge, last_run)
             with log.step("load"):
                 self.store(intake)
-                self.publish_pending(last_run)
+                self.publish_pending(intake, last_run)
                 run_together(
                     self.spark,
                     lambda: self._save_refresh_times(intake.refreshed, all_due),
@@ -126,16 +130,12 @@ class SocialIngest:
         self.warehouse.social_users.upsert(intake.changed_users)
         self.warehouse.videos.append(intake.accepted_videos)
 
-    def publish_pending(self, last_run: datetime | None) -> None:
-        """The second part: publish the stored videos that are not marked as seen, and mark them."""
-        # A logged run leaves nothing pending, so the files of earlier runs need not be read.
-        videos = self.warehouse.videos.read().where(_since("collected_at", last_run))
-        seen = self.warehouse.seen_videos
-        marked = seen.read().where(_since("seen_at", last_run) | F.col("seen_at").isNull())
-        marks = videos.select("id", F.col("collected_at").alias("seen_at"))
-        pending = broadcast_if_small(marks.join(marked, "id", "left_anti"))
-        self.topic.publish(messages.encode_videos(videos.join(pending, "id", "left_semi")))
-        seen.append(pending)
+    def publish_pending(self, intake: Intake, last_run: datetime | None) -> None:
+        """The second part: publish and mark the new videos, and any that a stopped run left."""
+        new = intake.accepted_videos
+        left_over, missing_marks = self._unmarked(intake.recent_videos, last_run)
+        self.topic.publish(messages.encode_videos(union_all([new, left_over])))
+        self.warehouse.seen_videos.append(union_all([_marks(new), missing_marks]))
 
     @contextmanager
     def _logged(self, run_ts: datetime | None) -> Iterator[StepLog]:
@@ -162,6 +162,7 @@ class SocialIngest:
             step.row_count = volume.get["rows"]
 
         with log.step("extract_videos") as step:
+            # A logged run leaves nothing unmarked, so the files of earlier runs need not be read.
             recent = self.warehouse.videos.read().where(_since("collected_at", last_run))
             known_ids = union_all([self.warehouse.seen_videos.read(), recent]).select("id")
             counted = ingest.calls_of(calls, refreshed, run_ts)
@@ -175,7 +176,26 @@ class SocialIngest:
                 users, videos, rejected = _screen(latest, unseen, stored)
             before = stored.join(latest, "id", "left_semi")
             changed = cut_lineage(differing_rows(merge(before, users), before))
-        return Intake(refreshed, profiles, unseen, changed, videos, rejected)
+        return Intake(refreshed, profiles, unseen, changed, videos, rejected, recent)
+
+    def _unmarked(
+        self, videos: DataFrame, last_run: datetime | None
+    ) -> tuple[DataFrame, DataFrame]:
+        """Those of the stored `videos` that are not marked as seen, and the marks they lack."""
+        seen = self.warehouse.seen_videos.read()
+        marks = _marks(videos).join(seen.where(_since("seen_at", last_run)), "id", "left_anti")
+        if last_run:
+            # Backfilled ids have no time and may be many, so they are read only if a video is left.
+            marks, left = cut_and_count(marks)
+            if left:
+                marks = marks.join(seen.where(F.col("seen_at").isNull()), "id", "left_anti")
+        oldest, seen_at = Observation(), F.col("seen_at")
+        micros = F.when(F.every(seen_at.isNotNull()), F.unix_micros(F.min(seen_at)))
+        marks = broadcast_if_small(marks.observe(oldest, micros.alias("micros")))
+        # If all unmarked videos have a time, the files from before the oldest need not be read.
+        if (start := oldest.get["micros"]) is not None:
+            videos = videos.where(F.col("collected_at") >= F.timestamp_micros(F.lit(start)))
+        return videos.join(marks, "id", "left_semi"), marks
 
     def _save_refresh_times(self, refreshed: DataFrame, is_due: Column) -> None:
         due = self.warehouse.accounts.read().where(is_due)
@@ -237,6 +257,10 @@ def _since(time_column: str, moment: datetime | None) -> Column:
     return F.lit(True) if moment is None else F.col(time_column) >= utc_literal(moment)
 
 
+def _marks(videos: DataFrame) -> DataFrame:
+    return videos.select("id", F.col("collected_at").alias("seen_at"))
+
+
 def _screen(
     latest: DataFrame, videos: DataFrame, stored_users: DataFrame
 ) -> tuple[DataFrame, DataFrame, DataFrame]:

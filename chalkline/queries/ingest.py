@@ -49,7 +49,9 @@ def social_ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     _run_until(_job(warehouse), calls, "publish_pending")
     _job(warehouse).run(calls, RUN_TS)
     _job(warehouse).run(calls, RUN_TS + timedelta(minutes=30))
-    return _inserted_videos(warehouse, data_dir)
+    # Every older row with an id matches a given video, so its file need not be read back.
+    may_be_new = (F.col("collected_at") >= utc_literal(RUN_TS)) | F.col("id").isNull()
+    return _inserted_videos(warehouse, data_dir).where(may_be_new)
 
 
 def social_ingest_step_log(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,5 @@
 """Every query that plain SQL can state gives the same rows as that SQL."""
 
-import json
 import re
 from concurrent.futures import ThreadPoolExecutor
 
@@ -15,23 +14,6 @@ SORTED_REPORTS = ["top_courses_by_month", "top_courses_in_period", "top_packages
 UNSCALABLE_STEP = re.compile("CartesianProduct|BroadcastNestedLoopJoin|EvalPython")
 
 
-@pytest.fixture(scope="module")
-def new_plans(spark, event_log_dir):
-    """A function for the plans run since its last call, those of writes and streams included."""
-    [log] = event_log_dir.glob("local-*")
-    with log.open("rb") as events:
-        events.seek(log.stat().st_size)
-
-        def read_on():
-            spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
-            while (line := events.readline()).endswith(b"\n"):
-                if line.startswith(b'{"Event"') and b'"physicalPlanDescription"' in line:
-                    yield json.loads(line)["physicalPlanDescription"]
-            events.seek(-len(line), 1)
-
-        yield read_on
-
-
 @pytest.fixture(scope="module")
 def started(request, spark, data_dir, new_plans):
     """The selected queries, run a few at a time because small inputs leave most cores idle."""

@@ -2,6 +2,7 @@
 
 import json
 from datetime import timedelta
+from types import SimpleNamespace
 
 import pytest
 
@@ -225,6 +226,46 @@ def test_later_runs_skip_backfills_keep_late_calls_and_write_only_changes(spark,
     assert rows(spark.read.parquet(*written).select("id", "bio")) == [("b", "new bio")]
 
 
+def one_video(spark, video_id):
+    return calls_frame(
+        spark, profile_call(1, "ann", "11:10", "u"), page_call(2, "ann", "11:10", (video_id, 1))
+    )
+
+
+def test_publishing_reads_neither_the_new_files_nor_backfilled_ids(spark, warehouse, new_plans):
+    poll(warehouse, "ann")
+    published = []
+    job = SocialIngest(warehouse, SimpleNamespace(publish=published.append))
+    job.run(one_video(spark, "a"), RUN_TS)
+    assert published[0].inputFiles() == []
+
+    list(new_plans())
+    job.run(one_video(spark, "b"), at("13:00"))
+    assert not any("isnull(seen_at" in plan for plan in new_plans())
+    assert [rows(sent.select("msg_key")) for sent in published] == [[("a",)], [("b",)]]
+
+
+def test_a_repeat_fetches_videos_only_from_the_stopped_run_on(spark, warehouse, topic, new_plans):
+    poll(warehouse, "ann")
+    with stopping_after(warehouse.videos):
+        SocialIngest(warehouse, topic).run(one_video(spark, "a"), RUN_TS)
+    list(new_plans())
+    SocialIngest(warehouse, topic).run(one_video(spark, "b"), at("12:05"))
+    [publishing] = [plan for plan in new_plans() if "msg_value" in plan]
+    assert "GreaterThanOrEqual(collected_at" in publishing
+    assert rows(topic.read().select("msg_key")) == [("a",), ("b",)]
+
+
+@pytest.mark.parametrize("time", [None, at("09:00")])
+def test_unmarked_videos_may_lack_id_or_time_or_come_twice(spark, warehouse, topic, time):
+    stored = [(None, time), ("no time", None), ("twice", None), ("twice", time)]
+    videos = [{"id": video_id, "collected_at": stored_at} for video_id, stored_at in stored]
+    warehouse.videos.append(frame(spark, videos, schemas.VIDEOS))
+    SocialIngest(warehouse, topic).run(calls_frame(spark), RUN_TS)
+    assert rows(topic.read().select("msg_key")) == [("no time",), ("twice",), ("twice",)]
+    assert rows(warehouse.seen_videos.read()) == stored
+
+
 def test_constraints_set_faulty_users_and_videos_aside(spark, warehouse, topic):
     poll(warehouse, "ann", "anna", "bo")
     warehouse.social_users.write_version(frame(spark, [("a", "ann")], schemas.SOCIAL_USERS))
