@@ -23,8 +23,8 @@ from chalkline.operators.joins import broadcast_if_small, join_skewed
 from chalkline.operators.sets import differing_rows, union_all
 from chalkline.operators.upsert import merge_history, merge_versions
 from chalkline.plans.integrity import quarantine_form
-from chalkline.plans.social import accounts, growth, ingest, messages
-from chalkline.session import cut_and_count, cut_lineage, run_together
+from chalkline.plans.social import accounts, growth, ingest, messages, payloads
+from chalkline.session import cut_and_count, cut_lineage, kept_on_disk, run_together
 from chalkline.sources.tables import ParquetTable
 from chalkline.sources.topics import Topic
 
@@ -72,7 +72,9 @@ class SocialIngest:
             return merge_versions(stored, profiles.drop("run_ts"), "id", this_run)
 
         with self._logged(run_ts) as log:
-            intake = self._take_in(log, calls, this_run, is_due, merge, last_run)
+            # Two steps need the responses, and JSON is read in full whichever fields are used.
+            with kept_on_disk(payloads.answered_calls(calls)) as answered:
+                intake = self._take_in(log, answered, this_run, is_due, merge, last_run)
             with log.step("load"):
                 self.store(intake)
                 self.publish_pending(intake, last_run)

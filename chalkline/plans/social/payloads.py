@@ -33,6 +33,14 @@ def has_profile() -> Column:
     return F.col("user_info.profile.id").isNotNull()
 
 
+def answered_calls(calls: DataFrame) -> DataFrame:
+    """Just the calls, columns and places on a page that `profiles` and `video_items` take."""
+    page = F.slice("video_page", 1, VIDEOS_PER_PAGE).alias("video_page")
+    return calls.where(has_profile() | (F.size("video_page") > 0)).select(
+        "call_id", "username", "fetched_at", "user_info", page
+    )
+
+
 def profiles(calls: DataFrame) -> DataFrame:
     """One row per call that returned a user; missing values stay null."""
     return calls.where(has_profile()).select(

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
-from pyspark import inheritable_thread_target
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -68,6 +69,16 @@ def cut_and_count(frame: DataFrame) -> tuple[DataFrame, int]:
     return cut_lineage(frame.observe(size, F.count("*").alias("rows"))), size.get["rows"]
 
 
+@contextmanager
+def kept_on_disk(frame: DataFrame) -> Iterator[DataFrame]:
+    """Keep `frame` on the executors' disks, from its first use until the block ends."""
+    frame.persist(StorageLevel.DISK_ONLY)
+    try:
+        yield frame
+    finally:
+        frame.unpersist()
+
+
 def fix_partitions(frame: DataFrame) -> DataFrame:
     """Plan `frame` now, so that all later uses read the same splits. Nothing is computed or stored.
 

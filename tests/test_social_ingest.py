@@ -5,6 +5,7 @@ from datetime import timedelta
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from chalkline import schemas
 from chalkline.jobs.social_ingest import (
@@ -266,6 +267,52 @@ def test_unmarked_videos_may_lack_id_or_time_or_come_twice(spark, warehouse, top
     assert rows(warehouse.seen_videos.read()) == stored
 
 
+def test_a_run_parses_its_responses_once(spark, warehouse, topic, new_plans, tmp_path):
+    poll(warehouse, "ann")
+    write_responses(one_video(spark, "a"), f"{tmp_path}/landed")
+    calls = read_responses(spark, f"{tmp_path}/landed")
+    list(new_plans())
+    SocialIngest(warehouse, topic).run(calls, RUN_TS)
+    readers = [plan for plan in new_plans() if "FileScan json" in plan]
+    assert readers and all("StorageLevel(disk, 1 replicas)" in plan for plan in readers)
+    assert not payloads.answered_calls(calls).storageLevel.useDisk
+
+
+def test_a_failed_read_is_logged_under_its_step_and_keeps_nothing(spark, warehouse, topic):
+    poll(warehouse, "ann")
+    fault = F.raise_error("The store is down.").cast("string")
+    calls = one_video(spark, "a").checkpoint().withColumn("username", fault)
+    with pytest.raises(Exception, match="The store is down"):
+        SocialIngest(warehouse, topic).run(calls, RUN_TS)
+    failed = warehouse.ingest_step_log.read().dropna(subset=["error_text"])
+    assert rows(failed.select("step")) == [("extract_users",), ("pipeline",)]
+    assert not payloads.answered_calls(calls).storageLevel.useDisk
+
+
+def test_a_run_takes_repeated_empty_long_and_faulty_responses(spark, warehouse, topic, tmp_path):
+    poll(warehouse, "ann", "bo")
+    # The faulty page and counter are made up for this test.
+    answers = [
+        ("ann", {"video_page": ["junk", {"id": "lost"}], "user_info": {"profile": {"id": "u"}}}),
+        ("ann", {"video_page": [None, {}, *({"id": f"v{n:02}"} for n in range(3, 26))]}),
+        ("ann", {"video_page": [{"id": "w", "stats": {"play_count": "many"}}]}),
+        ("ann", {"video_page": []}),
+        ("ann", {}),
+        ("bo", {"user_info": {"profile": {}}, "video_page": [{"id": "no profile"}]}),
+        (None, {"user_info": {"profile": {"id": "no handle"}}}),
+    ]
+    lines = [
+        json.dumps({"call_id": n, "username": name, "fetched_at": "2024-01-01T10:00:00Z", **answer})
+        for n, (name, answer) in enumerate(answers)
+    ]
+    (tmp_path / "landed.json").write_text("\n".join(lines * 2))
+    SocialIngest(warehouse, topic).run(read_responses(spark, f"{tmp_path}/landed.json"), RUN_TS)
+    ids = [*(f"v{n:02}" for n in range(3, 21)), "w"]
+    videos = warehouse.videos.read().select("id", "user_id", "caption", "view_count")
+    assert rows(videos) == [(video_id, "u", "", 0) for video_id in ids]
+    assert rows(warehouse.ingest_log.read()) == [(RUN_TS, 1, 19, 19)]
+
+
 def test_constraints_set_faulty_users_and_videos_aside(spark, warehouse, topic):
     poll(warehouse, "ann", "anna", "bo")
     warehouse.social_users.write_version(frame(spark, [("a", "ann")], schemas.SOCIAL_USERS))
